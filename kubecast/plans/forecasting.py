@@ -56,3 +56,43 @@ def arima_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     scores.write.mode("overwrite").parquet(f"{out}/scores")
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/summary")
+
+
+def _additive(spark, tables_dir):
+    from kubecast.models import additive
+    rows = additive.split_rows(tables.prepared_samples(spark, tables_dir))
+    return additive, rows
+
+
+def additive_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The additive model (trend plus seasonalities, default priors) fitted to each training span."""
+    additive, rows = _additive(spark, tables_dir)
+    return additive.fit_models(rows)
+
+
+def additive_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive-model predictions at each data set's test times, with components and an interval."""
+    additive, rows = _additive(spark, tables_dir)
+    preds = additive.predict(rows.filter(F.col("split") == "test"), additive.fit_models(rows))
+    return preds.drop("split")
+
+
+def additive_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Additive-model predictions at each data set's holdout times and their mean squared error."""
+    additive, rows = _additive(spark, tables_dir)
+    preds = additive.predict(rows.filter(F.col("split") == "holdout"), additive.fit_models(rows))
+    return additive.with_split_mse(preds).drop("split")
+
+
+def additive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per data set: split 70/20/10, fit without tuning, report test and holdout MSE."""
+    from kubecast.operators.splits import score_mse
+    additive, rows = _additive(spark, tables_dir)
+    models = arima.materialize(additive.fit_models(rows))
+    preds = additive.predict(rows.filter(F.col("split") != "train"), models)
+    mse = score_mse(preds, y="y", by=("split",))
+    wide = mse.groupBy("dataset_id").agg(
+        F.max(F.when(F.col("split") == "test", F.col("mse"))).alias("test_mse"),
+        F.max(F.when(F.col("split") == "holdout", F.col("mse"))).alias("holdout_mse"))
+    return models.select("dataset_id", "n_train", "status").join(wide, "dataset_id", "left").select(
+        "dataset_id", "n_train", "test_mse", "holdout_mse", "status")
