@@ -96,3 +96,44 @@ def additive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.when(F.col("split") == "holdout", F.col("mse"))).alias("holdout_mse"))
     return models.select("dataset_id", "n_train", "status").join(wide, "dataset_id", "left").select(
         "dataset_id", "n_train", "test_mse", "holdout_mse", "status")
+
+
+def _recurrent(spark, tables_dir):
+    from kubecast.models import recurrent
+    return recurrent, tables.prepared_samples(spark, tables_dir)
+
+
+def lstm_tune(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
+    """Units x optimizer grid scored by three-fold cross-validation on training windows."""
+    recurrent, prepared = _recurrent(spark, tables_dir)
+    win = recurrent.windows(recurrent.scaled_rows(prepared))
+    return recurrent.tune(win, epochs=epochs)
+
+
+def lstm_fit(spark: SparkSession, tables_dir: str, units: int = 50, optimizer: str = "adam",
+             epochs: int = 1) -> DataFrame:
+    """The recurrent model fitted to each data set's scaled training windows (given units and optimizer)."""
+    recurrent, prepared = _recurrent(spark, tables_dir)
+    win = recurrent.windows(recurrent.scaled_rows(prepared))
+    opt = {o.lower(): o for o in recurrent.recurrent_math.OPTIMIZERS}[optimizer.lower()]
+    cand = recurrent.GRID.index((units, opt))
+    params = win.select("dataset_id").distinct().select(
+        "dataset_id", F.lit(cand).alias("cand"), F.lit(units).alias("units"), F.lit(opt).alias("optimizer"))
+    return recurrent.fit_models(win, params, epochs=epochs)
+
+
+def lstm_predict(spark: SparkSession, tables_dir: str, units: int = 50, optimizer: str = "adam",
+                 epochs: int = 1) -> DataFrame:
+    """One-step predictions from actual previous values on all three splits, in original units."""
+    recurrent, prepared = _recurrent(spark, tables_dir)
+    scaled = recurrent.scaled_rows(prepared)
+    win = recurrent.windows(scaled)
+    models = arima.materialize(lstm_fit(spark, tables_dir, units, optimizer, epochs))
+    return recurrent.predictions_in_units(scaled, recurrent.predict(win, models))
+
+
+def lstm_backtest(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
+    """Split, scale, window, tune, refit and score the recurrent model; best parameters and three MSEs."""
+    recurrent, prepared = _recurrent(spark, tables_dir)
+    summary, _, _, _ = recurrent.backtest(prepared, epochs=epochs, materialize=arima.materialize)
+    return summary
