@@ -52,18 +52,24 @@ class RangeNotCoveredError(ValueError):
     """The requested time range leaves the block catalog's range."""
 
 
-def ingest_blocks(spark: SparkSession, tables_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END,
-                  out_dir: str | None = None, files_per_block: int = 1) -> DataFrame:
+def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_START,
+                  end: str | None = DEFAULT_END, out_dir: str | None = None, files_per_block: int = 1) -> DataFrame:
     """Select the blocks wholly inside [start, end], check the range, export their records.
 
-    The coverage check runs first (one aggregated row) and raises before anything is written.
-    Each selected block's series records are written as JSON lines under
-    ``<out_dir>/file_name=<block range>.json/``; with ``files_per_block`` 1 that folder holds a
-    single file.  Dynamic partition overwrite makes a rerun replace a block's folder rather
-    than append to it.  Returns the selected blocks with their record counts.
+    ``start`` and ``end`` are UTC 'yyyy-MM-dd HH:mm:ss'; None stands for the catalog's own
+    first or last instant.  The coverage check runs first (one aggregated row) and raises
+    before anything is written.  Each selected block's series records are written as JSON
+    lines under ``<out_dir>/file_name=<block range>.json/``; with ``files_per_block`` 1 that
+    folder holds a single file.  Dynamic partition overwrite makes a rerun replace a block's
+    folder rather than append to it.  Returns the selected blocks with their record counts.
     """
-    start_ms, end_ms = utc_text_to_ms(start), utc_text_to_ms(end)
     catalog = tables.blocks(spark, tables_dir)
+    if start is None or end is None:
+        extent = blk.block_coverage(catalog, 0, 0).first()
+        if extent["first_ms"] is None:
+            raise RangeNotCoveredError("the block catalog has no usable block")
+    start_ms = utc_text_to_ms(start) if start is not None else extent["first_ms"]
+    end_ms = utc_text_to_ms(end) if end is not None else extent["last_ms"]
     cov = blk.block_coverage(catalog, start_ms, end_ms).first()
     if not cov["covered"]:
         raise RangeNotCoveredError(
