@@ -35,3 +35,20 @@ def prepared_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "datasets")
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path a streaming file source accepts for a table stored as one file or as a folder.
+
+    The streaming source lists a directory or a glob; a one-character class turns the table's
+    own name into a glob that matches exactly that file or folder.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of a table's files with its fixed schema (streams never infer one)."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
