@@ -4,8 +4,9 @@ The model on w, the series differenced d times, is
     w_t = c + sum_i phi_i w_(t-i) + e_t + sum_j theta_j e_(t-j),
 with the constant only when d = 0.  Estimates minimise the sum of e_t^2 over t > p with
 earlier errors taken as 0.  With q = 0 this is ordinary least squares; otherwise a
-Hannan-Rissanen start is refined by Levenberg-Marquardt on partial-autocorrelation
-coordinates, which keeps the AR part stationary and the MA part invertible.
+Hannan-Rissanen start is refined by Levenberg-Marquardt with an exact Jacobian (every
+derivative of the residuals obeys the same moving-average filter as the residuals), refusing
+steps that would leave the stationary and invertible region.
 """
 
 import math
@@ -13,32 +14,6 @@ import math
 import numpy as np
 
 
-def _pacf_to_coef(r: np.ndarray) -> np.ndarray:
-    """Partial autocorrelations in (-1, 1) -> polynomial coefficients (Durbin-Levinson)."""
-    phi = np.zeros(0)
-    for k, rk in enumerate(r):
-        nxt = np.empty(k + 1)
-        nxt[:k] = phi - rk * phi[::-1]
-        nxt[k] = rk
-        phi = nxt
-    return phi
-
-
-def _coef_to_pacf(phi: np.ndarray) -> np.ndarray:
-    """Inverse of ``_pacf_to_coef``; only valid inside the stationary region."""
-    phi = np.array(phi, dtype=float)
-    p = len(phi)
-    r = np.zeros(p)
-    for k in range(p - 1, -1, -1):
-        rk = phi[k]
-        r[k] = rk
-        if k == 0:
-            break
-        denom = 1 - rk * rk
-        phi = (phi[:k] + rk * phi[:k][::-1]) / denom
-    return r
-
-
 def is_stationary(phi) -> bool:
     """All roots of 1 - sum phi_i z^i lie outside the unit circle."""
     phi = np.asarray(phi, dtype=float)
@@ -53,24 +28,70 @@ def is_invertible(theta) -> bool:
     return is_stationary(-np.asarray(theta, dtype=float))
 
 
+def _impulse_response(theta, n: int, tol: float = 1e-13) -> np.ndarray:
+    """Coefficients h of 1 / (1 + sum theta_j B^j), cut where they have decayed below ``tol``."""
+    q = len(theta)
+    h = np.zeros(n)
+    h[0] = 1.0
+    a = [-float(t) for t in theta]
+    hist = [1.0] + [0.0] * (q - 1)  # most recent first
+    quiet = 0
+    for k in range(1, n):
+        v = 0.0
+        for j in range(q):
+            v += a[j] * hist[j]
+        h[k] = v
+        hist = [v] + hist[:-1]
+        quiet = quiet + 1 if abs(v) < tol else 0
+        if quiet >= q:
+            return h[:k + 1]
+    return h
+
+
+def ma_filter(inputs: np.ndarray, theta) -> np.ndarray:
+    """x_t = in_t - sum_j theta_j x_(t-j), column by column, as a convolution with the impulse response."""
+    inputs = np.asarray(inputs, dtype=float)
+    if len(theta) == 0:
+        return inputs.copy()
+    n = inputs.shape[0]
+    h = _impulse_response([float(t) for t in theta], n)
+    if inputs.ndim == 1:
+        return np.convolve(inputs, h)[:n]
+    return np.column_stack([np.convolve(inputs[:, k], h)[:n] for k in range(inputs.shape[1])])
+
+
+def _ar_part(w: np.ndarray, c: float, phi: np.ndarray) -> np.ndarray:
+    """u_t = w_t - c - sum_i phi_i w_(t-i) for t >= p, 0 before."""
+    p, n = len(phi), len(w)
+    u = np.zeros(n)
+    u[p:] = w[p:] - c
+    for i in range(p):
+        u[p:] -= phi[i] * w[p - 1 - i:n - 1 - i]
+    return u
+
+
 def residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """e_t for t >= p (earlier errors 0); entries before p are 0."""
-    p, q, n = len(phi), len(theta), len(w)
-    u = w[p:] - c
+    """e_t for t >= p with earlier errors 0; entries before p are 0."""
+    return ma_filter(_ar_part(w, c, np.asarray(phi, dtype=float)), theta)
+
+
+def _jacobian(w, e, p, q, with_const, theta):
+    """d e / d (c, phi, theta): each derivative obeys the same filter as e itself."""
+    n = len(w)
+    cols = []
+    if with_const:
+        col = np.zeros(n)
+        col[p:] = -1.0
+        cols.append(col)
     for i in range(p):
-        u = u - phi[i] * w[p - 1 - i:n - 1 - i]
-    e = np.zeros(n)
-    if q == 0:
-        e[p:] = u
-        return e
-    th = [float(x) for x in theta]
-    for t in range(p, n):
-        acc = u[t - p]
-        for j in range(q):
-            if t - 1 - j >= p:
-                acc -= th[j] * e[t - 1 - j]
-        e[t] = acc
-    return e
+        col = np.zeros(n)
+        col[p:] = -w[p - 1 - i:n - 1 - i]
+        cols.append(col)
+    for k in range(q):
+        col = np.zeros(n)
+        col[p + 1 + k:] = -e[p:n - 1 - k]
+        cols.append(col)
+    return ma_filter(np.column_stack(cols), theta)
 
 
 def _ols(w: np.ndarray, p: int, with_const: bool):
@@ -82,6 +103,12 @@ def _ols(w: np.ndarray, p: int, with_const: bool):
     y = w[p:]
     if X.shape[1] == 0:
         return np.zeros(0)
+    try:
+        beta = np.linalg.solve(X.T @ X, X.T @ y)
+        if np.all(np.isfinite(beta)):
+            return beta
+    except np.linalg.LinAlgError:
+        pass
     beta, *_ = np.linalg.lstsq(X, y, rcond=None)
     return beta
 
@@ -142,11 +169,8 @@ def fit(y, p: int, d: int, q: int, max_iter: int = 50):
             while not is_invertible(theta_s * shrink):
                 shrink *= 0.9
             theta_s = theta_s * shrink
-            a0 = np.arctanh(np.clip(_coef_to_pacf(phi_s), -0.99, 0.99)) if p else np.zeros(0)
-            b0 = np.arctanh(np.clip(_coef_to_pacf(-theta_s), -0.99, 0.99)) if q else np.zeros(0)
-            x = np.r_[[hr[0]] if with_const else [], a0, b0]
-            x = _levenberg_marquardt(w, x, p, q, with_const, max_iter)
-            c, phi, theta = _unpack(x, p, q, with_const, squash=True)
+            x = np.r_[[hr[0]] if with_const else [], phi_s, theta_s]
+            c, phi, theta = _levenberg_marquardt(w, x, p, q, with_const, max_iter)
         e = residuals(w, c, phi, theta)
         sse = float(np.sum(e[p:] ** 2))
         out.update(const=float(c) if with_const else None, ar=[float(v) for v in phi],
@@ -160,38 +184,41 @@ def fit(y, p: int, d: int, q: int, max_iter: int = 50):
     return out
 
 
-def _levenberg_marquardt(w, x, p, q, with_const, max_iter):
-    def res(z):
-        c, phi, theta = _unpack(z, p, q, with_const, squash=True)
-        return residuals(w, c, phi, theta)[p:]
+def _split(x, p, with_const):
+    c = float(x[0]) if with_const else 0.0
+    return c, x[int(with_const):int(with_const) + p], x[int(with_const) + p:]
 
-    r = res(x)
-    cost = float(r @ r)
+
+def _levenberg_marquardt(w, x, p, q, with_const, max_iter):
+    """Minimise the conditional sum of squares from ``x`` with an exact Jacobian.
+
+    Steps that would leave the stationary and invertible region are refused, so the estimate
+    stays inside it.
+    """
+    c, phi, theta = _split(x, p, with_const)
+    e = residuals(w, c, phi, theta)
+    cost = float(e[p:] @ e[p:])
     lam = 1e-3
     for _ in range(max_iter):
-        J = np.empty((len(r), len(x)))
-        for k in range(len(x)):
-            h = 1e-6 * max(1.0, abs(x[k]))
-            z = x.copy()
-            z[k] += h
-            J[:, k] = (res(z) - r) / h
-        g = J.T @ r
+        J = _jacobian(w, e, p, q, with_const, theta)[p:]
+        g = J.T @ e[p:]
         A = J.T @ J
-        improved = False
-        for _ in range(10):
+        improved = converged = False
+        for _ in range(12):
             step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
             z = x + step
-            rz = res(z)
-            cz = float(rz @ rz)
-            if np.isfinite(cz) and cz < cost:
-                x, r, lam, improved = z, rz, lam * 0.3, True
-                converged = cost - cz < 1e-10 * max(cost, 1e-300)
-                cost = cz
-                break
+            zc, zphi, ztheta = _split(z, p, with_const)
+            if is_stationary(zphi) and is_invertible(ztheta):
+                ez = residuals(w, zc, zphi, ztheta)
+                cz = float(ez[p:] @ ez[p:])
+                if np.isfinite(cz) and cz < cost:
+                    converged = cost - cz < 1e-10 * max(cost, 1e-300)
+                    x, e, cost, lam, improved = z, ez, cz, lam * 0.3, True
+                    break
             lam *= 10
         if not improved or converged:
             break
-    return x
+    return _split(x, p, with_const)
 
 
 def forecast(model: dict, horizon: int) -> list:

@@ -123,10 +123,9 @@ def container_utilization_report(spark: SparkSession, tables_dir: str, namespace
                                  prefix: str = DEFAULT_WORKLOAD, container: str = DEFAULT_CONTAINER,
                                  metric: str = DEFAULT_METRIC) -> DataFrame:
     """CPU utilization over time of every application container of a workload, per series."""
-    def f(r):
-        r = rec.filter_metric(rec.filter_namespace(r, namespace), metric)
-        return rec.level_app(rec.filter_workload(r, prefix), container)
-    return series.container_utilization(_samples(spark, tables_dir, f))
+    r = tables.series_records(spark, tables_dir)
+    r = rec.filter_metric(rec.filter_namespace(r, namespace), metric)
+    return series.container_utilization(rec.level_app(rec.filter_workload(r, prefix), container))
 
 
 CONTAINER_UTILIZATION_REPORT_SQL = f"""
@@ -148,8 +147,7 @@ FROM w
 
 def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each counter series went backwards (container restarts)."""
-    f = lambda r: r.filter(F.col("metric___name__").endswith("_total"))
-    return series.counter_resets(_samples(spark, tables_dir, f))
+    return series.counter_resets(tables.series_records(spark, tables_dir))
 
 
 COUNTER_RESETS_SQL = f"""

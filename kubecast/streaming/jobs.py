@@ -73,7 +73,8 @@ def utilization_report(spark: SparkSession, source: str, out_dir: str, namespace
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store))
         stored = batch.sparkSession.read.parquet(store).filter(F.col("bucket").isin(touched))
-        result = series.container_utilization(stored.drop("batch_id")).withColumn(
+        as_records = stored.select(*LABEL_COLUMNS, F.array("ts_ms").alias("timestamps"), F.array("value").alias("values"))
+        result = series.container_utilization(as_records).withColumn(
             "bucket", F.pmod(series_hash(), F.lit(buckets)).cast("int"))
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(report))
