@@ -16,3 +16,16 @@ def ship_with_tasks(module):
     """
     cloudpickle.register_pickle_by_value(module)
     return module
+
+
+def spread_groups(df, *keys):
+    """Hash-partition a grouped-map input over every core before the fits.
+
+    Adaptive execution sizes partitions by bytes, and a model's input is small in bytes but
+    costly in CPU; an explicit partition count keeps the fits from being coalesced into a few
+    tasks, and several tasks per core even out groups of unequal cost.  The following groupBy
+    reuses this partitioning, so no second shuffle is added.
+    """
+    spark = df.sparkSession
+    n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)

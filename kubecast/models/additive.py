@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
 from kubecast.functions.times import seconds_between
-from kubecast.models import additive_math, ship_with_tasks
+from kubecast.models import additive_math, ship_with_tasks, spread_groups
 from kubecast.operators.splits import assign_splits
 
 ship_with_tasks(additive_math)
@@ -51,7 +51,7 @@ def fit_models(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
         model[key] = int(pdf[key].iloc[0]) if len(pdf) else None
         return pd.DataFrame([{c: model.get(c) for c in names}])
 
-    fitted = train.groupBy(key).applyInPandas(fit_group, schema).filter(F.col(key).isNotNull())
+    fitted = spread_groups(train, key).groupBy(key).applyInPandas(fit_group, schema).filter(F.col(key).isNotNull())
     keys = rows.select(key).distinct()
     missing = keys.join(fitted.select(key), key, "left_anti").select(
         key, F.lit(0).cast("long").alias("n_train"), F.lit("too_short").alias("status"))

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kubecast.models import arima_math, ship_with_tasks
+from kubecast.models import arima_math, ship_with_tasks, spread_groups
 from kubecast.operators.splits import assign_splits, score_mse
 from kubecast.session import checkpoint_dir
 
@@ -61,7 +61,7 @@ def fit_models(rows: DataFrame, orders=((1, 0, 0),), key: str = "dataset_id") ->
         m["grid_index"] = int(pdf["grid_index"].iloc[0])
         return pd.DataFrame([m])[[f.split(" ")[0] for f in schema.split(", ")]]
 
-    return train.groupBy(key, "grid_index").applyInPandas(fit_group, schema)
+    return spread_groups(train, key, "grid_index").groupBy(key, "grid_index").applyInPandas(fit_group, schema)
 
 
 def forecast_steps(models: DataFrame, horizons: DataFrame, key: str = "dataset_id") -> DataFrame:
@@ -88,38 +88,43 @@ def _horizons(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg((F.max("n") - F.max("a")).alias("horizon"))
 
 
-def predictions(rows: DataFrame, models: DataFrame, key: str = "dataset_id", aligned: bool = True) -> DataFrame:
-    """Test and holdout rows paired with their forecasts.
+def pair_forecasts(rows: DataFrame, forecasts: DataFrame, key: str = "dataset_id", aligned: bool = True) -> DataFrame:
+    """Test and holdout rows paired with forecast steps by an equi-join on (key, horizon).
 
     A row at pos gets the forecast at horizon pos - a (true horizon from the end of training).
     With ``aligned=False`` holdout rows instead get horizons 1, 2, ... counted from the start of
     the holdout, which pairs them with forecasts starting right after training.
     """
-    fc = forecast_steps(models, _horizons(rows, key), key)
     h = F.col("pos") - F.col("a")
     if not aligned:
         h = F.when(F.col("split") == "holdout", F.col("pos") - F.col("b")).otherwise(h)
     actual = rows.filter(F.col("split") != "train").withColumn("h", h)
-    return actual.join(fc, [key, "h"]).select(
+    return actual.join(forecasts, [key, "h"]).select(
         key, "grid_index", "pos", "date_col", "split", F.col("values").alias("y"), "yhat")
 
 
+def predictions(rows: DataFrame, models: DataFrame, key: str = "dataset_id", aligned: bool = True) -> DataFrame:
+    """Test and holdout rows paired with the forecasts of ``models`` (see ``pair_forecasts``)."""
+    return pair_forecasts(rows, forecast_steps(models, _horizons(rows, key), key), key, aligned)
+
+
 def tune(rows: DataFrame, orders=tuple(ORDER_GRID), key: str = "dataset_id", models: DataFrame | None = None):
-    """(models, scores): every order fitted and scored by test-span MSE; best flags the winner.
+    """(models, scores, forecasts): every order fitted and scored by test-span MSE; best flags the winner.
 
-    The fitted candidates are used twice (scoring and the result), so they are checkpointed
-    to the session's checkpoint folder and fitted once.
+    The fitted candidates and their forecasts are each used more than once, so both are
+    checkpointed to the session's checkpoint folder and computed once.
     """
     if models is None:
         models = materialize(fit_models(rows, orders, key))
-    preds = predictions(rows, models, key).filter(F.col("split") == "test")
+    fc = materialize(forecast_steps(models, _horizons(rows, key), key))
+    preds = pair_forecasts(rows, fc, key).filter(F.col("split") == "test")
     mse = score_mse(preds, key, y="y", by=("grid_index",)).select(key, "grid_index", "mse")
     scored = models.select(key, "grid_index", "p", "d", "q", "status").join(mse, [key, "grid_index"], "left")
     scored = scored.withColumn("mse", F.when(F.col("status") == "ok", F.col("mse")))
     cand = F.when(F.col("mse").isNotNull(), F.struct("mse", "grid_index"))
     best = F.min(cand).over(Window.partitionBy(key))
     scored = scored.withColumn("best", F.coalesce(cand == best, F.lit(False)))
-    return models, scored.select(key, "grid_index", "p", "d", "q", "mse", "best")
+    return models, scored.select(key, "grid_index", "p", "d", "q", "mse", "best"), fc
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -130,10 +135,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def backtest(rows: DataFrame, orders=tuple(ORDER_GRID), key: str = "dataset_id"):
     """(summary, models, predictions, scores) of choosing the order on test and scoring holdout."""
-    models, scores = tune(rows, orders, key)
+    rows = materialize(rows)
+    models, scores, fc = tune(rows, orders, key)
     chosen = scores.filter("best").select(key, "grid_index")
     best_models = models.join(chosen, [key, "grid_index"])
-    preds = predictions(rows, best_models, key)
+    preds = pair_forecasts(rows, fc.join(chosen, [key, "grid_index"]), key)
     split_mse = score_mse(preds, key, y="y", by=("split",))
     wide = split_mse.groupBy(key).agg(
         F.max(F.when(F.col("split") == "test", F.col("mse"))).alias("test_mse"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
-from kubecast.models import recurrent_math, ship_with_tasks
+from kubecast.models import recurrent_math, ship_with_tasks, spread_groups
 from kubecast.operators.splits import assign_splits, lookback_windows, minmax_unscale_column, score_mse
 
 ship_with_tasks(recurrent_math)
@@ -60,7 +60,7 @@ def tune(win: DataFrame, key: str = "dataset_id", epochs: int = 1, folds: int =
         return pd.DataFrame([{key: k, "cand": cand, "units": units, "optimizer": opt,
                               "n_windows": len(pdf), "cv_loss": loss}])
 
-    scores = rows.groupBy(key, "cand").applyInPandas(cv, schema)
+    scores = spread_groups(rows, key, "cand").groupBy(key, "cand").applyInPandas(cv, schema)
     cand = F.when(F.col("cv_loss").isNotNull() & ~F.isnan("cv_loss"), F.struct("cv_loss", "cand"))
     best = F.min(cand).over(Window.partitionBy(key))
     return scores.withColumn("best", F.coalesce(cand == best, F.lit(False)))
@@ -86,7 +86,7 @@ def fit_models(win: DataFrame, params: DataFrame, key: str = "dataset_id", epoch
                "steps_ahead": steps_ahead, "n_train": len(pdf), "status": "ok", **p}
         return pd.DataFrame([row])
 
-    return train.groupBy(key).applyInPandas(fit, schema)
+    return spread_groups(train, key).groupBy(key).applyInPandas(fit, schema)
 
 
 def predict(win: DataFrame, models: DataFrame, key: str = "dataset_id") -> DataFrame:

@@ -30,8 +30,12 @@ def ragged(records: DataFrame) -> DataFrame:
     return records.filter(F.size("timestamps") != F.size("values"))
 
 
-def observe_ragged(records: DataFrame, observation: Observation) -> DataFrame:
-    """Attach a count of ragged records to ``observation``; read it after the first action."""
+def observe_ragged(records: DataFrame, observation: Observation | str) -> DataFrame:
+    """Attach a count of ragged records as an observed metric, filled by the first action.
+
+    ``observation`` is an ``Observation`` to read afterwards, or a name under which query
+    listeners receive the metric.
+    """
     return records.observe(
         observation, F.count_if(F.size("timestamps") != F.size("values")).alias("ragged_records")
     )

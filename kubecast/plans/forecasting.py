@@ -39,7 +39,7 @@ def arima_forecast(spark: SparkSession, tables_dir: str, order=(1, 0, 0), aligne
 
 def arima_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve ARIMA orders per data set scored by test-span MSE, the best one flagged."""
-    _, scores = arima.tune(_arima_rows(spark, tables_dir))
+    _, scores, _ = arima.tune(arima.materialize(_arima_rows(spark, tables_dir)))
     return scores
 
 

@@ -8,6 +8,7 @@ from kubecast.functions.times import format_ms_array
 from kubecast.operators import explore, records as rec, samples as smp
 from kubecast.schema import RECORD_COLUMNS
 from kubecast.plans import sql_inf, sql_nan
+from kubecast.session import job_dir
 from kubecast.sources import dumps, tables
 
 DEFAULT_NAMESPACE = "corenet"
@@ -145,9 +146,27 @@ WHERE EXISTS (SELECT 1 FROM s WHERE list_has_any(list_transform(r.timestamps, la
 
 
 def explode_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per sample of equal-length records, labels repeated; ragged records are counted."""
+    """One row per sample of equal-length records, labels repeated; ragged records are counted.
+
+    The count of rejected records is published as the observed metric ``ragged_records`` of
+    the query (visible to query listeners), computed in the same pass as the samples.
+    """
+    records = tables.series_records(spark, tables_dir)
+    return smp.explode_samples(smp.observe_ragged(records, "ragged_records"))
+
+
+def ragged_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series records rejected for unequal array lengths, with both lengths, for data-quality review."""
     records = tables.series_records(spark, tables_dir)
-    return smp.explode_samples(records)
+    return smp.ragged(records).select(
+        "file_name", *RECORD_COLUMNS[1:-2], F.size("timestamps").alias("n_timestamps"),
+        F.size("values").alias("n_values"))
+
+
+RAGGED_RECORDS_SQL = f"""
+SELECT file_name, {_LABELS}, len(timestamps) AS n_timestamps, len("values") AS n_values
+FROM series_records WHERE len(timestamps) <> len("values")
+"""
 
 
 EXPLODE_SAMPLES_SQL = f"""
@@ -246,12 +265,11 @@ def flatten_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_dump_files(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Parse raw dump text into flattened series records; failed lines go to a quarantine.
 
-    With ``quarantine_dir`` the rejected lines (path, line_no, reason, line) are written there
-    as Parquet; otherwise they are only available from ``sources.dumps.parse_dump_lines``.
+    The rejected candidate lines (path, file_name, line_no, reason, line) are written as
+    Parquet to ``quarantine_dir``, by default a fresh folder under the checkpoint folder.
     """
     good, bad = dumps.parse_dump_lines(tables.dump_lines(spark, tables_dir))
-    if quarantine_dir:
-        bad.write.mode("append").parquet(quarantine_dir)
+    bad.write.mode("append").parquet(quarantine_dir or job_dir(spark, "quarantine", fresh=True))
     return good
 
 
