@@ -53,12 +53,26 @@ def explode_samples(records: DataFrame, keep=None) -> DataFrame:
     return exploded.select(*keep, "ts_ms", ms_to_second("ts_ms").alias("ts"), "value")
 
 
-def support_baseline(samples: DataFrame, group=("metric___name__", "metric_namespace", "metric_pod")) -> DataFrame:
+BASELINE_GROUP = ("metric___name__", "metric_namespace", "metric_pod")
+
+
+def record_baselines(records: DataFrame, group=BASELINE_GROUP) -> DataFrame:
     """Earliest non-NaN sandbox sample per group (ties: smallest value): first_ms, baseline.
 
-    A partial aggregate: each task keeps one candidate per group before the shuffle, so a hot
-    pod costs no more than any other.
+    Each sandbox record contributes its own earliest sample, found with array functions, so
+    samples are never exploded; the minimum per group is a partial aggregate, so a hot pod
+    costs one candidate row per task.
     """
+    support = equal_length(records).filter(F.col("metric_container").isNull() & F.col("metric_image").isNotNull())
+    zipped = F.arrays_zip(F.col("timestamps").alias("ts_ms"), F.col("values").alias("value"))
+    first = F.array_min(F.filter(zipped, lambda x: ~F.isnan(x["value"])))
+    per_record = support.select(*group, first.alias("first")).filter(F.col("first").isNotNull())
+    agg = per_record.groupBy(*group).agg(F.min("first").alias("first"))
+    return agg.select(*group, F.col("first.ts_ms").alias("first_ms"), F.col("first.value").alias("baseline"))
+
+
+def support_baseline(samples: DataFrame, group=BASELINE_GROUP) -> DataFrame:
+    """The same baseline computed from exploded samples (ts_ms, value per row)."""
     support = samples.filter(
         F.col("metric_container").isNull() & F.col("metric_image").isNotNull() & ~F.isnan("value")
     )
@@ -66,24 +80,23 @@ def support_baseline(samples: DataFrame, group=("metric___name__", "metric_names
     return first.select(*group, F.col("first.ts_ms").alias("first_ms"), F.col("first.value").alias("baseline"))
 
 
-def add_support_baseline(samples: DataFrame, container: str,
-                         group=("metric___name__", "metric_namespace", "metric_pod")) -> DataFrame:
+def add_support_baseline(records: DataFrame, container: str, group=BASELINE_GROUP) -> DataFrame:
     """Application samples plus their group's sandbox baseline; unchanged without one.
 
-    The baseline table has one row per group.  The join is an ordinary equi-join on NULL-safe
-    keys; adaptive execution turns it into a broadcast join when that table is measured small,
-    and splits skewed partitions otherwise.
+    The baseline table has one row per group.  It is joined to the application *records*
+    (one row per series and file) before they are exploded, on NULL-safe keys; adaptive
+    execution broadcasts it when measured small and splits skewed partitions otherwise.
     """
-    base = support_baseline(samples, group).select(
-        *[F.col(g).alias(f"__b_{g}") for g in group], "baseline"
-    )
-    app = samples.filter((F.col("metric_container") == F.lit(container)) & F.col("metric_name").isNotNull())
+    base = record_baselines(records, group).select(*[F.col(g).alias(f"__b_{g}") for g in group], "baseline")
+    app = equal_length(records).filter(
+        (F.col("metric_container") == F.lit(container)) & F.col("metric_name").isNotNull())
     cond = None
     for g in group:
         c = F.col(g).eqNullSafe(F.col(f"__b_{g}"))
         cond = c if cond is None else cond & c
-    joined = app.join(base, cond, "left")
-    return joined.select(
+    joined = app.join(base, cond, "left").select(*LABEL_COLUMNS, "timestamps", "values", "baseline")
+    samples = explode_samples(joined, keep=[*LABEL_COLUMNS, "baseline"])
+    return samples.select(
         *LABEL_COLUMNS,
         "ts_ms",
         (F.col("value") + F.coalesce(F.col("baseline"), F.lit(0.0))).alias("value"),

@@ -30,7 +30,7 @@ def prepare_samples(records: DataFrame, namespace: str = DEFAULT_NAMESPACE, pref
     r = rec.filter_metric(rec.filter_workload(rec.filter_namespace(records, namespace), prefix), metric)
     r = rec.filter_pod(r, pod)
     if level == "app+support":
-        samples = smp.add_support_baseline(smp.explode_samples(rec.filter_level(r, "app+support")), container)
+        samples = smp.add_support_baseline(rec.filter_level(r, "app+support"), container)
     else:
         samples = smp.explode_samples(rec.filter_level(r, level, container))
     values = F.col("value") / F.lit(1048576.0) if kind == "memory" else F.col("value")

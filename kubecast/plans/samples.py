@@ -30,8 +30,7 @@ def _samples(spark, tables_dir, records_filter=None) -> DataFrame:
 
 def support_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per metric, namespace and pod: the earliest non-NaN sandbox sample value."""
-    samples = _samples(spark, tables_dir, rec.level_support)
-    return smp.support_baseline(samples)
+    return smp.record_baselines(rec.level_support(tables.series_records(spark, tables_dir)))
 
 
 SUPPORT_BASELINE_SQL = f"""
@@ -49,7 +48,7 @@ def add_support_baseline(spark: SparkSession, tables_dir: str, container: str =
     records = tables.series_records(spark, tables_dir).filter(
         (F.col("metric_container") == F.lit(container)) | (F.col("metric_container").isNull() & F.col("metric_image").isNotNull())
     )
-    return smp.add_support_baseline(smp.explode_samples(records), container)
+    return smp.add_support_baseline(records, container)
 
 
 ADD_SUPPORT_BASELINE_SQL = f"""

@@ -79,8 +79,11 @@ def test_support_baseline_added_and_absent(spark):
         record(ts=[1000, 2000], vals=[10.0, 20.0]),
         record(pod="svc-api-9", ts=[1000, 2000], vals=[10.0, 20.0]),
     ]
-    s = smp.explode_samples(spark.createDataFrame(rows, SERIES_RECORDS))
-    out = smp.add_support_baseline(s, "api").orderBy("metric_pod", "ts_ms").collect()
+    df = spark.createDataFrame(rows, SERIES_RECORDS)
+    out = smp.add_support_baseline(df, "api").orderBy("metric_pod", "ts_ms").collect()
+    by_records = {(r["metric_pod"], r["baseline"]) for r in smp.record_baselines(df).collect()}
+    by_samples = {(r["metric_pod"], r["baseline"]) for r in smp.support_baseline(smp.explode_samples(df)).collect()}
+    assert by_records == by_samples == {("svc-api-0", 5.0)}
     assert [r["value"] for r in out] == [15.0, 25.0, 10.0, 20.0]
 
 
