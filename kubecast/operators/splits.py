@@ -204,3 +204,13 @@ def last_train_overlay(prepared: DataFrame, key: str = "dataset_id") -> DataFram
     last_train = F.max(F.when(F.col("pos") == F.col("a"), F.col("values"))).over(dataset_partition(key))
     yhat = F.when(F.col("split") != "train", last_train)
     return d.select(key, "pos", "date_col", "split", F.col("values").alias("y"), yhat.alias("yhat"))
+
+
+def overlay(rows: DataFrame, predictions: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """The data behind a forecast chart: every split row with its prediction beside it (or NULL).
+
+    ``rows`` carries key, pos, date_col, split and values; ``predictions`` key, pos and yhat.
+    """
+    preds = predictions.select(key, "pos", "yhat")
+    return rows.join(preds, [key, "pos"], "left").select(
+        key, "pos", "date_col", "split", F.col("values").alias("y"), "yhat")
