@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
 from kubecast.models import recurrent_math, ship_with_tasks, spread_groups
-from kubecast.operators.splits import assign_splits, lookback_windows, minmax_unscale_column, score_mse
+from kubecast.operators.splits import with_training_range, assign_splits, lookback_windows, minmax_unscale_column, score_mse
 
 ship_with_tasks(recurrent_math)
 
@@ -25,11 +25,7 @@ WEIGHTS = ("Wi", "Wg", "Wo", "bi", "bg", "bo", "Wd", "bd")
 
 def scaled_rows(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     """Rows with split, the training range (lo, r) and z = (values - lo) / r."""
-    d = assign_splits(prepared, "additive", key)
-    v = F.when((F.col("split") == "train") & ~F.isnan("values"), F.col("values"))
-    p = Window.partitionBy(key)
-    d = d.withColumn("lo", F.min(v).over(p)).withColumn("hi", F.max(v).over(p))
-    d = d.withColumn("r", F.when(F.col("hi") - F.col("lo") == 0, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo")))
+    d = with_training_range(assign_splits(prepared, "additive", key), key)
     return d.withColumn("z", (F.col("values") - F.col("lo")) / F.col("r"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import mib, zero_missing
 from kubecast.functions.times import seconds_between
-from kubecast.operators.ordering import dataset_window
+from kubecast.operators.ordering import number_rows, with_previous
 
 FEATURE_TYPES = (None, "none", "cpu", "memory", "cpu_utilization", "utilization")
 FEATURE_COLUMNS = ["dataset_id", "pos", "date_col", "values", "container",
@@ -13,14 +13,8 @@ FEATURE_COLUMNS = ["dataset_id", "pos", "date_col", "values", "container",
 
 
 def _lags(prepared: DataFrame, key: str) -> DataFrame:
-    w = dataset_window(key)
-    return prepared.select(
-        "*",
-        F.row_number().over(w).alias("pos"),
-        F.lag("date_col").over(w).alias("__prev_t"),
-        F.lag("values").over(w).alias("__prev_v"),
-        F.lag("values", 2).over(w).alias("__prev_v2"),
-    )
+    d = with_previous(number_rows(prepared, key), {1: ["date_col", "values"], 2: ["values"]}, key)
+    return d.withColumnsRenamed({"date_col_lag1": "__prev_t", "values_lag1": "__prev_v", "values_lag2": "__prev_v2"})
 
 
 def time_diff(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
@@ -86,9 +80,9 @@ def engineer_features(prepared: DataFrame, feature_type="utilization", key: str
         return cpu_utilization(prepared, order=2, key=key)
     values = mib("values") if kind == "memory" else F.col("values")
     null = F.lit(None).cast("double")
-    return prepared.select(
+    return number_rows(prepared, key).select(
         key,
-        F.row_number().over(dataset_window(key)).alias("pos"),
+        "pos",
         "date_col",
         values.alias("values"),
         "container",

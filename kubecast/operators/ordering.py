@@ -1,9 +1,15 @@
-"""Row order of stored data sets.
+"""Row order and positions of stored data sets, without one task per data set.
 
 Within a data set, rows are ordered by date_col, then values (NULL first, NaN after every
 number: Spark's ascending order), then container; rows still tied are identical, so every
-position-based result is deterministic.  A stored data set covers a bounded time range, so one
-window partition per data set stays bounded as the number of data sets grows.
+position-based result is deterministic.
+
+Positions are computed so that a data set holding a large share of all rows is still spread
+over many tasks: the rows are range-partitioned on (data set, sort key), so a big data set
+covers several consecutive partitions; each partition numbers its rows in order, and a small
+table of per-partition counts turns local numbers into positions.  Values of earlier rows are
+then fetched by equi-joins on (data set, position), which distribute evenly whatever the data
+set sizes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,24 +18,51 @@ from pyspark.sql import functions as F
 ORDER = ("date_col", "values", "container")
 
 
-def dataset_window(key: str = "dataset_id"):
-    return Window.partitionBy(key).orderBy(*ORDER)
+def _partitions(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER) -> DataFrame:
+    """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count).
+
+    The per-partition table has one row per (key, partition) segment, so it is bounded by
+    the number of keys plus the number of partitions; it is joined back on (key, partition).
+    """
+    ranged = df.repartitionByRange(_partitions(df), key, *order).sortWithinPartitions(key, *order)
+    ids = ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__rid"))
+    seg = ids.groupBy(key, "__pid").agg(F.min("__rid").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
+    before = F.sum("__cnt").over(Window.partitionBy(key).orderBy("__pid")) - F.col("__cnt")
+    seg = seg.select(key, "__pid", "__first", before.alias("__offset"),
+                     F.sum("__cnt").over(Window.partitionBy(key)).alias("n"))
+    out = ids.join(seg, [key, "__pid"])
+    pos = F.col("__offset") + F.col("__rid") - F.col("__first") + F.lit(1)
+    return out.select(*df.columns, pos.alias("pos"), "n")
+
 
+def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None) -> DataFrame:
+    """Add, for each lag k and column c in ``lags`` ({k: [c, ...]}), ``c_lag<k>``: the value of c
+    k positions earlier in the same key (NULL when there is none).
 
-def dataset_partition(key: str = "dataset_id"):
-    return Window.partitionBy(key)
+    ``within`` names a column (such as the split) that must also match, so lags never cross it.
+    """
+    out = numbered
+    extra = [within] if within else []
+    for k, cols in sorted(lags.items()):
+        prev = numbered.select(key, *extra, (F.col("pos") + F.lit(k)).alias("pos"),
+                               *[F.col(c).alias(f"{c}_lag{k}") for c in cols])
+        out = out.join(prev, [key, *extra, "pos"], "left")
+    return out
 
 
 def order_by_time(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     """Add pos, the 1-based position in time order within each data set."""
-    return prepared.withColumn("pos", F.row_number().over(dataset_window(key)))
+    return number_rows(prepared, key).drop("n")
 
 
 def with_position_and_size(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
-    """Add pos and n (the data set's row count), sharing one sort."""
-    return prepared.withColumn("pos", F.row_number().over(dataset_window(key))).withColumn(
-        "n", F.count(F.lit(1)).over(dataset_partition(key))
-    )
+    """Add pos and n, the data set's row count."""
+    return number_rows(prepared, key)
 
 
 def preview(prepared: DataFrame, n: int = 5, key: str = "dataset_id") -> DataFrame:

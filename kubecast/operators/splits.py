@@ -8,11 +8,11 @@ Two 70/20/10 rules exist and both are kept, in IEEE double arithmetic:
 Rows with pos <= a are 'train', a < pos <= b 'test', the rest 'holdout'.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
-from kubecast.operators.ordering import dataset_partition, dataset_window
+from kubecast.operators.ordering import number_rows, with_previous
 
 TEST_FRACTION = 0.2
 HOLDOUT_FRACTION = 0.1
@@ -44,10 +44,8 @@ def split_label(pos, a, b):
 
 
 def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id") -> DataFrame:
-    """Add pos, n, a, b and split to every row (one sort per data set)."""
-    w = dataset_window(key)
-    d = prepared.select("*", F.row_number().over(w).alias("pos"),
-                        F.count(F.lit(1)).over(dataset_partition(key)).alias("n"))
+    """Add pos, n, a, b and split to every row."""
+    d = number_rows(prepared, key)
     a, b = split_bounds(F.col("n"), rule)
     d = d.withColumn("a", a).withColumn("b", b)
     return d.withColumn("split", split_label(F.col("pos"), F.col("a"), F.col("b")))
@@ -69,20 +67,29 @@ def lookback_windows(prepared: DataFrame, look_back: int = 10, steps_ahead: int
                      rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """Supervised windows within each split: x = ``look_back`` values, y = the next ``steps_ahead``.
 
-    Built from offset windows (lag / lead) over the split's order, which keep NULL and NaN in
-    place and need no sliding-frame buffers.  Window j's target starts at split row j + L.
+    Window j's target starts at split row j + L.  Every row is sent to the L + H windows it
+    belongs to (as input slot or target slot) and each window is gathered by grouping on
+    (key, split, target position): groups hold at most L + H rows whatever the data set size,
+    NULL and NaN stay in place, and a window is kept only when all its rows lie in the split.
     """
     L, H = look_back, steps_ahead
     d = _within_split(assign_splits(prepared, rule, key), key)
-    w = Window.partitionBy(key, "split").orderBy("pos")
-    x = F.array(*[F.lag("values", L - i).over(w) for i in range(L)])
-    y = F.array(*[F.lead("values", h).over(w) if h else F.col("values") for h in range(H)])
-    d = d.select(key, "split", "pos", "k", "m", x.alias("x"), y.alias("y"))
-    keep = (F.col("k") > L) & (F.col("k") + H - 1 <= F.col("m"))
-    return d.filter(keep).select(
-        key, "split", (F.col("k") - L).cast("long").alias("window"),
-        F.col("pos").cast("long").alias("target_pos"), "x", "y",
-    )
+    parts = [F.struct(F.lit("x").alias("kind"), F.lit(L - j).alias("slot"), (F.col("pos") + j).alias("target"))
+             for j in range(1, L + 1)]
+    parts += [F.struct(F.lit("y").alias("kind"), F.lit(h).alias("slot"), (F.col("pos") - h).alias("target"))
+              for h in range(H)]
+    sent = d.select(key, "split", "k", "values", F.explode(F.array(*parts)).alias("p"))
+    sent = sent.select(key, "split", F.col("p.target").alias("target_pos"),
+                       F.struct(F.col("p.kind").alias("kind"), F.col("p.slot").alias("slot"),
+                                F.col("values").alias("v"), F.col("k").alias("k")).alias("e"))
+    grouped = sent.groupBy(key, "split", "target_pos").agg(F.sort_array(F.collect_list("e")).alias("es"))
+    xs = F.filter("es", lambda e: e["kind"] == "x")
+    ys = F.filter("es", lambda e: e["kind"] == "y")
+    out = grouped.select(key, "split", "target_pos", F.transform(xs, lambda e: e["v"]).alias("x"),
+                         F.transform(ys, lambda e: e["v"]).alias("y"), (ys[0]["k"] - L).alias("window"))
+    out = out.filter((F.size("x") == L) & (F.size("y") == H))
+    return out.select(key, "split", F.col("window").cast("long").alias("window"),
+                      F.col("target_pos").cast("long").alias("target_pos"), "x", "y")
 
 
 def cv_folds(prepared: DataFrame, look_back: int = 10, steps_ahead: int = 1, folds: int = 3,
@@ -113,17 +120,17 @@ def minmax_fit(prepared: DataFrame, rule: str = "additive", key: str = "dataset_
     return d.groupBy(key).agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.first("a").alias("n_train"))
 
 
-def _with_range(d: DataFrame, key: str) -> DataFrame:
+def with_training_range(d: DataFrame, key: str) -> DataFrame:
+    """Join each row to its data set's training range lo, hi and r (hi - lo, or 1 when 0)."""
     v = F.when((F.col("split") == "train") & ~F.isnan("values"), F.col("values"))
-    p = dataset_partition(key)
-    lo, hi = F.min(v).over(p), F.max(v).over(p)
-    d = d.withColumn("lo", lo).withColumn("hi", hi)
-    return d.withColumn("r", F.when(F.col("hi") - F.col("lo") == 0, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo")))
+    rng = d.groupBy(key).agg(F.min(v).alias("lo"), F.max(v).alias("hi"))
+    rng = rng.withColumn("r", F.when(F.col("hi") - F.col("lo") == 0, F.lit(1.0)).otherwise(F.col("hi") - F.col("lo")))
+    return d.join(rng, key)
 
 
 def minmax_scale(prepared: DataFrame, rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """z = (values - lo) / r for every row, r = hi - lo or 1 when that is 0; unclipped."""
-    d = _with_range(assign_splits(prepared, rule, key), key)
+    d = with_training_range(assign_splits(prepared, rule, key), key)
     return d.select(key, "pos", "split", "values", ((F.col("values") - F.col("lo")) / F.col("r")).alias("z"))
 
 
@@ -134,7 +141,7 @@ def minmax_unscale_column(z, lo, r):
 
 def minmax_unscale(prepared: DataFrame, rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """Scale then map back: back equals values (NaN stays NaN; NULL without a range)."""
-    d = _with_range(assign_splits(prepared, rule, key), key)
+    d = with_training_range(assign_splits(prepared, rule, key), key)
     z = (F.col("values") - F.col("lo")) / F.col("r")
     return d.select(key, "pos", z.alias("z"), minmax_unscale_column(z, F.col("lo"), F.col("r")).alias("back"))
 
@@ -149,9 +156,8 @@ def score_mse(pairs: DataFrame, key: str = "dataset_id", y: str = "values", yhat
 
 def last_value_scores(prepared: DataFrame, rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """MSE per data set and split of the last-value forecast (previous row of the data set)."""
-    d = assign_splits(prepared, rule, key)
-    d = d.withColumn("yhat", F.lag("values").over(dataset_window(key)))
-    return score_mse(d, key)
+    d = with_previous(assign_splits(prepared, rule, key), {1: ["values"]}, key)
+    return score_mse(d.withColumnRenamed("values_lag1", "yhat"), key)
 
 
 def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "additive",
@@ -162,10 +168,9 @@ def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "add
     the first ``look_back`` rows of each split have no prediction.
     """
     d = _within_split(assign_splits(prepared, rule, key), key)
-    w = Window.partitionBy(key, "split").orderBy("pos")
-    d = d.withColumn("yhat", F.lag("values").over(w))
+    d = with_previous(d, {1: ["values"]}, key, within="split")
     return d.filter(F.col("k") > look_back).select(
-        key, "split", "pos", "date_col", F.col("values").alias("y"), "yhat"
+        key, "split", "pos", "date_col", F.col("values").alias("y"), F.col("values_lag1").alias("yhat")
     )
 
 
@@ -176,33 +181,27 @@ LAG_CANDIDATES = (1, 2, 5, 10, 120, 2880)
 def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id") -> DataFrame:
     """Per data set the lag with the lowest test MSE; earliest in grid on ties; failures skipped.
 
-    All candidates are scored from one sorted pass (one lag column each) and one aggregate.
+    Every row is sent forward once per candidate (to position pos + lag) and joined to the test
+    rows on (key, position), so all candidates are scored by one join and one aggregate.
     """
     d = assign_splits(prepared, "cumulative", key)
-    w = dataset_window(key)
-    cols = []
-    for i, k in enumerate(lags):
-        f = F.lag("values", k).over(w)
-        cols.append(f.alias(f"__f{i}"))
-    d = d.select(key, "split", "values", *cols).filter(F.col("split") == "test")
-    aggs = []
-    for i in range(len(lags)):
-        ok = is_finite("values") & is_finite(f"__f{i}")
-        aggs.append(F.avg(F.when(ok, F.pow(F.col("values") - F.col(f"__f{i}"), 2))).alias(f"__m{i}"))
-    m = d.groupBy(key).agg(*aggs)
-    cands = F.array(*[F.struct(F.col(f"__m{i}").alias("mse"), F.lit(i).alias("idx"), F.lit(k).alias("lag"))
-                      for i, k in enumerate(lags)])
-    best = F.array_min(F.filter(cands, lambda c: c["mse"].isNotNull()))
-    return m.select(key, best.alias("b")).filter(F.col("b").isNotNull()).select(
-        key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse")
-    )
+    sent = d.select(key, F.col("values").alias("f"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("idx"), F.lit(k).alias("lag"), (F.col("pos") + k).alias("pos"))
+        for i, k in enumerate(lags)])).alias("c")).select(key, "f", "c.*")
+    test = d.filter(F.col("split") == "test").select(key, "pos", "values")
+    pairs = test.join(sent, [key, "pos"])
+    ok = is_finite("values") & is_finite("f")
+    m = pairs.groupBy(key, "idx", "lag").agg(F.avg(F.when(ok, F.pow(F.col("values") - F.col("f"), 2))).alias("mse"))
+    best = m.filter(F.col("mse").isNotNull()).groupBy(key).agg(F.min(F.struct("mse", "idx", "lag")).alias("b"))
+    return best.select(key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse"))
 
 
 def last_train_overlay(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     """The data behind a forecast chart with the last-train-value forecast beside the actuals."""
     d = assign_splits(prepared, "cumulative", key)
-    last_train = F.max(F.when(F.col("pos") == F.col("a"), F.col("values"))).over(dataset_partition(key))
-    yhat = F.when(F.col("split") != "train", last_train)
+    last = d.filter(F.col("pos") == F.col("a")).select(key, F.col("values").alias("__last"))
+    d = d.join(last, key, "left")
+    yhat = F.when(F.col("split") != "train", F.col("__last"))
     return d.select(key, "pos", "date_col", "split", F.col("values").alias("y"), yhat.alias("yhat"))
 
 
