@@ -14,10 +14,22 @@ from kubecast.operators.splits import score_mse
 
 KINDS = ("arima", "additive", "lstm")
 PARAM_COLUMNS = {"arima": ["p", "d", "q"], "additive": [], "lstm": ["units", "optimizer", "look_back", "steps_ahead"]}
-STORED_COLUMNS = ["dataset_id", "kind", "params", "n_train", "status", "fitted_at", "state"]
+STORED_COLUMNS = ["dataset_id", "kind", "params", "coefficients", "n_train", "status", "fitted_at", "state"]
 # Written partitioned by kind; read back with this fixed schema, so an empty table still reads.
-STORED_SCHEMA = ("dataset_id long, params string, n_train long, status string, fitted_at timestamp, "
-                 "state string, kind string")
+STORED_SCHEMA = ("dataset_id long, params string, coefficients array<double>, n_train long, status string, "
+                 "fitted_at timestamp, state string, kind string")
+
+
+def _coefficients(kind: str):
+    """The fitted numbers of a family in one flat array (NULL when the fit did not succeed)."""
+    if kind == "arima":
+        parts = [F.when(F.col("const").isNotNull(), F.array("const")).otherwise(F.array().cast("array<double>")),
+                 F.col("ar"), F.col("ma")]
+    elif kind == "additive":
+        parts = [F.array("m", "k"), F.col("deltas"), F.col("yearly_beta"), F.col("weekly_beta"), F.col("daily_beta")]
+    else:
+        parts = [F.col(w) for w in recurrent.WEIGHTS]
+    return F.when(F.col("status") == "ok", F.concat(*parts))
 
 
 def _state_schema(kind: str) -> str:
@@ -36,7 +48,7 @@ def to_stored(models: DataFrame, kind: str, key: str = "dataset_id") -> DataFram
     params = F.to_json(F.struct(*PARAM_COLUMNS[kind])) if PARAM_COLUMNS[kind] else F.lit("{}")
     return models.select(
         F.col(key).alias("dataset_id"), F.lit(kind).alias("kind"), params.alias("params"),
-        F.col("n_train").cast("long").alias("n_train"), "status",
+        _coefficients(kind).alias("coefficients"), F.col("n_train").cast("long").alias("n_train"), "status",
         F.localtimestamp().alias("fitted_at"), F.to_json(F.struct(*state_cols)).alias("state"))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite, is_missing
 from kubecast.functions.times import block_name_end, block_name_start, timestamp_to_ms
+from kubecast.operators.ordering import number_rows
 
 
 def find_duplicates(samples: DataFrame) -> DataFrame:
@@ -53,24 +54,34 @@ def pick_duplicate(duplicates: DataFrame, seed: int = 0) -> DataFrame:
 def describe_values(samples: DataFrame, key: str = "dataset_id", value: str = "values") -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per key, NULL and NaN left out.
 
-    ``percentile`` is exact (linear interpolation at q(n-1)); it holds one group's values, which
-    a stored data set bounds.
+    Moments and extremes are partial aggregates.  Quartiles use linear interpolation at
+    position q(n-1) of the sorted values: the values are numbered in value order by range
+    partitioning, and only the at most six rows at the interpolation positions are kept, so
+    no key's values are ever gathered in one task.
     """
-    v = F.when(~is_missing(value), F.col(value))
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    agg = samples.groupBy(key).agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        q.alias("q"),
-        F.max(v).alias("max"),
-    )
-    return agg.select(
-        key, "n", "mean", "std", "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"),
-        "max",
-    )
+    valid = samples.filter(~is_missing(value)).select(key, F.col(value).alias("__v"))
+    stats = valid.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("__v").alias("mean"), F.stddev_samp("__v").alias("std"),
+        F.min("__v").alias("min"), F.max("__v").alias("max"))
+    ranked = number_rows(valid, key, order=("__v",))
+    qs = (0.25, 0.5, 0.75)
+    wanted = []
+    for q in qs:
+        h = F.lit(q) * (F.col("n") - 1)
+        wanted += [F.floor(h) + 1, F.ceil(h) + 1]
+    picked = ranked.filter(F.array_contains(F.array(*wanted), F.col("pos")))
+    agg = []
+    for i, q in enumerate(qs):
+        h = F.lit(q) * (F.col("n") - 1)
+        lo = F.max(F.when(F.col("pos") == F.floor(h) + 1, F.col("__v")))
+        hi = F.max(F.when(F.col("pos") == F.ceil(h) + 1, F.col("__v")))
+        frac = F.first(h - F.floor(h))
+        agg.append((lo + (hi - lo) * frac).alias(f"p{int(q * 100)}"))
+    quart = picked.groupBy(key).agg(*agg)
+    all_keys = samples.select(key).distinct()
+    out = all_keys.join(stats, key, "left").join(quart, key, "left")
+    return out.select(key, F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean", "std", "min",
+                      "p25", "p50", "p75", "max")
 
 
 def distinct_labels(records: DataFrame, label: str = "metric_pod") -> DataFrame:

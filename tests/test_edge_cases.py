@@ -162,3 +162,12 @@ def test_pick_duplicate_is_repeatable_and_weighted(spark):
     assert explore.pick_duplicate(d, seed=3).collect() == explore.pick_duplicate(d, seed=3).collect()
     picks = [explore.pick_duplicate(d, seed=s).first()["extra"] for s in range(30)]
     assert picks.count(98) >= 20
+
+
+def test_describe_small_groups(spark):
+    p = prepared(spark, [None, float("nan")], dataset=1).unionByName(
+        prepared(spark, [4.0], dataset=2)).unionByName(prepared(spark, [1.0, 3.0, None], dataset=3))
+    got = {r["dataset_id"]: r for r in explore.describe_values(p).collect()}
+    assert got[1]["n"] == 0 and got[1]["mean"] is None and got[1]["p50"] is None
+    assert got[2]["n"] == 1 and got[2]["std"] is None and (got[2]["p25"], got[2]["p50"], got[2]["p75"]) == (4.0, 4.0, 4.0)
+    assert (got[3]["p25"], got[3]["p50"], got[3]["p75"]) == (1.5, 2.0, 2.5)

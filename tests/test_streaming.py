@@ -35,3 +35,22 @@ def test_restart_neither_loses_nor_repeats(spark, sf0001, tmp_path):
     expected = sorted(tuple(r) for r in explore.find_duplicates(batch).collect())
     got = sorted(tuple(r) for r in jobs.read_duplicate_seconds(spark, dups_out).collect())
     assert got == expected
+
+
+def test_late_records_land_in_time_order(spark, sf001, tmp_path):
+    from kubecast.plans import samples as sample_jobs
+    from kubecast.schema import LABEL_COLUMNS
+    records = spark.read.schema(SERIES_RECORDS).parquet(os.path.join(sf001, "series_records.parquet"))
+    landing = str(tmp_path / "landing")
+    # The later dump files arrive first; the earlier ones come late, in a second batch.
+    cut = "20240317 140000-20240317 160000.json"
+    records.filter(F.col("file_name") >= cut).write.parquet(landing + "/late_first")
+    out = str(tmp_path / "report")
+    jobs.utilization_report(spark, landing + "/*", out).awaitTermination()
+    records.filter(F.col("file_name") < cut).write.parquet(landing + "/early_second")
+    jobs.utilization_report(spark, landing + "/*", out).awaitTermination()
+    cols = [*LABEL_COLUMNS, "ts_ms", "value", "utilization"]
+    got = spark.read.parquet(out + "/report").select(*cols)
+    want = sample_jobs.container_utilization_report(spark, sf001).select(*cols)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
