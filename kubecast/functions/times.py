@@ -11,8 +11,6 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 # A dump file is named by its block's UTC range: 'YYYYmmdd HHMMSS-YYYYmmdd HHMMSS.json'.
 BLOCK_NAME_PATTERN = r"^(\d{8}) (\d{6})-(\d{8}) (\d{6})\.json$"
-BLOCK_STAMP_FORMAT = "yyyyMMdd HHmmss"
-TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _col(c) -> Column:
@@ -47,8 +45,12 @@ def parse_text_time(text) -> Column:
 
 
 def format_text_time(ts) -> Column:
-    """timestamp_ntz -> 'yyyy-MM-dd HH:mm:ss'."""
-    return F.date_format(_col(ts), TEXT_FORMAT)
+    """timestamp_ntz -> 'yyyy-MM-dd HH:mm:ss', fractions dropped.
+
+    A zone-less timestamp's text form needs no time zone, unlike ``date_format``, which
+    would go through the session zone (and its daylight-saving gaps).
+    """
+    return F.substring(_col(ts).cast("string"), 1, 19)
 
 
 def format_ms_array(ms_array) -> Column:
@@ -58,12 +60,10 @@ def format_ms_array(ms_array) -> Column:
 
 def block_file_name(min_ms, max_ms) -> Column:
     """The dump file name of a block: its UTC range as 'YYYYmmdd HHMMSS-YYYYmmdd HHMMSS.json'."""
-    return F.concat(
-        F.date_format(ms_to_second(min_ms), BLOCK_STAMP_FORMAT),
-        F.lit("-"),
-        F.date_format(ms_to_second(max_ms), BLOCK_STAMP_FORMAT),
-        F.lit(".json"),
-    )
+    def stamp(ms):
+        return F.translate(format_text_time(ms_to_second(ms)), "-:", "")
+
+    return F.concat(stamp(min_ms), F.lit("-"), stamp(max_ms), F.lit(".json"))
 
 
 def _stamp_to_time(day: Column, clock: Column) -> Column:

@@ -104,13 +104,15 @@ def profile_metrics(records: DataFrame) -> DataFrame:
     exploded; the grouping then combines small partial rows per metric.
     """
     eq = F.size("timestamps") == F.size("values")
-    vals = F.when(eq, F.col("values"))
+    # A ragged record contributes no samples; sizes are taken only of kept arrays, so the
+    # result does not depend on how the session sizes a NULL array.
+    vals = F.when(eq, F.col("values")).otherwise(F.array().cast("array<double>"))
     finite = F.filter(vals, lambda x: ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
     per_record = records.select(
         "metric___name__",
         "metric_pod",
         eq.alias("eq"),
-        F.coalesce(F.size(vals), F.lit(0)).alias("n"),
+        F.size(vals).alias("n"),
         F.size(finite).alias("n_finite"),
         F.array_min(finite).alias("lo"),
         F.array_max(finite).alias("hi"),
@@ -120,7 +122,7 @@ def profile_metrics(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("metric_pod").alias("pods"),
         F.sum("n").cast("long").alias("samples"),
-        F.sum(F.col("n") - F.coalesce(F.col("n_finite"), F.lit(0))).cast("long").alias("bad_samples"),
+        F.sum(F.col("n") - F.col("n_finite")).cast("long").alias("bad_samples"),
         F.count_if(~F.col("eq")).alias("ragged"),
         F.min("lo").alias("min"),
         F.max("hi").alias("max"),

@@ -171,3 +171,11 @@ def test_describe_small_groups(spark):
     assert got[1]["n"] == 0 and got[1]["mean"] is None and got[1]["p50"] is None
     assert got[2]["n"] == 1 and got[2]["std"] is None and (got[2]["p25"], got[2]["p50"], got[2]["p75"]) == (4.0, 4.0, 4.0)
     assert (got[3]["p25"], got[3]["p50"], got[3]["p75"]) == (1.5, 2.0, 2.5)
+
+
+def test_profile_counts_ragged_records_apart(spark):
+    rows = [record(ts=[1000, 2000, 3000], vals=[1.0, float("nan"), float("inf")]),
+            record(ts=[1000, 2000], vals=[5.0]), record(ts=[], vals=[])]
+    p = explore.profile_metrics(spark.createDataFrame(rows, SERIES_RECORDS)).first()
+    assert (p["records"], p["samples"], p["bad_samples"], p["ragged"]) == (3, 3, 2, 1)
+    assert (p["min"], p["max"], p["mean"]) == (1.0, 1.0, 1.0)
