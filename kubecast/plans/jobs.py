@@ -11,6 +11,7 @@ from kubecast.plans.blocks import ingest_blocks
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.session import job_dir
 from kubecast.sources import tables
+from kubecast.sources.files import read_series_json
 
 FAMILIES = ("arima", "additive", "lstm")
 SAMPLE_COLUMNS = ["date_col", "ts_ms", "values", "container"]
@@ -155,8 +156,7 @@ def run_full_job(spark: SparkSession, tables_dir: str, start: str | None = None,
     """
     out = out_dir or job_dir(spark, "runs", fresh=True)
     ingest_blocks(spark, tables_dir, start, end, out_dir=f"{out}/blocks")
-    # The block folders carry file_name as a partition column; the rest is read with a fixed schema.
-    exported = spark.read.schema(_exported_schema()).json(f"{out}/blocks")
+    exported = read_series_json(spark, f"{out}/blocks")
     samples = prepare_samples(exported, namespace, prefix, level, container, metric, None, feature_type)
     prepared = samples.select(F.lit(1).cast("long").alias("dataset_id"), "date_col", "values", "container")
     if engineer:
@@ -165,8 +165,3 @@ def run_full_job(spark: SparkSession, tables_dir: str, start: str | None = None,
     stored = spark.read.parquet(f"{out}/prepared_samples")
     return train_models(stored, family, f"{out}/models")
 
-
-def _exported_schema():
-    from pyspark.sql import types as T
-    from kubecast.schema import SERIES_RECORDS
-    return T.StructType([f for f in SERIES_RECORDS.fields if f.name != "file_name"])

@@ -16,8 +16,8 @@ BLOCK_META_SCHEMA = T.StructType([
 ])
 
 
-def read_series_json(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
-    """Series dump files (one JSON object per line, banner lines allowed) -> (records, rejects).
+def read_series_dump(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
+    """Raw series dump files (banner lines, then one JSON object per line) -> (records, rejects).
 
     Lines are read as text and parsed with one fixed schema, so a quoted 'NaN' or '+Inf'
     never nulls a whole array and no file is sampled to infer a schema.  ``file_name`` is the
@@ -33,6 +33,28 @@ def read_series_json(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     return good.select(*RECORD_COLUMNS), bad.drop("line_no")
 
 
+# Flattened series JSON as exported per block: labels as top-level fields, values as text so
+# that special values ("NaN", "Infinity", "+Inf") are cast one by one.
+FLAT_JSON_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in RECORD_COLUMNS if c not in ("timestamps", "values")]
+    + [T.StructField("timestamps", T.ArrayType(T.LongType())), T.StructField("values", T.ArrayType(T.StringType()))]
+)
+
+
+def read_series_json(spark: SparkSession, path: str) -> DataFrame:
+    """Flattened series records written as JSON lines (as ``ingest_blocks`` exports them).
+
+    ``file_name`` comes from the record, or from the ``file_name=<range>.json`` folder the
+    export partitions by.  Every value is read as text and cast, so one special value never
+    nulls its array.
+    """
+    raw = spark.read.schema(FLAT_JSON_SCHEMA).json(path)
+    values = F.transform("values", lambda v: v.try_cast("double"))
+    folder = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"file_name=([^/]+)/[^/]*$", 1)
+    name = F.coalesce(F.col("file_name"), F.when(folder != "", folder))
+    return raw.select(name.alias("file_name"), *RECORD_COLUMNS[1:-1], values.alias("values"))
+
+
 def read_block_meta(spark: SparkSession, root: str) -> DataFrame:
     """The block catalog from ``<root>/<block>/meta.json`` files (multi-line JSON objects).
 

@@ -35,7 +35,7 @@ def test_series_json_lines_with_banner(spark, tmp_path):
              json.dumps({"metric": {"__name__": "m", "pod": "p"}, "values": ["NaN", 2.5], "timestamps": [1, 2]}),
              json.dumps({"metric": {"__name__": "m"}, "values": [1.0], "timestamps": [1, 2]})]
     path.write_text("\n".join(lines) + "\n")
-    good, bad = files.read_series_json(spark, str(path))
+    good, bad = files.read_series_dump(spark, str(path))
     row = good.first()
     assert row["file_name"] == "20240304 000000-20240304 020000.json"
     assert row["metric_pod"] == "p" and row["values"][1] == 2.5 and row["values"][0] != row["values"][0]
@@ -61,3 +61,19 @@ def test_write_samples_replaces_only_its_partition(spark, tmp_path):
     files.write_samples(spark.createDataFrame([("m1", 9.0)], "metric string, v double"), path, compression="gzip")
     got = sorted((r["metric"], r["v"]) for r in spark.read.parquet(path).collect())
     assert got == [("m1", 9.0), ("m2", 2.0)]
+
+
+def test_block_export_round_trip(spark, sf001, tmp_path):
+    from kubecast.plans import blocks as block_jobs
+    from kubecast.schema import RECORD_COLUMNS, SERIES_RECORDS
+    out = str(tmp_path / "export")
+    selected = block_jobs.ingest_blocks(spark, sf001, out_dir=out)
+    names = [r["file_name"] for r in selected.collect()]
+    back = files.read_series_json(spark, out).select(*RECORD_COLUMNS)
+    records = spark.read.schema(SERIES_RECORDS).parquet(os.path.join(sf001, "series_records.parquet"))
+    want = records.filter(records.file_name.isin(names))
+    assert back.count() == want.count() > 0
+    assert back.exceptAll(want).count() == 0
+    # A rerun replaces each block's folder instead of appending to it.
+    block_jobs.ingest_blocks(spark, sf001, out_dir=out)
+    assert files.read_series_json(spark, out).count() == want.count()
