@@ -5,11 +5,12 @@ number: Spark's ascending order), then container; rows still tied are identical,
 position-based result is deterministic.
 
 Positions are computed so that a data set holding a large share of all rows is still spread
-over many tasks: the rows are range-partitioned on (data set, sort key), so a big data set
-covers several consecutive partitions; each partition numbers its rows in order, and a small
-table of per-partition counts turns local numbers into positions.  Values of earlier rows are
-then fetched by equi-joins on (data set, position), which distribute evenly whatever the data
-set sizes.
+over many tasks.  Each data set is cut into consecutive buckets along its first sort column
+(time for a data set's rows), as many as its row count divided by ``rows_per_task``; rows are
+ranked inside (data set, bucket) by a window, and a small table of bucket counts turns ranks
+into positions.  Everything is a deterministic function of the data, so a recomputed branch
+or a retried task yields the same positions.  Values of earlier rows are then fetched by
+equi-joins on (data set, position), which distribute evenly whatever the data set sizes.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -18,26 +19,45 @@ from pyspark.sql import functions as F
 ORDER = ("date_col", "values", "container")
 
 
-def _partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+ROWS_PER_TASK = 1_000_000
 
 
-def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER) -> DataFrame:
+def _as_number(df: DataFrame, col: str):
+    """The column as a double that orders like the column (timestamps as epoch microseconds)."""
+    dtype = df.schema[col].dataType.simpleString()
+    if dtype.startswith("timestamp"):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                                F.col(col).cast("timestamp_ntz")).cast("double")
+    return F.col(col).cast("double")
+
+
+def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count).
 
-    The per-partition table has one row per (key, partition) segment, so it is bounded by
-    the number of keys plus the number of partitions; it is joined back on (key, partition).
+    The two helper tables have one row per key and one per (key, bucket); both are small
+    next to the data and joined back on their keys.
     """
-    ranged = df.repartitionByRange(_partitions(df), key, *order).sortWithinPartitions(key, *order)
-    ids = ranged.select("*", F.spark_partition_id().alias("__pid"), F.monotonically_increasing_id().alias("__rid"))
-    seg = ids.groupBy(key, "__pid").agg(F.min("__rid").alias("__first"), F.count(F.lit(1)).alias("__cnt"))
-    before = F.sum("__cnt").over(Window.partitionBy(key).orderBy("__pid")) - F.col("__cnt")
-    seg = seg.select(key, "__pid", "__first", before.alias("__offset"),
-                     F.sum("__cnt").over(Window.partitionBy(key)).alias("n"))
-    out = ids.join(seg, [key, "__pid"])
-    pos = F.col("__offset") + F.col("__rid") - F.col("__first") + F.lit(1)
-    return out.select(*df.columns, pos.alias("pos"), "n")
+    x = _as_number(df, order[0])
+    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
+    stats = stats.withColumn("__b", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_task))).cast("long"))
+    d = df.join(stats, key).withColumn("__x", x)
+    span = F.col("__hi") - F.col("__lo")
+    frac = F.when(span > 0, (F.col("__x") - F.col("__lo")) / span).otherwise(F.lit(0.0))
+    last = F.col("__b") - 1
+    # NULL sorts first and NaN last in ascending order; infinities sit at the ends.
+    bucket = (
+        F.when(F.col("__x").isNull() | (F.col("__x") == F.lit(float("-inf"))), F.lit(0))
+        .when(F.isnan("__x") | (F.col("__x") == F.lit(float("inf"))), last)
+        .otherwise(F.least(last, F.floor(frac * F.col("__b"))))
+    ).cast("long")
+    d = d.withColumn("__bucket", bucket)
+    ranked = d.withColumn("__rank", F.row_number().over(Window.partitionBy(key, "__bucket").orderBy(*order)))
+    counts = d.groupBy(key, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = F.sum("__cnt").over(Window.partitionBy(key).orderBy("__bucket")) - F.col("__cnt")
+    offsets = counts.select(key, "__bucket", before.alias("__offset"))
+    out = ranked.join(offsets, [key, "__bucket"])
+    return out.select(*df.columns, (F.col("__offset") + F.col("__rank")).alias("pos"), "n")
 
 
 def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None) -> DataFrame:

@@ -64,3 +64,43 @@ def test_holdout_never_changes_training_range(spark, rows):
         "values", F.when(F.col("split") == "holdout", F.lit(1e9)).otherwise(F.col("values")))
     fit2 = {r["dataset_id"]: (r["lo"], r["hi"]) for r in splits.minmax_fit(tail.drop("pos", "n", "a", "b", "split")).collect()}
     assert fit == fit2
+
+
+def _sort_key(v):
+    """Spark's ascending order for doubles: NULL first, then numbers, then NaN."""
+    if v is None:
+        return (0, 0.0)
+    if v != v:
+        return (2, 0.0)
+    return (1, v)
+
+
+@SETTINGS
+@given(rows=series, per_task=st.integers(1, 7))
+def test_positions_with_many_buckets_match_sorting(spark, rows, per_task):
+    from kubecast.operators.ordering import number_rows
+    df = frame(spark, rows)
+    got = number_rows(df, rows_per_task=per_task).collect()
+    expect = {}
+    for ds, s, v in rows:
+        expect.setdefault(ds, []).append((T0 + dt.timedelta(seconds=30 * s), _sort_key(v)))
+    by = {}
+    for r in got:
+        by.setdefault(r["dataset_id"], []).append((r["pos"], (r["date_col"], _sort_key(r["values"])), r["n"]))
+    assert set(by) == set(expect)
+    for ds, items in by.items():
+        items.sort()
+        assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
+        assert [k for _, k, _ in items] == sorted(expect[ds])
+        assert {n for _, _, n in items} == {len(expect[ds])}
+
+
+@SETTINGS
+@given(vals=st.lists(st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)), min_size=1, max_size=40),
+       per_task=st.integers(1, 5))
+def test_value_order_buckets_with_infinities(spark, vals, per_task):
+    from kubecast.operators.ordering import number_rows
+    df = spark.createDataFrame([(1, v) for v in vals], "dataset_id long, v double")
+    got = sorted((r["pos"], _sort_key(r["v"])) for r in number_rows(df, order=("v",), rows_per_task=per_task).collect())
+    assert [p for p, _ in got] == list(range(1, len(vals) + 1))
+    assert [k for _, k in got] == sorted(_sort_key(v) for v in vals)
