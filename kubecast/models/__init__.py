@@ -18,6 +18,10 @@ def ship_with_tasks(module):
     return module
 
 
+# Beyond this many fit tasks per stage, scheduling costs more than the balance it buys.
+MAX_FIT_PARTITIONS = 4096
+
+
 def spread_groups(df, *keys):
     """Hash-partition a grouped-map input over every core before the fits.
 
@@ -27,5 +31,6 @@ def spread_groups(df, *keys):
     reuses this partitioning, so no second shuffle is added.
     """
     spark = df.sparkSession
-    n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    n = max(min(4 * cores, MAX_FIT_PARTITIONS), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)

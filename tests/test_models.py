@@ -129,3 +129,20 @@ def test_saved_models_predict_identically(spark, tmp_path):
     a = sorted((r[0], r[1], round(r[2], 9)) for r in direct.collect())
     b = sorted((r["dataset_id"], r["pos"], round(r["yhat"], 9)) for r in reloaded.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("family", ["arima", "additive", "lstm"])
+def test_every_family_persists_and_reapplies(spark, tmp_path, family):
+    from kubecast.plans.jobs import fit_family
+    prepared = hourly(spark, n=160)
+    stored, preds = fit_family(prepared, family)
+    path = str(tmp_path / "models")
+    store.write_models(stored, path)
+    saved = store.read_models(spark, path)
+    assert {r["kind"] for r in saved.collect()} == {family}
+    ok = saved.filter("status = 'ok'")
+    assert ok.count() == 2 and all(r["coefficients"] for r in ok.collect())
+    applied = store.apply_models(saved, prepared)
+    a = sorted((r["dataset_id"], r["pos"], round(r["yhat"], 8)) for r in preds.collect())
+    b = sorted((r["dataset_id"], r["pos"], round(r["yhat"], 8)) for r in applied.collect())
+    assert a == b
