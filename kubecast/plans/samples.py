@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kubecast.functions.times import ms_to_second
 from kubecast.operators import explore, records as rec, samples as smp, series
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.schema import LABEL_COLUMNS
@@ -230,7 +229,3 @@ c AS (SELECT ts, count(*) AS n FROM samples GROUP BY ts HAVING count(*) > 1 ORDE
 SELECT metric___name__, metric_pod, ts_ms, value FROM samples WHERE ts IN (SELECT ts FROM c)
 """
 
-
-def sample_second(ts_ms):
-    """Exposed for callers that bucket samples by second."""
-    return ms_to_second(ts_ms)
