@@ -96,14 +96,13 @@ def cv_folds(prepared: DataFrame, look_back: int = 10, steps_ahead: int = 1, fol
              rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """Contiguous, unshuffled folds over each data set's training windows.
 
-    Only the training size is needed, so this aggregates a count per data set and generates the
-    window numbers; the first (w mod k) folds hold one window more.
+    Training window j has its first target at train row j + look_back, so every window is
+    read off its target row; with w windows the first (w mod k) folds hold one window more.
     """
-    counts = prepared.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    a, _ = split_bounds(F.col("n"), rule)
-    w = (a - look_back - steps_ahead + 1)
-    d = counts.select(key, F.greatest(w, F.lit(0)).alias("w"))
-    d = d.filter(F.col("w") > 0).select(key, "w", F.explode(F.sequence(F.lit(1).cast("long"), F.col("w"))).alias("window"))
+    d = assign_splits(prepared, rule, key)
+    w = d.select(key, "pos", (F.col("a") - look_back - steps_ahead + 1).alias("w")).filter(
+        (F.col("pos") > look_back) & (F.col("pos") - look_back <= F.col("w")))
+    d = w.select(key, "w", (F.col("pos") - look_back).cast("long").alias("window"))
     q = F.floor(F.col("w") / folds)
     r = F.col("w") - q * folds
     big = r * (q + 1)

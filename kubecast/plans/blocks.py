@@ -52,16 +52,23 @@ class RangeNotCoveredError(ValueError):
     """The requested time range leaves the block catalog's range."""
 
 
+# A block is written as one JSON-lines file up to this many records, as several beyond.
+RECORDS_PER_FILE = 1_000_000
+
+
 def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_START,
-                  end: str | None = DEFAULT_END, out_dir: str | None = None, files_per_block: int = 1) -> DataFrame:
+                  end: str | None = DEFAULT_END, out_dir: str | None = None,
+                  records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
     """Select the blocks wholly inside [start, end], check the range, export their records.
 
     ``start`` and ``end`` are UTC 'yyyy-MM-dd HH:mm:ss'; None stands for the catalog's own
     first or last instant.  The coverage check runs first (one aggregated row) and raises
     before anything is written.  Each selected block's series records are written as JSON
-    lines under ``<out_dir>/file_name=<block range>.json/``; with ``files_per_block`` 1 that
-    folder holds a single file.  Dynamic partition overwrite makes a rerun replace a block's
-    folder rather than append to it.  Returns the selected blocks with their record counts.
+    lines under ``<out_dir>/file_name=<block range>.json/``.  A block of up to
+    ``records_per_file`` records is one file written by one task; a larger block is salted
+    over as many tasks and files as its size needs, so no block is ever a single task.
+    Dynamic partition overwrite makes a rerun replace a block's folder rather than append to
+    it.  Returns the selected blocks with their record counts.
     """
     catalog = tables.blocks(spark, tables_dir)
     if start is None or end is None:
@@ -78,17 +85,17 @@ def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFA
     records = tables.series_records(spark, tables_dir)
     if out_dir is None:
         out_dir = job_dir(spark, "exported_blocks")
-    # Selected blocks are few (bounded by the request); the semi join lets adaptive execution
-    # broadcast them after measuring.
-    chosen = records.join(selected.select("file_name"), "file_name", "left_semi")
-    if files_per_block > 1:
-        part = F.pmod(F.xxhash64(*chosen.columns), F.lit(files_per_block))
-        spread = chosen.withColumn("__part", part).repartition("file_name", "__part").drop("__part")
-    else:
-        spread = chosen.repartition("file_name")
+    counted = blk.records_per_block(selected, records)
+    # One row per selected block: how many files its records need.  Adaptive execution
+    # broadcasts this table once it has measured it.
+    parts = counted.select("file_name", F.greatest(F.lit(1), F.ceil(F.col("records") / F.lit(records_per_file)))
+                           .cast("long").alias("__parts"))
+    chosen = records.join(parts, "file_name")
+    salt = F.pmod(F.xxhash64(*records.columns), F.col("__parts"))
+    spread = chosen.withColumn("__part", salt).repartition("file_name", "__part").drop("__part", "__parts")
     (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").json(out_dir))
-    return blk.records_per_block(selected, records)
+    return counted
 
 
 INGEST_BLOCKS_SQL = """

@@ -77,3 +77,19 @@ def test_block_export_round_trip(spark, sf001, tmp_path):
     # A rerun replaces each block's folder instead of appending to it.
     block_jobs.ingest_blocks(spark, sf001, out_dir=out)
     assert files.read_series_json(spark, out).count() == want.count()
+
+
+def test_large_block_is_split_over_files(spark, sf001, tmp_path):
+    import glob
+    from kubecast.plans import blocks as block_jobs
+    from kubecast.schema import RECORD_COLUMNS, SERIES_RECORDS
+    out = str(tmp_path / "export")
+    selected = block_jobs.ingest_blocks(spark, sf001, out_dir=out, records_per_file=5)
+    biggest = max(selected.collect(), key=lambda r: r["records"])
+    assert biggest["records"] > 5
+    parts = glob.glob(os.path.join(out, f"file_name={biggest['file_name']}", "*.json"))
+    assert len(parts) > 1
+    records = spark.read.schema(SERIES_RECORDS).parquet(os.path.join(sf001, "series_records.parquet"))
+    want = records.filter(records.file_name.isin([r["file_name"] for r in selected.collect()]))
+    back = files.read_series_json(spark, out).select(*RECORD_COLUMNS)
+    assert back.count() == want.count() and back.exceptAll(want).count() == 0
