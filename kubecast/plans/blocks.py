@@ -92,9 +92,12 @@ def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFA
                            .cast("long").alias("__parts"))
     chosen = records.join(parts, "file_name")
     salt = F.pmod(F.xxhash64(*records.columns), F.col("__parts"))
-    spread = chosen.withColumn("__part", salt).repartition("file_name", "__part").drop("__part", "__parts")
+    # An explicit partition count: adaptive execution would otherwise coalesce the salted
+    # parts of a block back into one task.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    spread = chosen.withColumn("__part", salt).repartition(tasks, "file_name", "__part").drop("__part", "__parts")
     (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").json(out_dir))
+     .option("maxRecordsPerFile", records_per_file).partitionBy("file_name").json(out_dir))
     return counted
 
 
