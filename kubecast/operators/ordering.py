@@ -80,11 +80,6 @@ def order_by_time(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     return number_rows(prepared, key).drop("n")
 
 
-def with_position_and_size(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
-    """Add pos and n, the data set's row count."""
-    return number_rows(prepared, key)
-
-
 def preview(prepared: DataFrame, n: int = 5, key: str = "dataset_id") -> DataFrame:
     """The first ``n`` rows of every data set in time order."""
     return order_by_time(prepared, key).filter(F.col("pos") <= n)

@@ -1,6 +1,5 @@
 """Session settings the library relies on, and the shared folder jobs write to."""
 
-import os
 import tempfile
 import uuid
 
@@ -58,15 +57,3 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     base = f"{checkpoint_dir(spark)}/kubecast/{name}"
     return f"{base}/{uuid.uuid4().hex}" if fresh else base
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any URI scheme works."""
-    if is_local_path(path):
-        return os.path.exists(path.removeprefix("file:"))
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
