@@ -34,3 +34,15 @@ def spread_groups(df, *keys):
     cores = spark.sparkContext.defaultParallelism
     n = max(min(4 * cores, MAX_FIT_PARTITIONS), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)
+
+
+def materialize(df):
+    """Reliable checkpoint under spark.checkpoint.dir: computed once, lineage cut.
+
+    Used where one intermediate feeds several branches of a model job, so the branches do not
+    each recompute it, and a lost executor does not send the job back to the raw tables.
+    """
+    from kubecast.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

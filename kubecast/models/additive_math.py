@@ -40,45 +40,43 @@ def changepoint_rows(n_hist: int, n_changepoints: int = N_CHANGEPOINTS) -> np.nd
     return np.linspace(0, hist_size - 1, n_cp + 1).round().astype(int)[1:]
 
 
-def fit(seconds: np.ndarray, y: np.ndarray, iterations: int = 300) -> dict:
-    """Fit on training times (epoch seconds, ascending) and values (finite)."""
-    n = len(y)
-    out = {"n_train": n, "status": "ok"}
-    if n < 2 or seconds[-1] <= seconds[0]:
-        out["status"] = "too_short"
-        return out
-    t_start, t_scale = float(seconds[0]), float(seconds[-1] - seconds[0])
-    y_scale = float(np.max(np.abs(y))) or 1.0
+def enabled_orders(span_days: float, min_step_days: float) -> dict:
+    """Fourier order of each seasonality: on when history spans two periods and the smallest
+    non-zero sampling step is below the period."""
+    return {name: (order if span_days >= 2 * period and min_step_days < period else 0)
+            for name, period, order in SEASONALITIES}
+
+
+def design(seconds: np.ndarray, t_start: float, t_scale: float, cps: np.ndarray, orders: dict) -> np.ndarray:
+    """Basis columns: offset, slope, one hinge per changepoint, then the Fourier terms."""
     t = (seconds - t_start) / t_scale
-    ys = y / y_scale
-    cps = t[changepoint_rows(n)]
-    span_days = t_scale / DAY
-    min_step = float(np.min(np.diff(seconds))) / DAY if n > 1 else 0.0
-    blocks = [np.ones(n), t] + [np.maximum(t - s, 0.0) for s in cps]
-    X = np.column_stack(blocks)
-    enabled = {}
-    t_days = seconds / DAY
-    for name, period, order in SEASONALITIES:
-        on = span_days >= 2 * period and min_step < period
-        enabled[name] = order if on else 0
-        if on:
-            X = np.column_stack([X, fourier(t_days, period, order)])
-    p = X.shape[1]
-    n_cp = len(cps)
+    cols = [np.ones(len(t)), t] + [np.maximum(t - c, 0.0) for c in cps]
+    X = np.column_stack(cols)
+    for name, period, _ in SEASONALITIES:
+        if orders[name]:
+            X = np.column_stack([X, fourier(seconds / DAY, period, orders[name])])
+    return X
+
+
+def solve(G: np.ndarray, b: np.ndarray, yy: float, n: int, n_cp: int, iterations: int = 300) -> tuple:
+    """Posterior mode from the Gram matrix of the scaled design: (beta, sigma).
+
+    Coordinate descent with the Laplace prior on the changepoint deltas as an L1 penalty and
+    the normal priors as L2 penalties; the noise variance is updated in closed form.
+    """
+    p = len(b)
     l1 = np.zeros(p)
     l1[2:2 + n_cp] = 1.0 / CHANGEPOINT_PRIOR
     l2 = np.full(p, 1.0 / SEASONALITY_PRIOR ** 2)
     l2[:2] = 1.0 / TREND_PRIOR_SD ** 2
     l2[2:2 + n_cp] = 0.0
-    G = X.T @ X
-    b = X.T @ ys
     beta = np.zeros(p)
     ridge = np.linalg.solve(G + np.diag(l2 + 1e-6), b)
     beta[:2] = ridge[:2]
     beta[2 + n_cp:] = ridge[2 + n_cp:]
-    sigma2 = max(float(np.mean((ys - X @ beta) ** 2)), 1e-12)
+    sigma2 = max((yy - 2 * beta @ b + beta @ G @ beta) / n, 1e-12)
     diag = np.diag(G)
-    for sweep in range(iterations):
+    for _ in range(iterations):
         prev = beta.copy()
         for j in range(p):
             r = b[j] - G[j] @ beta + diag[j] * beta[j]
@@ -86,24 +84,44 @@ def fit(seconds: np.ndarray, y: np.ndarray, iterations: int = 300) -> dict:
             if l1[j] > 0:
                 z = math.copysign(max(abs(z) - l1[j], 0.0), z)
             beta[j] = z / (diag[j] / sigma2 + l2[j]) if diag[j] > 0 else 0.0
-        sse = float(ys @ ys - 2 * beta @ b + beta @ G @ beta)
-        sse = max(sse, 0.0)
+        sse = max(float(yy - 2 * beta @ b + beta @ G @ beta), 0.0)
         sigma2 = _sigma2_mode(n, sse)
         if np.max(np.abs(beta - prev)) < 1e-9:
             break
-    out.update(
-        t_start=t_start, t_scale=t_scale, y_scale=y_scale, m=float(beta[0]), k=float(beta[1]),
-        changepoints=[float(v) for v in cps], deltas=[float(v) for v in beta[2:2 + n_cp]],
-        sigma=math.sqrt(sigma2),
-    )
+    return beta, math.sqrt(sigma2)
+
+
+def unpack(beta: np.ndarray, n_cp: int, orders: dict) -> dict:
+    out = {"m": float(beta[0]), "k": float(beta[1]), "deltas": [float(v) for v in beta[2:2 + n_cp]]}
     pos = 2 + n_cp
-    for name, period, order in SEASONALITIES:
-        width = 2 * enabled[name]
+    for name, _, _ in SEASONALITIES:
+        width = 2 * orders[name]
         out[f"{name}_beta"] = [float(v) for v in beta[pos:pos + width]]
         pos += width
     return out
 
 
+def fit(seconds: np.ndarray, y: np.ndarray, iterations: int = 300) -> dict:
+    """Fit on training times (epoch seconds, ascending) and values (finite), all in memory."""
+    n = len(y)
+    out = {"n_train": n, "status": "ok"}
+    if n < 2 or seconds[-1] <= seconds[0]:
+        out["status"] = "too_short"
+        return out
+    t_start, t_scale = float(seconds[0]), float(seconds[-1] - seconds[0])
+    y_scale = float(np.max(np.abs(y))) or 1.0
+    cps = ((seconds - t_start) / t_scale)[changepoint_rows(n)]
+    steps = np.diff(seconds)
+    steps = steps[steps > 0]
+    orders = enabled_orders(t_scale / DAY, float(np.min(steps)) / DAY if len(steps) else float("inf"))
+    X = design(seconds, t_start, t_scale, cps, orders)
+    ys = y / y_scale
+    beta, sigma = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(cps), iterations)
+    out.update(t_start=t_start, t_scale=t_scale, y_scale=y_scale, changepoints=[float(v) for v in cps],
+               sigma=sigma, **unpack(beta, len(cps), orders))
+    return out
+
+
 def _sigma2_mode(n: int, sse: float) -> float:
     """Posterior mode of the noise variance given the squared error, half-normal(0.5) prior.
 

@@ -10,9 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kubecast.models import arima_math, ship_with_tasks, spread_groups
+from kubecast.models import arima_math, materialize, ship_with_tasks, spread_groups
 from kubecast.operators.splits import assign_splits, score_mse
-from kubecast.session import checkpoint_dir
 
 ship_with_tasks(arima_math)
 
@@ -127,12 +126,6 @@ def tune(rows: DataFrame, orders=tuple(ORDER_GRID), key: str = "dataset_id", mod
     return models, scored.select(key, "grid_index", "p", "d", "q", "mse", "best"), fc
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint under spark.checkpoint.dir: computed once, lineage cut."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def backtest(rows: DataFrame, orders=tuple(ORDER_GRID), key: str = "dataset_id"):
     """(summary, models, predictions, scores) of choosing the order on test and scoring holdout."""
     rows = materialize(rows)

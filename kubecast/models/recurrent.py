@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
-from kubecast.models import recurrent_math, ship_with_tasks, spread_groups
+from kubecast.models import materialize, recurrent_math, ship_with_tasks, spread_groups
 from kubecast.operators.splits import with_training_range, assign_splits, lookback_windows, minmax_unscale_column, score_mse
 
 ship_with_tasks(recurrent_math)
@@ -114,7 +114,7 @@ def predictions_in_units(scaled: DataFrame, zhat: DataFrame, key: str = "dataset
                     minmax_unscale_column(F.col("zhat"), F.col("lo"), F.col("r")).alias("yhat"))
 
 
-def backtest(prepared: DataFrame, key: str = "dataset_id", epochs: int = 1, materialize=lambda d: d):
+def backtest(prepared: DataFrame, key: str = "dataset_id", epochs: int = 1):
     """(summary, models, predictions, scores): tune, refit the best, score all three splits."""
     scaled = materialize(scaled_rows(prepared, key))
     win = materialize(windows(scaled, key=key))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kubecast.models import arima
+from kubecast.models import arima, materialize
 from kubecast.session import job_dir
 from kubecast.sources import tables
 
@@ -39,7 +39,7 @@ def arima_forecast(spark: SparkSession, tables_dir: str, order=(1, 0, 0), aligne
 
 def arima_tune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve ARIMA orders per data set scored by test-span MSE, the best one flagged."""
-    _, scores, _ = arima.tune(arima.materialize(_arima_rows(spark, tables_dir)))
+    _, scores, _ = arima.tune(materialize(_arima_rows(spark, tables_dir)))
     return scores
 
 
@@ -88,7 +88,7 @@ def additive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per data set: split 70/20/10, fit without tuning, report test and holdout MSE."""
     from kubecast.operators.splits import score_mse
     additive, rows = _additive(spark, tables_dir)
-    models = arima.materialize(additive.fit_models(rows))
+    models = materialize(additive.fit_models(rows))
     preds = additive.predict(rows.filter(F.col("split") != "train"), models)
     mse = score_mse(preds, y="y", by=("split",))
     wide = mse.groupBy("dataset_id").agg(
@@ -128,12 +128,12 @@ def lstm_predict(spark: SparkSession, tables_dir: str, units: int = 50, optimize
     recurrent, prepared = _recurrent(spark, tables_dir)
     scaled = recurrent.scaled_rows(prepared)
     win = recurrent.windows(scaled)
-    models = arima.materialize(lstm_fit(spark, tables_dir, units, optimizer, epochs))
+    models = materialize(lstm_fit(spark, tables_dir, units, optimizer, epochs))
     return recurrent.predictions_in_units(scaled, recurrent.predict(win, models))
 
 
 def lstm_backtest(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
     """Split, scale, window, tune, refit and score the recurrent model; best parameters and three MSEs."""
     recurrent, prepared = _recurrent(spark, tables_dir)
-    summary, _, _, _ = recurrent.backtest(prepared, epochs=epochs, materialize=arima.materialize)
+    summary, _, _, _ = recurrent.backtest(prepared, epochs=epochs)
     return summary

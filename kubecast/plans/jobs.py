@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.labels import short_label
 from kubecast.functions.times import ms_to_second
-from kubecast.models import additive, arima, recurrent, store
+from kubecast.models import additive, arima, materialize, recurrent, store
 from kubecast.operators import features, records as rec, samples as smp
 from kubecast.plans.blocks import ingest_blocks
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
@@ -82,11 +82,11 @@ def fit_family(prepared: DataFrame, family: str, epochs: int = 1):
         preds = preds.select("dataset_id", "split", "pos", "date_col", "y", "yhat")
     elif family == "additive":
         rows = additive.split_rows(prepared)
-        models = arima.materialize(additive.fit_models(rows))
+        models = materialize(additive.fit_models(rows))
         preds = additive.predict(rows.filter(F.col("split") != "train"), models).select(
             "dataset_id", "split", "pos", "date_col", "y", "yhat")
     elif family == "lstm":
-        _, models, preds, _ = recurrent.backtest(prepared, epochs=epochs, materialize=arima.materialize)
+        _, models, preds, _ = recurrent.backtest(prepared, epochs=epochs)
         preds = preds.filter(F.col("split") != "train")
     else:
         raise ValueError(f"unknown model family {family!r}; expected one of {FAMILIES}")

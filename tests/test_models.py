@@ -146,3 +146,22 @@ def test_every_family_persists_and_reapplies(spark, tmp_path, family):
     a = sorted((r["dataset_id"], r["pos"], round(r["yhat"], 8)) for r in preds.collect())
     b = sorted((r["dataset_id"], r["pos"], round(r["yhat"], 8)) for r in applied.collect())
     assert a == b
+
+
+def test_additive_fit_from_many_partial_grams_matches_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(additive, "CHUNK_ROWS", 13)
+    prepared = hourly(spark, n=24 * 9)
+    got = {r["dataset_id"]: r for r in additive.fit_models(additive.split_rows(prepared)).collect()}
+    for ds in (1, 2):
+        rows = sorted((r["date_col"], r["values"]) for r in prepared.filter(f"dataset_id = {ds}").collect())
+        train = rows[: int(len(rows) * 0.7)]
+        secs = np.array([(t - dt.datetime(1970, 1, 1)).total_seconds() for t, _ in train])
+        m = additive_math.fit(secs, np.array([v for _, v in train]))
+        g = got[ds]
+        assert g["status"] == "ok" and len(g["changepoints"]) == len(m["changepoints"]) == 25
+        assert len(g["daily_beta"]) == 8 and g["weekly_beta"] == []
+        for k in ("k", "m", "sigma"):
+            assert g[k] == pytest.approx(m[k], rel=1e-7, abs=1e-9)
+        assert np.allclose(g["deltas"], m["deltas"], atol=1e-7)
+        assert np.allclose(g["daily_beta"], m["daily_beta"], atol=1e-7)
+    assert got[99]["status"] == "too_short"
