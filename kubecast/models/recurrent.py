@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
 from kubecast.models import materialize, recurrent_math, ship_with_tasks, spread_groups
-from kubecast.operators.splits import with_training_range, assign_splits, lookback_windows, minmax_unscale_column, score_mse
+from kubecast.operators.splits import (assign_splits, minmax_unscale_column, score_mse, windows_of_splits,
+                                       with_training_range)
 
 ship_with_tasks(recurrent_math)
 
@@ -31,8 +32,7 @@ def scaled_rows(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
 
 def windows(scaled: DataFrame, look_back: int = 10, steps_ahead: int = 1, key: str = "dataset_id") -> DataFrame:
     """Look-back windows of scaled values within each split."""
-    base = scaled.select(key, "date_col", F.col("z").alias("values"), "container")
-    return lookback_windows(base, look_back, steps_ahead, "additive", key)
+    return windows_of_splits(scaled, look_back, steps_ahead, key, value="z")
 
 
 def _finite_windows(w: DataFrame) -> DataFrame:

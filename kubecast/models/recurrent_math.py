@@ -37,40 +37,75 @@ def _sigmoid(z):
     return 1.0 / (1.0 + np.exp(-z))
 
 
-def forward(params: dict, X: np.ndarray):
-    i = _sigmoid(X @ params["Wi"] + params["bi"])
-    g = np.tanh(X @ params["Wg"] + params["bg"])
-    o = _sigmoid(X @ params["Wo"] + params["bo"])
-    c = i * g
-    tc = np.tanh(c)
+def _pack(params: dict) -> np.ndarray:
+    """All weights in one vector: gate kernel (input, cell, output blocks), gate biases, dense."""
+    W = np.concatenate([params["Wi"], params["Wg"], params["Wo"]], axis=1)
+    b = np.concatenate([params["bi"], params["bg"], params["bo"]])
+    return np.concatenate([W.ravel(), b, params["Wd"].ravel(), params["bd"]])
+
+
+def _views(theta: np.ndarray, look_back: int, units: int, outputs: int):
+    a = look_back * 3 * units
+    W = theta[:a].reshape(look_back, 3 * units)
+    b = theta[a:a + 3 * units]
+    c = a + 3 * units
+    Wd = theta[c:c + units * outputs].reshape(units, outputs)
+    bd = theta[c + units * outputs:]
+    return W, b, Wd, bd
+
+
+def _unpack(theta: np.ndarray, look_back: int, units: int, outputs: int) -> dict:
+    W, b, Wd, bd = _views(theta, look_back, units, outputs)
+    u = units
+    return {"Wi": W[:, :u].copy(), "Wg": W[:, u:2 * u].copy(), "Wo": W[:, 2 * u:].copy(),
+            "bi": b[:u].copy(), "bg": b[u:2 * u].copy(), "bo": b[2 * u:].copy(), "Wd": Wd.copy(), "bd": bd.copy()}
+
+
+def _forward(theta, X, look_back, units, outputs):
+    W, b, Wd, bd = _views(theta, look_back, units, outputs)
+    z = X @ W + b
+    i = _sigmoid(z[:, :units])
+    g = np.tanh(z[:, units:2 * units])
+    o = _sigmoid(z[:, 2 * units:])
+    tc = np.tanh(i * g)
     h = o * tc
-    return h @ params["Wd"] + params["bd"], (i, g, o, tc, h)
-
-
-def predict(params: dict, X: np.ndarray) -> np.ndarray:
-    return forward(params, X)[0]
+    return h @ Wd + bd, (i, g, o, tc, h)
 
 
-def gradients(params: dict, X: np.ndarray, Y: np.ndarray):
-    """Loss (mean over batch and outputs) and its gradient for every parameter."""
-    out, (i, g, o, tc, h) = forward(params, X)
+def _gradient(theta, X, Y, look_back, units, outputs):
+    """Loss (mean over batch and outputs) and its gradient as one vector."""
+    W, b, Wd, bd = _views(theta, look_back, units, outputs)
+    out, (i, g, o, tc, h) = _forward(theta, X, look_back, units, outputs)
     diff = out - Y
     loss = float(np.mean(diff ** 2))
     d_out = 2.0 * diff / diff.size
-    grads = {"Wd": h.T @ d_out, "bd": d_out.sum(axis=0)}
-    dh = d_out @ params["Wd"].T
+    dh = d_out @ Wd.T
     do = dh * tc * o * (1 - o)
     dc = dh * o * (1 - tc ** 2)
-    di = dc * g * i * (1 - i)
-    dg = dc * i * (1 - g ** 2)
-    for name, d in (("i", di), ("g", dg), ("o", do)):
-        grads[f"W{name}"] = X.T @ d
-        grads[f"b{name}"] = d.sum(axis=0)
-    return loss, grads
+    dz = np.concatenate([dc * g * i * (1 - i), dc * i * (1 - g ** 2), do], axis=1)
+    grad = np.concatenate([(X.T @ dz).ravel(), dz.sum(axis=0), (h.T @ d_out).ravel(), d_out.sum(axis=0)])
+    return loss, grad
+
+
+def forward(params: dict, X: np.ndarray):
+    look_back, units = params["Wi"].shape
+    return _forward(_pack(params), X, look_back, units, params["Wd"].shape[1])
+
+
+def predict(params: dict, X: np.ndarray) -> np.ndarray:
+    return forward(params, X)[0]
+
+
+def gradients(params: dict, X: np.ndarray, Y: np.ndarray):
+    """Loss and its gradient for every named parameter."""
+    look_back, units = params["Wi"].shape
+    outputs = params["Wd"].shape[1]
+    loss, grad = _gradient(_pack(params), X, Y, look_back, units, outputs)
+    return loss, _unpack(grad, look_back, units, outputs)
 
 
 class Optimizer:
-    """Per-parameter update rules with the usual default hyper-parameters."""
+    """Update rules with the usual default hyper-parameters, on one parameter vector."""
 
     def __init__(self, name: str):
         if name not in OPTIMIZERS:
@@ -78,51 +113,59 @@ class Optimizer:
         self.name, self.t, self.state = name, 0, {}
         self.lr = {"SGD": 0.01}.get(name, 0.001)
 
-    def step(self, params: dict, grads: dict):
+    def step(self, params, grads):
+        """Update ``params`` in place: a vector with its gradient, or dicts of named arrays."""
         self.t += 1
+        if isinstance(params, dict):
+            for k in grads:
+                self._update(k, params[k], grads[k])
+        else:
+            self._update("theta", params, grads)
+
+    def _update(self, k, p, gr):
+        s = self.state.setdefault(k, {})
         t, lr = self.t, self.lr
-        for k, gr in grads.items():
-            s = self.state.setdefault(k, {})
-            if self.name == "SGD":
-                params[k] -= lr * gr
-            elif self.name == "RMSprop":
-                v = s["v"] = 0.9 * s.get("v", 0.0) + 0.1 * gr * gr
-                params[k] -= lr * gr / (np.sqrt(v) + EPS)
-            elif self.name == "Adagrad":
-                a = s["a"] = s.get("a", 0.1) + gr * gr
-                params[k] -= lr * gr / (np.sqrt(a) + EPS)
-            elif self.name == "Adadelta":
-                acc = s["acc"] = 0.95 * s.get("acc", 0.0) + 0.05 * gr * gr
-                upd = gr * np.sqrt(s.get("du", 0.0) + EPS) / np.sqrt(acc + EPS)
-                s["du"] = 0.95 * s.get("du", 0.0) + 0.05 * upd * upd
-                params[k] -= lr * upd
-            elif self.name in ("Adam", "Nadam"):
-                m = s["m"] = 0.9 * s.get("m", 0.0) + 0.1 * gr
-                v = s["v"] = 0.999 * s.get("v", 0.0) + 0.001 * gr * gr
-                m_hat = m / (1 - 0.9 ** t)
-                v_hat = v / (1 - 0.999 ** t)
-                if self.name == "Nadam":
-                    m_hat = 0.9 * m_hat + 0.1 * gr / (1 - 0.9 ** t)
-                params[k] -= lr * m_hat / (np.sqrt(v_hat) + EPS)
-            elif self.name == "Adamax":
-                m = s["m"] = 0.9 * s.get("m", 0.0) + 0.1 * gr
-                u = s["u"] = np.maximum(0.999 * s.get("u", 0.0), np.abs(gr))
-                params[k] -= (lr / (1 - 0.9 ** t)) * m / (u + EPS)
+        if self.name == "SGD":
+            p -= lr * gr
+        elif self.name == "RMSprop":
+            v = s["v"] = 0.9 * s.get("v", 0.0) + 0.1 * gr * gr
+            p -= lr * gr / (np.sqrt(v) + EPS)
+        elif self.name == "Adagrad":
+            a = s["a"] = s.get("a", 0.1) + gr * gr
+            p -= lr * gr / (np.sqrt(a) + EPS)
+        elif self.name == "Adadelta":
+            acc = s["acc"] = 0.95 * s.get("acc", 0.0) + 0.05 * gr * gr
+            upd = gr * np.sqrt(s.get("du", 0.0) + EPS) / np.sqrt(acc + EPS)
+            s["du"] = 0.95 * s.get("du", 0.0) + 0.05 * upd * upd
+            p -= lr * upd
+        elif self.name in ("Adam", "Nadam"):
+            m = s["m"] = 0.9 * s.get("m", 0.0) + 0.1 * gr
+            v = s["v"] = 0.999 * s.get("v", 0.0) + 0.001 * gr * gr
+            m_hat = m / (1 - 0.9 ** t)
+            v_hat = v / (1 - 0.999 ** t)
+            if self.name == "Nadam":
+                m_hat = 0.9 * m_hat + 0.1 * gr / (1 - 0.9 ** t)
+            p -= lr * m_hat / (np.sqrt(v_hat) + EPS)
+        elif self.name == "Adamax":
+            m = s["m"] = 0.9 * s.get("m", 0.0) + 0.1 * gr
+            u = s["u"] = np.maximum(0.999 * s.get("u", 0.0), np.abs(gr))
+            p -= (lr / (1 - 0.9 ** t)) * m / (u + EPS)
 
 
 def train(X, Y, units: int, optimizer: str, epochs: int = 1, batch_size: int = 32, seed: int = 0) -> dict:
     X = np.asarray(X, dtype=float)
     Y = np.asarray(Y, dtype=float).reshape(len(X), -1)
-    params = init(X.shape[1], units, Y.shape[1], seed)
+    look_back, outputs = X.shape[1], Y.shape[1]
+    theta = _pack(init(look_back, units, outputs, seed))
     opt = Optimizer(optimizer)
     rng = np.random.default_rng(seed + 1)
     for _ in range(epochs):
         order = rng.permutation(len(X))
         for start in range(0, len(X), batch_size):
             idx = order[start:start + batch_size]
-            _, grads = gradients(params, X[idx], Y[idx])
-            opt.step(params, grads)
-    return params
+            _, grad = _gradient(theta, X[idx], Y[idx], look_back, units, outputs)
+            opt.step(theta, grad)
+    return _unpack(theta, look_back, units, outputs)
 
 
 def flatten(params: dict) -> dict:

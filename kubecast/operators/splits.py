@@ -72,8 +72,14 @@ def lookback_windows(prepared: DataFrame, look_back: int = 10, steps_ahead: int
     (key, split, target position): groups hold at most L + H rows whatever the data set size,
     NULL and NaN stay in place, and a window is kept only when all its rows lie in the split.
     """
+    return windows_of_splits(assign_splits(prepared, rule, key), look_back, steps_ahead, key)
+
+
+def windows_of_splits(d: DataFrame, look_back: int = 10, steps_ahead: int = 1, key: str = "dataset_id",
+                      value: str = "values") -> DataFrame:
+    """``lookback_windows`` for rows that already carry pos, n, a, b and split."""
     L, H = look_back, steps_ahead
-    d = _within_split(assign_splits(prepared, rule, key), key)
+    d = _within_split(d.withColumn("values", F.col(value)), key)
     parts = [F.struct(F.lit("x").alias("kind"), F.lit(L - j).alias("slot"), (F.col("pos") + j).alias("target"))
              for j in range(1, L + 1)]
     parts += [F.struct(F.lit("y").alias("kind"), F.lit(h).alias("slot"), (F.col("pos") - h).alias("target"))

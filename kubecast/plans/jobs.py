@@ -81,7 +81,7 @@ def fit_family(prepared: DataFrame, family: str, epochs: int = 1):
         models = models.drop("grid_index")
         preds = preds.select("dataset_id", "split", "pos", "date_col", "y", "yhat")
     elif family == "additive":
-        rows = additive.split_rows(prepared)
+        rows = materialize(additive.split_rows(prepared))
         models = materialize(additive.fit_models(rows))
         preds = additive.predict(rows.filter(F.col("split") != "train"), models).select(
             "dataset_id", "split", "pos", "date_col", "y", "yhat")
