@@ -229,3 +229,23 @@ c AS (SELECT ts, count(*) AS n FROM samples GROUP BY ts HAVING count(*) > 1 ORDE
 SELECT metric___name__, metric_pod, ts_ms, value FROM samples WHERE ts IN (SELECT ts FROM c)
 """
 
+
+
+def series_gaps(spark: SparkSession, tables_dir: str, factor: float = 2.0) -> DataFrame:
+    """Missed scrapes per series: steps longer than ``factor`` times the series' median step."""
+    return series.scrape_gaps(tables.series_records(spark, tables_dir), factor)
+
+
+SERIES_GAPS_SQL = f"""
+WITH {_SAMPLES_CTE},
+t AS (SELECT DISTINCT {_LABELS}, ts_ms FROM samples),
+s AS (SELECT *, lag(ts_ms) OVER (PARTITION BY {_LABELS} ORDER BY ts_ms) AS prev FROM t),
+st AS (SELECT *, ts_ms - prev AS step FROM s WHERE prev IS NOT NULL),
+m AS (
+  SELECT {_LABELS}, list_sort(list(step))[(count(*) + 1) // 2] AS interval_ms FROM st GROUP BY ALL
+)
+SELECT {", ".join("st." + c for c in LABEL_COLUMNS)}, m.interval_ms, st.prev AS gap_start_ms, st.ts_ms AS gap_end_ms,
+       greatest(floor(st.step / m.interval_ms) - 1, 0)::BIGINT AS missing
+FROM st JOIN m ON {" AND ".join(f"st.{c} IS NOT DISTINCT FROM m.{c}" for c in LABEL_COLUMNS)}
+WHERE st.step > 2.0 * m.interval_ms
+"""

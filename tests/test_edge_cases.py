@@ -179,3 +179,14 @@ def test_profile_counts_ragged_records_apart(spark):
     p = explore.profile_metrics(spark.createDataFrame(rows, SERIES_RECORDS)).first()
     assert (p["records"], p["samples"], p["bad_samples"], p["ragged"]) == (3, 3, 2, 1)
     assert (p["min"], p["max"], p["mean"]) == (1.0, 1.0, 1.0)
+
+
+def test_scrape_gaps(spark):
+    from kubecast.operators.series import scrape_gaps
+    rows = [record(ts=[0, 30000, 60000, 150000, 180000], vals=[1.0] * 5),
+            record(ts=[60000, 60000], vals=[1.0, 1.0]),
+            record(pod="single", ts=[5000], vals=[1.0]),
+            record(pod="empty", ts=[], vals=[])]
+    got = [(r["metric_pod"], r["interval_ms"], r["gap_start_ms"], r["gap_end_ms"], r["missing"])
+           for r in scrape_gaps(spark.createDataFrame(rows, SERIES_RECORDS)).collect()]
+    assert got == [("svc-api-0", 30000, 60000, 150000, 2)]
