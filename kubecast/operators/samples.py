@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.labels import level_name
 from kubecast.functions.numeric import mib
-from kubecast.functions.times import ms_to_second
+from kubecast.functions.times import ms_to_minute, ms_to_second
 from kubecast.schema import LABEL_COLUMNS
 
 CPU_SECONDS_METRICS = (
@@ -123,3 +123,23 @@ def memory_levels(samples: DataFrame, container: str) -> DataFrame:
     return labelled.filter(F.col("level").isNotNull()).select(
         "metric_pod", "metric_name", "metric_id", "level", "ts_ms", mib("value").alias("mib")
     )
+
+
+def sandbox_share(samples: DataFrame) -> DataFrame:
+    """Per metric, namespace, pod and minute: the sandbox level's mean, the whole pod's mean and
+    their ratio (NULL when either is missing or the pod's mean is 0).
+
+    NaN samples are left out.  Both means are partial aggregates, so a busy pod costs one row
+    per task and minute before the shuffle.
+    """
+    cont, image = F.col("metric_container"), F.col("metric_image")
+    level = (F.when(cont.isNull() & image.isNotNull(), F.lit("support"))
+             .when(cont.isNull() & image.isNull(), F.lit("pod")))
+    d = samples.filter(F.col("metric_pod").isNotNull() & ~F.isnan("value")).withColumn("level", level)
+    d = d.filter(F.col("level").isNotNull()).withColumn("minute", ms_to_minute("ts_ms"))
+    keys = ["metric___name__", "metric_namespace", "metric_pod", "minute"]
+    means = d.groupBy(*keys).agg(
+        F.avg(F.when(F.col("level") == "support", F.col("value"))).alias("support_avg"),
+        F.avg(F.when(F.col("level") == "pod", F.col("value"))).alias("pod_avg"))
+    share = F.when(F.col("pod_avg") != 0, F.col("support_avg") / F.col("pod_avg"))
+    return means.select(*keys, "support_avg", "pod_avg", share.alias("share"))

@@ -249,3 +249,31 @@ SELECT {", ".join("st." + c for c in LABEL_COLUMNS)}, m.interval_ms, st.prev AS
 FROM st JOIN m ON {" AND ".join(f"st.{c} IS NOT DISTINCT FROM m.{c}" for c in LABEL_COLUMNS)}
 WHERE st.step > 2.0 * m.interval_ms
 """
+
+
+def sandbox_share(spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE,
+                  prefix: str = DEFAULT_WORKLOAD, metric: str = "container_memory_usage_bytes") -> DataFrame:
+    """A workload's pod sandbox as a share of its whole pod, per metric, pod and minute."""
+    def f(r):
+        r = rec.filter_metric(rec.filter_namespace(r, namespace), metric)
+        return rec.filter_workload(r, prefix).filter(F.col("metric_container").isNull())
+    return smp.sandbox_share(_samples(spark, tables_dir, f))
+
+
+SANDBOX_SHARE_SQL = f"""
+WITH {_SAMPLES_CTE},
+d AS (
+  SELECT metric___name__, metric_namespace, metric_pod, date_trunc('minute', ts) AS minute, value,
+         CASE WHEN metric_image IS NOT NULL THEN 'support' ELSE 'pod' END AS level
+  FROM samples
+  WHERE metric_namespace = 'corenet' AND starts_with(metric_pod, 'ngc-amf')
+    AND metric___name__ = 'container_memory_usage_bytes' AND metric_container IS NULL
+    AND NOT {sql_nan('value')}
+), m AS (
+  SELECT metric___name__, metric_namespace, metric_pod, minute,
+         avg(value) FILTER (WHERE level = 'support') AS support_avg,
+         avg(value) FILTER (WHERE level = 'pod') AS pod_avg
+  FROM d GROUP BY ALL
+)
+SELECT *, CASE WHEN pod_avg <> 0 THEN support_avg / pod_avg END AS share FROM m
+"""
