@@ -165,3 +165,29 @@ def run_full_job(spark: SparkSession, tables_dir: str, start: str | None = None,
     stored = spark.read.parquet(f"{out}/prepared_samples")
     return train_models(stored, family, f"{out}/models")
 
+
+
+def compare_model_families(spark: SparkSession, tables_dir: str, epochs: int = 1,
+                           models_dir: str | None = None) -> DataFrame:
+    """Back-test every model family on every stored data set; test and holdout MSE side by side.
+
+    One row per data set: each family's test and holdout error, and the family with the lowest
+    holdout error (the earliest of arima, additive, lstm on ties).  All models are persisted to
+    one model table, partitioned by family.
+    """
+    path = models_dir or job_dir(spark, "models", fresh=True)
+    prepared = tables.prepared_samples(spark, tables_dir)
+    scores = None
+    for family in FAMILIES:
+        part = train_models(prepared, family, path, epochs).select("dataset_id", "kind", "test_mse", "holdout_mse")
+        scores = part if scores is None else scores.unionByName(part)
+    cols = []
+    for family in FAMILIES:
+        for metric in ("test_mse", "holdout_mse"):
+            cols.append(F.max(F.when(F.col("kind") == family, F.col(metric))).alias(f"{family}_{metric}"))
+    wide = scores.groupBy("dataset_id").agg(*cols)
+    ranked = F.array_min(F.filter(F.array(*[
+        F.struct(F.col(f"{family}_holdout_mse").alias("mse"), F.lit(i).alias("i"), F.lit(family).alias("family"))
+        for i, family in enumerate(FAMILIES)]), lambda c: c["mse"].isNotNull() & ~F.isnan(c["mse"])))
+    keys = prepared.select("dataset_id").distinct()
+    return keys.join(wide, "dataset_id", "left").withColumn("best_family", ranked["family"])
