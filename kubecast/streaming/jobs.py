@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kubecast.functions.labels import series_hash
+from kubecast.functions.labels import series_hash, series_text
+from kubecast.models import materialize
 from kubecast.operators import records as rec, samples as smp, series
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.schema import LABEL_COLUMNS
@@ -54,31 +55,68 @@ def utilization_report(spark: SparkSession, source: str, out_dir: str, namespace
                        trigger_once: bool = True):
     """Maintain the per-series CPU utilization report as records arrive, late ones included.
 
-    Each batch appends its samples under its own batch id (idempotent on replay), then
-    recomputes the report for the series buckets the batch touched from all their stored
-    samples and overwrites just those bucket partitions.  A late sample therefore lands in
-    time order and also corrects the rate of the sample after it.
+    Samples are stored by (series bucket, day) and a small index records which days hold
+    samples of which series.  For each series a batch touches, the rates are recomputed over
+    the touched days and the next day holding that series (whose first rate may change), with
+    the previous day holding it as context; every other report row is carried over.  A batch
+    therefore reads a few days of the buckets it touches, not the whole history, and a late
+    sample still lands in time order and corrects the sample after it.  All writes are keyed
+    by batch id or overwrite whole partitions, so a replayed batch changes nothing.
     """
     records = tables.read_stream(spark, source, "series_records", max_files_per_trigger)
     r = rec.filter_metric(rec.filter_namespace(records, namespace), metric)
     r = rec.level_app(rec.filter_workload(r, prefix), container)
-    samples = smp.explode_samples(r).select(*SAMPLE_COLUMNS).withColumn(
+    keyed = r.withColumn("series", F.sha2(series_text(), 256)).withColumn(
         "bucket", F.pmod(series_hash(), F.lit(buckets)).cast("int"))
-    store, report = f"{out_dir}/samples", f"{out_dir}/report"
+    samples = smp.explode_samples(keyed, keep=["file_name", *LABEL_COLUMNS, "series", "bucket"])
+    samples = samples.withColumn("day", F.to_date("ts"))
+    store, index, report = f"{out_dir}/samples", f"{out_dir}/series_days", f"{out_dir}/report"
+    store_schema = ", ".join(f"{c} string" for c in ["file_name", *LABEL_COLUMNS, "series"]) + \
+        ", ts_ms long, ts timestamp_ntz, value double, bucket int, day date, batch_id long"
+    report_schema = ", ".join(f"{c} string" for c in [*LABEL_COLUMNS, "series"]) + \
+        ", ts_ms long, ts timestamp_ntz, value double, utilization double, bucket int, day date"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        if not touched:
+        session = batch.sparkSession
+        batch = materialize(batch)
+        if batch.isEmpty():
             return
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(store))
-        stored = batch.sparkSession.read.parquet(store).filter(F.col("bucket").isin(touched))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "day", "batch_id").parquet(store))
+        (batch.select("series", "bucket", "day").distinct().withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(index))
+        days = session.read.schema("series string, bucket int, day date, batch_id long").parquet(index)
+        touched = batch.select("series", "bucket", "day").distinct()
+        # Per touched (series, day): the previous and next days that hold samples of the series.
+        around = touched.alias("t").join(days.alias("i"), "series").groupBy("series", "t.bucket", "t.day").agg(
+            F.max(F.when(F.col("i.day") < F.col("t.day"), F.col("i.day"))).alias("prev_day"),
+            F.min(F.when(F.col("i.day") > F.col("t.day"), F.col("i.day"))).alias("next_day"))
+        around = materialize(around.select("series", F.col("bucket"), F.col("day"), "prev_day", "next_day"))
+        write_days = around.select("series", "bucket", "day").unionByName(
+            around.filter(F.col("next_day").isNotNull()).select("series", "bucket", F.col("next_day").alias("day"))).distinct()
+        read_days = write_days.unionByName(
+            around.filter(F.col("prev_day").isNotNull()).select("series", "bucket", F.col("prev_day").alias("day")))
+        load = [(r["bucket"], r["day"]) for r in read_days.select("bucket", "day").distinct().collect()]
+        written = [(r["bucket"], r["day"]) for r in write_days.select("bucket", "day").distinct().collect()]
+        stored = session.read.schema(store_schema).parquet(store).filter(
+            F.col("bucket").isin(sorted({b for b, _ in load})) & F.col("day").isin(sorted({d for _, d in load})))
+        stored = stored.join(read_days.select("series", "bucket", "day").distinct(), ["series", "bucket", "day"], "left_semi")
         as_records = stored.select(*LABEL_COLUMNS, F.array("ts_ms").alias("timestamps"), F.array("value").alias("values"))
-        result = series.container_utilization(as_records).withColumn(
-            "bucket", F.pmod(series_hash(), F.lit(buckets)).cast("int"))
+        fresh = series.container_utilization(as_records).withColumn("series", F.sha2(series_text(), 256))
+        fresh = fresh.withColumn("bucket", F.pmod(series_hash(), F.lit(buckets)).cast("int")).withColumn("day", F.to_date("ts"))
+        fresh = fresh.join(write_days, ["series", "bucket", "day"], "left_semi")
+        old = session.read.schema(report_schema).parquet(report)
+        parts = F.col("bucket").isin(sorted({b for b, _ in written})) & F.col("day").isin(sorted({d for _, d in written}))
+        written_parts = session.createDataFrame(written, "bucket int, day date")
+        kept = old.filter(parts).join(written_parts, ["bucket", "day"], "left_semi").join(
+            write_days, ["series", "bucket", "day"], "left_anti")
+        columns = [c.split(" ")[0] for c in report_schema.split(", ")]
+        result = materialize(fresh.select(*columns).unionByName(kept.select(*columns)))
         (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(report))
+         .partitionBy("bucket", "day").parquet(report))
 
+    # The report folder exists from the start (an empty append), so every batch can read it.
+    spark.createDataFrame([], report_schema).write.mode("append").partitionBy("bucket", "day").parquet(report)
     writer = samples.writeStream.foreachBatch(upsert).option("checkpointLocation", f"{out_dir}/_checkpoints/report")
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -139,9 +177,7 @@ def stream_container_utilization(spark: SparkSession, tables_dir: str, out_dir:
     out = _fresh(spark, "stream_container_utilization", out_dir)
     _run(utilization_report(spark, tables.stream_path(tables_dir, "series_records"), out))
     cols = [*LABEL_COLUMNS, "ts_ms", "ts", "value", "utilization"]
-    return spark.read.schema(", ".join(f"{c} string" for c in LABEL_COLUMNS)
-                             + ", ts_ms long, ts timestamp_ntz, value double, utilization double, bucket int"
-                             ).parquet(f"{out}/report").select(*cols)
+    return spark.read.parquet(f"{out}/report").select(*cols)
 
 
 def stream_find_duplicates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

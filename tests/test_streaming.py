@@ -54,3 +54,30 @@ def test_late_records_land_in_time_order(spark, sf001, tmp_path):
     want = sample_jobs.container_utilization_report(spark, sf001).select(*cols)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_report_across_days_with_late_samples_and_long_gaps(spark, tmp_path):
+    import datetime as dt
+    from kubecast.operators.series import container_utilization
+
+    def rec(pod, times_h, vals):
+        # Made-up application-container records for the test; times are hours from a midnight.
+        base = int(dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc).timestamp() * 1000)
+        return ("f.json", "container_cpu_usage_seconds_total", "corenet", pod, "amf", f"k8s_amf_{pod}", "img",
+                f"/pods/{pod}", None, "10.0.0.1:10250", "kubelet", "node", None,
+                [base + int(h * 3600000) for h in times_h], list(vals))
+
+    batches = [
+        [rec("ngc-amf-a", [1, 2], [0.0, 36.0]), rec("ngc-amf-a", [50], [900.0]), rec("ngc-amf-b", [30], [5.0])],
+        # Late: a sample on the first day and one on the second day, before the third-day sample.
+        [rec("ngc-amf-a", [1.5], [18.0]), rec("ngc-amf-a", [40], [360.0]), rec("ngc-amf-b", [31], [41.0])],
+        [rec("ngc-amf-a", [75], [1800.0])],
+    ]
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, SERIES_RECORDS).write.parquet(f"{landing}/b{i}")
+        jobs.utilization_report(spark, landing + "/*", out).awaitTermination()
+    everything = spark.createDataFrame([r for rows in batches for r in rows], SERIES_RECORDS)
+    want = container_utilization(everything).select("metric_pod", "ts_ms", "value", "utilization")
+    got = spark.read.parquet(out + "/report").select("metric_pod", "ts_ms", "value", "utilization")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
