@@ -191,3 +191,16 @@ def compare_model_families(spark: SparkSession, tables_dir: str, epochs: int = 1
         for i, family in enumerate(FAMILIES)]), lambda c: c["mse"].isNotNull() & ~F.isnan(c["mse"])))
     keys = prepared.select("dataset_id").distinct()
     return keys.join(wide, "dataset_id", "left").withColumn("best_family", ranked["family"])
+
+
+# The stored samples of prepare_dataset with its default parameters.
+PREPARE_DATASET_SQL = """
+SELECT epoch_ms((ts_ms // 1000) * 1000) AS date_col, ts_ms, value AS "values",
+       CASE WHEN metric_name IS NULL THEN 'None'
+            WHEN length(metric_name) > 7 THEN substr(metric_name, 1, 7) || '..'
+            ELSE metric_name END AS container
+FROM (SELECT *, unnest(timestamps) AS ts_ms, unnest("values") AS value
+      FROM series_records WHERE len(timestamps) = len("values"))
+WHERE metric_namespace = 'corenet' AND starts_with(metric_pod, 'ngc-amf') AND metric_container = 'amf'
+  AND metric___name__ = 'container_cpu_usage_seconds_total'
+"""

@@ -121,3 +121,46 @@ def test_arima_first_order_matches_least_squares(spark, tables_dir, duck):
             level = c + phi * level
             got = preds[(ds, pos)] if pos <= b else fcs[(ds, pos)]
             assert got == pytest.approx(level, rel=1e-6)
+
+
+def test_union_is_records_plus_parsed_lines(spark, tables_dir, duck):
+    from kubecast.schema import RECORD_COLUMNS
+    from kubecast.sources import dumps, tables
+    union = records.union_blocks(spark, tables_dir)
+    decoded = tables.series_records(spark, tables_dir)
+    parsed = dumps.parse_dump_records(tables.dump_lines(spark, tables_dir)).select(*RECORD_COLUMNS)
+    candidates = sum(1 for (line,) in duck.execute("SELECT line FROM dump_lines").fetchall()
+                     if _parse(line)[0] is not None and _parse(line)[1] is not None)
+    assert parsed.count() == candidates
+    assert union.count() == decoded.count() + candidates
+    assert union.exceptAll(decoded.unionByName(parsed)).count() == 0
+
+
+def test_drop_null_columns_drops_exactly_the_empty_ones(spark, tables_dir, duck):
+    cols = [d[0] for d in duck.execute("SELECT * FROM series_records LIMIT 0").description]
+    empty = {c for c in cols if duck.execute(f'SELECT count("{c}") FROM series_records').fetchall()[0][0] == 0}
+    assert set(records.drop_null_columns(spark, tables_dir).columns) == set(cols) - empty
+
+
+def test_picked_duplicate_is_a_duplicated_second(spark, tables_dir):
+    dups = {r["ts"]: (r["count"], r["extra"]) for r in samples.find_duplicates(spark, tables_dir).collect()}
+    picked = samples.pick_duplicate(spark, tables_dir, seed=7).collect()
+    assert len(picked) == (1 if dups else 0)
+    for r in picked:
+        assert dups[r["ts"]] == (r["count"], r["extra"])
+
+
+def test_tuning_flags_the_lowest_error(spark, tables_dir):
+    rows = forecasting.arima_tune(spark, tables_dir).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["dataset_id"], []).append(r)
+    for ds, cands in by.items():
+        assert sorted(c["grid_index"] for c in cands) == list(range(12))
+        ok = [c for c in cands if c["mse"] is not None]
+        best = [c for c in cands if c["best"]]
+        if ok:
+            want = min(ok, key=lambda c: (c["mse"], c["grid_index"]))
+            assert [b["grid_index"] for b in best] == [want["grid_index"]]
+        else:
+            assert best == []

@@ -8,7 +8,7 @@ import pytest
 from tests.conftest import canon_rows
 
 TABLES = ["series_records", "dump_lines", "blocks", "prepared_samples", "datasets"]
-MODULES = ["records", "samples", "datasets", "blocks"]
+MODULES = ["records", "samples", "datasets", "blocks", "jobs"]
 
 
 def _cases():
