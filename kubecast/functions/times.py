@@ -97,7 +97,7 @@ def block_name_end(name) -> Column:
 
 
 def utc_text_to_ms(text: str) -> int:
-    """A literal 'yyyy-MM-dd HH:mm:ss' UTC time -> epoch milliseconds (driver-side constant)."""
+    """A literal 'yyyy-MM-dd HH:mm:ss' UTC time -> epoch milliseconds (a constant computed once in Python)."""
     from datetime import datetime, timezone
 
     dt = datetime.strptime(text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=timezone.utc)
