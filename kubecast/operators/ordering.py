@@ -31,12 +31,28 @@ def _as_number(df: DataFrame, col: str):
     return F.col(col).cast("double")
 
 
+def largest_group(df: DataFrame, key: str = "dataset_id") -> int:
+    """The row count of the largest key: one aggregated number, fetched to choose a plan."""
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()
+    return int(row[0] or 0)
+
+
+def fits_one_task(df: DataFrame, key: str = "dataset_id", rows_per_task: int = ROWS_PER_TASK) -> bool:
+    """Whether every key's rows fit the per-task budget, so one window partition per key is fine."""
+    return largest_group(df, key) <= rows_per_task
+
+
 def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count).
 
-    The two helper tables have one row per key and one per (key, bucket); both are small
-    next to the data and joined back on their keys.
+    When every key fits the per-task budget (checked first), a single window pass numbers
+    the rows.  Otherwise keys are cut into buckets as described above; the two helper tables
+    have one row per key and one per (key, bucket), both small next to the data.
     """
+    if fits_one_task(df, key, rows_per_task):
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.select(*df.columns, F.row_number().over(w).alias("pos"),
+                         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
     x = _as_number(df, order[0])
     finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
     stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
@@ -60,14 +76,21 @@ def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_ta
     return out.select(*df.columns, (F.col("__offset") + F.col("__rank")).alias("pos"), "n")
 
 
-def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None) -> DataFrame:
+def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None,
+                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add, for each lag k and column c in ``lags`` ({k: [c, ...]}), ``c_lag<k>``: the value of c
     k positions earlier in the same key (NULL when there is none).
 
     ``within`` names a column (such as the split) that must also match, so lags never cross it.
+    Keys that fit one task take their lags from one window pass; otherwise each lag is an
+    equi-join on (key, position), which spreads evenly whatever the key sizes.
     """
-    out = numbered
     extra = [within] if within else []
+    if fits_one_task(numbered, key, rows_per_task):
+        w = Window.partitionBy(key, *extra).orderBy("pos")
+        cols = [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k, cs in sorted(lags.items()) for c in cs]
+        return numbered.select("*", *cols)
+    out = numbered
     for k, cols in sorted(lags.items()):
         prev = numbered.select(key, *extra, (F.col("pos") + F.lit(k)).alias("pos"),
                                *[F.col(c).alias(f"{c}_lag{k}") for c in cols])

@@ -8,11 +8,11 @@ Two 70/20/10 rules exist and both are kept, in IEEE double arithmetic:
 Rows with pos <= a are 'train', a < pos <= b 'test', the rest 'holdout'.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
-from kubecast.operators.ordering import number_rows, with_previous
+from kubecast.operators.ordering import ROWS_PER_TASK, fits_one_task, number_rows, with_previous
 
 TEST_FRACTION = 0.2
 HOLDOUT_FRACTION = 0.1
@@ -76,10 +76,22 @@ def lookback_windows(prepared: DataFrame, look_back: int = 10, steps_ahead: int
 
 
 def windows_of_splits(d: DataFrame, look_back: int = 10, steps_ahead: int = 1, key: str = "dataset_id",
-                      value: str = "values") -> DataFrame:
-    """``lookback_windows`` for rows that already carry pos, n, a, b and split."""
+                      value: str = "values", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``lookback_windows`` for rows that already carry pos, n, a, b and split.
+
+    When every data set fits one task (checked first), one window pass over each split takes
+    the inputs and targets as lags and leads; otherwise windows are gathered by grouping.
+    """
     L, H = look_back, steps_ahead
     d = _within_split(d.withColumn("values", F.col(value)), key)
+    if fits_one_task(d, key, rows_per_task):
+        w = Window.partitionBy(key, "split").orderBy("pos")
+        x = F.array(*[F.lag("values", L - i).over(w) for i in range(L)])
+        y = F.array(*[F.lead("values", h).over(w) if h else F.col("values") for h in range(H)])
+        keep = (F.col("k") > L) & (F.col("k") + H - 1 <= F.col("m"))
+        return d.select(key, "split", "pos", "k", "m", x.alias("x"), y.alias("y")).filter(keep).select(
+            key, "split", (F.col("k") - L).cast("long").alias("window"), F.col("pos").cast("long").alias("target_pos"),
+            "x", "y")
     parts = [F.struct(F.lit("x").alias("kind"), F.lit(L - j).alias("slot"), (F.col("pos") + j).alias("target"))
              for j in range(1, L + 1)]
     parts += [F.struct(F.lit("y").alias("kind"), F.lit(h).alias("slot"), (F.col("pos") - h).alias("target"))

@@ -104,3 +104,26 @@ def test_value_order_buckets_with_infinities(spark, vals, per_task):
     got = sorted((r["pos"], _sort_key(r["v"])) for r in number_rows(df, order=("v",), rows_per_task=per_task).collect())
     assert [p for p, _ in got] == list(range(1, len(vals) + 1))
     assert [k for _, k in got] == sorted(_sort_key(v) for v in vals)
+
+
+@SETTINGS
+@given(rows=series)
+def test_lags_and_windows_agree_on_both_plans(spark, rows):
+    from kubecast.operators.ordering import number_rows, with_previous
+    from kubecast.operators.splits import assign_splits, windows_of_splits
+    df = frame(spark, rows)
+
+    def lags(per_task):
+        n = number_rows(df, rows_per_task=per_task)
+        a = with_previous(n, {1: ["values"], 2: ["values", "date_col"]}, rows_per_task=per_task)
+        return sorted(tuple(map(str, r)) for r in a.select("dataset_id", "pos", "values_lag1", "values_lag2",
+                                                           "date_col_lag2").collect())
+
+    assert lags(3) == lags(10 ** 6)
+    split = assign_splits(df, "additive").withColumn("values", F.col("values"))
+
+    def windows(per_task):
+        w = windows_of_splits(split, 3, 2, rows_per_task=per_task)
+        return sorted(tuple(map(str, r)) for r in w.collect())
+
+    assert windows(2) == windows(10 ** 6)
