@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kubecast.functions.numeric import is_finite
 from kubecast.functions.times import seconds_between
 from kubecast.models import additive_math, materialize, ship_with_tasks, spread_groups
-from kubecast.operators.ordering import number_rows, with_previous
+from kubecast.operators.ordering import ROWS_PER_TASK, fits_one_task, number_rows, with_previous
 from kubecast.operators.splits import assign_splits
 
 ship_with_tasks(additive_math)
@@ -50,16 +50,38 @@ def _fourier_columns(s: Column, period: float, order: Column) -> Column:
     return F.when(order > 0, F.flatten(pairs)).otherwise(F.array().cast("array<double>"))
 
 
-def fit_models(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
-    """One coefficient row per data set, fitted from partial Gram matrices.
+def _fit_in_memory(rows: DataFrame, key: str) -> DataFrame:
+    """One grouped task per data set, for data sets whose history fits one task."""
+    train = rows.filter((F.col("split") == "train") | (F.col("pos") == 1)).select(
+        key, "pos", epoch_seconds("date_col").alias("s"),
+        F.when((F.col("split") == "train") & is_finite("values"), F.col("values")).alias("y"))
+    schema = f"{key} long, {MODEL_SCHEMA}"
+    names = [f.split(" ")[0] for f in schema.split(", ")]
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        k = int(pdf[key].iloc[0])
+        pdf = pdf.dropna(subset=["y"]).sort_values("pos")
+        model = additive_math.fit(pdf["s"].to_numpy(float), pdf["y"].to_numpy(float))
+        model[key] = k
+        return pd.DataFrame([{c: model.get(c) for c in names}])
+
+    return spread_groups(train, key).groupBy(key).applyInPandas(fit_group, schema)
+
+
+def fit_models(rows: DataFrame, key: str = "dataset_id", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One coefficient row per data set.
 
-    The finite training values form the history.  Per data set, a one-row summary gives the
+    When every data set's training span fits the per-task budget (checked first), each is
+    fitted in memory by one grouped task.  Beyond it, the fit runs from partial Gram matrices:
+    the finite training values form the history; per data set, a one-row summary gives the
     time and value scaling, the sampling step and the changepoint rows; the changepoint times
     are looked up by history position.  Basis columns are built as Spark expressions and each
     chunk of ``CHUNK_ROWS`` history rows sums its X'X, X'y and y'y in one Arrow task; only the
     summed matrices (size set by the number of basis columns) meet in the per-data-set solve.
     A data set with fewer than two values, or a single instant, gets status 'too_short'.
     """
+    if fits_one_task(rows.filter(F.col("split") == "train"), key, rows_per_task):
+        return _fit_in_memory(rows, key)
     hist = rows.filter((F.col("split") == "train") & is_finite("values")).select(
         key, "date_col", "values", F.lit("").alias("container"))
     hist = with_previous(number_rows(hist, key).withColumn("s", epoch_seconds("date_col")), {1: ["s"]}, key)

@@ -151,7 +151,8 @@ def test_every_family_persists_and_reapplies(spark, tmp_path, family):
 def test_additive_fit_from_many_partial_grams_matches_in_memory(spark, monkeypatch):
     monkeypatch.setattr(additive, "CHUNK_ROWS", 13)
     prepared = hourly(spark, n=24 * 9)
-    got = {r["dataset_id"]: r for r in additive.fit_models(additive.split_rows(prepared)).collect()}
+    # A tiny per-task budget sends every data set down the partial-Gram plan.
+    got = {r["dataset_id"]: r for r in additive.fit_models(additive.split_rows(prepared), rows_per_task=5).collect()}
     for ds in (1, 2):
         rows = sorted((r["date_col"], r["values"]) for r in prepared.filter(f"dataset_id = {ds}").collect())
         train = rows[: int(len(rows) * 0.7)]
@@ -165,3 +166,17 @@ def test_additive_fit_from_many_partial_grams_matches_in_memory(spark, monkeypat
         assert np.allclose(g["deltas"], m["deltas"], atol=1e-7)
         assert np.allclose(g["daily_beta"], m["daily_beta"], atol=1e-7)
     assert got[99]["status"] == "too_short"
+
+
+def test_additive_plans_agree(spark):
+    prepared = hourly(spark, n=24 * 9)
+    rows = additive.split_rows(prepared)
+    a = {r["dataset_id"]: r for r in additive.fit_models(rows).collect()}
+    b = {r["dataset_id"]: r for r in additive.fit_models(rows, rows_per_task=5).collect()}
+    assert set(a) == set(b)
+    for ds in a:
+        assert a[ds]["status"] == b[ds]["status"]
+        if a[ds]["status"] == "ok":
+            assert a[ds]["k"] == pytest.approx(b[ds]["k"], rel=1e-7, abs=1e-9)
+            assert np.allclose(a[ds]["deltas"], b[ds]["deltas"], atol=1e-7)
+            assert a[ds]["changepoints"] == pytest.approx(b[ds]["changepoints"])
