@@ -190,3 +190,12 @@ def test_scrape_gaps(spark):
     got = [(r["metric_pod"], r["interval_ms"], r["gap_start_ms"], r["gap_end_ms"], r["missing"])
            for r in scrape_gaps(spark.createDataFrame(rows, SERIES_RECORDS)).collect()]
     assert got == [("svc-api-0", 30000, 60000, 150000, 2)]
+
+
+def test_overlay_keeps_every_row(spark):
+    p = prepared(spark, [float(i) for i in range(10)])
+    rows = splits.assign_splits(p, "cumulative")
+    preds = spark.createDataFrame([(1, 9, 8.5), (1, 10, 9.5)], "dataset_id long, pos long, yhat double")
+    out = splits.overlay(rows, preds).orderBy("pos").collect()
+    assert len(out) == 10 and [r["yhat"] for r in out][-3:] == [None, 8.5, 9.5]
+    assert [r["split"] for r in out][-1] == "holdout"

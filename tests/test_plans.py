@@ -8,6 +8,7 @@ PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "
                 "FlatMapCoGroupsInPandas", "PythonUDF")
 MODULES = ["records", "samples", "datasets", "blocks"]
 WRITES = {"ingest_blocks", "ingest_dump_files"}
+ONE_ROW_AGGREGATES = {"dataset_extent", "null_profile", "block_coverage"}
 
 
 def plan_text(df, capsys):
@@ -33,6 +34,10 @@ def test_no_python_outside_models(spark, sf0001, capsys, module, job):
     df = getattr(importlib.import_module(f"kubecast.plans.{module}"), job)(spark, sf0001)
     text = plan_text(df, capsys)
     assert not [n for n in PYTHON_NODES if n in text]
+    # No step gathers all rows into one partition.  One-row results are the exception: their
+    # final merge receives one partial aggregate per task.
+    if "SinglePartition" in text:
+        assert job in ONE_ROW_AGGREGATES and "Window (" not in text and "Sort (" not in text
 
 
 def test_label_filters_reach_the_scan(spark, sf0001, capsys):
