@@ -195,13 +195,28 @@ def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "add
 LAG_CANDIDATES = (1, 2, 5, 10, 120, 2880)
 
 
-def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id") -> DataFrame:
+def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id",
+             rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Per data set the lag with the lowest test MSE; earliest in grid on ties; failures skipped.
 
-    Every row is sent forward once per candidate (to position pos + lag) and joined to the test
-    rows on (key, position), so all candidates are scored by one join and one aggregate.
+    Data sets that fit one task are scored from one window pass with a lag column per
+    candidate.  Beyond that, every row is sent forward once per candidate (to position
+    pos + lag) and joined to the test rows on (key, position): one join and one aggregate.
     """
     d = assign_splits(prepared, "cumulative", key)
+    if fits_one_task(d, key, rows_per_task):
+        # One window pass: every candidate is a lag column, scored by one aggregate.
+        w = Window.partitionBy(key).orderBy("pos")
+        lagged = d.select(key, "split", "values", *[F.lag("values", k).over(w).alias(f"__f{i}") for i, k in enumerate(lags)])
+        test = lagged.filter(F.col("split") == "test")
+        aggs = [F.avg(F.when(is_finite("values") & is_finite(f"__f{i}"), F.pow(F.col("values") - F.col(f"__f{i}"), 2)))
+                .alias(f"__m{i}") for i in range(len(lags))]
+        m = test.groupBy(key).agg(*aggs)
+        cands = F.array(*[F.struct(F.col(f"__m{i}").alias("mse"), F.lit(i).alias("idx"), F.lit(k).alias("lag"))
+                          for i, k in enumerate(lags)])
+        best = F.array_min(F.filter(cands, lambda c: c["mse"].isNotNull()))
+        return m.select(key, best.alias("b")).filter(F.col("b").isNotNull()).select(
+            key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse"))
     sent = d.select(key, F.col("values").alias("f"), F.explode(F.array(*[
         F.struct(F.lit(i).alias("idx"), F.lit(k).alias("lag"), (F.col("pos") + k).alias("pos"))
         for i, k in enumerate(lags)])).alias("c")).select(key, "f", "c.*")

@@ -127,3 +127,16 @@ def test_lags_and_windows_agree_on_both_plans(spark, rows):
         return sorted(tuple(map(str, r)) for r in w.collect())
 
     assert windows(2) == windows(10 ** 6)
+
+
+@SETTINGS
+@given(rows=series)
+def test_lag_candidates_agree_on_both_plans(spark, rows):
+    from kubecast.operators.splits import best_lag
+    df = frame(spark, rows)
+    a = sorted(best_lag(df, lags=(1, 2, 5)).collect())
+    b = sorted(best_lag(df, lags=(1, 2, 5), rows_per_task=2).collect())
+    # Both plans choose the same lag; the error may differ in summation order only.
+    assert [(r["dataset_id"], r["best_lag"]) for r in a] == [(r["dataset_id"], r["best_lag"]) for r in b]
+    for x, y in zip(a, b):
+        assert abs(x["mse"] - y["mse"]) <= 1e-9 * max(1.0, abs(x["mse"]))
