@@ -262,6 +262,15 @@ def flatten_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dumps.label_names(tables.dump_lines(spark, tables_dir))
 
 
+FLATTEN_LABELS_SQL = """
+WITH c AS (
+  SELECT path, line_no, line FROM dump_lines
+  WHERE starts_with(ltrim(line), '{') AND json_valid(line) AND json_type(line, '$.metric') = 'OBJECT'
+), k AS (SELECT path, line_no, unnest(json_keys(line, '$.metric')) AS label FROM c)
+SELECT label, 'metric_' || label AS "column", count(DISTINCT (path, line_no)) AS lines FROM k GROUP BY label
+"""
+
+
 def ingest_dump_files(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Parse raw dump text into flattened series records; failed lines go to a quarantine.
 

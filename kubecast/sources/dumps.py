@@ -84,9 +84,23 @@ def parse_dump_records(lines: DataFrame) -> DataFrame:
     return _flatten(parsed.filter(ok), ["file_name"])
 
 
+# Label discovery needs only the metric object; the rest of a line may hold anything.
+METRIC_ONLY_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
+
 def label_names(lines: DataFrame) -> DataFrame:
-    """Distinct label names of parsable record lines: label, column, lines containing it."""
-    parsed = _parse(lines)
+    """Distinct label names of lines that are JSON objects with a metric object.
+
+    Returns label, column (the flattened column name) and lines, the number of lines holding
+    the label.  The arrays of a line play no part here.
+    """
+    cand = lines.filter(is_candidate(F.col("line")))
+    parsed = cand.withColumn("__j", F.from_json("line", METRIC_ONLY_SCHEMA, {"mode": "PERMISSIVE"}))
     j = F.col("__j")
     ok = j.isNotNull() & j["_corrupt_record"].isNull() & j["metric"].isNotNull()
     keys = parsed.filter(ok).select(F.explode(F.map_keys("__j.metric")).alias("label"))

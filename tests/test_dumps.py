@@ -52,9 +52,12 @@ def test_label_order_is_irrelevant(spark):
 
 def test_label_discovery_counts_lines(spark):
     lines = [BANNER, line({"__name__": "m", "pod": "p"}, [1], [1]), line({"__name__": "m", "Pod": "q"}, [1], [1]),
-             '{"metric":{"__name__":"m"']
+             '{"metric":{"__name__":"m"',
+             # A complete object whose arrays are malformed still names its labels.
+             line({"__name__": "m", "node": "n"}, [1], [1.5])]
     got = {r["label"]: (r["column"], r["lines"]) for r in dumps.label_names(frame(spark, lines)).collect()}
-    assert got == {"__name__": ("metric___name__", 2), "pod": ("metric_pod", 1), "Pod": ("metric_Pod", 1)}
+    assert got == {"__name__": ("metric___name__", 3), "pod": ("metric_pod", 1), "Pod": ("metric_Pod", 1),
+                   "node": ("metric_node", 1)}
 
 
 def test_parsed_records_keep_ragged_for_union(spark):
