@@ -21,6 +21,14 @@ LINE_SCHEMA = T.StructType(
         T.StructField("_corrupt_record", T.StringType()),
     ]
 )
+# Label discovery needs only the metric object; the rest of a line may hold anything.
+METRIC_ONLY_SCHEMA = T.StructType(
+    [
+        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("_corrupt_record", T.StringType()),
+    ]
+)
+
 # Accepted value text: the special names and plain decimal numbers.
 VALUE_TEXT = r"^(NaN|[+-]?Inf|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
 
@@ -48,11 +56,20 @@ def _flatten(parsed: DataFrame, keep) -> DataFrame:
 
 
 def _reason() -> Column:
+    """Why a candidate line is rejected, or NULL when it is kept.
+
+    'unparsable': not one JSON object with a metric object; 'bad_arrays': a complete object
+    whose timestamps or values have the wrong types (or are missing); 'bad_values': a value
+    string that is no number; 'ragged': arrays of unequal length.
+    """
     j = F.col("__j")
+    whole_object = F.from_json("line", METRIC_ONLY_SCHEMA, {"mode": "PERMISSIVE"})
+    is_object = whole_object["_corrupt_record"].isNull() & whole_object["metric"].isNotNull()
+    broken = j.isNull() | j["_corrupt_record"].isNotNull() | j["metric"].isNull()
     return (
-        F.when(j.isNull() | j["_corrupt_record"].isNotNull() | j["metric"].isNull(), F.lit("unparsable"))
-        .when(j["timestamps"].isNull(), F.lit("bad_timestamps"))
-        .when(j["values"].isNull() | ~_value_ok(j["values"]), F.lit("bad_values"))
+        F.when(broken & ~is_object, F.lit("unparsable"))
+        .when(broken | j["timestamps"].isNull() | j["values"].isNull(), F.lit("bad_arrays"))
+        .when(~_value_ok(j["values"]), F.lit("bad_values"))
         .when(F.size(j["timestamps"]) != F.size(j["values"]), F.lit("ragged"))
     )
 
@@ -84,15 +101,6 @@ def parse_dump_records(lines: DataFrame) -> DataFrame:
     return _flatten(parsed.filter(ok), ["file_name"])
 
 
-# Label discovery needs only the metric object; the rest of a line may hold anything.
-METRIC_ONLY_SCHEMA = T.StructType(
-    [
-        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-
-
 def label_names(lines: DataFrame) -> DataFrame:
     """Distinct label names of lines that are JSON objects with a metric object.
 

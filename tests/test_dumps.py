@@ -38,8 +38,7 @@ def test_parse_and_quarantine(spark):
     assert rows[2]["metric_pod"] == "p" and rows[2]["metric_container"] is None
     assert rows[8]["metric_container"] == "c" and rows[8]["timestamps"] == []
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
-    # A field of the wrong type makes the whole record unparsable.
-    assert reasons == {3: "ragged", 4: "bad_values", 5: "unparsable", 6: "unparsable"}
+    assert reasons == {3: "ragged", 4: "bad_values", 5: "bad_arrays", 6: "unparsable"}
 
 
 def test_label_order_is_irrelevant(spark):
