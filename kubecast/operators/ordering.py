@@ -42,14 +42,16 @@ def fits_one_task(df: DataFrame, key: str = "dataset_id", rows_per_task: int = R
     return largest_group(df, key) <= rows_per_task
 
 
-def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_task: int = ROWS_PER_TASK,
+                small: bool | None = None) -> DataFrame:
     """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count).
 
     When every key fits the per-task budget (checked first), a single window pass numbers
     the rows.  Otherwise keys are cut into buckets as described above; the two helper tables
-    have one row per key and one per (key, bucket), both small next to the data.
+    have one row per key and one per (key, bucket), both small next to the data.  ``small``
+    passes an already known answer of the check.
     """
-    if fits_one_task(df, key, rows_per_task):
+    if small if small is not None else fits_one_task(df, key, rows_per_task):
         w = Window.partitionBy(key).orderBy(*order)
         return df.select(*df.columns, F.row_number().over(w).alias("pos"),
                          F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
@@ -77,7 +79,7 @@ def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_ta
 
 
 def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None,
-                  rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                  rows_per_task: int = ROWS_PER_TASK, small: bool | None = None) -> DataFrame:
     """Add, for each lag k and column c in ``lags`` ({k: [c, ...]}), ``c_lag<k>``: the value of c
     k positions earlier in the same key (NULL when there is none).
 
@@ -86,7 +88,7 @@ def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", with
     equi-join on (key, position), which spreads evenly whatever the key sizes.
     """
     extra = [within] if within else []
-    if fits_one_task(numbered, key, rows_per_task):
+    if small if small is not None else fits_one_task(numbered, key, rows_per_task):
         w = Window.partitionBy(key, *extra).orderBy("pos")
         cols = [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k, cs in sorted(lags.items()) for c in cs]
         return numbered.select("*", *cols)
