@@ -43,9 +43,9 @@ def split_label(pos, a, b):
     return F.when(pos <= a, F.lit("train")).when(pos <= b, F.lit("test")).otherwise(F.lit("holdout"))
 
 
-def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id") -> DataFrame:
+def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id", small: bool | None = None) -> DataFrame:
     """Add pos, n, a, b and split to every row."""
-    d = number_rows(prepared, key)
+    d = number_rows(prepared, key, small=small)
     a, b = split_bounds(F.col("n"), rule)
     d = d.withColumn("a", a).withColumn("b", b)
     return d.withColumn("split", split_label(F.col("pos"), F.col("a"), F.col("b")))
@@ -72,11 +72,12 @@ def lookback_windows(prepared: DataFrame, look_back: int = 10, steps_ahead: int
     (key, split, target position): groups hold at most L + H rows whatever the data set size,
     NULL and NaN stay in place, and a window is kept only when all its rows lie in the split.
     """
-    return windows_of_splits(assign_splits(prepared, rule, key), look_back, steps_ahead, key)
+    small = fits_one_task(prepared, key)
+    return windows_of_splits(assign_splits(prepared, rule, key, small), look_back, steps_ahead, key, small=small)
 
 
 def windows_of_splits(d: DataFrame, look_back: int = 10, steps_ahead: int = 1, key: str = "dataset_id",
-                      value: str = "values", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                      value: str = "values", rows_per_task: int = ROWS_PER_TASK, small: bool | None = None) -> DataFrame:
     """``lookback_windows`` for rows that already carry pos, n, a, b and split.
 
     When every data set fits one task (checked first), one window pass over each split takes
@@ -84,7 +85,7 @@ def windows_of_splits(d: DataFrame, look_back: int = 10, steps_ahead: int = 1, k
     """
     L, H = look_back, steps_ahead
     d = _within_split(d.withColumn("values", F.col(value)), key)
-    if fits_one_task(d, key, rows_per_task):
+    if small if small is not None else fits_one_task(d, key, rows_per_task):
         w = Window.partitionBy(key, "split").orderBy("pos")
         x = F.array(*[F.lag("values", L - i).over(w) for i in range(L)])
         y = F.array(*[F.lead("values", h).over(w) if h else F.col("values") for h in range(H)])
@@ -173,7 +174,8 @@ def score_mse(pairs: DataFrame, key: str = "dataset_id", y: str = "values", yhat
 
 def last_value_scores(prepared: DataFrame, rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """MSE per data set and split of the last-value forecast (previous row of the data set)."""
-    d = with_previous(assign_splits(prepared, rule, key), {1: ["values"]}, key)
+    small = fits_one_task(prepared, key)
+    d = with_previous(assign_splits(prepared, rule, key, small), {1: ["values"]}, key, small=small)
     return score_mse(d.withColumnRenamed("values_lag1", "yhat"), key)
 
 
@@ -184,8 +186,9 @@ def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "add
     The stand-in prediction of window j is its last input (the previous row of the split);
     the first ``look_back`` rows of each split have no prediction.
     """
-    d = _within_split(assign_splits(prepared, rule, key), key)
-    d = with_previous(d, {1: ["values"]}, key, within="split")
+    small = fits_one_task(prepared, key)
+    d = _within_split(assign_splits(prepared, rule, key, small), key)
+    d = with_previous(d, {1: ["values"]}, key, within="split", small=small)
     return d.filter(F.col("k") > look_back).select(
         key, "split", "pos", "date_col", F.col("values").alias("y"), F.col("values_lag1").alias("yhat")
     )
@@ -203,8 +206,9 @@ def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id",
     candidate.  Beyond that, every row is sent forward once per candidate (to position
     pos + lag) and joined to the test rows on (key, position): one join and one aggregate.
     """
-    d = assign_splits(prepared, "cumulative", key)
-    if fits_one_task(d, key, rows_per_task):
+    small = fits_one_task(prepared, key, rows_per_task)
+    d = assign_splits(prepared, "cumulative", key, small)
+    if small:
         # One window pass: every candidate is a lag column, scored by one aggregate.
         w = Window.partitionBy(key).orderBy("pos")
         lagged = d.select(key, "split", "values", *[F.lag("values", k).over(w).alias(f"__f{i}") for i, k in enumerate(lags)])
