@@ -151,6 +151,16 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     )
 
 
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
+    """One document of every near-duplicate group, the one with the smallest id, with all columns.
+
+    Rows that share an id stay or go together, and rows without an id stay, as nothing names them.
+    """
+    groups = near_duplicate_groups(docs, shingle, max_bits)
+    stays = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("stays"))
+    return docs.join(stays.where("NOT stays").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate components of the whole corpus by SimHash over four-word shingles."""
     return near_duplicate_groups(documents(spark, tables_dir))
