@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kubecast.llm.texts import documents, keyed_texts
+from kubecast.llm.texts import checkpointed, documents, keyed_texts
 from kubecast.sources.tables import read_table
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -69,6 +69,7 @@ def informative_features(sample: DataFrame, categories: Sequence[str], size: int
     schema = "feature string, n long, " + ", ".join(f"`{c}` long" for c in categories)
     sums = sample.select("text", *categories).mapInArrow(count, schema).groupBy("feature")
     sums = sums.agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in categories]).where("n >= 5")
+    sums = checkpointed(sums)
     rates = sample.agg(*[F.avg(c).alias(c) for c in categories]).first()
     chosen: dict[str, None] = {}
     for c in categories:
@@ -153,7 +154,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     """
     marks = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-    sample = keyed_texts(docs).join(chosen, "doc_id")
+    sample = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")  # train_rows bounds its size
     names = informative_features(sample, categories, features)
 
     @F.pandas_udf("at array<int>, values array<double>")
