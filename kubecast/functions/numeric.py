@@ -26,12 +26,6 @@ def zero_missing(c) -> Column:
     return F.when(is_missing(x), F.lit(0.0)).otherwise(x)
 
 
-def nan_to_null(c) -> Column:
-    """NaN -> NULL, so that aggregates skip it."""
-    x = _col(c)
-    return F.when(F.isnan(x), F.lit(None).cast("double")).otherwise(x)
-
-
 def mib(c) -> Column:
     """Bytes -> mebibytes."""
     return _col(c) / F.lit(1048576.0)

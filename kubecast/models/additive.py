@@ -8,15 +8,13 @@ saved model applies to any rows inside whole-stage code generation.
 
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
 from kubecast.functions.times import seconds_between
-from kubecast.models import additive_math, materialize, ship_with_tasks, spread_groups
-from kubecast.operators.ordering import ROWS_PER_TASK, fits_one_task, number_rows, with_previous
+from kubecast.models import additive_math, ship_with_tasks, spread_groups
 from kubecast.operators.splits import assign_splits
 
 ship_with_tasks(additive_math)
@@ -38,20 +36,12 @@ def split_rows(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     return assign_splits(prepared, "additive", key).select(key, "pos", "date_col", "values", "split", "a", "b", "n")
 
 
-# Rows per partial Gram matrix: each chunk of a data set's history is one Arrow batch task.
-CHUNK_ROWS = 50_000
+def fit_models(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """One coefficient row per data set, fitted on its finite training values in one task.
 
-
-def _fourier_columns(s: Column, period: float, order: Column) -> Column:
-    t_days = s / F.lit(additive_math.DAY)
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(order, F.lit(1))), lambda k: F.array(
-        F.sin(F.lit(2 * math.pi) * k * t_days / F.lit(period)),
-        F.cos(F.lit(2 * math.pi) * k * t_days / F.lit(period))))
-    return F.when(order > 0, F.flatten(pairs)).otherwise(F.array().cast("array<double>"))
-
-
-def _fit_in_memory(rows: DataFrame, key: str) -> DataFrame:
-    """One grouped task per data set, for data sets whose history fits one task."""
+    Every data set gets a row; the status tells when it is too short or did not converge.
+    """
+    # The first row is kept even when a data set has no training rows, so it still gets a row.
     train = rows.filter((F.col("split") == "train") | (F.col("pos") == 1)).select(
         key, "pos", epoch_seconds("date_col").alias("s"),
         F.when((F.col("split") == "train") & is_finite("values"), F.col("values")).alias("y"))
@@ -68,92 +58,6 @@ def _fit_in_memory(rows: DataFrame, key: str) -> DataFrame:
     return spread_groups(train, key).groupBy(key).applyInPandas(fit_group, schema)
 
 
-def fit_models(rows: DataFrame, key: str = "dataset_id", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """One coefficient row per data set.
-
-    When every data set's training span fits the per-task budget (checked first), each is
-    fitted in memory by one grouped task.  Beyond it, the fit runs from partial Gram matrices:
-    the finite training values form the history; per data set, a one-row summary gives the
-    time and value scaling, the sampling step and the changepoint rows; the changepoint times
-    are looked up by history position.  Basis columns are built as Spark expressions and each
-    chunk of ``CHUNK_ROWS`` history rows sums its X'X, X'y and y'y in one Arrow task; only the
-    summed matrices (size set by the number of basis columns) meet in the per-data-set solve.
-    A data set with fewer than two values, or a single instant, gets status 'too_short'.
-    """
-    if fits_one_task(rows.filter(F.col("split") == "train"), key, rows_per_task):
-        return _fit_in_memory(rows, key)
-    hist = rows.filter((F.col("split") == "train") & is_finite("values")).select(
-        key, "date_col", "values", F.lit("").alias("container"))
-    hist = with_previous(number_rows(hist, key).withColumn("s", epoch_seconds("date_col")), {1: ["s"]}, key)
-    # The numbered history feeds the summary, the changepoint lookup and the design rows.
-    hist = materialize(hist.select(key, "pos", "s", "s_lag1", "values"))
-    step = F.col("s") - F.col("s_lag1")
-    summary = hist.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n_hist"), F.min("s").alias("t_start"), F.max("s").alias("t_end"),
-        F.max(F.abs("values")).alias("absmax"), F.min(F.when(step > 0, step)).alias("min_step"))
-    summary = summary.filter((F.col("n_hist") >= 2) & (F.col("t_end") > F.col("t_start")))
-    hist_size = F.floor(F.col("n_hist") * F.lit(additive_math.CHANGEPOINT_RANGE))
-    n_cp = F.least(F.lit(additive_math.N_CHANGEPOINTS), hist_size - 1)
-    span_days = (F.col("t_end") - F.col("t_start")) / F.lit(additive_math.DAY)
-    step_days = F.coalesce(F.col("min_step") / F.lit(additive_math.DAY), F.lit(float("inf")))
-    orders = {name: F.when((span_days >= 2 * period) & (step_days < period), F.lit(order)).otherwise(F.lit(0))
-              for name, period, order in additive_math.SEASONALITIES}
-    params = summary.select(
-        key, "n_hist", "t_start", (F.col("t_end") - F.col("t_start")).alias("t_scale"),
-        F.when(F.col("absmax") > 0, F.col("absmax")).otherwise(F.lit(1.0)).alias("y_scale"),
-        F.greatest(n_cp, F.lit(0)).alias("n_cp"), hist_size.alias("hist_size"),
-        *[o.alias(f"{name}_order") for name, o in orders.items()])
-    # Changepoints sit at evenly spaced history rows (half-to-even rounding), first row excluded.
-    idx = F.explode(F.sequence(F.lit(1), F.greatest(F.col("n_cp"), F.lit(1))))
-    cp_rows = params.filter(F.col("n_cp") > 0).select(key, "n_cp", "hist_size", idx.alias("i")).select(
-        key, (F.bround(F.col("i") * ((F.col("hist_size") - 1) / F.col("n_cp"))) + 1).cast("long").alias("pos"))
-    cps = cp_rows.join(hist.select(key, "pos", "s"), [key, "pos"]).join(params.select(key, "t_start", "t_scale"), key)
-    cps = cps.groupBy(key).agg(F.sort_array(F.collect_list((F.col("s") - F.col("t_start")) / F.col("t_scale"))).alias("changepoints"))
-    params = params.join(cps, key, "left").withColumn(
-        "changepoints", F.coalesce("changepoints", F.array().cast("array<double>")))
-
-    d = hist.join(params, key)
-    t = (F.col("s") - F.col("t_start")) / F.col("t_scale")
-    x = F.concat(F.array(F.lit(1.0), t), F.transform("changepoints", lambda c: F.greatest(t - c, F.lit(0.0))),
-                 *[_fourier_columns(F.col("s"), period, F.col(f"{name}_order"))
-                   for name, period, _ in additive_math.SEASONALITIES])
-    d = d.select(key, F.floor((F.col("pos") - 1) / F.lit(CHUNK_ROWS)).alias("chunk"), x.alias("x"),
-                 (F.col("values") / F.col("y_scale")).alias("y"))
-
-    def partial(pdf: pd.DataFrame) -> pd.DataFrame:
-        X = np.stack(pdf["x"].to_numpy())
-        y = pdf["y"].to_numpy(float)
-        return pd.DataFrame([{key: int(pdf[key].iloc[0]), "n": len(y), "G": (X.T @ X).ravel().tolist(),
-                              "b": (X.T @ y).tolist(), "yy": float(y @ y)}])
-
-    grams = spread_groups(d, key, "chunk").groupBy(key, "chunk").applyInPandas(
-        partial, f"{key} long, n long, G array<double>, b array<double>, yy double")
-    with_params = grams.join(params, key)
-    schema = f"{key} long, {MODEL_SCHEMA}"
-    names = [f.split(" ")[0] for f in schema.split(", ")]
-    seasonal = [name for name, _, _ in additive_math.SEASONALITIES]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        first = pdf.iloc[0]
-        p = len(pdf["b"].iloc[0])
-        G = np.sum([np.asarray(g, dtype=float) for g in pdf["G"]], axis=0).reshape(p, p)
-        b = np.sum([np.asarray(v, dtype=float) for v in pdf["b"]], axis=0)
-        n, yy = int(pdf["n"].sum()), float(pdf["yy"].sum())
-        order_of = {name: int(first[f"{name}_order"]) for name in seasonal}
-        beta, sigma = additive_math.solve(G, b, yy, n, int(first["n_cp"]))
-        out = {key: int(first[key]), "n_train": n, "status": "ok", "t_start": float(first["t_start"]),
-               "t_scale": float(first["t_scale"]), "y_scale": float(first["y_scale"]),
-               "changepoints": [float(c) for c in first["changepoints"]], "sigma": sigma,
-               **additive_math.unpack(beta, int(first["n_cp"]), order_of)}
-        return pd.DataFrame([{c: out.get(c) for c in names}])
-
-    fitted = spread_groups(with_params, key).groupBy(key).applyInPandas(solve, schema)
-    keys = rows.select(key).distinct()
-    missing = keys.join(fitted.select(key), key, "left_anti").select(
-        key, F.lit(0).cast("long").alias("n_train"), F.lit("too_short").alias("status"))
-    return fitted.unionByName(missing, allowMissingColumns=True)
-
-
 def _seasonal(betas: Column, t_days: Column, period: float) -> Column:
     order = F.size(betas) / 2
     terms = F.aggregate(
@@ -167,8 +71,8 @@ def _seasonal(betas: Column, t_days: Column, period: float) -> Column:
 
 def predict(rows: DataFrame, models: DataFrame, key: str = "dataset_id") -> DataFrame:
     """yhat with trend, yearly, weekly and daily components and an 80% interval, per row."""
-    ok = models.filter(F.col("status") == "ok")
-    d = rows.join(ok, key)
+    usable = models.filter(F.col("status") != "too_short")
+    d = rows.join(usable, key)
     s = epoch_seconds("date_col")
     t = (s - F.col("t_start")) / F.col("t_scale")
     t_days = s / F.lit(additive_math.DAY)

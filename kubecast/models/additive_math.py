@@ -5,8 +5,9 @@ by its largest absolute value, 25 potential changepoints placed at evenly spaced
 within the first 80% of history under a Laplace(0, 0.05) prior, trend slope and offset under
 N(0, 5), seasonal coefficients under N(0, 10) and the noise scale under a half-normal(0, 0.5).
 Seasonalities (yearly order 10, weekly order 3, daily order 4) are enabled when the history
-spans two periods and the sampling is finer than the period.  The fit is the posterior mode,
-found by coordinate descent on the Gram matrix with closed-form noise updates.
+spans two periods and the sampling is finer than the period.  The fit is the posterior mode:
+for a given noise scale the coefficients are solved exactly, changepoints entering and leaving
+one by one, and both are updated in turn until neither moves.
 """
 
 import math
@@ -58,37 +59,65 @@ def design(seconds: np.ndarray, t_start: float, t_scale: float, cps: np.ndarray,
     return X
 
 
-def solve(G: np.ndarray, b: np.ndarray, yy: float, n: int, n_cp: int, iterations: int = 300) -> tuple:
-    """Posterior mode from the Gram matrix of the scaled design: (beta, sigma).
+def penalised_mode(H: np.ndarray, c: np.ndarray, l1: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """The minimum of b'Hb / 2 - c'b + sum l1 |b|, starting from ``beta``.
 
-    Coordinate descent with the Laplace prior on the changepoint deltas as an L1 penalty and
-    the normal priors as L2 penalties; the noise variance is updated in closed form.
+    An active-set search: signs of the penalised coefficients are guessed, the linear system
+    they give is solved, and the step stops at the best sign change on its way.  Each step
+    lowers the objective, so no set of signs comes twice and the search ends at the minimum.
+    """
+    def cost(v):
+        return v @ H @ v / 2 - c @ v + l1 @ np.abs(v)
+
+    free, beta = l1 == 0, beta.copy()
+    signs = np.sign(beta)
+    while True:
+        active = free | (signs != 0)
+        wanted = np.zeros(len(c))
+        wanted[active] = np.linalg.solve(H[np.ix_(active, active)], (c - l1 * signs)[active])
+        crossing = ~free & active & (wanted * signs < 0)
+        if crossing.any():
+            # The objective is quadratic between sign changes: compare the ends of those stretches.
+            with np.errstate(divide="ignore", invalid="ignore"):
+                at = np.where(crossing & (beta != 0), beta / (beta - wanted), np.nan)
+            points = []
+            for share in [*at[np.isfinite(at)], 1.0]:
+                point = beta + share * (wanted - beta)
+                point[crossing & (np.abs(at - share) < 1e-12)] = 0.0
+                points.append(point)
+            best = min(points, key=cost)
+            if cost(best) >= cost(beta):
+                return beta
+            beta, signs = best, np.where(free, 0, np.sign(best))
+            continue
+        beta = wanted
+        slope = H @ beta - c
+        excess = np.where(free | (signs != 0), 0.0, np.abs(slope) - l1)
+        enter = int(excess.argmax())
+        if excess[enter] <= 1e-9 * max(1.0, l1[enter]):
+            return beta
+        signs[enter] = -np.sign(slope[enter])
+
+
+def solve(G: np.ndarray, b: np.ndarray, yy: float, n: int, n_cp: int, most: int = 1000) -> tuple:
+    """Posterior mode from the Gram matrix of the scaled design: (beta, sigma, converged).
+
+    The Laplace prior on the changepoint deltas is an L1 penalty, the normal priors are L2
+    penalties; the noise variance is updated in closed form.
     """
     p = len(b)
     l1 = np.zeros(p)
     l1[2:2 + n_cp] = 1.0 / CHANGEPOINT_PRIOR
     l2 = np.full(p, 1.0 / SEASONALITY_PRIOR ** 2)
     l2[:2] = 1.0 / TREND_PRIOR_SD ** 2
-    l2[2:2 + n_cp] = 0.0
-    beta = np.zeros(p)
-    ridge = np.linalg.solve(G + np.diag(l2 + 1e-6), b)
-    beta[:2] = ridge[:2]
-    beta[2 + n_cp:] = ridge[2 + n_cp:]
-    sigma2 = max((yy - 2 * beta @ b + beta @ G @ beta) / n, 1e-12)
-    diag = np.diag(G)
-    for _ in range(iterations):
-        prev = beta.copy()
-        for j in range(p):
-            r = b[j] - G[j] @ beta + diag[j] * beta[j]
-            z = r / sigma2
-            if l1[j] > 0:
-                z = math.copysign(max(abs(z) - l1[j], 0.0), z)
-            beta[j] = z / (diag[j] / sigma2 + l2[j]) if diag[j] > 0 else 0.0
-        sse = max(float(yy - 2 * beta @ b + beta @ G @ beta), 0.0)
-        sigma2 = _sigma2_mode(n, sse)
-        if np.max(np.abs(beta - prev)) < 1e-9:
-            break
-    return beta, math.sqrt(sigma2)
+    l2[2:2 + n_cp] = 1e-9  # keeps equal changepoints solvable
+    beta, sigma2 = np.zeros(p), max(yy / n, 1e-12)
+    for _ in range(most):
+        beta = penalised_mode(G / sigma2 + np.diag(l2), b / sigma2, l1, beta)
+        before, sigma2 = sigma2, _sigma2_mode(n, max(float(yy - 2 * beta @ b + beta @ G @ beta), 0.0))
+        if abs(sigma2 - before) <= 1e-10 * before:
+            return beta, math.sqrt(sigma2), True
+    return beta, math.sqrt(sigma2), False
 
 
 def unpack(beta: np.ndarray, n_cp: int, orders: dict) -> dict:
@@ -101,8 +130,12 @@ def unpack(beta: np.ndarray, n_cp: int, orders: dict) -> dict:
     return out
 
 
-def fit(seconds: np.ndarray, y: np.ndarray, iterations: int = 300) -> dict:
-    """Fit on training times (epoch seconds, ascending) and values (finite), all in memory."""
+def fit(seconds: np.ndarray, y: np.ndarray) -> dict:
+    """Fit on training times (epoch seconds, ascending) and values (finite).
+
+    status is 'ok', 'too_short' for fewer than two values or a single instant, or
+    'not_converged' for a usable fit whose noise scale was still moving.
+    """
     n = len(y)
     out = {"n_train": n, "status": "ok"}
     if n < 2 or seconds[-1] <= seconds[0]:
@@ -116,7 +149,8 @@ def fit(seconds: np.ndarray, y: np.ndarray, iterations: int = 300) -> dict:
     orders = enabled_orders(t_scale / DAY, float(np.min(steps)) / DAY if len(steps) else float("inf"))
     X = design(seconds, t_start, t_scale, cps, orders)
     ys = y / y_scale
-    beta, sigma = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(cps), iterations)
+    beta, sigma, converged = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(cps))
+    out["status"] = "ok" if converged else "not_converged"
     out.update(t_start=t_start, t_scale=t_scale, y_scale=y_scale, changepoints=[float(v) for v in cps],
                sigma=sigma, **unpack(beta, len(cps), orders))
     return out
@@ -128,5 +162,5 @@ def _sigma2_mode(n: int, sse: float) -> float:
     Minimises n log s + sse / (2 s^2) + s^2 / (2 * 0.5^2), i.e. 4 v^2 + n v - sse = 0 in v = s^2.
     """
     a = 1.0 / (SIGMA_PRIOR_SD ** 2)
-    v = (-n + math.sqrt(n * n + 4.0 * a * sse)) / (2.0 * a)
+    v = 2.0 * sse / (n + math.sqrt(n * n + 4.0 * a * sse))  # free of cancellation
     return max(v, 1e-12)

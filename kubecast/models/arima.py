@@ -1,8 +1,7 @@
 """ARIMA per stored data set as Spark jobs: fit, forecast, tune and back-test.
 
-Rows are split by the cumulative rule.  Training values (NULL and NaN dropped) of each
-(data set, candidate order) form one grouped-map task; the 12-order grid is generated by
-``explode`` so every candidate is its own task.  Forecasts are produced from the model rows
+Rows are split by the cumulative rule.  The training values (NULL and NaN dropped) of a data
+set are sent once, to one task that fits all its candidate orders.  Forecasts are produced from the model rows
 alone and paired with the actual rows by an equi-join on (key, horizon).
 """
 
@@ -30,37 +29,24 @@ def split_rows(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     return assign_splits(prepared, "cumulative", key).select(key, "pos", "date_col", "values", "split", "a", "b", "n")
 
 
-def _grid_column(orders):
-    return F.explode(F.array(*[
-        F.struct(F.lit(i).alias("grid_index"), F.lit(p).alias("p"), F.lit(d).alias("d"), F.lit(q).alias("q"))
-        for i, (p, d, q) in enumerate(orders)
-    ])).alias("g")
-
-
-def fit_models(rows: DataFrame, orders=((1, 0, 0),), key: str = "dataset_id") -> DataFrame:
-    """One model row per data set and candidate order, fitted on the training values.
+def fit_models(rows: DataFrame, orders=((1, 0, 0),), key: str = "dataset_id", on=("train",)) -> DataFrame:
+    """One model row per data set and candidate order, fitted on the values of the splits in ``on``.
 
     Every data set gets a row: a series too short for the order gets status 'too_short', a
     numerical failure 'failed: ...', both with NULL estimates.
     """
     orders = list(orders)
     # The first row is kept even when a data set has no training rows, so it still gets a row.
-    train = rows.filter((F.col("split") == "train") | (F.col("pos") == 1)).select(
-        key, "pos", F.when(F.col("split") == "train", F.col("values")).alias("values"), _grid_column(orders))
-    train = train.select(key, "pos", "values", "g.*")
+    chosen = F.col("split").isin(*on)
+    train = rows.filter(chosen | (F.col("pos") == 1)).select(key, "pos", F.when(chosen, F.col("values")).alias("values"))
     schema = f"{key} long, {MODEL_FIELDS}"
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos")
-        y = pdf["values"].dropna()
-        y = y[~y.isna()].to_numpy(dtype=float)
-        p, d, q = (int(pdf[c].iloc[0]) for c in ("p", "d", "q"))
-        m = arima_math.fit(y, p, d, q)
-        m[key] = int(pdf[key].iloc[0])
-        m["grid_index"] = int(pdf["grid_index"].iloc[0])
-        return pd.DataFrame([m])[[f.split(" ")[0] for f in schema.split(", ")]]
-
-    return spread_groups(train, key, "grid_index").groupBy(key, "grid_index").applyInPandas(fit_group, schema)
+        y = pdf.sort_values("pos")["values"].dropna().to_numpy(dtype=float)
+        fitted = [{key: int(pdf[key].iloc[0]), "grid_index": i, **arima_math.fit(y, *order)} for i, order in enumerate(orders)]
+        return pd.DataFrame(fitted)[[f.split(" ")[0] for f in schema.split(", ")]]
+
+    return spread_groups(train, key).groupBy(key).applyInPandas(fit_group, schema)
 
 
 def forecast_steps(models: DataFrame, horizons: DataFrame, key: str = "dataset_id") -> DataFrame:

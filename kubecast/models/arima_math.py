@@ -3,24 +3,28 @@
 The model on w, the series differenced d times, is
     w_t = c + sum_i phi_i w_(t-i) + e_t + sum_j theta_j e_(t-j),
 with the constant only when d = 0.  Estimates minimise the sum of e_t^2 over t > p with
-earlier errors taken as 0.  With q = 0 this is ordinary least squares; otherwise a
-Hannan-Rissanen start is refined by Levenberg-Marquardt with an exact Jacobian (every
-derivative of the residuals obeys the same moving-average filter as the residuals), refusing
-steps that would leave the stationary and invertible region.
+earlier errors taken as 0, inside the stationary and invertible region.
+
+For given moving-average coefficients the residuals are linear in the rest, so a coarse grid
+over the invertible region finds the best valleys by least squares.  Levenberg-Marquardt steps
+refine them in partial autocorrelations, which reach every point of the region and none
+outside it.
 """
 
-import math
+import itertools
 
 import numpy as np
 
+BLOCK = 64  # steps of the moving-average filter taken together
+GRID = {0: (), 1: np.linspace(-0.96, 0.96, 13), 2: np.linspace(-0.97, 0.97, 9)}
+STARTS = 6  # grid points that are refined
+LIMIT = 1 - 1e-6  # of a partial autocorrelation
+
 
 def is_stationary(phi) -> bool:
     """All roots of 1 - sum phi_i z^i lie outside the unit circle."""
-    phi = np.asarray(phi, dtype=float)
-    if len(phi) == 0:
-        return True
-    roots = np.roots(np.r_[-phi[::-1], 1.0])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-9))
+    phi = np.trim_zeros(np.asarray(phi, dtype=float), "b")
+    return not len(phi) or bool(np.all(np.abs(np.roots(np.r_[-phi[::-1], 1.0])) > 1.0 + 1e-9))
 
 
 def is_invertible(theta) -> bool:
@@ -28,155 +32,140 @@ def is_invertible(theta) -> bool:
     return is_stationary(-np.asarray(theta, dtype=float))
 
 
-def _impulse_response(theta, n: int, tol: float = 1e-13) -> np.ndarray:
-    """Coefficients h of 1 / (1 + sum theta_j B^j), cut where they have decayed below ``tol``."""
-    q = len(theta)
-    h = np.zeros(n)
-    h[0] = 1.0
-    a = [-float(t) for t in theta]
-    hist = [1.0] + [0.0] * (q - 1)  # most recent first
-    quiet = 0
-    for k in range(1, n):
-        v = 0.0
-        for j in range(q):
-            v += a[j] * hist[j]
-        h[k] = v
-        hist = [v] + hist[:-1]
-        quiet = quiet + 1 if abs(v) < tol else 0
-        if quiet >= q:
-            return h[:k + 1]
-    return h
-
-
 def ma_filter(inputs: np.ndarray, theta) -> np.ndarray:
-    """x_t = in_t - sum_j theta_j x_(t-j), column by column, as a convolution with the impulse response."""
-    inputs = np.asarray(inputs, dtype=float)
-    if len(theta) == 0:
-        return inputs.copy()
-    n = inputs.shape[0]
-    h = _impulse_response([float(t) for t in theta], n)
-    if inputs.ndim == 1:
-        return np.convolve(inputs, h)[:n]
-    return np.column_stack([np.convolve(inputs[:, k], h)[:n] for k in range(inputs.shape[1])])
-
-
-def _ar_part(w: np.ndarray, c: float, phi: np.ndarray) -> np.ndarray:
-    """u_t = w_t - c - sum_i phi_i w_(t-i) for t >= p, 0 before."""
-    p, n = len(phi), len(w)
-    u = np.zeros(n)
-    u[p:] = w[p:] - c
-    for i in range(p):
-        u[p:] -= phi[i] * w[p - 1 - i:n - 1 - i]
-    return u
-
-
-def residuals(w: np.ndarray, c: float, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """e_t for t >= p with earlier errors 0; entries before p are 0."""
-    return ma_filter(_ar_part(w, c, np.asarray(phi, dtype=float)), theta)
-
-
-def _jacobian(w, e, p, q, with_const, theta):
-    """d e / d (c, phi, theta): each derivative obeys the same filter as e itself."""
-    n = len(w)
-    cols = []
-    if with_const:
-        col = np.zeros(n)
-        col[p:] = -1.0
-        cols.append(col)
-    for i in range(p):
-        col = np.zeros(n)
-        col[p:] = -w[p - 1 - i:n - 1 - i]
-        cols.append(col)
-    for k in range(q):
-        col = np.zeros(n)
-        col[p + 1 + k:] = -e[p:n - 1 - k]
-        cols.append(col)
-    return ma_filter(np.column_stack(cols), theta)
-
-
-def _ols(w: np.ndarray, p: int, with_const: bool):
-    n = len(w)
-    cols = [w[p - 1 - i:n - 1 - i] for i in range(p)]
-    if with_const:
-        cols = [np.ones(n - p)] + cols
-    X = np.column_stack(cols) if cols else np.zeros((n - p, 0))
-    y = w[p:]
-    if X.shape[1] == 0:
-        return np.zeros(0)
-    try:
-        beta = np.linalg.solve(X.T @ X, X.T @ y)
-        if np.all(np.isfinite(beta)):
-            return beta
-    except np.linalg.LinAlgError:
-        pass
-    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-    return beta
-
-
-def _unpack(x, p, q, with_const, squash):
-    c = x[0] if with_const else 0.0
-    a = x[int(with_const):int(with_const) + p]
-    b = x[int(with_const) + p:]
-    if squash:
-        phi = _pacf_to_coef(np.tanh(a))
-        theta = -_pacf_to_coef(np.tanh(b))
-    else:
-        phi, theta = a, b
-    return c, phi, theta
-
-
-def fit(y, p: int, d: int, q: int, max_iter: int = 50):
+    """x_t = in_t - sum_j theta_j x_(t-j), column by column, in time linear in the length.
+
+    Blocks are filtered from rest by one matrix product; what earlier steps add is carried from
+    block to block by the last outputs.
+    """
+    theta = np.asarray(theta, dtype=float)
+    q, columns = len(theta), np.asarray(inputs, dtype=float)
+    if not q or not len(columns):
+        return columns.copy()
+    n, columns = len(columns), columns.reshape(len(columns), -1)
+    answer = np.zeros((BLOCK + q, q + 1))  # to a unit input at the start, and to each earlier output
+    answer[q, 0] = 1.0
+    answer[:q, 1:] = np.eye(q)[::-1]
+    for t in range(q, BLOCK + q):
+        answer[t] -= theta @ answer[t - q:t][::-1]
+    impulse, carried = answer[q:, 0], answer[q:, 1:]
+    steps = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
+    rest = np.where(steps >= 0, impulse[steps], 0.0)
+    blocks = np.zeros((-(-n // BLOCK) * BLOCK, columns.shape[1]))
+    blocks[:n] = columns
+    blocks = rest @ blocks.reshape(-1, BLOCK, columns.shape[1])
+    for before, block in itertools.pairwise(blocks):
+        block += carried @ before[:-q - 1:-1]
+    return blocks.reshape(-1, columns.shape[1])[:n].reshape(np.shape(inputs))
+
+
+def coefficients(partial: np.ndarray) -> np.ndarray:
+    """Autoregressive coefficients of partial autocorrelations (Durbin-Levinson)."""
+    phi = np.zeros(0)
+    for r in partial:
+        phi = np.append(phi - r * phi[::-1], r)
+    return phi
+
+
+def partials(phi: np.ndarray) -> np.ndarray:
+    """The inverse of ``coefficients``, pulled inside the region where ``phi`` is outside."""
+    phi, out = np.array(phi, dtype=float), []
+    while len(phi):
+        r = float(np.clip(phi[-1], -0.99, 0.99))
+        out.append(r)
+        phi = (phi[:-1] + r * phi[:-1][::-1]) / (1 - r * r)
+    return np.array(out[::-1])
+
+
+class Problem:
+    """The residuals of one series as a function of constant, phi and theta."""
+
+    def __init__(self, w: np.ndarray, p: int, q: int, with_const: bool):
+        self.p, self.q, self.k = p, q, int(with_const)
+        self.target = w[p:]
+        lags = [w[p - 1 - i:len(w) - 1 - i] for i in range(p)]
+        self.inputs = np.column_stack([np.ones(len(self.target))] * self.k + lags + [np.zeros((len(self.target), 0))])
+
+    def given_theta(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
+        """The least cost for these moving-average coefficients, and its constant and phi."""
+        filtered = ma_filter(np.column_stack([self.target, self.inputs]), theta)
+        beta = np.linalg.lstsq(filtered[:, 1:], filtered[:, 0], rcond=None)[0]
+        e = filtered[:, 0] - filtered[:, 1:] @ beta
+        return float(e @ e), beta
+
+    def split(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(constant and phi, theta) of the free parameters."""
+        r = LIMIT * np.tanh(x[self.k:])
+        return np.r_[x[:self.k], coefficients(r[:self.p])], -coefficients(r[self.p:])
+
+    def residuals(self, x: np.ndarray) -> np.ndarray:
+        beta, theta = self.split(x)
+        return ma_filter(self.target - self.inputs @ beta, theta)
+
+    def jacobian(self, x: np.ndarray, e: np.ndarray) -> np.ndarray:
+        """Derivatives of the residuals: all obey the filter of the residuals themselves."""
+        _, theta = self.split(x)
+        lagged = [np.r_[np.zeros(j + 1), e[:-j - 1]] for j in range(self.q)]
+        natural = -ma_filter(np.column_stack([self.inputs, *lagged]), theta)
+        flat = lambda z: np.concatenate(self.split(z))
+        step = 1e-6
+        change = np.column_stack([(flat(x + step * d) - flat(x - step * d)) / (2 * step) for d in np.eye(len(x))])
+        return natural @ change
+
+    def refined(self, x: np.ndarray, most: int = 100) -> tuple[float, np.ndarray]:
+        """(cost, parameters) after Levenberg-Marquardt steps from ``x``."""
+        e = self.residuals(x)
+        cost, damping = float(e @ e), 1e-3
+        for _ in range(most):
+            J = self.jacobian(x, e)
+            A, g = J.T @ J, J.T @ e
+            while damping < 1e12:
+                z = x - np.linalg.lstsq(A + damping * np.diag(np.diag(A) + 1e-12), g, rcond=None)[0]
+                new = self.residuals(z)
+                if (new_cost := float(new @ new)) < cost:
+                    break
+                damping *= 10
+            else:
+                break
+            gain, x, e, cost, damping = cost - new_cost, z, new, new_cost, damping * 0.1
+            if gain <= 1e-9 * cost:
+                break
+        return cost, x
+
+    def solve(self) -> tuple[np.ndarray, np.ndarray]:
+        """(constant and phi, theta) with the least cost found."""
+        grid = []
+        for r in itertools.product(*[GRID[min(self.q, 2)]] * self.q):
+            theta = -coefficients(np.array(r))
+            grid.append((*self.given_theta(theta), np.array(r)))
+        grid.sort(key=lambda g: g[0])
+        if not self.q and is_stationary(grid[0][1][self.k:]):
+            return grid[0][1], np.zeros(0)
+        starts = [np.r_[b[:self.k], np.arctanh(np.r_[partials(b[self.k:]), r] / LIMIT)] for _, b, r in grid[:STARTS]]
+        return self.split(min((self.refined(x) for x in starts), key=lambda found: found[0])[1])
+
+
+def fit(y, p: int, d: int, q: int) -> dict:
     """Fit on the values ``y`` (NULL and NaN already dropped). Returns a dict with status."""
     y = np.asarray(y, dtype=float)
-    w = np.diff(y, n=d) if d else y.copy()
+    w = np.diff(y, n=d) if d else y
     out = {"p": p, "d": d, "q": q, "n_train": int(len(w)), "const": None, "ar": None, "ma": None,
            "sigma2": None, "status": "ok", "tail_y": [float(v) for v in y[len(y) - d:]] if d else [],
            "tail_w": None, "tail_e": None}
     if len(w) < p + q + 2:
         out["status"] = "too_short"
         return out
-    with_const = d == 0
     try:
-        beta = _ols(w, p, with_const)
-        c0 = beta[0] if with_const else 0.0
-        phi0 = beta[int(with_const):]
-        if q == 0 and is_stationary(phi0):
-            c, phi, theta = c0, phi0, np.zeros(0)
-        else:
-            # Hannan-Rissanen: long AR for innovations, then regress on lags of w and e.
-            if q > 0:
-                m = min(max(p + q + 2, int(math.log(len(w)) ** 2)), max(len(w) // 3, p + q + 1))
-                long_beta = _ols(w, m, with_const)
-                e_hat = residuals(w, long_beta[0] if with_const else 0.0,
-                                  long_beta[int(with_const):], np.zeros(0))
-                start = max(p, q) + m
-                rows = np.arange(start, len(w))
-                if len(rows) > p + q + 1:
-                    X = [np.ones(len(rows))] if with_const else []
-                    X += [w[rows - 1 - i] for i in range(p)] + [e_hat[rows - 1 - j] for j in range(q)]
-                    hr, *_ = np.linalg.lstsq(np.column_stack(X), w[rows], rcond=None)
-                else:
-                    hr = np.r_[[c0] if with_const else [], phi0, np.zeros(q)]
-            else:
-                hr = np.r_[[c0] if with_const else [], phi0]
-            phi_s = hr[int(with_const):int(with_const) + p]
-            theta_s = hr[int(with_const) + p:]
-            shrink = 1.0
-            while not is_stationary(phi_s * shrink):
-                shrink *= 0.9
-            phi_s = phi_s * shrink
-            shrink = 1.0
-            while not is_invertible(theta_s * shrink):
-                shrink *= 0.9
-            theta_s = theta_s * shrink
-            x = np.r_[[hr[0]] if with_const else [], phi_s, theta_s]
-            c, phi, theta = _levenberg_marquardt(w, x, p, q, with_const, max_iter)
-        e = residuals(w, c, phi, theta)
-        sse = float(np.sum(e[p:] ** 2))
-        out.update(const=float(c) if with_const else None, ar=[float(v) for v in phi],
-                   ma=[float(v) for v in theta], sigma2=sse / max(len(w) - p, 1),
-                   tail_w=[float(v) for v in w[len(w) - p:]] if p else [],
-                   tail_e=[float(v) for v in e[len(e) - q:]] if q else [])
+        # Centred and scaled, so that neither a shift nor a change of units alters the fit.
+        centre = float(w.mean()) if d == 0 else 0.0
+        scale = float(np.abs(w - centre).max()) or 1.0
+        problem = Problem((w - centre) / scale, p, q, d == 0)
+        beta, theta = problem.solve()
+        phi = beta[problem.k:]
+        e = ma_filter(problem.target - problem.inputs @ beta, theta) * scale
+        const = float(beta[0] * scale + centre * (1 - phi.sum())) if d == 0 else None
+        out.update(const=const, ar=[float(v) for v in phi], ma=[float(v) for v in theta], sigma2=float(e @ e) / len(e),
+                   tail_w=[float(v) for v in w[len(w) - p:]], tail_e=[float(v) for v in e[len(e) - q:]] if q else [])
         if not np.isfinite(out["sigma2"]):
             raise FloatingPointError("non-finite fit")
     except (np.linalg.LinAlgError, FloatingPointError, ValueError, OverflowError) as err:
@@ -184,43 +173,6 @@ def fit(y, p: int, d: int, q: int, max_iter: int = 50):
     return out
 
 
-def _split(x, p, with_const):
-    c = float(x[0]) if with_const else 0.0
-    return c, x[int(with_const):int(with_const) + p], x[int(with_const) + p:]
-
-
-def _levenberg_marquardt(w, x, p, q, with_const, max_iter):
-    """Minimise the conditional sum of squares from ``x`` with an exact Jacobian.
-
-    Steps that would leave the stationary and invertible region are refused, so the estimate
-    stays inside it.
-    """
-    c, phi, theta = _split(x, p, with_const)
-    e = residuals(w, c, phi, theta)
-    cost = float(e[p:] @ e[p:])
-    lam = 1e-3
-    for _ in range(max_iter):
-        J = _jacobian(w, e, p, q, with_const, theta)[p:]
-        g = J.T @ e[p:]
-        A = J.T @ J
-        improved = converged = False
-        for _ in range(12):
-            step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), -g)
-            z = x + step
-            zc, zphi, ztheta = _split(z, p, with_const)
-            if is_stationary(zphi) and is_invertible(ztheta):
-                ez = residuals(w, zc, zphi, ztheta)
-                cz = float(ez[p:] @ ez[p:])
-                if np.isfinite(cz) and cz < cost:
-                    converged = cost - cz < 1e-10 * max(cost, 1e-300)
-                    x, e, cost, lam, improved = z, ez, cz, lam * 0.3, True
-                    break
-            lam *= 10
-        if not improved or converged:
-            break
-    return _split(x, p, with_const)
-
-
 def forecast(model: dict, horizon: int) -> list:
     """Forecasts for steps 1..horizon after the end of training, actuals never fed back."""
     if model.get("status") != "ok" or horizon <= 0:

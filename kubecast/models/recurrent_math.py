@@ -178,6 +178,30 @@ def unflatten(flat: dict, look_back: int, units: int, outputs: int) -> dict:
     return {k: np.asarray(flat[k], dtype=float).reshape(s) for k, s in shapes.items()}
 
 
+def windows(series, look_back: int, finite: bool = True):
+    """(inputs, next values, index of the next value) of every window of a series.
+
+    With ``finite`` windows that hold a missing or infinite value are left out.
+    """
+    z = np.asarray(series, dtype=float)
+    if len(z) <= look_back:
+        return np.zeros((0, look_back)), np.zeros((0, 1)), np.zeros(0, dtype=int)
+    cut = np.lib.stride_tricks.sliding_window_view(z, look_back + 1)
+    at = np.arange(look_back, len(z))
+    if finite:
+        keep = np.isfinite(cut).all(axis=1)
+        cut, at = cut[keep], at[keep]
+    return cut[:, :-1], cut[:, -1:], at
+
+
+def forecast(params: dict, past, steps: int) -> np.ndarray:
+    """The next ``steps`` values after ``past``, each forecast feeding the following ones."""
+    values = list(past)
+    for _ in range(steps):
+        values.append(float(predict(params, np.array([values[-len(params["Wi"]):]]))[0, 0]))
+    return np.array(values[len(past):])
+
+
 def contiguous_folds(n: int, folds: int = 3):
     """Index arrays of ``folds`` consecutive blocks; the first (n mod folds) hold one more."""
     sizes = [n // folds + (1 if f < n % folds else 0) for f in range(folds)]
@@ -187,10 +211,10 @@ def contiguous_folds(n: int, folds: int = 3):
 
 def cross_validate(X, Y, units: int, optimizer: str, folds: int = 3, epochs: int = 1, seed: int = 0):
     """Mean held-out loss over contiguous, unshuffled folds; None when a fold cannot be formed."""
-    X = np.asarray(X, dtype=float)
-    Y = np.asarray(Y, dtype=float).reshape(len(X), -1)
     if len(X) < folds * 2:
         return None
+    X = np.asarray(X, dtype=float)
+    Y = np.asarray(Y, dtype=float).reshape(len(X), -1)
     losses = []
     for f, test_idx in enumerate(contiguous_folds(len(X), folds)):
         mask = np.ones(len(X), dtype=bool)

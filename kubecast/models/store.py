@@ -29,7 +29,7 @@ def _coefficients(kind: str):
         parts = [F.array("m", "k"), F.col("deltas"), F.col("yearly_beta"), F.col("weekly_beta"), F.col("daily_beta")]
     else:
         parts = [F.col(w) for w in recurrent.WEIGHTS]
-    return F.when(F.col("status") == "ok", F.concat(*parts))
+    return F.when(F.col("status").isin("ok", "not_converged"), F.concat(*parts))
 
 
 def _state_schema(kind: str) -> str:
@@ -49,7 +49,7 @@ def to_stored(models: DataFrame, kind: str, key: str = "dataset_id") -> DataFram
     return models.select(
         F.col(key).alias("dataset_id"), F.lit(kind).alias("kind"), params.alias("params"),
         _coefficients(kind).alias("coefficients"), F.col("n_train").cast("long").alias("n_train"), "status",
-        F.localtimestamp().alias("fitted_at"), F.to_json(F.struct(*state_cols)).alias("state"))
+        F.current_timestamp().alias("fitted_at"), F.to_json(F.struct(*state_cols)).alias("state"))
 
 
 def from_stored(stored: DataFrame, kind: str, key: str = "dataset_id") -> DataFrame:
@@ -86,8 +86,8 @@ def apply_models(stored: DataFrame, prepared: DataFrame, key: str = "dataset_id"
         parts.append(p.select(key, F.lit("additive").alias("kind"), "split", "pos", "date_col", "y", "yhat"))
     if "lstm" in kinds:
         scaled = recurrent.scaled_rows(prepared, key)
-        win = recurrent.windows(scaled, key=key).filter(F.col("split") != "train")
-        p = recurrent.predictions_in_units(scaled, recurrent.predict(win, from_stored(stored, "lstm", key), key), key)
+        zhat = recurrent.predict(recurrent.series(scaled, key), from_stored(stored, "lstm", key), key)
+        p = recurrent.predictions_in_units(scaled, zhat, key).filter(F.col("split") != "train")
         parts.append(p.select(key, F.lit("lstm").alias("kind"), "split", "pos", "date_col", "y", "yhat"))
     if not parts:
         raise ValueError("no stored models of a known kind")

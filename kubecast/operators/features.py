@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import mib, zero_missing
 from kubecast.functions.times import seconds_between
-from kubecast.operators.ordering import fits_one_task, number_rows, with_previous
+from kubecast.operators.ordering import number_rows, with_previous
 
 FEATURE_TYPES = (None, "none", "cpu", "memory", "cpu_utilization", "utilization")
 FEATURE_COLUMNS = ["dataset_id", "pos", "date_col", "values", "container",
@@ -13,9 +13,7 @@ FEATURE_COLUMNS = ["dataset_id", "pos", "date_col", "values", "container",
 
 
 def _lags(prepared: DataFrame, key: str) -> DataFrame:
-    small = fits_one_task(prepared, key)
-    d = with_previous(number_rows(prepared, key, small=small), {1: ["date_col", "values"], 2: ["values"]}, key,
-                      small=small)
+    d = with_previous(number_rows(prepared, key), {1: ["date_col", "values"], 2: ["values"]}, key)
     return d.withColumnsRenamed({"date_col_lag1": "__prev_t", "values_lag1": "__prev_v", "values_lag2": "__prev_v2"})
 
 
@@ -95,3 +93,8 @@ def engineer_features(prepared: DataFrame, feature_type="utilization", key: str
 def model_input(prepared: DataFrame, target: str = "values", key: str = "dataset_id") -> DataFrame:
     """Series key, ds = time and y = target value, named for model fitting."""
     return prepared.select(key, F.col("date_col").alias("ds"), F.col(target).alias("y"))
+
+
+def with_target(prepared: DataFrame, target: str = "values", key: str = "dataset_id") -> DataFrame:
+    """Data set rows whose ``values`` are the column to forecast."""
+    return prepared.select(key, "date_col", F.col(target).alias("values"), "container")

@@ -1,16 +1,11 @@
-"""Row order and positions of stored data sets, without one task per data set.
+"""Row order and positions of stored data sets.
 
 Within a data set, rows are ordered by date_col, then values (NULL first, NaN after every
 number: Spark's ascending order), then container; rows still tied are identical, so every
 position-based result is deterministic.
 
-Positions are computed so that a data set holding a large share of all rows is still spread
-over many tasks.  Each data set is cut into consecutive buckets along its first sort column
-(time for a data set's rows), as many as its row count divided by ``rows_per_task``; rows are
-ranked inside (data set, bucket) by a window, and a small table of bucket counts turns ranks
-into positions.  Everything is a deterministic function of the data, so a recomputed branch
-or a retried task yields the same positions.  Values of earlier rows are then fetched by
-equi-joins on (data set, position), which distribute evenly whatever the data set sizes.
+A stored data set spans a bounded time range, while the table grows by adding data sets.  One
+window pass per data set therefore spreads over as many tasks as there are data sets.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,85 +14,22 @@ from pyspark.sql import functions as F
 ORDER = ("date_col", "values", "container")
 
 
-ROWS_PER_TASK = 1_000_000
+def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER) -> DataFrame:
+    """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count)."""
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.select(*df.columns, F.row_number().over(w).alias("pos"),
+                     F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
 
 
-def _as_number(df: DataFrame, col: str):
-    """The column as a double that orders like the column (timestamps as epoch microseconds)."""
-    dtype = df.schema[col].dataType.simpleString()
-    if dtype.startswith("timestamp"):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                F.col(col).cast("timestamp_ntz")).cast("double")
-    return F.col(col).cast("double")
-
-
-def largest_group(df: DataFrame, key: str = "dataset_id") -> int:
-    """The row count of the largest key: one aggregated number, fetched to choose a plan."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("c")).agg(F.max("c")).first()
-    return int(row[0] or 0)
-
-
-def fits_one_task(df: DataFrame, key: str = "dataset_id", rows_per_task: int = ROWS_PER_TASK) -> bool:
-    """Whether every key's rows fit the per-task budget, so one window partition per key is fine."""
-    return largest_group(df, key) <= rows_per_task
-
-
-def number_rows(df: DataFrame, key: str = "dataset_id", order=ORDER, rows_per_task: int = ROWS_PER_TASK,
-                small: bool | None = None) -> DataFrame:
-    """Add pos (1-based rank in ``order`` within ``key``) and n (the key's row count).
-
-    When every key fits the per-task budget (checked first), a single window pass numbers
-    the rows.  Otherwise keys are cut into buckets as described above; the two helper tables
-    have one row per key and one per (key, bucket), both small next to the data.  ``small``
-    passes an already known answer of the check.
-    """
-    if small if small is not None else fits_one_task(df, key, rows_per_task):
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.select(*df.columns, F.row_number().over(w).alias("pos"),
-                         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
-    x = _as_number(df, order[0])
-    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
-    stats = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
-    stats = stats.withColumn("__b", F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(rows_per_task))).cast("long"))
-    d = df.join(stats, key).withColumn("__x", x)
-    span = F.col("__hi") - F.col("__lo")
-    frac = F.when(span > 0, (F.col("__x") - F.col("__lo")) / span).otherwise(F.lit(0.0))
-    last = F.col("__b") - 1
-    # NULL sorts first and NaN last in ascending order; infinities sit at the ends.
-    bucket = (
-        F.when(F.col("__x").isNull() | (F.col("__x") == F.lit(float("-inf"))), F.lit(0))
-        .when(F.isnan("__x") | (F.col("__x") == F.lit(float("inf"))), last)
-        .otherwise(F.least(last, F.floor(frac * F.col("__b"))))
-    ).cast("long")
-    d = d.withColumn("__bucket", bucket)
-    ranked = d.withColumn("__rank", F.row_number().over(Window.partitionBy(key, "__bucket").orderBy(*order)))
-    counts = d.groupBy(key, "__bucket").agg(F.count(F.lit(1)).alias("__cnt"))
-    before = F.sum("__cnt").over(Window.partitionBy(key).orderBy("__bucket")) - F.col("__cnt")
-    offsets = counts.select(key, "__bucket", before.alias("__offset"))
-    out = ranked.join(offsets, [key, "__bucket"])
-    return out.select(*df.columns, (F.col("__offset") + F.col("__rank")).alias("pos"), "n")
-
-
-def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None,
-                  rows_per_task: int = ROWS_PER_TASK, small: bool | None = None) -> DataFrame:
+def with_previous(numbered: DataFrame, lags: dict, key: str = "dataset_id", within=None) -> DataFrame:
     """Add, for each lag k and column c in ``lags`` ({k: [c, ...]}), ``c_lag<k>``: the value of c
     k positions earlier in the same key (NULL when there is none).
 
     ``within`` names a column (such as the split) that must also match, so lags never cross it.
-    Keys that fit one task take their lags from one window pass; otherwise each lag is an
-    equi-join on (key, position), which spreads evenly whatever the key sizes.
     """
-    extra = [within] if within else []
-    if small if small is not None else fits_one_task(numbered, key, rows_per_task):
-        w = Window.partitionBy(key, *extra).orderBy("pos")
-        cols = [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k, cs in sorted(lags.items()) for c in cs]
-        return numbered.select("*", *cols)
-    out = numbered
-    for k, cols in sorted(lags.items()):
-        prev = numbered.select(key, *extra, (F.col("pos") + F.lit(k)).alias("pos"),
-                               *[F.col(c).alias(f"{c}_lag{k}") for c in cols])
-        out = out.join(prev, [key, *extra, "pos"], "left")
-    return out
+    w = Window.partitionBy(key, *([within] if within else [])).orderBy("pos")
+    cols = [F.lag(c, k).over(w).alias(f"{c}_lag{k}") for k, cs in sorted(lags.items()) for c in cs]
+    return numbered.select("*", *cols)
 
 
 def order_by_time(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:

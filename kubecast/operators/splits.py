@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
-from kubecast.operators.ordering import ROWS_PER_TASK, fits_one_task, number_rows, with_previous
+from kubecast.operators.ordering import number_rows, with_previous
 
 TEST_FRACTION = 0.2
 HOLDOUT_FRACTION = 0.1
@@ -43,9 +43,9 @@ def split_label(pos, a, b):
     return F.when(pos <= a, F.lit("train")).when(pos <= b, F.lit("test")).otherwise(F.lit("holdout"))
 
 
-def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id", small: bool | None = None) -> DataFrame:
+def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id") -> DataFrame:
     """Add pos, n, a, b and split to every row."""
-    d = number_rows(prepared, key, small=small)
+    d = number_rows(prepared, key)
     a, b = split_bounds(F.col("n"), rule)
     d = d.withColumn("a", a).withColumn("b", b)
     return d.withColumn("split", split_label(F.col("pos"), F.col("a"), F.col("b")))
@@ -67,48 +67,17 @@ def lookback_windows(prepared: DataFrame, look_back: int = 10, steps_ahead: int
                      rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """Supervised windows within each split: x = ``look_back`` values, y = the next ``steps_ahead``.
 
-    Window j's target starts at split row j + L.  Every row is sent to the L + H windows it
-    belongs to (as input slot or target slot) and each window is gathered by grouping on
-    (key, split, target position): groups hold at most L + H rows whatever the data set size,
-    NULL and NaN stay in place, and a window is kept only when all its rows lie in the split.
-    """
-    small = fits_one_task(prepared, key)
-    return windows_of_splits(assign_splits(prepared, rule, key, small), look_back, steps_ahead, key, small=small)
-
-
-def windows_of_splits(d: DataFrame, look_back: int = 10, steps_ahead: int = 1, key: str = "dataset_id",
-                      value: str = "values", rows_per_task: int = ROWS_PER_TASK, small: bool | None = None) -> DataFrame:
-    """``lookback_windows`` for rows that already carry pos, n, a, b and split.
-
-    When every data set fits one task (checked first), one window pass over each split takes
-    the inputs and targets as lags and leads; otherwise windows are gathered by grouping.
+    Window j's target starts at split row j + L; NULL and NaN stay in place, and a window is
+    kept only when all its rows lie in the split.
     """
     L, H = look_back, steps_ahead
-    d = _within_split(d.withColumn("values", F.col(value)), key)
-    if small if small is not None else fits_one_task(d, key, rows_per_task):
-        w = Window.partitionBy(key, "split").orderBy("pos")
-        x = F.array(*[F.lag("values", L - i).over(w) for i in range(L)])
-        y = F.array(*[F.lead("values", h).over(w) if h else F.col("values") for h in range(H)])
-        keep = (F.col("k") > L) & (F.col("k") + H - 1 <= F.col("m"))
-        return d.select(key, "split", "pos", "k", "m", x.alias("x"), y.alias("y")).filter(keep).select(
-            key, "split", (F.col("k") - L).cast("long").alias("window"), F.col("pos").cast("long").alias("target_pos"),
-            "x", "y")
-    parts = [F.struct(F.lit("x").alias("kind"), F.lit(L - j).alias("slot"), (F.col("pos") + j).alias("target"))
-             for j in range(1, L + 1)]
-    parts += [F.struct(F.lit("y").alias("kind"), F.lit(h).alias("slot"), (F.col("pos") - h).alias("target"))
-              for h in range(H)]
-    sent = d.select(key, "split", "k", "values", F.explode(F.array(*parts)).alias("p"))
-    sent = sent.select(key, "split", F.col("p.target").alias("target_pos"),
-                       F.struct(F.col("p.kind").alias("kind"), F.col("p.slot").alias("slot"),
-                                F.col("values").alias("v"), F.col("k").alias("k")).alias("e"))
-    grouped = sent.groupBy(key, "split", "target_pos").agg(F.sort_array(F.collect_list("e")).alias("es"))
-    xs = F.filter("es", lambda e: e["kind"] == "x")
-    ys = F.filter("es", lambda e: e["kind"] == "y")
-    out = grouped.select(key, "split", "target_pos", F.transform(xs, lambda e: e["v"]).alias("x"),
-                         F.transform(ys, lambda e: e["v"]).alias("y"), (ys[0]["k"] - L).alias("window"))
-    out = out.filter((F.size("x") == L) & (F.size("y") == H))
-    return out.select(key, "split", F.col("window").cast("long").alias("window"),
-                      F.col("target_pos").cast("long").alias("target_pos"), "x", "y")
+    d = _within_split(assign_splits(prepared, rule, key), key)
+    w = Window.partitionBy(key, "split").orderBy("pos")
+    x = F.array(*[F.lag("values", L - i).over(w) for i in range(L)])
+    y = F.array(*[F.lead("values", h).over(w) if h else F.col("values") for h in range(H)])
+    keep = (F.col("k") > L) & (F.col("k") + H - 1 <= F.col("m"))
+    return d.select(key, "split", "pos", "k", "m", x.alias("x"), y.alias("y")).filter(keep).select(
+        key, "split", (F.col("k") - L).cast("long").alias("window"), F.col("pos").cast("long").alias("target_pos"), "x", "y")
 
 
 def cv_folds(prepared: DataFrame, look_back: int = 10, steps_ahead: int = 1, folds: int = 3,
@@ -174,8 +143,7 @@ def score_mse(pairs: DataFrame, key: str = "dataset_id", y: str = "values", yhat
 
 def last_value_scores(prepared: DataFrame, rule: str = "additive", key: str = "dataset_id") -> DataFrame:
     """MSE per data set and split of the last-value forecast (previous row of the data set)."""
-    small = fits_one_task(prepared, key)
-    d = with_previous(assign_splits(prepared, rule, key, small), {1: ["values"]}, key, small=small)
+    d = with_previous(assign_splits(prepared, rule, key), {1: ["values"]}, key)
     return score_mse(d.withColumnRenamed("values_lag1", "yhat"), key)
 
 
@@ -186,9 +154,8 @@ def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "add
     The stand-in prediction of window j is its last input (the previous row of the split);
     the first ``look_back`` rows of each split have no prediction.
     """
-    small = fits_one_task(prepared, key)
-    d = _within_split(assign_splits(prepared, rule, key, small), key)
-    d = with_previous(d, {1: ["values"]}, key, within="split", small=small)
+    d = _within_split(assign_splits(prepared, rule, key), key)
+    d = with_previous(d, {1: ["values"]}, key, within="split")
     return d.filter(F.col("k") > look_back).select(
         key, "split", "pos", "date_col", F.col("values").alias("y"), F.col("values_lag1").alias("yhat")
     )
@@ -198,38 +165,23 @@ def align_predictions(prepared: DataFrame, look_back: int = 10, rule: str = "add
 LAG_CANDIDATES = (1, 2, 5, 10, 120, 2880)
 
 
-def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id",
-             rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def best_lag(prepared: DataFrame, lags=LAG_CANDIDATES, key: str = "dataset_id") -> DataFrame:
     """Per data set the lag with the lowest test MSE; earliest in grid on ties; failures skipped.
 
-    Data sets that fit one task are scored from one window pass with a lag column per
-    candidate.  Beyond that, every row is sent forward once per candidate (to position
-    pos + lag) and joined to the test rows on (key, position): one join and one aggregate.
+    One window pass gives every candidate as a lag column, scored by one aggregate.
     """
-    small = fits_one_task(prepared, key, rows_per_task)
-    d = assign_splits(prepared, "cumulative", key, small)
-    if small:
-        # One window pass: every candidate is a lag column, scored by one aggregate.
-        w = Window.partitionBy(key).orderBy("pos")
-        lagged = d.select(key, "split", "values", *[F.lag("values", k).over(w).alias(f"__f{i}") for i, k in enumerate(lags)])
-        test = lagged.filter(F.col("split") == "test")
-        aggs = [F.avg(F.when(is_finite("values") & is_finite(f"__f{i}"), F.pow(F.col("values") - F.col(f"__f{i}"), 2)))
-                .alias(f"__m{i}") for i in range(len(lags))]
-        m = test.groupBy(key).agg(*aggs)
-        cands = F.array(*[F.struct(F.col(f"__m{i}").alias("mse"), F.lit(i).alias("idx"), F.lit(k).alias("lag"))
-                          for i, k in enumerate(lags)])
-        best = F.array_min(F.filter(cands, lambda c: c["mse"].isNotNull()))
-        return m.select(key, best.alias("b")).filter(F.col("b").isNotNull()).select(
-            key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse"))
-    sent = d.select(key, F.col("values").alias("f"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("idx"), F.lit(k).alias("lag"), (F.col("pos") + k).alias("pos"))
-        for i, k in enumerate(lags)])).alias("c")).select(key, "f", "c.*")
-    test = d.filter(F.col("split") == "test").select(key, "pos", "values")
-    pairs = test.join(sent, [key, "pos"])
-    ok = is_finite("values") & is_finite("f")
-    m = pairs.groupBy(key, "idx", "lag").agg(F.avg(F.when(ok, F.pow(F.col("values") - F.col("f"), 2))).alias("mse"))
-    best = m.filter(F.col("mse").isNotNull()).groupBy(key).agg(F.min(F.struct("mse", "idx", "lag")).alias("b"))
-    return best.select(key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse"))
+    d = assign_splits(prepared, "cumulative", key)
+    w = Window.partitionBy(key).orderBy("pos")
+    lagged = d.select(key, "split", "values", *[F.lag("values", k).over(w).alias(f"__f{i}") for i, k in enumerate(lags)])
+    test = lagged.filter(F.col("split") == "test")
+    aggs = [F.avg(F.when(is_finite("values") & is_finite(f"__f{i}"), F.pow(F.col("values") - F.col(f"__f{i}"), 2)))
+            .alias(f"__m{i}") for i in range(len(lags))]
+    m = test.groupBy(key).agg(*aggs)
+    cands = F.array(*[F.struct(F.col(f"__m{i}").alias("mse"), F.lit(i).alias("idx"), F.lit(k).alias("lag"))
+                      for i, k in enumerate(lags)])
+    best = F.array_min(F.filter(cands, lambda c: c["mse"].isNotNull()))
+    return m.select(key, best.alias("b")).filter(F.col("b").isNotNull()).select(
+        key, F.col("b.lag").cast("int").alias("best_lag"), F.col("b.mse").alias("mse"))
 
 
 def last_train_overlay(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:

@@ -101,40 +101,45 @@ def additive_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _recurrent(spark, tables_dir):
     from kubecast.models import recurrent
-    return recurrent, tables.prepared_samples(spark, tables_dir)
+    scaled = recurrent.scaled_rows(tables.prepared_samples(spark, tables_dir))
+    return recurrent, scaled, recurrent.series(scaled)
 
 
 def lstm_tune(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
-    """Units x optimizer grid scored by three-fold cross-validation on training windows."""
-    recurrent, prepared = _recurrent(spark, tables_dir)
-    win = recurrent.windows(recurrent.scaled_rows(prepared))
-    return recurrent.tune(win, epochs=epochs)
+    """Units x optimizer grid scored by three-fold cross-validation, and the best refitted.
+
+    One row per candidate; the best one of each data set carries its refitted weights.
+    """
+    recurrent, _, data = _recurrent(spark, tables_dir)
+    scores, models = recurrent.tune_and_fit(materialize(data), epochs=epochs)
+    fitted = models.select("dataset_id", "cand", "look_back", *recurrent.WEIGHTS)
+    return scores.join(fitted, ["dataset_id", "cand"], "left")
 
 
 def lstm_fit(spark: SparkSession, tables_dir: str, units: int = 50, optimizer: str = "adam",
              epochs: int = 1) -> DataFrame:
     """The recurrent model fitted to each data set's scaled training windows (given units and optimizer)."""
-    recurrent, prepared = _recurrent(spark, tables_dir)
-    win = recurrent.windows(recurrent.scaled_rows(prepared))
+    recurrent, _, data = _recurrent(spark, tables_dir)
+    return _fit_all(recurrent, data, units, optimizer, epochs)
+
+
+def _fit_all(recurrent, data, units, optimizer, epochs):
     opt = {o.lower(): o for o in recurrent.recurrent_math.OPTIMIZERS}[optimizer.lower()]
-    cand = recurrent.GRID.index((units, opt))
-    params = win.select("dataset_id").distinct().select(
-        "dataset_id", F.lit(cand).alias("cand"), F.lit(units).alias("units"), F.lit(opt).alias("optimizer"))
-    return recurrent.fit_models(win, params, epochs=epochs)
+    params = data.select("dataset_id", F.lit(recurrent.GRID.index((units, opt))).alias("cand"), F.lit(units).alias("units"),
+                         F.lit(opt).alias("optimizer"))
+    return recurrent.fit_models(data, params, epochs=epochs)
 
 
 def lstm_predict(spark: SparkSession, tables_dir: str, units: int = 50, optimizer: str = "adam",
                  epochs: int = 1) -> DataFrame:
     """One-step predictions from actual previous values on all three splits, in original units."""
-    recurrent, prepared = _recurrent(spark, tables_dir)
-    scaled = recurrent.scaled_rows(prepared)
-    win = recurrent.windows(scaled)
-    models = materialize(lstm_fit(spark, tables_dir, units, optimizer, epochs))
-    return recurrent.predictions_in_units(scaled, recurrent.predict(win, models))
+    recurrent, scaled, data = _recurrent(spark, tables_dir)
+    data = materialize(data)
+    models = materialize(_fit_all(recurrent, data, units, optimizer, epochs))
+    return recurrent.predictions_in_units(scaled, recurrent.predict(data, models))
 
 
 def lstm_backtest(spark: SparkSession, tables_dir: str, epochs: int = 1) -> DataFrame:
     """Split, scale, window, tune, refit and score the recurrent model; best parameters and three MSEs."""
-    recurrent, prepared = _recurrent(spark, tables_dir)
-    summary, _, _, _ = recurrent.backtest(prepared, epochs=epochs)
-    return summary
+    from kubecast.models import recurrent
+    return recurrent.backtest(tables.prepared_samples(spark, tables_dir), epochs=epochs)[0]

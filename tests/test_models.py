@@ -148,35 +148,63 @@ def test_every_family_persists_and_reapplies(spark, tmp_path, family):
     assert a == b
 
 
-def test_additive_fit_from_many_partial_grams_matches_in_memory(spark, monkeypatch):
-    monkeypatch.setattr(additive, "CHUNK_ROWS", 13)
-    prepared = hourly(spark, n=24 * 9)
-    # A tiny per-task budget sends every data set down the partial-Gram plan.
-    got = {r["dataset_id"]: r for r in additive.fit_models(additive.split_rows(prepared), rows_per_task=5).collect()}
-    for ds in (1, 2):
-        rows = sorted((r["date_col"], r["values"]) for r in prepared.filter(f"dataset_id = {ds}").collect())
-        train = rows[: int(len(rows) * 0.7)]
-        secs = np.array([(t - dt.datetime(1970, 1, 1)).total_seconds() for t, _ in train])
-        m = additive_math.fit(secs, np.array([v for _, v in train]))
-        g = got[ds]
-        assert g["status"] == "ok" and len(g["changepoints"]) == len(m["changepoints"]) == 25
-        assert len(g["daily_beta"]) == 8 and g["weekly_beta"] == []
-        for k in ("k", "m", "sigma"):
-            assert g[k] == pytest.approx(m[k], rel=1e-7, abs=1e-9)
-        assert np.allclose(g["deltas"], m["deltas"], atol=1e-7)
-        assert np.allclose(g["daily_beta"], m["daily_beta"], atol=1e-7)
+def test_additive_fit_per_data_set(spark):
+    got = {r["dataset_id"]: r for r in additive.fit_models(additive.split_rows(hourly(spark, n=24 * 9))).collect()}
     assert got[99]["status"] == "too_short"
-
-
-def test_additive_plans_agree(spark):
-    prepared = hourly(spark, n=24 * 9)
-    rows = additive.split_rows(prepared)
-    a = {r["dataset_id"]: r for r in additive.fit_models(rows).collect()}
-    b = {r["dataset_id"]: r for r in additive.fit_models(rows, rows_per_task=5).collect()}
-    assert set(a) == set(b)
-    for ds in a:
-        assert a[ds]["status"] == b[ds]["status"]
-        if a[ds]["status"] == "ok":
-            assert a[ds]["k"] == pytest.approx(b[ds]["k"], rel=1e-7, abs=1e-9)
-            assert np.allclose(a[ds]["deltas"], b[ds]["deltas"], atol=1e-7)
-            assert a[ds]["changepoints"] == pytest.approx(b[ds]["changepoints"])
+    for ds in (1, 2):
+        assert got[ds]["status"] == "ok" and len(got[ds]["changepoints"]) == 25
+        assert len(got[ds]["daily_beta"]) == 8 and got[ds]["weekly_beta"] == []
+
+
+def test_additive_fit_is_the_posterior_mode():
+    rng = np.random.default_rng(3)
+    for seed in range(5):
+        X = rng.normal(size=(80, 12)).cumsum(axis=0) / 10
+        y = X @ rng.normal(size=12) + rng.normal(size=80)
+        l1, H, c = np.where(np.arange(12) < 3, 0.0, 5.0), X.T @ X + 1e-3 * np.eye(12), X.T @ y
+        beta = additive_math.penalised_mode(H, c, l1, np.zeros(12))
+        slope = H @ beta - c
+        assert np.allclose(slope[beta != 0], (-l1 * np.sign(beta))[beta != 0], atol=1e-6)
+        assert np.all(np.abs(slope[beta == 0]) <= l1[beta == 0] + 1e-6)
+
+
+def test_no_random_start_beats_an_arima_fit():
+    rng = np.random.default_rng(4)
+    walk = np.cumsum(rng.normal(size=300)) + 20 * np.sin(np.arange(300) / 9)
+    for order in arima.ORDER_GRID:
+        fitted = arima_math.fit(walk, *order)
+        assert arima_math.is_stationary(fitted["ar"])
+        p, d, q = order
+        w = np.diff(walk, n=d) if d else walk - walk.mean()
+        problem = arima_math.Problem(w / np.abs(w).max(), p, q, d == 0)
+        best = min(problem.refined(np.r_[np.zeros(problem.k), rng.normal(size=p + q)])[0] for _ in range(8))
+        assert fitted["sigma2"] * len(problem.target) / np.abs(w).max() ** 2 <= 1.001 * best
+
+
+def test_shifted_series_shift_their_forecasts():
+    y = ar1(200, 0.7, 5.0, 6)
+    for order in ((1, 0, 0), (2, 0, 2), (1, 1, 1)):
+        plain, shifted = (arima_math.forecast(arima_math.fit(v, *order), 20) for v in (y, y + 1000.0))
+        assert np.allclose(np.array(plain) + 1000.0, shifted, atol=1e-4)
+
+
+def test_filter_matches_the_recursion():
+    rng = np.random.default_rng(5)
+    for n, theta in ((5, [0.4]), (200, [0.5, -0.3]), (64, [-0.999])):
+        x = rng.normal(size=(n, 2))
+        want = x.copy()
+        for t in range(n):
+            for j, value in enumerate(theta):
+                if t > j:
+                    want[t] -= value * want[t - 1 - j]
+        assert np.allclose(arima_math.ma_filter(x, theta), want)
+
+
+def test_recurrent_tuning_refits_the_best_and_marks_short_data_sets(spark):
+    from kubecast.models import recurrent
+    data = recurrent.series(recurrent.scaled_rows(hourly(spark, n=120)))
+    scores, models = recurrent.tune_and_fit(data)
+    best = {(r["dataset_id"], r["cand"]) for r in scores.filter("best").collect()}
+    fitted = {r["dataset_id"]: r for r in models.collect()}
+    assert {(k, r["cand"]) for k, r in fitted.items() if r["status"] == "ok"} == best and len(best) == 2
+    assert fitted[99]["status"] == "too_short" and fitted[99]["Wi"] is None

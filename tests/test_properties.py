@@ -76,11 +76,11 @@ def _sort_key(v):
 
 
 @SETTINGS
-@given(rows=series, per_task=st.integers(1, 7))
-def test_positions_with_many_buckets_match_sorting(spark, rows, per_task):
+@given(rows=series)
+def test_positions_match_sorting(spark, rows):
     from kubecast.operators.ordering import number_rows
     df = frame(spark, rows)
-    got = number_rows(df, rows_per_task=per_task).collect()
+    got = number_rows(df).collect()
     expect = {}
     for ds, s, v in rows:
         expect.setdefault(ds, []).append((T0 + dt.timedelta(seconds=30 * s), _sort_key(v)))
@@ -93,50 +93,3 @@ def test_positions_with_many_buckets_match_sorting(spark, rows, per_task):
         assert [p for p, _, _ in items] == list(range(1, len(items) + 1))
         assert [k for _, k, _ in items] == sorted(expect[ds])
         assert {n for _, _, n in items} == {len(expect[ds])}
-
-
-@SETTINGS
-@given(vals=st.lists(st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True)), min_size=1, max_size=40),
-       per_task=st.integers(1, 5))
-def test_value_order_buckets_with_infinities(spark, vals, per_task):
-    from kubecast.operators.ordering import number_rows
-    df = spark.createDataFrame([(1, v) for v in vals], "dataset_id long, v double")
-    got = sorted((r["pos"], _sort_key(r["v"])) for r in number_rows(df, order=("v",), rows_per_task=per_task).collect())
-    assert [p for p, _ in got] == list(range(1, len(vals) + 1))
-    assert [k for _, k in got] == sorted(_sort_key(v) for v in vals)
-
-
-@SETTINGS
-@given(rows=series)
-def test_lags_and_windows_agree_on_both_plans(spark, rows):
-    from kubecast.operators.ordering import number_rows, with_previous
-    from kubecast.operators.splits import assign_splits, windows_of_splits
-    df = frame(spark, rows)
-
-    def lags(per_task):
-        n = number_rows(df, rows_per_task=per_task)
-        a = with_previous(n, {1: ["values"], 2: ["values", "date_col"]}, rows_per_task=per_task)
-        return sorted(tuple(map(str, r)) for r in a.select("dataset_id", "pos", "values_lag1", "values_lag2",
-                                                           "date_col_lag2").collect())
-
-    assert lags(3) == lags(10 ** 6)
-    split = assign_splits(df, "additive").withColumn("values", F.col("values"))
-
-    def windows(per_task):
-        w = windows_of_splits(split, 3, 2, rows_per_task=per_task)
-        return sorted(tuple(map(str, r)) for r in w.collect())
-
-    assert windows(2) == windows(10 ** 6)
-
-
-@SETTINGS
-@given(rows=series)
-def test_lag_candidates_agree_on_both_plans(spark, rows):
-    from kubecast.operators.splits import best_lag
-    df = frame(spark, rows)
-    a = sorted(best_lag(df, lags=(1, 2, 5)).collect())
-    b = sorted(best_lag(df, lags=(1, 2, 5), rows_per_task=2).collect())
-    # Both plans choose the same lag; the error may differ in summation order only.
-    assert [(r["dataset_id"], r["best_lag"]) for r in a] == [(r["dataset_id"], r["best_lag"]) for r in b]
-    for x, y in zip(a, b):
-        assert abs(x["mse"] - y["mse"]) <= 1e-9 * max(1.0, abs(x["mse"]))
