@@ -2,8 +2,10 @@
 
 A dump file holds a few banner log lines, then one JSON object per line:
 ``{"metric": {"__name__": ..., "<label>": ...}, "values": [...], "timestamps": [...]}``.
-Lines are parsed with one fixed schema (never inferred per file).  A value is a JSON number or
-one of the strings 'NaN', '+Inf', 'Inf', '-Inf' or decimal text; timestamps must be integers.
+Lines are parsed with one fixed schema (never inferred per file) and must be exactly one JSON
+object: text after it, a second object or single quotes reject the line.  Labels are strings, a
+value is a JSON number or one of the strings 'NaN', '+Inf', 'Inf', '-Inf' or decimal text, and
+timestamps are integers.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,19 +17,11 @@ from kubecast.schema import LABEL_COLUMNS, LABEL_KEYS
 # Values are read as text so that quoted specials do not null the whole array.
 LINE_SCHEMA = T.StructType(
     [
-        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
         T.StructField("timestamps", T.ArrayType(T.LongType())),
         T.StructField("values", T.ArrayType(T.StringType())),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
-# Label discovery needs only the metric object; the rest of a line may hold anything.
-METRIC_ONLY_SCHEMA = T.StructType(
-    [
-        T.StructField("metric", T.MapType(T.StringType(), T.StringType())),
-        T.StructField("_corrupt_record", T.StringType()),
     ]
 )
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Accepted value text: the special names and plain decimal numbers.
 VALUE_TEXT = r"^(NaN|[+-]?Inf|[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
@@ -37,12 +31,31 @@ PARSED_COLUMNS = ["path", "file_name", "line_no", *LABEL_COLUMNS, "timestamps",
 
 def is_candidate(line: Column) -> Column:
     """A record line: its first non-blank character is '{'."""
-    return F.ltrim(line).startswith("{")
+    return line.rlike(r"^\s*\{")
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _objects(lines: DataFrame) -> DataFrame:
+    """Candidate lines with their labels (name -> JSON value): NULL unless the line is one object with a metric object.
+
+    The line is read as the first of two array elements.  Anything after the object either
+    breaks the array or changes its length.
+    """
     cand = lines.filter(is_candidate(F.col("line")))
-    return cand.withColumn("__j", F.from_json("line", LINE_SCHEMA, {"mode": "PERMISSIVE"}))
+    whole = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(",0]")), "array<variant>", STRICT_JSON)
+    metric = F.try_variant_get(F.get("__whole", F.lit(0)), "$.metric", "map<string,variant>")
+    return cand.withColumn("__whole", whole).withColumn("__labels", F.when(F.size("__whole") == 2, metric)).drop("__whole")
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    return _objects(lines).withColumn("__j", F.from_json("line", LINE_SCHEMA, STRICT_JSON))
+
+
+def _labels_ok() -> Column:
+    return F.forall(F.map_values("__labels"), lambda v: F.schema_of_variant(v) == "STRING")
+
+
+def _times_ok(times: Column) -> Column:
+    return F.forall(times, lambda t: t.isNotNull())
 
 
 def _value_ok(values: Column) -> Column:
@@ -50,7 +63,7 @@ def _value_ok(values: Column) -> Column:
 
 
 def _flatten(parsed: DataFrame, keep) -> DataFrame:
-    labels = [F.col("__j.metric").getItem(k).alias(c) for k, c in zip(LABEL_KEYS, LABEL_COLUMNS)]
+    labels = [F.try_variant_get(F.col("__labels").getItem(k), "$", "string").alias(c) for k, c in zip(LABEL_KEYS, LABEL_COLUMNS)]
     values = F.transform("__j.values", lambda v: v.try_cast("double"))
     return parsed.select(*keep, *labels, F.col("__j.timestamps").alias("timestamps"), values.alias("values"))
 
@@ -58,19 +71,17 @@ def _flatten(parsed: DataFrame, keep) -> DataFrame:
 def _reason() -> Column:
     """Why a candidate line is rejected, or NULL when it is kept.
 
-    'unparsable': not one JSON object with a metric object; 'bad_arrays': a complete object
-    whose timestamps or values have the wrong types (or are missing); 'bad_values': a value
-    string that is no number; 'ragged': arrays of unequal length.
+    'unparsable': not one JSON object with a metric object; 'bad_labels': a label that is no
+    string; 'bad_arrays': timestamps or values missing or of the wrong types; 'bad_values': a
+    value string that is no number; 'ragged': arrays of unequal length.
     """
-    j = F.col("__j")
-    whole_object = F.from_json("line", METRIC_ONLY_SCHEMA, {"mode": "PERMISSIVE"})
-    is_object = whole_object["_corrupt_record"].isNull() & whole_object["metric"].isNotNull()
-    broken = j.isNull() | j["_corrupt_record"].isNotNull() | j["metric"].isNull()
+    times, values = F.col("__j.timestamps"), F.col("__j.values")
     return (
-        F.when(broken & ~is_object, F.lit("unparsable"))
-        .when(broken | j["timestamps"].isNull() | j["values"].isNull(), F.lit("bad_arrays"))
-        .when(~_value_ok(j["values"]), F.lit("bad_values"))
-        .when(F.size(j["timestamps"]) != F.size(j["values"]), F.lit("ragged"))
+        F.when(F.col("__labels").isNull(), F.lit("unparsable"))
+        .when(~_labels_ok(), F.lit("bad_labels"))
+        .when(times.isNull() | values.isNull() | ~_times_ok(times), F.lit("bad_arrays"))
+        .when(~_value_ok(values), F.lit("bad_values"))
+        .when(F.size(times) != F.size(values), F.lit("ragged"))
     )
 
 
@@ -92,13 +103,8 @@ def parse_dump_lines(lines: DataFrame):
 
 def parse_dump_records(lines: DataFrame) -> DataFrame:
     """Parsed records keyed by file name, unequal lengths kept: the form of decoded records."""
-    parsed = _parse(lines)
-    j = F.col("__j")
-    ok = (
-        j.isNotNull() & j["_corrupt_record"].isNull() & j["metric"].isNotNull()
-        & j["timestamps"].isNotNull() & j["values"].isNotNull() & _value_ok(j["values"])
-    )
-    return _flatten(parsed.filter(ok), ["file_name"])
+    parsed = _parse(lines).withColumn("__reason", _reason())
+    return _flatten(parsed.filter(F.col("__reason").isNull() | (F.col("__reason") == "ragged")), ["file_name"])
 
 
 def label_names(lines: DataFrame) -> DataFrame:
@@ -107,11 +113,7 @@ def label_names(lines: DataFrame) -> DataFrame:
     Returns label, column (the flattened column name) and lines, the number of lines holding
     the label.  The arrays of a line play no part here.
     """
-    cand = lines.filter(is_candidate(F.col("line")))
-    parsed = cand.withColumn("__j", F.from_json("line", METRIC_ONLY_SCHEMA, {"mode": "PERMISSIVE"}))
-    j = F.col("__j")
-    ok = j.isNotNull() & j["_corrupt_record"].isNull() & j["metric"].isNotNull()
-    keys = parsed.filter(ok).select(F.explode(F.map_keys("__j.metric")).alias("label"))
+    keys = _objects(lines).select(F.explode(F.map_keys("__labels")).alias("label"))
     return keys.groupBy("label").agg(F.count(F.lit(1)).alias("lines")).select(
         "label", F.concat(F.lit("metric_"), F.col("label")).alias("column"), "lines"
     )

@@ -62,3 +62,28 @@ def test_label_discovery_counts_lines(spark):
 def test_parsed_records_keep_ragged_for_union(spark):
     recs = dumps.parse_dump_records(frame(spark, [line({"__name__": "m"}, [1.0, 2.0], [1])]))
     assert recs.count() == 1 and recs.columns[0] == "file_name"
+
+
+# Lines made up for the test: each breaks one rule of the format.
+REJECTED = {
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]} trailing': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}]': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}}': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}{"metric":{"__name__":"b"},"values":[1],"timestamps":[1]}': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]},{"metric":{"__name__":"b"},"values":[1],"timestamps":[1]}': "unparsable",
+    "{'metric':{'__name__':'a'},'values':[1],'timestamps':[1]}": "unparsable",
+    '{"metric":7,"values":[1],"timestamps":[1]}': "unparsable",
+    '{"metric":{"__name__":"a","pod":5},"values":[1],"timestamps":[1]}': "bad_labels",
+    '{"metric":{"__name__":"a","pod":{"x":"y"}},"values":[1],"timestamps":[1]}': "bad_labels",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[null]}': "bad_arrays",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1.5]}': "bad_arrays",
+    '{"metric":{"__name__":"a"},"values":[true],"timestamps":[1]}': "bad_values",
+    '{"metric":{"__name__":"a"},"values":[1,2],"timestamps":[1]}': "ragged",
+}
+
+
+def test_lines_that_are_not_one_strict_record_are_quarantined(spark):
+    tabbed = '\t {"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}  '
+    good, bad = dumps.parse_dump_lines(frame(spark, [*REJECTED, tabbed]))
+    assert {r["line"]: r["reason"] for r in bad.collect()} == REJECTED
+    assert [r["metric___name__"] for r in good.collect()] == ["a"]
