@@ -48,7 +48,7 @@ def main(argv=None) -> None:
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
     args = parser.parse_args(argv)
     params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = registry[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

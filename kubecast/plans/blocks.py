@@ -1,5 +1,7 @@
 """Jobs over the storage block catalog: listing, selection, coverage and export."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from kubecast.functions.times import utc_text_to_ms
 from kubecast.session import job_dir
 from kubecast.sources import blocks as blk
 from kubecast.sources import tables
+from kubecast.sources.storage import write_named_json
 
 DEFAULT_START = "2024-03-06 14:00:00"
 DEFAULT_END = "2024-03-07 02:00:00"
@@ -52,23 +55,17 @@ class RangeNotCoveredError(ValueError):
     """The requested time range leaves the block catalog's range."""
 
 
-# A block is written as one JSON-lines file up to this many records, as several beyond.
-RECORDS_PER_FILE = 1_000_000
-
-
 def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFAULT_START,
-                  end: str | None = DEFAULT_END, out_dir: str | None = None,
-                  records_per_file: int = RECORDS_PER_FILE) -> DataFrame:
+                  end: str | None = DEFAULT_END, out_dir: str | None = None, files_per_block: int = 1) -> DataFrame:
     """Select the blocks wholly inside [start, end], check the range, export their records.
 
     ``start`` and ``end`` are UTC 'yyyy-MM-dd HH:mm:ss'; None stands for the catalog's own
     first or last instant.  The coverage check runs first (one aggregated row) and raises
-    before anything is written.  Each selected block's series records are written as JSON
-    lines under ``<out_dir>/file_name=<block range>.json/``.  A block of up to
-    ``records_per_file`` records is one file written by one task; a larger block is salted
-    over as many tasks and files as its size needs, so no block is ever a single task.
-    Dynamic partition overwrite makes a rerun replace a block's folder rather than append to
-    it.  Returns the selected blocks with their record counts.
+    before anything is written.  Each selected block's series records become the JSON-lines
+    file ``<out_dir>/<block range>.json``; a block without records gets an empty file, blocks
+    with the same range share one, and a rerun replaces it.  A block is written by one task;
+    for very large fleets ``files_per_block`` spreads it over more tasks and files.  Returns
+    the selected blocks with their record counts.
     """
     catalog = tables.blocks(spark, tables_dir)
     if start is None or end is None:
@@ -83,22 +80,12 @@ def ingest_blocks(spark: SparkSession, tables_dir: str, start: str | None = DEFA
             f"requested {start}..{end} leaves the catalog range {cov['first_ms']}..{cov['last_ms']} (epoch ms)")
     selected = blk.selected_block_files(catalog, start_ms, end_ms)
     records = tables.series_records(spark, tables_dir)
-    if out_dir is None:
-        out_dir = job_dir(spark, "exported_blocks")
-    counted = blk.records_per_block(selected, records)
-    # One row per selected block: how many files its records need.  Adaptive execution
-    # broadcasts this table once it has measured it.
-    parts = counted.select("file_name", F.greatest(F.lit(1), F.ceil(F.col("records") / F.lit(records_per_file)))
-                           .cast("long").alias("__parts"))
-    chosen = records.join(parts, "file_name")
-    salt = F.pmod(F.xxhash64(*records.columns), F.col("__parts"))
-    # An explicit partition count: adaptive execution would otherwise coalesce the salted
-    # parts of a block back into one task.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    spread = chosen.withColumn("__part", salt).repartition(tasks, "file_name", "__part").drop("__part", "__parts")
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", records_per_file).partitionBy("file_name").json(out_dir))
-    return counted
+    out_dir = out_dir or job_dir(spark, "exported_blocks")
+    # The catalog has one row per block folder and does not grow with the fleet.
+    names = sorted(r["file_name"] for r in selected.select("file_name").distinct().collect())
+    write_named_json(records.filter(F.col("file_name").isin(names)), "file_name", names, out_dir,
+                     f"{out_dir}/_staging-{uuid.uuid4().hex}", files_per_block)
+    return blk.records_per_block(selected, records)
 
 
 INGEST_BLOCKS_SQL = """

@@ -1,5 +1,7 @@
 """End-to-end jobs: prepare a stored data set, train on stored data sets, persist and apply models."""
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,34 +10,51 @@ from kubecast.functions.times import ms_to_second
 from kubecast.models import additive, arima, materialize, recurrent, store
 from kubecast.operators import features, records as rec, samples as smp
 from kubecast.plans.blocks import ingest_blocks
+from kubecast.operators.splits import score_mse
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
+from kubecast.schema import LABEL_COLUMNS
 from kubecast.session import job_dir
 from kubecast.sources import tables
 from kubecast.sources.files import read_series_json
 
 FAMILIES = ("arima", "additive", "lstm")
 SAMPLE_COLUMNS = ["date_col", "ts_ms", "values", "container"]
+SAMPLE_SCHEMA = "date_col timestamp_ntz, ts_ms long, values double, container string"
+
+
+def select_records(records: DataFrame, namespace: str, prefix: str, level: str, container: str | None, metric: str,
+                   pod: str | None) -> DataFrame:
+    """The series records a data set is made of: plain label predicates, which reach the Parquet scan.
+
+    For level 'app+support' the sandbox records stay, as their baseline is added later.
+    """
+    r = rec.filter_metric(rec.filter_workload(rec.filter_namespace(records, namespace), prefix), metric)
+    r = rec.filter_pod(r, pod)
+    return r if level == "app+support" else rec.filter_level(r, level, container)
 
 
 def prepare_samples(records: DataFrame, namespace: str = DEFAULT_NAMESPACE, prefix: str = DEFAULT_WORKLOAD,
                     level: str = "app", container: str | None = DEFAULT_CONTAINER, metric: str = DEFAULT_METRIC,
-                    pod: str | None = None, feature_type: str | None = "cpu") -> DataFrame:
+                    pod: str | None = None, feature_type: str | None = "cpu", keep=(), observe=None) -> DataFrame:
     """Series records -> a sample table: date_col, ts_ms, values, container (short name label).
 
     One lazy plan: label filters (pushed into the scan), the explode, then the feature type.
     For level 'app+support' the pod sandbox baseline is added to the application samples.
+    ``keep`` names labels to keep as well; ``observe`` is an observation that counts the
+    selected records with arrays of unequal length.
     """
     kind = features.normalize_feature_type(feature_type)
     if kind == "cpu_utilization":
         raise ValueError("cpu utilization is engineered on a stored data set, not while preparing it")
-    r = rec.filter_metric(rec.filter_workload(rec.filter_namespace(records, namespace), prefix), metric)
-    r = rec.filter_pod(r, pod)
+    r = select_records(records, namespace, prefix, level, container, metric, pod)
+    if observe is not None:
+        r = smp.observe_ragged(r, observe)
     if level == "app+support":
         samples = smp.add_support_baseline(rec.filter_level(r, "app+support"), container)
     else:
-        samples = smp.explode_samples(rec.filter_level(r, level, container))
+        samples = smp.explode_samples(r)
     values = F.col("value") / F.lit(1048576.0) if kind == "memory" else F.col("value")
-    return samples.select(ms_to_second("ts_ms").alias("date_col"), "ts_ms", values.alias("values"),
+    return samples.select(*keep, ms_to_second("ts_ms").alias("date_col"), "ts_ms", values.alias("values"),
                           short_label("metric_name").alias("container"))
 
 
@@ -45,37 +64,39 @@ def prepare_dataset(spark: SparkSession, tables_dir: str, namespace: str = DEFAU
                     out_dir: str | None = None) -> DataFrame:
     """Prepare one stored data set from the series records, write it with a manifest row.
 
-    The samples are written as Parquet partitioned by data set name and metric, with dynamic
-    partition overwrite so a rerun replaces the same data set and leaves others alone.  The
-    manifest row (metric, namespace, prefixes, level, feature type, first and last time, rows,
-    rejected ragged records) goes to ``<out_dir>/manifest``.  Returns the stored samples, read
-    back from the written table.
+    The samples are written as Parquet to ``<out_dir>/samples/dataset=<name>/metric=<metric>``,
+    so the folder reads as one partitioned table.  A rerun replaces its data set, also when
+    nothing is left of it, and leaves others alone.  The manifest row (metric, namespace,
+    prefixes, level, feature type, first and last time, rows, selected records rejected for
+    ragged arrays) goes to ``<out_dir>/manifest``.  Returns the stored samples.
     """
     out = out_dir or job_dir(spark, "datasets")
     name = "|".join(str(x) for x in (metric, namespace, prefix, level, container or "", pod or "", feature_type or "none"))
-    records = tables.series_records(spark, tables_dir)
     ragged = Observation("ragged_records")
-    records = smp.observe_ragged(records, ragged)
-    samples = prepare_samples(records, namespace, prefix, level, container, metric, pod, feature_type)
-    stored = samples.withColumn("dataset", F.lit(name)).withColumn("metric", F.lit(metric))
-    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "metric").parquet(f"{out}/samples"))
-    written = spark.read.parquet(f"{out}/samples").filter((F.col("dataset") == name) & (F.col("metric") == metric))
+    samples = prepare_samples(tables.series_records(spark, tables_dir), namespace, prefix, level, container, metric, pod,
+                              feature_type, observe=ragged)
+    folder = f"dataset={quote(name, safe='')}"
+    stored = f"{out}/samples/{folder}/metric={quote(metric, safe='')}"
+    samples.write.mode("overwrite").parquet(stored)
+    written = spark.read.schema(SAMPLE_SCHEMA).parquet(stored)
     manifest = written.agg(F.count(F.lit(1)).alias("rows"), F.min("date_col").alias("first_ts"),
                            F.max("date_col").alias("last_ts")).select(
-        F.lit(name).alias("dataset"), F.lit(metric).alias("metric"), F.lit(namespace).alias("namespace"),
+        F.lit(metric).alias("metric"), F.lit(namespace).alias("namespace"),
         F.lit(prefix).alias("pod_prefix"), F.lit(pod).cast("string").alias("extra_pod_prefix"),
         F.lit(level).alias("level"), F.lit(feature_type).cast("string").alias("feature_type"),
         "first_ts", "last_ts", "rows",
         F.lit(ragged.get.get("ragged_records", 0)).cast("long").alias("rejected_records"),
-        F.localtimestamp().alias("created_at"))
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset").parquet(f"{out}/manifest"))
-    return written.select(*SAMPLE_COLUMNS)
+        F.current_timestamp().alias("created_at"))
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest/{folder}")
+    return written
 
 
-def fit_family(prepared: DataFrame, family: str, epochs: int = 1):
-    """(stored models, predictions over test and holdout) for one family, tuned where it tunes."""
+def fit_family(prepared: DataFrame, family: str, epochs: int = 1, target: str = "values"):
+    """(stored models, predictions over test and holdout) for one family, tuned where it tunes.
+
+    ``target`` names the column to forecast, such as an engineered 'utilization'.
+    """
+    prepared = features.with_target(prepared, target)
     if family == "arima":
         summary, models, preds, _ = arima.backtest(arima.split_rows(prepared))
         models = models.drop("grid_index")
@@ -93,9 +114,9 @@ def fit_family(prepared: DataFrame, family: str, epochs: int = 1):
     return store.to_stored(models, family), preds.withColumn("kind", F.lit(family))
 
 
-def train_models(prepared: DataFrame, family: str, models_dir: str, epochs: int = 1) -> DataFrame:
+def train_models(prepared: DataFrame, family: str, models_dir: str, epochs: int = 1, target: str = "values") -> DataFrame:
     """Back-test one family on every data set, persist its models, return scores per data set."""
-    stored, preds = fit_family(prepared, family, epochs)
+    stored, preds = fit_family(prepared, family, epochs, target)
     store.write_models(stored, models_dir)
     mse = store.scores(preds)
     wide = mse.groupBy("dataset_id", "kind").agg(
@@ -132,65 +153,97 @@ def apply_saved_models(spark: SparkSession, tables_dir: str, models_dir: str | N
 
 
 def train_saved_dataset(spark: SparkSession, tables_dir: str, family: str = "arima",
-                        models_dir: str | None = None, epochs: int = 1) -> DataFrame:
-    """Back-test the chosen family on every stored data set; scores per data set, models persisted.
+                        models_dir: str | None = None, epochs: int = 1, dataset_id: int | None = None,
+                        target: str = "values") -> DataFrame:
+    """Back-test the chosen family on the stored data sets; scores per data set, models persisted.
 
-    Every data set is trained on its stored values, whatever feature type it was built with;
+    ``dataset_id`` picks one data set, by default all are trained.  Every data set is trained on its stored values, whatever feature type it was built with;
     the manifest's metric, level and feature type label the result.
     """
     path = models_dir or job_dir(spark, "models", fresh=True)
-    result = train_models(tables.prepared_samples(spark, tables_dir), family, path, epochs)
+    prepared = tables.prepared_samples(spark, tables_dir)
+    if dataset_id is not None:
+        prepared = prepared.filter(F.col("dataset_id") == dataset_id)
+    result = train_models(prepared, family, path, epochs, target)
     manifest = tables.datasets(spark, tables_dir).select("dataset_id", "metric", "level", "feature_type")
     return result.join(manifest, "dataset_id", "left")
 
 
+SERIES_LABELS = [c for c in LABEL_COLUMNS if c != "metric___name__"]
+
+
 def run_full_job(spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None,
                  namespace: str = DEFAULT_NAMESPACE, prefix: str = DEFAULT_WORKLOAD, level: str = "app",
                  container: str = DEFAULT_CONTAINER, metric: str = DEFAULT_METRIC, feature_type: str = "cpu",
-                 engineer: str | None = None, family: str = "arima", out_dir: str | None = None) -> DataFrame:
+                 engineer: str = "utilization", target: str = "values", family: str = "arima",
+                 out_dir: str | None = None) -> DataFrame:
     """Select and export blocks, prepare samples from them, engineer features, store, back-test, persist.
 
-    The exported block files are read back as the series records of the run, so only the
-    requested range is prepared; by default the range is the whole block catalog.  Returns the
-    model scores of the stored data set.
+    Every series is a data set of its own, so each gets its own model and the work spreads with
+    their number.  Only the blocks selected by this run are read back; by default that is the
+    whole catalog.  The stored table keeps the engineered columns, and ``target`` names the
+    column to forecast.  Returns the scores of each series' model with the pod and container.
     """
     out = out_dir or job_dir(spark, "runs", fresh=True)
-    ingest_blocks(spark, tables_dir, start, end, out_dir=f"{out}/blocks")
-    exported = read_series_json(spark, f"{out}/blocks")
-    samples = prepare_samples(exported, namespace, prefix, level, container, metric, None, feature_type)
-    prepared = samples.select(F.lit(1).cast("long").alias("dataset_id"), "date_col", "values", "container")
-    if engineer:
-        prepared = features.engineer_features(prepared, engineer).select("dataset_id", "date_col", "values", "container")
+    blocks = ingest_blocks(spark, tables_dir, start, end, out_dir=f"{out}/blocks")
+    names = [r["file_name"] for r in blocks.select("file_name").distinct().collect()]
+    exported = read_series_json(spark, [f"{out}/blocks/{n}" for n in names] or f"{out}/blocks")
+    samples = prepare_samples(exported, namespace, prefix, level, container, metric, None, feature_type, keep=SERIES_LABELS)
+    key = F.xxhash64(*SERIES_LABELS).alias("dataset_id")
+    prepared = features.engineer_features(samples.select(key, "date_col", "values", "container"), engineer)
     prepared.write.mode("overwrite").parquet(f"{out}/prepared_samples")
-    stored = spark.read.parquet(f"{out}/prepared_samples")
-    return train_models(stored, family, f"{out}/models")
+    series = samples.select(key, *SERIES_LABELS).distinct()
+    series.write.mode("overwrite").parquet(f"{out}/series")
+    stored = spark.read.schema(prepared.schema).parquet(f"{out}/prepared_samples")
+    scores = train_models(stored, family, f"{out}/models", target=target)
+    labels = spark.read.schema(series.schema).parquet(f"{out}/series").select("dataset_id", "metric_pod", "metric_name")
+    return scores.join(labels, "dataset_id", "left")
 
 
+def _span_forecasts(prepared: DataFrame, family: str, epochs: int) -> tuple[DataFrame, DataFrame]:
+    """(stored models, forecasts): every row after training forecast from the end of training.
+
+    All families use the additive split rule and none is fed values after its training span.
+    """
+    rows = materialize(additive.split_rows(prepared))
+    if family == "arima":
+        models, scores, steps = arima.tune(rows)
+        chosen = scores.filter("best").select("dataset_id", "grid_index")
+        preds = arima.pair_forecasts(rows, steps.join(chosen, ["dataset_id", "grid_index"]))
+        models = models.join(chosen, ["dataset_id", "grid_index"]).drop("grid_index")
+    elif family == "additive":
+        models = materialize(additive.fit_models(rows))
+        preds = additive.predict(rows.filter(F.col("split") != "train"), models)
+    else:
+        scaled = materialize(recurrent.scaled_rows(prepared))
+        data = materialize(recurrent.series(scaled))
+        _, models = recurrent.tune_and_fit(data, epochs=epochs)
+        preds = recurrent.predictions_in_units(scaled, recurrent.forecast(data, models))
+    return store.to_stored(models, family), preds.select("dataset_id", "split", "pos", "date_col", "y", "yhat")
+
 
 def compare_model_families(spark: SparkSession, tables_dir: str, epochs: int = 1,
                            models_dir: str | None = None) -> DataFrame:
     """Back-test every model family on every stored data set; test and holdout MSE side by side.
 
-    One row per data set: each family's test and holdout error, and the family with the lowest
-    holdout error (the earliest of arima, additive, lstm on ties).  All models are persisted to
-    one model table, partitioned by family.
+    All families forecast the same rows over the same horizon, from the end of the training
+    span.  One row per data set: each family's test and holdout error, and the family with the
+    lowest holdout error (the earliest of arima, additive, lstm on ties).  All models are
+    persisted to one model table, partitioned by family.
     """
     path = models_dir or job_dir(spark, "models", fresh=True)
     prepared = tables.prepared_samples(spark, tables_dir)
-    scores = None
-    for family in FAMILIES:
-        part = train_models(prepared, family, path, epochs).select("dataset_id", "kind", "test_mse", "holdout_mse")
-        scores = part if scores is None else scores.unionByName(part)
-    cols = []
+    result = prepared.select("dataset_id").distinct()
     for family in FAMILIES:
-        for metric in ("test_mse", "holdout_mse"):
-            cols.append(F.max(F.when(F.col("kind") == family, F.col(metric))).alias(f"{family}_{metric}"))
-    wide = scores.groupBy("dataset_id").agg(*cols)
+        stored, preds = _span_forecasts(prepared, family, epochs)
+        store.write_models(stored, path)
+        mse = score_mse(preds, y="y").groupBy("dataset_id").agg(*[
+            F.max(F.when(F.col("split") == s, F.col("mse"))).alias(f"{family}_{s}_mse") for s in ("test", "holdout")])
+        result = result.join(mse, "dataset_id", "left")
     ranked = F.array_min(F.filter(F.array(*[
         F.struct(F.col(f"{family}_holdout_mse").alias("mse"), F.lit(i).alias("i"), F.lit(family).alias("family"))
         for i, family in enumerate(FAMILIES)]), lambda c: c["mse"].isNotNull() & ~F.isnan(c["mse"])))
-    keys = prepared.select("dataset_id").distinct()
-    return keys.join(wide, "dataset_id", "left").withColumn("best_family", ranked["family"])
+    return result.withColumn("best_family", ranked["family"])
 
 
 # The stored samples of prepare_dataset with its default parameters.

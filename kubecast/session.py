@@ -5,29 +5,31 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that make results independent of the machine: UTC, adaptive execution with skew
-# handling, Arrow batches for the grouped-map model fits.
-RECOMMENDED_CONF = {
+# Settings that results rely on, whatever the session's own defaults.
+REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+# Further settings for sessions that run inside this process.
+LOCAL_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    """A session with the recommended settings, for command-line runs and tests."""
-    builder = SparkSession.builder.master(master).appName("kubecast")
-    settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
-    settings.update({k: str(v) for k, v in conf.items()})
-    for k, v in settings.items():
-        builder = builder.config(k, v)
-    return builder.getOrCreate()
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf) -> SparkSession:
+    """A session for command-line runs and tests.
+
+    Without ``master`` the session runs where it was submitted, with the submitted settings;
+    only those that results rely on are set.
+    """
+    settings = dict(REQUIRED_CONF)
+    if master:
+        settings |= LOCAL_CONF | {"spark.master": master}
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings |= {k: str(v) for k, v in conf.items()}
+    return SparkSession.builder.appName("kubecast").config(map=settings).getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

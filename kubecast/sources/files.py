@@ -41,18 +41,14 @@ FLAT_JSON_SCHEMA = T.StructType(
 )
 
 
-def read_series_json(spark: SparkSession, path: str) -> DataFrame:
+def read_series_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Flattened series records written as JSON lines (as ``ingest_blocks`` exports them).
 
-    ``file_name`` comes from the record, or from the ``file_name=<range>.json`` folder the
-    export partitions by.  Every value is read as text and cast, so one special value never
-    nulls its array.
+    Every value is read as text and cast, so one special value never nulls its array.
     """
     raw = spark.read.schema(FLAT_JSON_SCHEMA).json(path)
     values = F.transform("values", lambda v: v.try_cast("double"))
-    folder = F.regexp_extract(F.url_decode(F.col("_metadata.file_path")), r"file_name=([^/]+)/[^/]*$", 1)
-    name = F.coalesce(F.col("file_name"), F.when(folder != "", folder))
-    return raw.select(name.alias("file_name"), *RECORD_COLUMNS[1:-1], values.alias("values"))
+    return raw.select(*RECORD_COLUMNS[:-1], values.alias("values"))
 
 
 def read_block_meta(spark: SparkSession, root: str) -> DataFrame:

@@ -74,22 +74,28 @@ def test_block_export_round_trip(spark, sf001, tmp_path):
     want = records.filter(records.file_name.isin(names))
     assert back.count() == want.count() > 0
     assert back.exceptAll(want).count() == 0
-    # A rerun replaces each block's folder instead of appending to it.
-    block_jobs.ingest_blocks(spark, sf001, out_dir=out)
-    assert files.read_series_json(spark, out).count() == want.count()
+    assert {n for n in os.listdir(out) if not n.startswith(".")} == set(names)
+    # A rerun replaces each block's file instead of appending to it, over any number of files.
+    for parts in (1, 3):
+        block_jobs.ingest_blocks(spark, sf001, out_dir=out, files_per_block=parts)
+        assert files.read_series_json(spark, out).select(*RECORD_COLUMNS).exceptAll(want).count() == 0
+        assert files.read_series_json(spark, out).count() == want.count()
 
 
-def test_large_block_is_split_over_files(spark, sf001, tmp_path):
-    import glob
+def test_blocks_with_equal_ranges_or_without_records(spark, tmp_path):
     from kubecast.plans import blocks as block_jobs
-    from kubecast.schema import RECORD_COLUMNS, SERIES_RECORDS
-    out = str(tmp_path / "export")
-    selected = block_jobs.ingest_blocks(spark, sf001, out_dir=out, records_per_file=5)
-    biggest = max(selected.collect(), key=lambda r: r["records"])
-    assert biggest["records"] > 5
-    parts = glob.glob(os.path.join(out, f"file_name={biggest['file_name']}", "*.json"))
-    assert len(parts) > 1
-    records = spark.read.schema(SERIES_RECORDS).parquet(os.path.join(sf001, "series_records.parquet"))
-    want = records.filter(records.file_name.isin([r["file_name"] for r in selected.collect()]))
-    back = files.read_series_json(spark, out).select(*RECORD_COLUMNS)
-    assert back.count() == want.count() and back.exceptAll(want).count() == 0
+    from kubecast.schema import BLOCKS, SERIES_RECORDS
+    hour = 3_600_000
+    blocks = [("a", 0, 2 * hour, 1), ("b", 0, 2 * hour, 1), ("c", 2 * hour, 4 * hour, 1), ("gone", None, None, 1)]
+    spark.createDataFrame(blocks, BLOCKS).write.parquet(f"{tmp_path}/blocks.parquet")
+    names = ["19700101 000000-19700101 020000.json", "19700101 020000-19700101 040000.json"]
+    row = lambda name: (name, "m", *[None] * 11, [1], [1.0])
+    out = f"{tmp_path}/out"
+    for run, filled in enumerate(([0, 0, 1], [0])):  # the second block loses its records before the rerun
+        tables = f"{tmp_path}/run{run}"
+        spark.createDataFrame([row(names[i]) for i in filled], SERIES_RECORDS).write.parquet(f"{tables}/series_records.parquet")
+        spark.read.parquet(f"{tmp_path}/blocks.parquet").write.parquet(f"{tables}/blocks.parquet")
+        found = block_jobs.ingest_blocks(spark, tables, None, None, out_dir=out).collect()
+        assert {(r["block_id"], r["records"]) for r in found} == {("a", filled.count(0)), ("b", filled.count(0)), ("c", filled.count(1))}
+        assert files.read_series_json(spark, out).count() == len(filled)
+        assert sorted(n for n in os.listdir(out) if not n.startswith(".")) == names

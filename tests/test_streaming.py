@@ -81,3 +81,30 @@ def test_report_across_days_with_late_samples_and_long_gaps(spark, tmp_path):
     want = container_utilization(everything).select("metric_pod", "ts_ms", "value", "utilization")
     got = spark.read.parquet(out + "/report").select("metric_pod", "ts_ms", "value", "utilization")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_stored_state_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    import glob
+
+    def record(i):  # one made-up sample per batch, all on one day
+        return ("f.json", "container_cpu_usage_seconds_total", "corenet", "ngc-amf-a", "amf", "k8s_amf", "img", "/pods/a",
+                None, "10.0.0.1:10250", "kubelet", "node", None, [1_709_510_400_000 + i * 30_000], [float(i)])
+
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    sizes = []
+    for i in range(5):
+        spark.createDataFrame([record(i), record(i)], SERIES_RECORDS).write.parquet(f"{landing}/b{i}")
+        jobs.utilization_report(spark, landing + "/*", out).awaitTermination()
+        jobs.duplicate_seconds(spark, landing + "/*", out + "/dups").awaitTermination()
+        sizes.append((spark.read.parquet(out + "/series_days").count(), spark.read.parquet(out + "/dups/seconds").count() - i))
+        assert not glob.glob(out + "/_batches/*") and not glob.glob(out + "/dups/_seconds/*")
+    assert set(sizes) == {(1, 1)}
+    assert jobs.read_duplicate_seconds(spark, out + "/dups").count() == 5
+    assert jobs.read_utilization_report(spark, out).count() == 10
+
+
+def test_report_of_an_absent_workload_is_empty(spark, sf0001, tmp_path):
+    from kubecast.sources import tables
+    out = str(tmp_path / "out")
+    jobs.utilization_report(spark, tables.stream_path(sf0001, "series_records"), out, prefix="no-such").awaitTermination()
+    assert jobs.read_utilization_report(spark, out).count() == 0
