@@ -32,6 +32,11 @@ def ms_to_minute(ms) -> Column:
     return F.timestamp_add("MINUTE", F.floor(_col(ms) / F.lit(60000)), F.expr(_EPOCH))
 
 
+def ms_to_hour(ms) -> Column:
+    """Epoch milliseconds -> UTC timestamp_ntz truncated to the whole hour."""
+    return F.timestamp_add("HOUR", F.floor(_col(ms) / F.lit(3600000)), F.expr(_EPOCH))
+
+
 def timestamp_to_ms(ts) -> Column:
     """UTC timestamp_ntz -> epoch milliseconds (truncated)."""
     return F.timestamp_diff("MILLISECOND", F.expr(_EPOCH), _col(ts))

@@ -49,6 +49,20 @@ def fit_models(rows: DataFrame, orders=((1, 0, 0),), key: str = "dataset_id", on
     return spread_groups(train, key).groupBy(key).applyInPandas(fit_group, schema)
 
 
+def refit(rows: DataFrame, chosen: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """The order each data set has in ``chosen`` (key, p, d, q), fitted on its whole history."""
+    schema = f"{key} long, {MODEL_FIELDS}"
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        y = pdf.sort_values("pos")["values"].dropna().to_numpy(dtype=float)
+        order = [int(pdf[c].iloc[0]) for c in ("p", "d", "q")]
+        model = {key: int(pdf[key].iloc[0]), "grid_index": 0, **arima_math.fit(y, *order)}
+        return pd.DataFrame([model])[[f.split(" ")[0] for f in schema.split(", ")]]
+
+    history = rows.select(key, "pos", "values").join(chosen.select(key, "p", "d", "q"), key)
+    return spread_groups(history, key).groupBy(key).applyInPandas(fit_group, schema)
+
+
 def forecast_steps(models: DataFrame, horizons: DataFrame, key: str = "dataset_id") -> DataFrame:
     """key, grid_index, h, yhat for h = 1..horizon of each successful model.
 

@@ -25,7 +25,12 @@ LOOK_BACK = 10
 
 def scaled_rows(prepared: DataFrame, key: str = "dataset_id") -> DataFrame:
     """Rows with split, the training range (lo, r) and z = (values - lo) / r."""
-    d = with_training_range(assign_splits(prepared, "additive", key), key)
+    return scaled_splits(assign_splits(prepared, "additive", key), key)
+
+
+def scaled_splits(rows: DataFrame, key: str = "dataset_id") -> DataFrame:
+    """``scaled_rows`` for rows that already carry pos, n, a, b and split."""
+    d = with_training_range(rows, key)
     return d.withColumn("z", (F.col("values") - F.col("lo")) / F.col("r"))
 
 

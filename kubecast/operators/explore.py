@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite, is_missing
-from kubecast.functions.times import block_name_end, block_name_start, timestamp_to_ms
+from kubecast.functions.times import block_name_end, block_name_start, ms_to_second, timestamp_to_ms
 from kubecast.operators.ordering import number_rows
 
 
@@ -97,6 +97,19 @@ def chart_series(prepared: DataFrame) -> DataFrame:
     )
 
 
+def chart_lines(records: DataFrame, label: str) -> DataFrame:
+    """The data behind a line chart of series records: one line per value of ``label``, uncut.
+
+    Samples travel inside their records' arrays and meet only in the row of their line.
+    """
+    zipped = F.arrays_zip(F.col("timestamps").alias("t"), F.col("values").alias("v"))
+    points = F.transform(zipped, lambda x: F.struct(ms_to_second(x["t"]).alias("date_col"), x["v"].alias("values")))
+    kept = records.filter((F.size("timestamps") == F.size("values")) & (F.size("timestamps") > 0) & F.col(label).isNotNull())
+    lines = kept.select(F.col(label).alias("line"), points.alias("points")).groupBy("line").agg(
+        F.sort_array(F.flatten(F.collect_list("points"))).alias("points"))
+    return lines.select("line", F.size("points").cast("long").alias("n"), "points")
+
+
 def profile_metrics(records: DataFrame) -> DataFrame:
     """One scan profiling every metric: records, pods, samples, bad samples, ragged, range, mean.
 

@@ -45,7 +45,11 @@ def split_label(pos, a, b):
 
 def assign_splits(prepared: DataFrame, rule: str, key: str = "dataset_id") -> DataFrame:
     """Add pos, n, a, b and split to every row."""
-    d = number_rows(prepared, key)
+    return with_splits(number_rows(prepared, key), rule)
+
+
+def with_splits(d: DataFrame, rule: str) -> DataFrame:
+    """Add a, b and split to rows that carry pos and n."""
     a, b = split_bounds(F.col("n"), rule)
     d = d.withColumn("a", a).withColumn("b", b)
     return d.withColumn("split", split_label(F.col("pos"), F.col("a"), F.col("b")))

@@ -100,3 +100,32 @@ WITH sel AS (
 SELECT block_id, min_time, max_time, sel.file_name, coalesce(c.records, 0) AS records
 FROM sel LEFT JOIN c ON sel.file_name = c.file_name
 """
+
+
+def reconcile_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported dump files against the block catalog, to run before training.
+
+    Shows blocks that were never exported, files that no block explains, and samples outside
+    their file's range.
+    """
+    return blk.reconcile_exports(tables.blocks(spark, tables_dir), tables.series_records(spark, tables_dir))
+
+
+RECONCILE_EXPORTS_SQL = """
+WITH b AS (
+  SELECT strftime(epoch_ms((min_time // 1000) * 1000), '%Y%m%d %H%M%S') || '-' ||
+         strftime(epoch_ms((max_time // 1000) * 1000), '%Y%m%d %H%M%S') || '.json' AS file_name, count(*) AS blocks
+  FROM blocks WHERE min_time IS NOT NULL AND max_time IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT file_name, count(*) AS records,
+         sum(CASE WHEN len(timestamps) = len("values") THEN len(timestamps) ELSE 0 END) AS samples,
+         sum(CASE WHEN len(timestamps) = len("values") THEN len(list_filter(timestamps, lambda t:
+             t < epoch_ms(try_strptime(substr(file_name, 1, 15), '%Y%m%d %H%M%S'))
+             OR t >= epoch_ms(try_strptime(substr(file_name, 17, 15), '%Y%m%d %H%M%S')))) ELSE 0 END) AS outside
+  FROM series_records GROUP BY file_name
+)
+SELECT coalesce(b.file_name, r.file_name) AS file_name, coalesce(blocks, 0) AS blocks, coalesce(records, 0) AS records,
+       coalesce(samples, 0)::BIGINT AS samples, CASE WHEN blocks IS NOT NULL THEN coalesce(outside, 0)::BIGINT END AS outside,
+       CASE WHEN blocks IS NULL THEN 'unlisted' WHEN records IS NULL THEN 'not_exported' ELSE 'exported' END AS status
+FROM b FULL JOIN r ON b.file_name = r.file_name
+"""

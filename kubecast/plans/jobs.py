@@ -2,7 +2,7 @@
 
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kubecast.functions.labels import short_label
@@ -10,7 +10,7 @@ from kubecast.functions.times import ms_to_second
 from kubecast.models import additive, arima, materialize, recurrent, store
 from kubecast.operators import features, records as rec, samples as smp
 from kubecast.plans.blocks import ingest_blocks
-from kubecast.operators.splits import score_mse
+from kubecast.operators.splits import score_mse, with_splits
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.schema import LABEL_COLUMNS
 from kubecast.session import job_dir
@@ -200,12 +200,11 @@ def run_full_job(spark: SparkSession, tables_dir: str, start: str | None = None,
     return scores.join(labels, "dataset_id", "left")
 
 
-def _span_forecasts(prepared: DataFrame, family: str, epochs: int) -> tuple[DataFrame, DataFrame]:
+def _span_forecasts(rows: DataFrame, family: str, epochs: int = 1) -> tuple[DataFrame, DataFrame]:
     """(stored models, forecasts): every row after training forecast from the end of training.
 
-    All families use the additive split rule and none is fed values after its training span.
+    ``rows`` carry their split; no family is fed values after the training span.
     """
-    rows = materialize(additive.split_rows(prepared))
     if family == "arima":
         models, scores, steps = arima.tune(rows)
         chosen = scores.filter("best").select("dataset_id", "grid_index")
@@ -215,7 +214,7 @@ def _span_forecasts(prepared: DataFrame, family: str, epochs: int) -> tuple[Data
         models = materialize(additive.fit_models(rows))
         preds = additive.predict(rows.filter(F.col("split") != "train"), models)
     else:
-        scaled = materialize(recurrent.scaled_rows(prepared))
+        scaled = materialize(recurrent.scaled_splits(rows))
         data = materialize(recurrent.series(scaled))
         _, models = recurrent.tune_and_fit(data, epochs=epochs)
         preds = recurrent.predictions_in_units(scaled, recurrent.forecast(data, models))
@@ -233,9 +232,10 @@ def compare_model_families(spark: SparkSession, tables_dir: str, epochs: int = 1
     """
     path = models_dir or job_dir(spark, "models", fresh=True)
     prepared = tables.prepared_samples(spark, tables_dir)
-    result = prepared.select("dataset_id").distinct()
+    rows = materialize(additive.split_rows(prepared))
+    result = rows.select("dataset_id").distinct()
     for family in FAMILIES:
-        stored, preds = _span_forecasts(prepared, family, epochs)
+        stored, preds = _span_forecasts(rows, family, epochs)
         store.write_models(stored, path)
         mse = score_mse(preds, y="y").groupBy("dataset_id").agg(*[
             F.max(F.when(F.col("split") == s, F.col("mse"))).alias(f"{family}_{s}_mse") for s in ("test", "holdout")])
@@ -246,6 +246,56 @@ def compare_model_families(spark: SparkSession, tables_dir: str, epochs: int = 1
     return result.withColumn("best_family", ranked["family"])
 
 
+def forecast_utilization(spark: SparkSession, tables_dir: str, dataset_id: int | None = None, target: str = "utilization",
+                         family: str = "arima", out_dir: str | None = None) -> DataFrame:
+    """Forecast CPU utilization itself for the data sets prepared for it, engineered columns kept.
+
+    The model is tuned on the test span and forecasts from the end of the training span.  The
+    table with its forecasts, the models and the test and holdout errors are written under
+    ``out_dir``; the table is returned.
+    """
+    out = out_dir or job_dir(spark, "utilization_forecasts", fresh=True)
+    chosen = tables.datasets(spark, tables_dir).filter(F.col("feature_type").isin("utilization", "cpu_utilization"))
+    if dataset_id is not None:
+        chosen = chosen.filter(F.col("dataset_id") == dataset_id)
+    prepared = tables.prepared_samples(spark, tables_dir).join(chosen.select("dataset_id").distinct(), "dataset_id", "left_semi")
+    table = features.cpu_utilization(prepared).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("dataset_id")))
+    table = materialize(with_splits(table, "cumulative"))
+    rows = table.select("dataset_id", "pos", "date_col", F.col(target).alias("values"), "split", "a", "b", "n")
+    stored, preds = _span_forecasts(rows, family)
+    preds = materialize(preds)
+    store.write_models(stored, f"{out}/models")
+    score_mse(preds, y="y").write.mode("overwrite").parquet(f"{out}/scores")
+    result = table.join(preds.select("dataset_id", "pos", "yhat"), ["dataset_id", "pos"], "left").select(
+        "dataset_id", F.col("pos").cast("long").alias("pos"), "date_col", "container", "values", "time_diff", "usage_diff",
+        "utilization", "split", "yhat")
+    result.write.mode("overwrite").parquet(f"{out}/forecasts")
+    return spark.read.schema(result.schema).parquet(f"{out}/forecasts")
+
+
+def forecast_ahead(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast every stored data set beyond its last sample, for capacity planning.
+
+    The ARIMA order that forecasts the test span best is refitted on the whole history and
+    looks ahead as many steps as the holdout has, at the data set's mean distance in time.  The
+    refitted models are written under ``out_dir``.
+    """
+    out = out_dir or job_dir(spark, "forecasts_ahead", fresh=True)
+    rows = materialize(arima.split_rows(tables.prepared_samples(spark, tables_dir)))
+    _, scores, _ = arima.tune(rows)
+    models = materialize(arima.refit(rows, scores.filter("best")))
+    store.write_models(store.to_stored(models.drop("grid_index"), "arima"), f"{out}/models")
+    sets = rows.groupBy("dataset_id").agg(
+        F.max("n").alias("n"), (F.max("n") - F.max("b")).alias("horizon"), F.min("date_col").alias("first"), F.max("date_col").alias("last"))
+    steps = sets.select("*", F.explode(F.sequence(F.lit(1).cast("long"), "horizon")).alias("step"))
+    span = F.timestamp_diff("SECOND", F.col("first"), F.col("last"))
+    ahead = F.when(F.col("n") > 1, F.floor(F.col("step") * span / (F.col("n") - 1))).otherwise(F.lit(0))
+    paths = arima.forecast_steps(models, sets.select("dataset_id", "horizon")).select("dataset_id", F.col("h").alias("step"), "yhat")
+    fitted = models.filter("status = 'ok'").select("dataset_id", "p", "d", "q")
+    return steps.join(fitted, "dataset_id", "left").join(paths, ["dataset_id", "step"], "left").select(
+        "dataset_id", "step", F.timestamp_add("SECOND", ahead, F.col("last")).alias("date_col"), "p", "d", "q", "yhat")
+
+
 # The stored samples of prepare_dataset with its default parameters.
 PREPARE_DATASET_SQL = """
 SELECT epoch_ms((ts_ms // 1000) * 1000) AS date_col, ts_ms, value AS "values",

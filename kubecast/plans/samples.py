@@ -7,6 +7,7 @@ from kubecast.operators import explore, records as rec, samples as smp, series
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.schema import LABEL_COLUMNS
 from kubecast.plans import sql_inf, sql_nan
+from kubecast.session import job_dir
 from kubecast.sources import tables
 
 _LABELS = ", ".join(LABEL_COLUMNS)
@@ -277,3 +278,72 @@ d AS (
 )
 SELECT *, CASE WHEN pod_avg <> 0 THEN support_avg / pod_avg END AS share FROM m
 """
+
+
+def chart_by_cgroup(spark: SparkSession, tables_dir: str, metric: str = DEFAULT_METRIC, prefix: str = DEFAULT_WORKLOAD,
+                    label: str = "metric_id") -> DataFrame:
+    """The data behind a metric's line chart with one line per cgroup id, or per full name with 'metric_name'.
+
+    Shortened labels would merge lines of different containers.
+    """
+    r = rec.filter_workload(rec.filter_metric(tables.series_records(spark, tables_dir), metric), prefix)
+    return explore.chart_lines(r, label)
+
+
+CHART_BY_CGROUP_SQL = """
+SELECT metric_id AS line, count(*) AS n,
+       list({'date_col': epoch_ms((ts_ms // 1000) * 1000), 'values': value}
+            ORDER BY ts_ms // 1000, value NULLS FIRST) AS points
+FROM (SELECT metric_id, unnest(timestamps) AS ts_ms, unnest("values") AS value FROM series_records
+      WHERE len(timestamps) = len("values") AND metric___name__ = 'container_cpu_usage_seconds_total'
+        AND starts_with(metric_pod, 'ngc-amf'))
+WHERE metric_id IS NOT NULL GROUP BY metric_id
+"""
+
+
+def rollup_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every series downsampled to hours and stored, so that long histories stay small.
+
+    The table is written to ``<out_dir>/hourly``.
+    """
+    out = out_dir or job_dir(spark, "rollup", fresh=True)
+    hourly = series.rollup_hourly(tables.series_records(spark, tables_dir))
+    hourly.write.mode("overwrite").parquet(f"{out}/hourly")
+    return spark.read.schema(hourly.schema).parquet(f"{out}/hourly")
+
+
+_LABELS = ", ".join(LABEL_COLUMNS)
+ROLLUP_HOURLY_SQL = f"""
+WITH s AS (
+  SELECT {_LABELS}, ts_ms, max(value) AS value
+  FROM (SELECT {_LABELS}, unnest(timestamps) AS ts_ms, unnest("values") AS value FROM series_records
+        WHERE len(timestamps) = len("values"))
+  WHERE isfinite(value) GROUP BY ALL
+), d AS (SELECT *, lag(value) OVER (PARTITION BY {_LABELS} ORDER BY ts_ms) AS before FROM s)
+SELECT {_LABELS}, epoch_ms((ts_ms // 3600000) * 3600000) AS hour, count(*) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS avg_value, arg_max(value, ts_ms) AS last_value,
+       CASE WHEN metric___name__ LIKE '%\\_total' ESCAPE '\\' THEN
+         sum(CASE WHEN before IS NULL THEN 0 WHEN value < before THEN value ELSE value - before END) END AS increase
+FROM d GROUP BY {_LABELS}, hour
+"""
+
+
+def restart_windows(spark: SparkSession, tables_dir: str, counter: str = DEFAULT_METRIC, minutes: float = 5) -> DataFrame:
+    """What every metric of a soak-test container showed in the minutes around each of its restarts."""
+    return series.restart_windows(tables.soak_records(spark, tables_dir), counter, minutes)
+
+
+_OTHERS = ", ".join(c for c in LABEL_COLUMNS if c != "metric___name__")
+RESTART_WINDOWS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT {_LABELS}, ts_ms, value
+  FROM (SELECT {_LABELS}, unnest(timestamps) AS ts_ms, unnest("values") AS value FROM soak_records
+        WHERE len(timestamps) = len("values"))
+), k AS (SELECT *, to_json([{_OTHERS}]) AS container FROM s),
+c AS (
+  SELECT container, ts_ms, value, lag(value) OVER (PARTITION BY container ORDER BY ts_ms, value) AS before
+  FROM k WHERE metric___name__ = 'container_cpu_usage_seconds_total' AND isfinite(value)
+)
+SELECT {", ".join(f"k.{c}" for c in LABEL_COLUMNS)}, r.ts_ms AS restart_ms, k.ts_ms, (k.ts_ms - r.ts_ms) / 1000.0 AS offset_s, k.value
+FROM k JOIN (SELECT * FROM c WHERE value < before) r ON k.container = r.container AND abs(k.ts_ms - r.ts_ms) <= 300000
+"""

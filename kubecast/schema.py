@@ -87,6 +87,7 @@ DATASETS = T.StructType(
 
 TABLE_SCHEMAS = {
     "series_records": SERIES_RECORDS,
+    "soak_records": SERIES_RECORDS,
     "dump_lines": DUMP_LINES,
     "blocks": BLOCKS,
     "prepared_samples": PREPARED_SAMPLES,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kubecast.functions.times import block_file_name, ms_to_timestamp
+from kubecast.functions.times import block_file_name, block_name_end, block_name_start, ms_to_timestamp, timestamp_to_ms
 
 
 def usable_blocks(blocks: DataFrame) -> DataFrame:
@@ -52,3 +52,23 @@ def records_per_block(selected: DataFrame, records: DataFrame) -> DataFrame:
     joined = selected.join(counts, "file_name", "left")
     return joined.select("block_id", "min_time", "max_time", "file_name",
                          F.coalesce("records", F.lit(0)).cast("long").alias("records"))
+
+
+def reconcile_exports(blocks: DataFrame, records: DataFrame) -> DataFrame:
+    """Dump files beside the blocks that explain them, one row per file name of either side.
+
+    ``outside`` counts samples that lie beyond the range in their file's name.  Records are
+    counted inside their arrays and combined per file before the join.
+    """
+    listed = usable_blocks(blocks).groupBy(block_file_name("min_time", "max_time").alias("file_name")).agg(F.count(F.lit(1)).alias("blocks"))
+    start, end = timestamp_to_ms(block_name_start("file_name")), timestamp_to_ms(block_name_end("file_name"))
+    whole = F.size("timestamps") == F.size("values")
+    sizes = records.select("file_name", "timestamps", "values", start.alias("start"), end.alias("end")).select(
+        "file_name", F.when(whole, F.size("timestamps")).alias("samples"),
+        F.when(whole, F.size(F.filter("timestamps", lambda t: (t < F.col("start")) | (t >= F.col("end"))))).alias("outside"))
+    found = sizes.groupBy("file_name").agg(F.count(F.lit(1)).alias("records"), F.sum("samples").alias("samples"), F.sum("outside").alias("outside"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    status = F.when(F.col("blocks").isNull(), "unlisted").when(F.col("records").isNull(), "not_exported").otherwise("exported")
+    return listed.join(found, "file_name", "full").select(
+        "file_name", count("blocks").alias("blocks"), count("records").alias("records"), count("samples").alias("samples"),
+        F.when(F.col("blocks").isNotNull(), count("outside")).alias("outside"), status.alias("status"))

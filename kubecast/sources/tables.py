@@ -21,6 +21,10 @@ def series_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "series_records")
 
 
+def soak_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "soak_records")
+
+
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dump_lines")
 

@@ -75,3 +75,37 @@ def test_one_stored_data_set_can_be_trained(spark, sf0001, tmp_path):
     chosen = prepared.groupBy("dataset_id").count().orderBy("count", ascending=False).first()["dataset_id"]
     got = jobs.train_saved_dataset(spark, sf0001, dataset_id=chosen, models_dir=str(tmp_path / "m")).collect()
     assert [r["dataset_id"] for r in got] == [chosen]
+
+
+def test_forecasts_beyond_the_last_sample(spark, tmp_path):
+    start, rng = dt.datetime(2024, 3, 4), np.random.default_rng(10)
+    noise = np.cumsum(rng.normal(size=101))
+    rows = []
+    for i in range(101):
+        at = start + dt.timedelta(seconds=30 * i)
+        rows += [(1, at, 7.0, "c"), (2, at, float(noise[i]), "c"), (3, at, float(noise[i]) + 500, "c")]
+    rows.append((4, start, None, "c"))
+    spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{tmp_path}/prepared_samples.parquet")
+    found = {(r["dataset_id"], r["step"]): r for r in jobs.forecast_ahead(spark, str(tmp_path)).collect()}
+    assert len(found) == 3 * (101 - math.floor(101 * 0.9)) + 1
+    assert found[1, 3]["date_col"] == start + dt.timedelta(seconds=30 * 103) and abs(found[1, 3]["yhat"] - 7) < 1e-9
+    assert all(abs(found[2, k]["yhat"] + 500 - found[3, k]["yhat"]) < 1e-3 for k in range(1, 11))
+    assert found[4, 1]["p"] is None and found[4, 1]["yhat"] is None and found[4, 1]["date_col"] == start
+
+
+def test_utilization_is_forecast_without_the_holdout(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+    import shutil
+    first = jobs.forecast_utilization(spark, sf001, out_dir=str(tmp_path / "a"))
+    assert first.count() > 0 and first.filter("split = 'train' AND yhat IS NOT NULL").count() == 0
+    assert spark.read.parquet(str(tmp_path / "a/scores")).count() > 0
+    changed = tmp_path / "changed"
+    os.makedirs(changed)
+    shutil.copy(os.path.join(sf001, "datasets.parquet"), changed)
+    held = first.groupBy("dataset_id").agg(F.min(F.when(F.col("split") == "holdout", F.col("date_col"))).alias("from"))
+    prepared = spark.read.parquet(os.path.join(sf001, "prepared_samples.parquet")).join(held, "dataset_id")
+    later = F.when(F.col("date_col") > F.col("from"), F.col("values") * 3).otherwise(F.col("values"))
+    prepared.select("dataset_id", "date_col", later.alias("values"), "container").write.parquet(f"{changed}/prepared_samples.parquet")
+    second = jobs.forecast_utilization(spark, str(changed), out_dir=str(tmp_path / "b"))
+    both = first.alias("x").join(second.alias("y"), ["dataset_id", "pos"])
+    assert both.filter("abs(x.yhat - y.yhat) > 1e-6 * (1 + abs(x.yhat)) OR (x.yhat IS NULL) <> (y.yhat IS NULL)").count() == 0

@@ -7,7 +7,7 @@ import pytest
 
 from tests.conftest import canon_rows
 
-TABLES = ["series_records", "dump_lines", "blocks", "prepared_samples", "datasets"]
+TABLES = ["series_records", "soak_records", "dump_lines", "blocks", "prepared_samples", "datasets"]
 MODULES = ["records", "samples", "datasets", "blocks", "jobs"]
 
 
