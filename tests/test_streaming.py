@@ -108,3 +108,12 @@ def test_report_of_an_absent_workload_is_empty(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     jobs.utilization_report(spark, tables.stream_path(sf0001, "series_records"), out, prefix="no-such").awaitTermination()
     assert jobs.read_utilization_report(spark, out).count() == 0
+
+
+def test_streamed_dump_lines_equal_the_batch_result(spark, sf0001, tmp_path):
+    from kubecast.plans import records as record_jobs
+    streamed = jobs.stream_ingest_dump_lines(spark, sf0001, out_dir=str(tmp_path / "out"))
+    batch = record_jobs.ingest_dump_files(spark, sf0001, quarantine_dir=str(tmp_path / "q"))
+    assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
+    rejected = spark.read.parquet(str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).exceptAll(rejected).count() == 0 and rejected.count() > 0
