@@ -7,7 +7,7 @@ that start with it.
 
 The vocabulary ranks merges, so of all segmentations of a prefix exactly one is what merging
 yields: the one whose neighbouring pieces would not have been merged differently.  The forward
-state of a prefix is therefore the last piece of its only valid path, in place of a best score.
+state of a prefix is therefore its only valid path, in place of the best-scored one.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,10 @@ from pyspark.sql import functions as F
 from kubecast.llm.texts import documents
 
 MARK = "▁"
-BATCH_CHARS = 1 << 23
+BATCH_CHARS = 1 << 21
+KNOWN_WORDS = 250_000
+KNOWN_PAIRS = 200_000
+NOTHING = -1  # before a word, or beside a character without a piece
 
 
 class PieceModel:
@@ -40,73 +44,102 @@ class PieceModel:
         self.pieces = [model.id_to_piece(i) for i in range(size)]
         special = [model.is_control(i) or model.is_unknown(i) or model.is_byte(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
-        self.scores = {p: model.get_score(i) for p, i in self.ids.items()}
-        self.bytes = {int(self.pieces[i][3:5], 16): i for i in range(size) if model.is_byte(i)}
-        self.byte_of = {i: bytes([b]) for b, i in self.bytes.items()}
+        self.ranks = {p: -model.get_score(i) for p, i in self.ids.items()}  # the lowest merges first
+        byte_ids = [i for i in range(size) if model.is_byte(i)]
+        self.bytes = {int(self.pieces[i][3:5], 16): i for i in byte_ids}
+        self.written = [p.replace(MARK, " ").encode() for p in self.pieces]
+        for value, i in self.bytes.items():
+            self.written[i] = bytes([value])
         self.unknown = model.unk_id()
-        self.longest = max(map(len, self.ids))
+        self.trie: dict = {}  # character -> node; a piece's node has its id under ""
+        for piece, i in self.ids.items():
+            node = self.trie
+            for char in piece:
+                node = node.setdefault(char, {})
+            node[""] = i
         # No piece holds these characters beside others, so words can be cut around them.
         self.alone = "".join(c for c in "\n\t\r" if not any(c in p for p in self.ids))
         edge = re.escape(self.alone)
         self.words = re.compile(f"{MARK}*[^{MARK}{edge}]+|{MARK}+" + (f"|[{edge}]" if edge else ""))
-        self._valid: dict[tuple[str, str], bool] = {}
-
-    def merged(self, text: str) -> list[str]:
-        """Pieces by merging the best-scored neighbours, the first of equals, until none is left."""
-        parts = list(text)
-        while True:
-            best, at = -np.inf, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and score > best:
-                    best, at = score, i
-            if at < 0:
-                return parts
+        self.known: dict[str, tuple[int, ...]] = {}
+        self._valid: dict[tuple[int, int], bool] = {}
+        self._ends: dict[int, tuple[list, list] | None] = {NOTHING: ([], [])}
+
+    def _edges(self, piece: int) -> tuple[list, list] | None:
+        """What stands at either end of a piece while it is merged, or None if merging never yields it.
+
+        Each end is a list of (text, rank of the merge that takes it up), the piece itself last.
+        """
+        text, rank = self.pieces[piece], self.ranks
+        parts, left, right = list(text), [], []
+        while len(parts) > 1:
+            lowest, at = min((rank.get(a + b, np.inf), i) for i, (a, b) in enumerate(pairwise(parts)))
+            if lowest == np.inf:
+                return None
+            if at == 0:
+                left.append((parts[0], lowest))
+            if at == len(parts) - 2:
+                right.append((parts[-1], lowest))
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-    def follows(self, left: str, right: str) -> bool:
-        """Whether merging ``left + right`` yields exactly these two pieces; ``left`` may be empty."""
-        key = (left, right)
-        found = self._valid.get(key)
-        if found is None:
-            if len(self._valid) > 1_000_000:
-                self._valid.clear()
-            found = self._valid[key] = self.merged(left + right) == ([left, right] if left else [right])
+        return [*left, (text, np.inf)], [*right, (text, np.inf)]
+
+    def follows(self, left: int, right: int) -> bool:
+        """Whether merging the texts of two pieces yields exactly these two; ``left`` may be nothing.
+
+        It does unless two parts that meet at the border would merge before either is taken up.
+        Of equal ranks the merge further left comes first.
+        """
+        if len(self._valid) > KNOWN_PAIRS:
+            self._valid.clear()
+        for piece in (left, right):
+            if piece not in self._ends:
+                self._ends[piece] = self._edges(piece)
+        found = self._ends[left] is not None and self._ends[right] is not None
+        if found and left != NOTHING:
+            a, b, i, j = self._ends[left][1], self._ends[right][0], 0, 0
+            while True:
+                (x, x_end), (y, y_end) = a[i], b[j]
+                border = self.ranks.get(x + y, np.inf)
+                if border < x_end and border <= y_end and border < np.inf:
+                    found = False
+                    break
+                if x_end == y_end == np.inf:
+                    break
+                i, j = (i + 1, j) if x_end <= y_end else (i, j + 1)
+        self._valid[left, right] = found
         return found
 
-    def encode_words(self, words: set[str]) -> dict[str, list[int]]:
-        """Piece ids of distinct words, sharing the states of common prefixes."""
-        out: dict[str, list[int]] = {}
-        last: list[str] = [""]  # last[i]: the last piece of the path to the first i characters
+    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
+        """Piece ids of distinct words, sharing the states of common prefixes.
+
+        The state of a prefix is its path, the last piece of it, and the pieces that are still
+        open: the starts from which the vocabulary's trie can go on.
+        """
+        out, valid, root = {}, self._valid, self.trie
+        states: list[tuple] = [((), NOTHING, [])]
         before = ""
         for word in sorted(words):
-            shared = 0
-            for a, b in zip(before, word):
-                if a != b:
-                    break
-                shared += 1
-            del last[shared + 1 :]
-            for end in range(shared + 1, len(word) + 1):
-                last.append(self._last_piece(word, end, last))
-            ids: list[int] = []
-            end = len(word)
-            while end:
-                piece = last[end]
-                known = self.ids.get(piece)
-                ids += [known] if known is not None else self._byte_ids(piece)[::-1]
-                end -= len(piece)
-            out[word] = ids[::-1]
+            shared = len(os.path.commonprefix((before, word)))
+            del states[shared + 1 :]
+            opened = states[shared][2]
+            for end in range(shared, len(word)):
+                char, still, state = word[end], [], None
+                for start, node in [*opened, (end, root)]:
+                    node = node.get(char)
+                    if node is None:
+                        continue
+                    still.append((start, node))
+                    if state is None and (piece := node.get("")) is not None:
+                        path, last, _ = states[start]
+                        fits = valid.get((last, piece))
+                        if self.follows(last, piece) if fits is None else fits:
+                            state = ((*path, piece), piece, still)
+                opened = still
+                states.append(state or ((*states[end][0], *self._byte_ids(char)), NOTHING, still))
+            out[word] = states[-1][0]
             before = word
         return out
 
-    def _last_piece(self, word: str, end: int, last: list[str]) -> str:
-        ids = self.ids
-        for start in range(max(0, end - self.longest), end - 1):
-            piece = word[start:end]
-            if piece in ids and self.follows(last[start], piece):
-                return piece
-        return word[end - 1 : end]
-
     def _byte_ids(self, char: str) -> list[int]:
         return [self.bytes.get(b, self.unknown) for b in char.encode()]
 
@@ -116,17 +149,7 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids; bytes that form no character become replacement characters."""
-        parts, held = [], b""
-        for i in ids:
-            if i in self.byte_of:
-                held += self.byte_of[i]
-                continue
-            if held:
-                parts.append(held.decode("utf-8", "replace"))
-                held = b""
-            parts.append(self.pieces[i])
-        text = "".join([*parts, held.decode("utf-8", "replace")]).replace(MARK, " ")
-        return text.removeprefix(" ")
+        return b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -135,21 +158,27 @@ def load_pieces(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_texts(model: PieceModel, texts: list[str]) -> Iterator[np.ndarray]:
-    """Piece ids of each text, taking about ``BATCH_CHARS`` characters of texts together."""
+def by_size(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``BATCH_CHARS`` characters."""
     start = 0
     while start < len(texts):
         end, room = start, BATCH_CHARS
         while end < len(texts) and room > 0:
             room -= len(texts[end])
             end += 1
-        words = [model.marked(t) for t in texts[start:end]]
-        table = model.encode_words(set().union(*words))
-        for one in words:
-            yield np.fromiter((i for w in one for i in table[w]), dtype=np.int32)
+        yield texts[start:end]
         start = end
 
 
+def encode_texts(model: PieceModel, texts: list[str]) -> list[np.ndarray]:
+    """Piece ids of each text; words of earlier texts are remembered up to a bounded number."""
+    words = [model.marked(t) for t in texts]
+    if len(model.known) > KNOWN_WORDS:
+        model.known.clear()
+    model.known |= model.encode_words(set().union(*words).difference(model.known))
+    return [np.fromiter(chain.from_iterable(map(model.known.__getitem__, one)), dtype=np.int32) for one in words]
+
+
 def piece_ids(docs: DataFrame, model_file: str) -> Column:
     """An array column of ``docs``: the piece ids of each whole text, as the library gives them.
 
@@ -159,7 +188,8 @@ def piece_ids(docs: DataFrame, model_file: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(encode_texts(load_pieces(model_file), texts.tolist())), dtype=object)
+        model = load_pieces(model_file)
+        return pd.Series([ids for part in by_size(texts.tolist()) for ids in encode_texts(model, part)], dtype=object)
 
     return encode(F.coalesce(docs["text"], F.lit("")))
 
@@ -170,7 +200,7 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         model = load_pieces(model_file)
-        return pa.array([None if one is None else model.decode(one) for one in lists.to_pylist()], pa.string())
+        return pa.array([model.decode(one.values.to_numpy().tolist()) if one.is_valid else None for one in lists], pa.string())
 
     return decode(ids)
 
@@ -185,9 +215,20 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     ``restored`` is false only for texts that contain the space mark itself, which decodes to a
     space.
     """
-    encoded = docs.select("*", piece_ids(docs, model_file).alias("piece_ids"))
-    restored = decode_pieces(F.col("piece_ids"), model_file) == F.coalesce(docs["text"], F.lit(""))
-    return encoded.select("*", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+
+    # One function for both steps, so that a task needs a single Python process and vocabulary.
+    # Results leave in small batches, as those of a whole input batch are large.
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = load_pieces(model_file)
+        for texts in batches:
+            for part in by_size(texts.tolist()):
+                ids = encode_texts(model, part)
+                yield pd.DataFrame({"piece_ids": ids, "restored": [model.decode(i.tolist()) == t for i, t in zip(ids, part)]})
+
+    encoded = docs.withColumn("__encoded", encode(F.coalesce(docs["text"], F.lit(""))))
+    ids = F.col("__encoded.piece_ids")
+    return encoded.select(*docs.columns, ids.alias("piece_ids"), F.size(ids).alias("n_pieces"), F.col("__encoded.restored").alias("restored"))
 
 
 def encoded_corpus(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,7 @@ def test_random_strings_follow_the_library():
     texts = ["".join(rng.choices("aeinrstTh ▁.,-éß\n0", k=rng.randint(1, 40))) for _ in range(3000)]
     model = pe.load_pieces(pe.model_path())
     assert [ids.tolist() for ids in pe.encode_texts(model, texts)] == library.encode(texts)
+    assert [t for part in pe.by_size(texts) for t in part] == texts
 
 
 def test_empty_table(spark):
