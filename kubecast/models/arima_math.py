@@ -18,6 +18,7 @@ import numpy as np
 BLOCK = 64  # steps of the moving-average filter taken together
 GRID = {0: (), 1: np.linspace(-0.96, 0.96, 13), 2: np.linspace(-0.97, 0.97, 9)}
 STARTS = 6  # grid points that are refined
+FIRST_STEPS = 8  # after which only the two best go on
 LIMIT = 1 - 1e-6  # of a partial autocorrelation
 
 
@@ -89,7 +90,11 @@ class Problem:
     def given_theta(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
         """The least cost for these moving-average coefficients, and its constant and phi."""
         filtered = ma_filter(np.column_stack([self.target, self.inputs]), theta)
-        beta = np.linalg.lstsq(filtered[:, 1:], filtered[:, 0], rcond=None)[0]
+        if self.q:  # a start to refine: the small normal equations are exact enough
+            products = filtered.T @ filtered
+            beta = np.linalg.lstsq(products[1:, 1:], products[1:, 0], rcond=None)[0]
+        else:
+            beta = np.linalg.lstsq(filtered[:, 1:], filtered[:, 0], rcond=None)[0]
         e = filtered[:, 0] - filtered[:, 1:] @ beta
         return float(e @ e), beta
 
@@ -142,7 +147,8 @@ class Problem:
         if not self.q and is_stationary(grid[0][1][self.k:]):
             return grid[0][1], np.zeros(0)
         starts = [np.r_[b[:self.k], np.arctanh(np.r_[partials(b[self.k:]), r] / LIMIT)] for _, b, r in grid[:STARTS]]
-        return self.split(min((self.refined(x) for x in starts), key=lambda found: found[0])[1])
+        ahead = sorted((self.refined(x, FIRST_STEPS) for x in starts), key=lambda found: found[0])
+        return self.split(min((self.refined(x) for _, x in ahead[:2]), key=lambda found: found[0])[1])
 
 
 def fit(y, p: int, d: int, q: int) -> dict:
