@@ -25,7 +25,7 @@ from kubecast.llm.texts import documents, sorted_groups
 
 GRAM = 64
 STRETCH = 1 << 22  # bytes of one text looked at together
-ROOM = 1 << 21  # bytes whose suffixes are ordered together, if no single group is larger
+ROOM = 65_000  # bytes whose suffixes are ordered together, if no single group is larger: ranks take 16 bits
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -98,7 +98,8 @@ def anchored_runs(data: bytes, length: int) -> Iterator[tuple[np.ndarray, np.nda
 def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Ranks of the ``length``-byte strings at ``starts`` in alphabetical order; equal strings share one.
 
-    Doubles the ranked prefix until two overlapping halves cover the length.
+    Ranks of longer and longer prefixes are sorted, each made of as many shorter ones as fit a
+    64-bit number; the last ones overlap to end exactly at the length.
     """
 
     def dense(keys: np.ndarray) -> np.ndarray:
@@ -108,16 +109,19 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarra
         ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
         return ranks
 
-    padded = np.append(data, np.zeros(length, dtype=np.uint8))
-    ranks, size = padded.astype(np.uint64), 1
-    while 2 * size <= min(8, length):
-        ranks = ranks[:-size] << np.uint64(8 * size) | ranks[size:]
-        size *= 2
-    ranks = dense(ranks)
-    while 2 * size <= length:
-        ranks = dense(ranks[:-size] << np.uint64(32) | ranks[size:])
-        size *= 2
-    return dense(ranks[starts] << np.uint64(32) | ranks[starts + length - size])
+    ranks, size, bits = np.append(data, np.zeros(length, dtype=np.uint8)).astype(np.uint64), 1, 8
+    while True:
+        fit = 64 // bits
+        last = length <= size * fit
+        offsets = [*range(0, length - size, size), length - size] if last else range(0, size * fit, size)
+        at = starts if last else np.arange(len(ranks) - offsets[-1])
+        keys = np.zeros(len(at), dtype=np.uint64)
+        for offset in offsets:
+            keys = keys << np.uint64(bits) | ranks[at + offset]
+        ranks = dense(keys)
+        if last:
+            return ranks
+        size, bits = size * fit, (len(data) + length).bit_length()
 
 
 def earlier_matches(ranks: np.ndarray) -> np.ndarray:
@@ -186,6 +190,27 @@ def cut_pieces(texts: pa.Table, common: pa.Table, length: int, keep_first: bool)
     return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], PIECES)
 
 
+def without_twins(rows: list[dict], length: int, keep_first: bool) -> tuple[list[dict], list[list]]:
+    """The different pieces around one anchor, and spans of the pieces that equal an earlier one.
+
+    A piece with a twin is repeated as a whole.  If it is the only one, nothing is left to match.
+    """
+    first: dict[bytes, dict] = {}
+    spans = []
+    for row in sorted(rows, key=lambda r: (r["ref"], r["mark"], r["begin"])):
+        known = first.setdefault(row["piece"], row)
+        whole = lambda r: {"begin": r["begin"], "end": r["begin"] + len(r["piece"])}
+        if known is not row:
+            spans.append([row["mark"], -1, row["ref"], row["mark"], None, None, [whole(row)]])
+            if not keep_first:
+                known["spans"] = [whole(known)]
+    left = list(first.values())
+    if len(left) == 1 and left[0]["spans"] and left[0]["parts"] == 1:
+        row = left.pop()
+        spans.append([row["mark"], -1, row["ref"], row["mark"], None, None, row["spans"]])
+    return left, spans
+
+
 def match_pieces(rows: list[dict], length: int, keep_first: bool) -> pa.RecordBatch:
     """Spans of the strings that match inside these pieces.
 
@@ -271,15 +296,21 @@ def repeated_spans(texts: DataFrame, length: int = 400, keep_first: bool = True,
 
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
+        room = ROOM
         for one in sorted_groups(batches, ["anchor", "part"]):
             rows = one.to_pylist()
             if rows[0]["part"] < 0:
                 yield _batch([[r["anchor"], -1, r["ref"], r["mark"], None, None, r["spans"]] for r in rows])
                 continue
-            if held and sum(len(r["piece"]) for r in held + rows) > ROOM:
+            rows, spans = without_twins(rows, length, keep_first)
+            if spans:
+                yield _batch(spans)
+            size = sum(len(r["piece"]) for r in rows)
+            if held and room < size:
                 yield match_pieces(held, length, keep_first)
-                held = []
+                held, room = [], ROOM
             held += rows
+            room -= size
         if held:
             yield match_pieces(held, length, keep_first)
 

@@ -71,3 +71,14 @@ def test_long_texts_are_read_in_stretches(monkeypatch):
 
 def test_empty_table(spark):
     assert rt.remove_repeated_text(docs(spark, [])).count() == 0
+
+
+def test_suffix_ranks_follow_the_alphabet():
+    rng = np.random.default_rng(23)
+    for size, length in ((300, 5), (300, 8), (300, 37), (70_000, 400)):
+        data = rng.integers(97, 99, size).astype(np.uint8)
+        data[size // 2 :] = data[: size - size // 2]
+        starts = np.arange(0, size - length, 7)
+        strings = [data[i : i + length].tobytes() for i in starts]
+        place = {s: i for i, s in enumerate(sorted(set(strings)))}
+        assert rt.suffix_ranks(data, starts, length).tolist() == [place[s] for s in strings]
