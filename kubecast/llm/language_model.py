@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -110,22 +111,28 @@ class Lattice:
         """How often each piece is expected in words that each group saw ``times`` times."""
         counts = np.zeros_like(self.weights)
         counts[-1] = times.sum(axis=0)
-        for at, points in self._same_length([MARK + w for w in words]):
-            edges: list = []
-            reach = self._forward(points, edges)
-            length = points.shape[1]
-            with np.errstate(divide="ignore"):
-                rest = np.full_like(reach, -np.inf)
-                rest[length] = np.log(times[at]) - reach[length]
-            for start in range(length - 1, -1, -1):
-                for end, rows, pieces in edges[start]:
-                    path = rest[end, rows] + self.weights[pieces]
-                    rest[start, rows] = np.logaddexp(rest[start, rows], path)
-                    share = np.exp(path + reach[start, rows])
-                    for g in range(self.groups):
-                        counts[:, g] += np.bincount(pieces, weights=share[:, g], minlength=len(counts))
-                lost = np.flatnonzero(rest[start, :, 0] == -np.inf)
-                rest[start, lost] = rest[start + 1, lost] + self.weights[-2]
+        for g in range(self.groups):  # most words belong to one group
+            seen = np.flatnonzero(times[:, g])
+            one = copy(self)
+            one.weights, one.groups = self.weights[:, g : g + 1], 1
+            for at, points in self._same_length([MARK + words[i] for i in seen]):
+                counts[:, g] += one._expected(points, times[seen[at], g : g + 1])
+        return counts
+
+    def _expected(self, points: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Expected pieces of words of equal length in a single group."""
+        counts, edges = np.zeros(len(self.weights)), []
+        reach = self._forward(points, edges)
+        length = points.shape[1]
+        rest = np.full_like(reach, -np.inf)
+        rest[length] = np.log(times) - reach[length]
+        for start in range(length - 1, -1, -1):
+            for end, rows, pieces in edges[start]:
+                path = rest[end, rows] + self.weights[pieces]
+                rest[start, rows] = np.logaddexp(rest[start, rows], path)
+                counts += np.bincount(pieces, weights=np.exp(path + reach[start, rows])[:, 0], minlength=len(counts))
+            lost = np.flatnonzero(rest[start, :, 0] == -np.inf)
+            rest[start, lost] = rest[start + 1, lost] + self.weights[-2]
         return counts
 
 
@@ -144,7 +151,7 @@ def first_weights(model_file: str, groups: int) -> tuple[list[str], np.ndarray]:
     its rank.
     """
     model = load_pieces(model_file)
-    by_score = [1 / (10 - model.scores[p]) for p in model.ids]
+    by_score = [1 / (10 + model.ranks[p]) for p in model.ids]
     counts = np.array([*by_score, 0.0, sum(by_score) / 4])
     return list(model.ids), normalised(np.repeat(counts[:, None], groups, axis=1))
 
