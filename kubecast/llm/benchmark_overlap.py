@@ -114,14 +114,16 @@ class Items:
         out = []
         for item, matches in pairs.items():
             item_id, length, own = self.items[item]
-            share, changed = self._best_place(matches, length, own, slots)
-            if share >= least and not (changed and 2 * len(own) > length):  # mostly values: they must agree
-                out.append((item_id, share, changed))
+            share, same = self._best_place(matches, length, own, slots, least)
+            if share >= least:
+                out.append((item_id, share, not same))
         return out
 
-    def _best_place(self, matches: list[tuple[int, int]], length: int, own: dict[int, str], slots: dict[int, str]) -> tuple[float, bool]:
-        """The largest consistent share of an item's words found within one stretch of its length."""
-        best = (0.0, False)
+    def _best_place(
+        self, matches: list[tuple[int, int]], length: int, own: dict[int, str], slots: dict[int, str], least: float
+    ) -> tuple[float, bool]:
+        """The largest consistent share of an item's words found within one stretch of its length, and whether its values are the same."""
+        best = (-1.0, False)
         drift = max(2, length // 5)  # words that may be missing or added inside
         by_shift = sorted((at - place, place, at) for at, place in matches)
         first = 0
@@ -134,29 +136,48 @@ class Items:
                     del shifts[by_shift[first][1]]
                 first += 1
             final = last + 1 == len(by_shift) or by_shift[last + 1][0] != shift
-            if final and min(length, len(shifts) * self.window) > best[0] * length:
-                covered = {p + i for p in shifts for i in range(self.window)}
-                if len(covered) > best[0] * length:
-                    consistent, changed = consistent_values(by_shift[first : last + 1], self.window, own, slots)
-                    if consistent:
-                        best = (len(covered) / length, changed)
+            if final and min(length, len(shifts) * self.window) >= max(least, best[0]) * length and best != (1.0, True):
+                words, same = aligned_words(by_shift[first : last + 1], self.window, own, slots)
+                if same or 2 * len(own) <= length:  # mostly values: they must agree
+                    best = max(best, (words / length, same))
         return best
 
 
-def consistent_values(matches: list[tuple[int, int, int]], window: int, own: dict[int, str], slots: dict[int, str]) -> tuple[bool, bool]:
-    """Whether values map one to one between item and document, and whether any differs."""
+def aligned_words(matches: list[tuple[int, int, int]], window: int, own: dict[int, str], slots: dict[int, str]) -> tuple[int, bool]:
+    """How many words of an item these matches (shift, place, at) align consistently, and whether all values are the same.
+
+    Repeated phrases and lists of numbers match their neighbours as well.  So every word of the
+    item is given one word of the document, and the reverse: long runs of matches choose first,
+    those with more equal values before others.  If the values of the first run do not map one
+    to one, nothing is aligned; later runs that contradict it are left out.
+    """
+    runs: list[list[int]] = []
+    for shift, place, _ in matches:
+        if runs and runs[-1][0] == shift and place <= runs[-1][2]:
+            runs[-1][2] = place + window
+        else:
+            runs.append([shift, place, place + window])
+
+    def rank(run: list[int]) -> tuple[int, int]:
+        shift, begin, end = run
+        return begin - end, -sum(p in own and own[p] == slots.get(p + shift) for p in range(begin, end))
+
+    taken: set[int] = set()
+    used: set[int] = set()
     forward: dict[str, str] = {}
     back: dict[str, str] = {}
-    changed = False
-    for _, place, at in matches:
-        for i in range(window):
-            value = own.get(place + i)
-            if value is not None:
-                other = slots.get(at + i, "")
-                if forward.setdefault(value, other) != other or back.setdefault(other, value) != value:
-                    return False, True
-                changed |= value != other
-    return True, changed
+    for shift, begin, end in sorted(runs, key=rank):
+        free = [p for p in range(begin, end) if p not in taken and p + shift not in used]
+        values = {(own[p], slots.get(p + shift, "")) for p in free if p in own}
+        one_to_one = len(dict(values)) == len({other for _, other in values}) == len(values)
+        if one_to_one and all(forward.get(v, o) == o and back.get(o, v) == v for v, o in values):
+            taken.update(free)
+            used.update(p + shift for p in free)
+            forward.update(values)
+            back.update((o, v) for v, o in values)
+        elif not taken:
+            break
+    return len(taken), all(v == o for v, o in forward.items())
 
 
 def _search(sent: Broadcast, window: int, least: float):

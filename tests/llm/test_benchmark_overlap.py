@@ -24,6 +24,22 @@ def test_reparameterised_items_need_consistent_values(spark):
     assert found[2]["items"][0]["changed"]
 
 
+def test_verbatim_items_that_repeat_a_phrase_or_list_numbers(spark):
+    rng = random.Random(11)
+    items = [
+        "What comes next in the sequence 2 4 8 16 32 64 ?",
+        "Today Anna has 3 apples and Boris has 5 apples and Clara has 8 apples and Doris has 9 apples. How many apples are there?",
+        "1 2 3 4 5 6 7 8 9 10",
+    ]
+    around = lambda text: f"{prose(rng, 50)} 0 {text} 11 {prose(rng, 50)}"
+    longer = items[1].replace("and Clara", "and also Clara")  # a word more between two equal phrases
+    other = items[2].replace("10", "12")  # mostly numbers, and not the same ones
+    found = search(spark, list(enumerate(map(around, [*items, longer, other]))), list(enumerate(items)))
+    assert {i: [(x.item_id, x.changed) for x in r["items"]] for i, r in found.items()} == {
+        0: [(0, False)], 1: [(1, False)], 2: [(2, False)], 3: [(1, False)], 4: []
+    }
+
+
 def test_near_copies_and_blocks_of_items(spark):
     rng = random.Random(10)
     items = [(i, prose(rng, 30)) for i in range(40)]
