@@ -180,8 +180,9 @@ def cut_pieces(texts: pa.Table, common: pa.Table, length: int, keep_first: bool)
             for i in np.flatnonzero(wanted[near] == own).tolist():
                 begin, end = int(first[i]), int(last[i]) + length
                 piece, anchor, split = data[begin:end], int(own[i]), int(parts[near[i]])
-                known = pieces.setdefault((anchor, hashlib.sha256(piece).digest()), [anchor, mark % split, split, ref, mark, begin, piece, []])
-                if known[3:6] != [ref, mark, begin]:
+                new = [anchor, mark % split, split, ref, mark, begin, piece, []]
+                known = pieces.setdefault((anchor, hashlib.sha256(piece).digest()), new)
+                if known is not new:  # rows that repeat id and text have equal places
                     copies.append([mark, -1, 0, ref, mark, None, None, [{"begin": begin, "end": end}]])
                     if not keep_first:
                         known[7] = [{"begin": known[5], "end": known[5] + len(piece)}]

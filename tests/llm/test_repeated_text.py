@@ -52,6 +52,13 @@ def test_repeated_rows_and_null_ids(spark):
     assert sorted(bytes(r.kept) for r in first) == sorted([b"", b"", b"other", (text + "x").encode()])
 
 
+def test_two_equal_rows_alone_lose_their_text(spark):
+    text, other = (prose(random.Random(seed), 30) for seed in (25, 26))
+    rows = [(1, text), (1, text), (None, other), (None, other)]
+    every = rt.remove_repeated_text(docs(spark, rows), 40, keep_first=False).collect()
+    assert [bytes(r.kept) for r in every] == [b""] * 4
+
+
 def test_earlier_matches_of_equal_ranks():
     rng = np.random.default_rng(19)
     for _ in range(50):
