@@ -75,6 +75,11 @@ class Template:
         return ids, slots
 
 
+def plain_words(text: str) -> tuple[str, ...]:
+    """The words of a text in lower case, without the punctuation around them."""
+    return tuple(w.strip(EDGES).lower() for w in text.split())
+
+
 def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     """One hash per window of ``size`` template words; none for shorter texts."""
     if len(ids) < size:
@@ -93,7 +98,11 @@ class Items:
         self.window = window
         template, where = Template(), defaultdict(list)
         self.items = []
+        self.short: dict[int, dict[tuple[str, ...], list[int]]] = defaultdict(lambda: defaultdict(list))
         for item_id, text in rows:
+            words = plain_words(text)
+            if len(words) < window and any(words):
+                self.short[len(words)][words].append(item_id)
             ids, slots = template.read(text)
             for at, h in enumerate(window_hashes(ids, window).tolist()):
                 where[h].append((len(self.items), at))
@@ -101,6 +110,15 @@ class Items:
         self.where = dict(where)
         self.hashes = np.sort(np.fromiter(self.where, dtype=np.uint64, count=len(self.where)))
 
+    def verbatim(self, text: str) -> list[tuple[int, float, bool]]:
+        """The items shorter than a window that a text holds word by word, as ``contained`` gives them."""
+        words = plain_words(text) if self.short else ()
+        found = set()
+        for size, known in self.short.items():
+            for own in set(zip(*(words[i:] for i in range(size)))) & known.keys():
+                found.update(known[own])
+        return [(item_id, 1.0, False) for item_id in found]
+
     def contained(self, ids: np.ndarray, slots: dict[int, str], least: float) -> list[tuple[int, float, bool]]:
         """(item_id, covered share, values changed) of the items that a document contains."""
         windows = window_hashes(ids, self.window)
@@ -187,7 +205,7 @@ def _search(sent: Broadcast, window: int, least: float):
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table, template = Items(sent.value, window), Template()
         for texts in batches:
-            yield pd.Series([table.contained(*template.read(t), least) for t in texts], dtype=object)
+            yield pd.Series([table.contained(*template.read(t), least) + table.verbatim(t) for t in texts], dtype=object)
 
     return search
 
@@ -197,7 +215,7 @@ def benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, leas
 
     An item (``item_id``, ``text``) is contained if windows of ``window`` template words cover
     at least ``least`` of it in one place with consistent values.  Items shorter than one
-    window, null ones included, are too general to search for.  Repeated items are searched
+    window are contained if all their words follow each other unchanged; null and empty ones never are.  Repeated items are searched
     once; null and empty documents contain nothing.
 
     The items are sent to the tasks in blocks of ``block``, so what a task holds stays bounded

@@ -40,6 +40,12 @@ def test_verbatim_items_that_repeat_a_phrase_or_list_numbers(spark):
     }
 
 
+def test_items_shorter_than_a_window_are_found_verbatim(spark):
+    rows = [(1, "ka lo Name three primes. mi"), (2, "ka name four primes lo"), (3, "what is 7 + 5"), (4, "is 12")]
+    found = search(spark, rows, [(1, "Name three primes."), (2, "7 + 5?"), (3, "?"), (4, None), (5, "is 13")])
+    assert {i: [x.item_id for x in r["items"]] for i, r in found.items()} == {1: [1], 2: [], 3: [2], 4: []}
+
+
 def test_near_copies_and_blocks_of_items(spark):
     rng = random.Random(10)
     items = [(i, prose(rng, 30)) for i in range(40)]
