@@ -9,11 +9,11 @@ parse (numbers, lists, null) and as text otherwise.
 import argparse
 import json
 
-from kubecast.plans import blocks, datasets, forecasting, jobs, records, samples
+from kubecast.plans import blocks, capacity, datasets, forecasting, jobs, records, samples, signals
 from kubecast.session import build_session
 from kubecast.streaming import jobs as streams
 
-MODULES = (records, samples, datasets, blocks, forecasting, jobs, streams)
+MODULES = (records, samples, datasets, blocks, forecasting, jobs, capacity, signals, streams)
 
 
 def available_jobs() -> dict:

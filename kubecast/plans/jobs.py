@@ -10,12 +10,12 @@ from kubecast.functions.times import ms_to_second
 from kubecast.models import additive, arima, materialize, recurrent, store
 from kubecast.operators import features, records as rec, samples as smp
 from kubecast.plans.blocks import ingest_blocks
-from kubecast.operators.splits import score_mse, with_splits
+from kubecast.operators.splits import assign_splits, score_mse, with_splits
 from kubecast.plans.records import DEFAULT_CONTAINER, DEFAULT_METRIC, DEFAULT_NAMESPACE, DEFAULT_WORKLOAD
 from kubecast.schema import LABEL_COLUMNS
 from kubecast.session import job_dir
 from kubecast.sources import tables
-from kubecast.sources.files import read_series_json
+from kubecast.sources.files import read_samples, read_series_json, write_samples
 
 FAMILIES = ("arima", "additive", "lstm")
 SAMPLE_COLUMNS = ["date_col", "ts_ms", "values", "container"]
@@ -61,34 +61,39 @@ def prepare_samples(records: DataFrame, namespace: str = DEFAULT_NAMESPACE, pref
 def prepare_dataset(spark: SparkSession, tables_dir: str, namespace: str = DEFAULT_NAMESPACE,
                     prefix: str = DEFAULT_WORKLOAD, level: str = "app", container: str | None = DEFAULT_CONTAINER,
                     metric: str = DEFAULT_METRIC, pod: str | None = None, feature_type: str | None = "cpu",
-                    out_dir: str | None = None) -> DataFrame:
-    """Prepare one stored data set from the series records, write it with a manifest row.
-
-    The samples are written as Parquet to ``<out_dir>/samples/dataset=<name>/metric=<metric>``,
-    so the folder reads as one partitioned table.  A rerun replaces its data set, also when
-    nothing is left of it, and leaves others alone.  The manifest row (metric, namespace,
-    prefixes, level, feature type, first and last time, rows, selected records rejected for
+                    out_dir: str | None = None, by: str | None = None) -> DataFrame:
+    """Prepare stored data sets from the series records and write them with a manifest.
+
+    All selected samples are one data set, or one per value of the label ``by`` (such as
+    'metric_id').  They are written as Parquet to ``<out_dir>/samples/dataset=<name>/metric=<metric>``
+    with their ``dataset_id``, so the folder reads as one partitioned table and
+    ``train_saved_dataset`` trains from it.  A rerun replaces its data sets, also when nothing is
+    left of them, and leaves others alone.  The manifest (dataset_id, metric, namespace, prefixes,
+    level, feature type, label value, first and last time, rows, selected records rejected for
     ragged arrays) goes to ``<out_dir>/manifest``.  Returns the stored samples.
     """
     out = out_dir or job_dir(spark, "datasets")
-    name = "|".join(str(x) for x in (metric, namespace, prefix, level, container or "", pod or "", feature_type or "none"))
+    name = "|".join(str(x) for x in (metric, namespace, prefix, level, container or "", pod or "", feature_type or "none", *([by] if by else [])))
     ragged = Observation("ragged_records")
     samples = prepare_samples(tables.series_records(spark, tables_dir), namespace, prefix, level, container, metric, pod,
-                              feature_type, observe=ragged)
+                              feature_type, keep=[by] if by else (), observe=ragged)
+    label = F.col(by) if by else F.lit(None).cast("string")
+    dataset_id = F.xxhash64(F.lit(name), label)
     folder = f"dataset={quote(name, safe='')}"
     stored = f"{out}/samples/{folder}/metric={quote(metric, safe='')}"
-    samples.write.mode("overwrite").parquet(stored)
-    written = spark.read.schema(SAMPLE_SCHEMA).parquet(stored)
-    manifest = written.agg(F.count(F.lit(1)).alias("rows"), F.min("date_col").alias("first_ts"),
-                           F.max("date_col").alias("last_ts")).select(
-        F.lit(metric).alias("metric"), F.lit(namespace).alias("namespace"),
-        F.lit(prefix).alias("pod_prefix"), F.lit(pod).cast("string").alias("extra_pod_prefix"),
+    write_samples(samples.select(dataset_id.alias("dataset_id"), label.alias("label"), *SAMPLE_COLUMNS), stored, partition_by=(), whole=True)
+    written = spark.read.schema(f"dataset_id long, label string, {SAMPLE_SCHEMA}").parquet(stored)
+    groups = written.groupBy("dataset_id", "label") if by else written.groupBy()
+    manifest = groups.agg(F.count(F.lit(1)).alias("rows"), F.min("date_col").alias("first_ts"),
+                          F.max("date_col").alias("last_ts")).select(
+        (F.col("dataset_id") if by else dataset_id).alias("dataset_id"), F.lit(metric).alias("metric"),
+        F.lit(namespace).alias("namespace"), F.lit(prefix).alias("pod_prefix"), F.lit(pod).cast("string").alias("extra_pod_prefix"),
         F.lit(level).alias("level"), F.lit(feature_type).cast("string").alias("feature_type"),
-        "first_ts", "last_ts", "rows",
+        (F.col("label") if by else label).alias("label"), "first_ts", "last_ts", "rows",
         F.lit(ragged.get.get("ragged_records", 0)).cast("long").alias("rejected_records"),
         F.current_timestamp().alias("created_at"))
     manifest.write.mode("overwrite").parquet(f"{out}/manifest/{folder}")
-    return written
+    return written.select(*SAMPLE_COLUMNS)
 
 
 def fit_family(prepared: DataFrame, family: str, epochs: int = 1, target: str = "values"):
@@ -154,19 +159,49 @@ def apply_saved_models(spark: SparkSession, tables_dir: str, models_dir: str | N
 
 def train_saved_dataset(spark: SparkSession, tables_dir: str, family: str = "arima",
                         models_dir: str | None = None, epochs: int = 1, dataset_id: int | None = None,
-                        target: str = "values") -> DataFrame:
+                        target: str = "values", saved: str | None = None) -> DataFrame:
     """Back-test the chosen family on the stored data sets; scores per data set, models persisted.
 
-    ``dataset_id`` picks one data set, by default all are trained.  Every data set is trained on its stored values, whatever feature type it was built with;
-    the manifest's metric, level and feature type label the result.
+    The data sets are those of ``tables_dir``, or with ``saved`` those that ``prepare_dataset``
+    wrote under that folder.  ``dataset_id`` picks one, by default all are trained.  Every data set
+    is trained on its stored values, whatever feature type it was built with; the manifest's
+    metric, level and feature type label the result.
     """
     path = models_dir or job_dir(spark, "models", fresh=True)
-    prepared = tables.prepared_samples(spark, tables_dir)
+    prepared = read_samples(spark, f"{saved}/samples") if saved else tables.prepared_samples(spark, tables_dir)
+    manifest = spark.read.parquet(f"{saved}/manifest") if saved else tables.datasets(spark, tables_dir)
     if dataset_id is not None:
         prepared = prepared.filter(F.col("dataset_id") == dataset_id)
     result = train_models(prepared, family, path, epochs, target)
-    manifest = tables.datasets(spark, tables_dir).select("dataset_id", "metric", "level", "feature_type")
-    return result.join(manifest, "dataset_id", "left")
+    return result.join(manifest.select("dataset_id", "metric", "level", "feature_type"), "dataset_id", "left")
+
+
+def forecast_saved(spark: SparkSession, saved: str, family: str = "arima") -> DataFrame:
+    """Forecast the test and holdout spans of every data set that ``prepare_dataset`` saved.
+
+    Reads only the saved samples and their manifest.  The order or settings are chosen on the test
+    span, and every forecast starts from the end of training.  Models, and errors of both spans,
+    are written to ``models`` and ``scores`` beside the samples.  One row per sample, with the
+    label value of its data set; yhat is NULL in training and where no model can be fitted.
+    """
+    prepared = read_samples(spark, f"{saved}/samples", times="milliseconds")
+    samples = materialize(assign_splits(prepared, "cumulative"))
+    models, preds = _span_forecasts(samples.drop("container"), family)
+    preds = materialize(preds)
+    store.write_models(models, f"{saved}/models")
+    score_mse(preds, y="y").write.mode("overwrite").parquet(f"{saved}/scores/kind={family}")
+    labels = spark.read.parquet(f"{saved}/manifest").select("dataset_id", "label")
+    return samples.join(preds.select("dataset_id", "pos", "yhat"), ["dataset_id", "pos"], "left").join(labels, "dataset_id").select(
+        "label", F.col("pos").cast("long").alias("pos"), F.date_trunc("second", "date_col").cast("timestamp_ntz").alias("date_col"),
+        "values", "container", "split", "yhat")
+
+
+def train_from_path(spark: SparkSession, tables_dir: str, family: str = "arima", container: str = DEFAULT_CONTAINER,
+                    out_dir: str | None = None) -> DataFrame:
+    """Save a workload's samples as one data set per container, then train each from the saved path."""
+    out = out_dir or job_dir(spark, "saved_datasets", fresh=True)
+    prepare_dataset(spark, tables_dir, container=container, by="metric_id", out_dir=out)
+    return forecast_saved(spark, out, family).withColumnRenamed("label", "metric_id")
 
 
 SERIES_LABELS = [c for c in LABEL_COLUMNS if c != "metric___name__"]

@@ -46,6 +46,18 @@ SERIES_RECORDS = T.StructType(
     ]
 )
 
+# What the cluster-state exporter reports of containers' resource limits.
+LIMIT_RECORDS = T.StructType(
+    [
+        T.StructField(c, T.StringType())
+        for c in [
+            "file_name", "metric___name__", "metric_namespace", "metric_pod", "metric_container", "metric_uid", "metric_node",
+            "metric_resource", "metric_unit", "metric_instance", "metric_job",
+        ]
+    ]
+    + SERIES_RECORDS.fields[-2:]
+)
+
 DUMP_LINES = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -88,6 +100,7 @@ DATASETS = T.StructType(
 TABLE_SCHEMAS = {
     "series_records": SERIES_RECORDS,
     "soak_records": SERIES_RECORDS,
+    "limit_records": LIMIT_RECORDS,
     "dump_lines": DUMP_LINES,
     "blocks": BLOCKS,
     "prepared_samples": PREPARED_SAMPLES,

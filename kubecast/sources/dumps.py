@@ -21,6 +21,7 @@ LINE_SCHEMA = T.StructType(
         T.StructField("values", T.ArrayType(T.StringType())),
     ]
 )
+WRAPPED_SCHEMA = T.StructType([T.StructField("line", LINE_SCHEMA)])
 STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Accepted value text: the special names and plain decimal numbers.
@@ -34,20 +35,20 @@ def is_candidate(line: Column) -> Column:
     return line.rlike(r"^\s*\{")
 
 
-def _objects(lines: DataFrame) -> DataFrame:
-    """Candidate lines with their labels (name -> JSON value): NULL unless the line is one object with a metric object.
+def _parse(lines: DataFrame) -> DataFrame:
+    """Candidate lines with their arrays and labels (name -> JSON value).
 
-    The line is read as the first of two array elements.  Anything after the object either
-    breaks the array or changes its length.
+    Labels are NULL unless the line is exactly one object with a metric object.  The line is read
+    twice, as the first of two array elements and as the only field of an object.  Text after the
+    object may close the array or add a field, but never passes for both.
     """
     cand = lines.filter(is_candidate(F.col("line")))
-    whole = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(",0]")), "array<variant>", STRICT_JSON)
-    metric = F.try_variant_get(F.get("__whole", F.lit(0)), "$.metric", "map<string,variant>")
-    return cand.withColumn("__whole", whole).withColumn("__labels", F.when(F.size("__whole") == 2, metric)).drop("__whole")
-
-
-def _parse(lines: DataFrame) -> DataFrame:
-    return _objects(lines).withColumn("__j", F.from_json("line", LINE_SCHEMA, STRICT_JSON))
+    element = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(",0]")), "array<variant>", STRICT_JSON)
+    field = F.from_json(F.concat(F.lit('{"line":'), F.col("line"), F.lit("}")), WRAPPED_SCHEMA, STRICT_JSON)
+    metric = F.try_variant_get(F.get("__element", F.lit(0)), "$.metric", "map<string,variant>")
+    parsed = cand.withColumn("__element", element).withColumn("__j", field["line"])
+    one = (F.size("__element") == 2) & F.col("__j").isNotNull()
+    return parsed.withColumn("__labels", F.when(one, metric)).drop("__element")
 
 
 def _labels_ok() -> Column:
@@ -113,7 +114,7 @@ def label_names(lines: DataFrame) -> DataFrame:
     Returns label, column (the flattened column name) and lines, the number of lines holding
     the label.  The arrays of a line play no part here.
     """
-    keys = _objects(lines).select(F.explode(F.map_keys("__labels")).alias("label"))
+    keys = _parse(lines).select(F.explode(F.map_keys("__labels")).alias("label"))
     return keys.groupBy("label").agg(F.count(F.lit(1)).alias("lines")).select(
         "label", F.concat(F.lit("metric_"), F.col("label")).alias("column"), "lines"
     )

@@ -68,21 +68,24 @@ def read_block_meta(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_samples(spark: SparkSession, path: str, nanosecond_times: bool = False) -> DataFrame:
-    """A stored sample table (dataset_id, date_col, values, container).
+def read_samples(spark: SparkSession, path: str, times: str = "seconds") -> DataFrame:
+    """A stored sample table (dataset_id, date_col, values, container), in one folder or partitioned.
 
-    Tables written by pandas may store date_col as nanoseconds since the epoch; with
-    ``nanosecond_times`` the column is read as a long and converted to a UTC timestamp.
+    ``times`` says what the table holds: 'seconds' reads date_col as it is; 'milliseconds' takes
+    it from ts_ms, which tables written by this library hold as well; 'nanoseconds' is for tables
+    written by pandas, with date_col as a long since the epoch.
     """
-    if not nanosecond_times:
-        return spark.read.schema(PREPARED_SAMPLES).parquet(path)
-    raw = spark.read.schema("dataset_id long, date_col long, values double, container string").parquet(path)
-    return raw.withColumn(
-        "date_col", F.timestamp_add("MICROSECOND", F.floor(F.col("date_col") / 1000),
-                                    F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")))
-
-
-def write_samples(samples: DataFrame, path: str, partition_by=("metric",), compression: str = "snappy") -> None:
-    """Write a sample table as Parquet, replacing only the partitions it writes."""
-    (samples.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if times == "seconds":
+        return spark.read.schema(PREPARED_SAMPLES).parquet(path).select(*PREPARED_SAMPLES.names)
+    column = {"milliseconds": "ts_ms", "nanoseconds": "date_col"}[times]
+    raw = spark.read.schema(f"dataset_id long, {column} long, values double, container string").parquet(path)
+    micros = F.col(column) * 1000 if times == "milliseconds" else F.floor(F.col(column) / 1000)
+    time = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return raw.select("dataset_id", time.alias("date_col"), "values", "container")
+
+
+def write_samples(samples: DataFrame, path: str, partition_by=("metric",), compression: str = "snappy",
+                  whole: bool = False) -> None:
+    """Write a sample table as Parquet, replacing only the partitions it writes, or the ``whole`` table."""
+    (samples.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .option("compression", compression).partitionBy(*partition_by).parquet(path))

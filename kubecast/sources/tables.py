@@ -25,6 +25,10 @@ def soak_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "soak_records")
 
 
+def limit_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "limit_records")
+
+
 def dump_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dump_lines")
 

@@ -71,6 +71,9 @@ REJECTED = {
     '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}}': "unparsable",
     '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}{"metric":{"__name__":"b"},"values":[1],"timestamps":[1]}': "unparsable",
     '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]},{"metric":{"__name__":"b"},"values":[1],"timestamps":[1]}': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]},0]': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]},0],[': "unparsable",
+    '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]},"b":1': "unparsable",
     "{'metric':{'__name__':'a'},'values':[1],'timestamps':[1]}": "unparsable",
     '{"metric":7,"values":[1],"timestamps":[1]}': "unparsable",
     '{"metric":{"__name__":"a","pod":5},"values":[1],"timestamps":[1]}': "bad_labels",
@@ -87,3 +90,4 @@ def test_lines_that_are_not_one_strict_record_are_quarantined(spark):
     good, bad = dumps.parse_dump_lines(frame(spark, [*REJECTED, tabbed]))
     assert {r["line"]: r["reason"] for r in bad.collect()} == REJECTED
     assert [r["metric___name__"] for r in good.collect()] == ["a"]
+    assert {r["lines"] for r in dumps.label_names(frame(spark, [k for k, why in REJECTED.items() if why == "unparsable"])).collect()} == set()

@@ -50,7 +50,7 @@ def test_nanosecond_sample_times_round_trip(spark, tmp_path):
     import pyarrow.parquet as pq
     if str(pq.read_schema(path).field("date_col").type) != "timestamp[ns]":
         pytest.skip("this pyarrow writes microseconds")
-    got = files.read_samples(spark, path, nanosecond_times=True).orderBy("date_col").collect()
+    got = files.read_samples(spark, path, times="nanoseconds").orderBy("date_col").collect()
     assert [str(r["date_col"]) for r in got] == ["2024-03-04 00:00:01", "2024-03-04 00:00:31"]
 
 

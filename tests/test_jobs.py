@@ -109,3 +109,28 @@ def test_utilization_is_forecast_without_the_holdout(spark, sf001, tmp_path):
     second = jobs.forecast_utilization(spark, str(changed), out_dir=str(tmp_path / "b"))
     both = first.alias("x").join(second.alias("y"), ["dataset_id", "pos"])
     assert both.filter("abs(x.yhat - y.yhat) > 1e-6 * (1 + abs(x.yhat)) OR (x.yhat IS NULL) <> (y.yhat IS NULL)").count() == 0
+
+
+def test_saved_data_sets_are_trained_from_their_path_alone(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    usage = [np.cumsum(rng.uniform(1, 5, 120)) for _ in range(2)]
+    rows = [record("ngc-amf-1", usage[0]), record("ngc-amf-2", usage[1]), record("ngc-amf-3", [1.0, 2.0])]
+    tables = write_tables(spark, tmp_path / "in", rows)
+    out = str(tmp_path / "out")
+    jobs.prepare_dataset(spark, tables, by="metric_id", out_dir=out)
+    missing = str(tmp_path / "no such tables")
+    for family, fitted in (("arima", 2), ("additive", 3)):  # no order fits two samples
+        scores = {r["dataset_id"]: r for r in jobs.train_saved_dataset(spark, missing, family, saved=out).collect()}
+        assert len(scores) == fitted and {r["metric"] for r in scores.values()} == {"container_cpu_usage_seconds_total"}
+    found = jobs.forecast_saved(spark, out).collect()
+    by_label = {label: [r for r in found if r["label"] == label] for label in ("/pods/ngc-amf-1", "/pods/ngc-amf-2", "/pods/ngc-amf-3")}
+    assert [len(v) for v in by_label.values()] == [120, 120, 2]
+    assert all((r["yhat"] is None) == (r["split"] == "train") for r in by_label["/pods/ngc-amf-1"])
+    assert all(r["yhat"] is None for r in by_label["/pods/ngc-amf-3"])
+    assert spark.read.parquet(f"{out}/scores").filter("split = 'holdout'").count() == 2
+    # Neither other data sets nor the holdout change a forecast.
+    usage[0][108:] += 50
+    changed = write_tables(spark, tmp_path / "changed", [record("ngc-amf-1", usage[0])])
+    again = {r["pos"]: r for r in jobs.train_from_path(spark, changed, out_dir=str(tmp_path / "again")).collect()}
+    assert all(again[r["pos"]]["yhat"] == r["yhat"] for r in by_label["/pods/ngc-amf-1"])
+    assert again[120]["metric_id"] == "/pods/ngc-amf-1" and again[120]["values"] == usage[0][119]

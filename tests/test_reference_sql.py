@@ -7,8 +7,8 @@ import pytest
 
 from tests.conftest import canon_rows
 
-TABLES = ["series_records", "soak_records", "dump_lines", "blocks", "prepared_samples", "datasets"]
-MODULES = ["records", "samples", "datasets", "blocks", "jobs"]
+TABLES = ["series_records", "soak_records", "limit_records", "dump_lines", "blocks", "prepared_samples", "datasets"]
+MODULES = ["records", "samples", "datasets", "blocks", "jobs", "capacity", "signals"]
 
 
 def _cases():

@@ -117,3 +117,13 @@ def test_streamed_dump_lines_equal_the_batch_result(spark, sf0001, tmp_path):
     assert streamed.count() == batch.count() > 0 and streamed.exceptAll(batch).count() == 0
     rejected = spark.read.parquet(str(tmp_path / "q"))
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).exceptAll(rejected).count() == 0 and rejected.count() > 0
+
+
+def test_streamed_lines_with_text_after_the_object_are_quarantined(spark, tmp_path):
+    from kubecast.schema import DUMP_LINES
+    record = '{"metric":{"__name__":"a"},"values":[1],"timestamps":[1]}'  # made up for the test
+    lines = [("dumps/a/f.json", "f.json", i, record + end) for i, end in enumerate(["", ",0]", ",0],["])]
+    spark.createDataFrame(lines, DUMP_LINES).write.parquet(f"{tmp_path}/dump_lines.parquet")
+    streamed = jobs.stream_ingest_dump_lines(spark, str(tmp_path), out_dir=str(tmp_path / "out"))
+    assert [r["line_no"] for r in streamed.collect()] == [0]
+    assert {r["reason"] for r in spark.read.parquet(str(tmp_path / "out/quarantine")).collect()} == {"unparsable"}
