@@ -5,10 +5,9 @@ The model on w, the series differenced d times, is
 with the constant only when d = 0.  Estimates minimise the sum of e_t^2 over t > p with
 earlier errors taken as 0, inside the stationary and invertible region.
 
-For given moving-average coefficients the residuals are linear in the rest, so a coarse grid
-over the invertible region finds the best valleys by least squares.  Levenberg-Marquardt steps
-refine them in partial autocorrelations, which reach every point of the region and none
-outside it.
+For given moving-average coefficients the residuals are linear in the rest, so least squares over
+a grid of the invertible region shows its valleys.  Levenberg-Marquardt steps follow every valley
+to its end, in partial autocorrelations, which reach every point of the region and none outside it.
 """
 
 import itertools
@@ -16,9 +15,9 @@ import itertools
 import numpy as np
 
 BLOCK = 64  # steps of the moving-average filter taken together
-GRID = {0: (), 1: np.linspace(-0.96, 0.96, 13), 2: np.linspace(-0.97, 0.97, 9)}
-STARTS = 6  # grid points that are refined
-FIRST_STEPS = 8  # after which only the two best go on
+# Partial autocorrelations of the grid, denser towards the edge of the region, where narrow valleys lie.
+GRID = {1: np.tanh(np.linspace(-3.8, 3.8, 31)), 2: np.tanh(np.linspace(-3.5, 3.5, 15))}
+GRID_VALUES = 1 << 20  # numbers filtered together
 LIMIT = 1 - 1e-6  # of a partial autocorrelation
 
 
@@ -34,30 +33,38 @@ def is_invertible(theta) -> bool:
 
 
 def ma_filter(inputs: np.ndarray, theta) -> np.ndarray:
-    """x_t = in_t - sum_j theta_j x_(t-j), column by column, in time linear in the length.
+    """x_t = in_t - sum_j theta_j x_(t-j), column by column, in time linear in the length."""
+    theta = np.asarray(theta, dtype=float)
+    if not len(theta) or not len(inputs):
+        return np.array(inputs, dtype=float)
+    columns = np.reshape(inputs, (len(inputs), -1))
+    return ma_filters(columns, theta[None])[0].reshape(np.shape(inputs))
+
+
+def ma_filters(columns: np.ndarray, thetas: np.ndarray) -> np.ndarray:
+    """The columns filtered with each row of ``thetas``: (filters, length, columns).
 
     Blocks are filtered from rest by one matrix product; what earlier steps add is carried from
     block to block by the last outputs.
     """
-    theta = np.asarray(theta, dtype=float)
-    q, columns = len(theta), np.asarray(inputs, dtype=float)
-    if not q or not len(columns):
-        return columns.copy()
-    n, columns = len(columns), columns.reshape(len(columns), -1)
-    answer = np.zeros((BLOCK + q, q + 1))  # to a unit input at the start, and to each earlier output
-    answer[q, 0] = 1.0
-    answer[:q, 1:] = np.eye(q)[::-1]
+    filters, q = thetas.shape
+    n, width = columns.shape
+    answer = np.zeros((filters, BLOCK + q, q + 1))  # to a unit input at the start, and to each earlier output
+    answer[:, q, 0] = 1.0
+    answer[:, :q, 1:] = np.eye(q)[::-1]
     for t in range(q, BLOCK + q):
-        answer[t] -= theta @ answer[t - q:t][::-1]
-    impulse, carried = answer[q:, 0], answer[q:, 1:]
+        answer[:, t] -= (thetas[:, None] @ answer[:, t - q:t][:, ::-1])[:, 0]
+    impulse, carried = answer[:, q:, 0], answer[:, q:, 1:]
     steps = np.subtract.outer(np.arange(BLOCK), np.arange(BLOCK))
-    rest = np.where(steps >= 0, impulse[steps], 0.0)
-    blocks = np.zeros((-(-n // BLOCK) * BLOCK, columns.shape[1]))
+    rest = np.where(steps >= 0, impulse[:, steps], 0.0)
+    count = -(-n // BLOCK)
+    blocks = np.zeros((count * BLOCK, width))
     blocks[:n] = columns
-    blocks = rest @ blocks.reshape(-1, BLOCK, columns.shape[1])
-    for before, block in itertools.pairwise(blocks):
-        block += carried @ before[:-q - 1:-1]
-    return blocks.reshape(-1, columns.shape[1])[:n].reshape(np.shape(inputs))
+    side_by_side = blocks.reshape(count, BLOCK, width).transpose(1, 0, 2).reshape(BLOCK, count * width)
+    out = np.ascontiguousarray((rest @ side_by_side).reshape(filters, BLOCK, count, width).transpose(2, 0, 1, 3))
+    for before, block in itertools.pairwise(out):
+        block += carried @ before[:, :-q - 1:-1]
+    return out.transpose(1, 0, 2, 3).reshape(filters, count * BLOCK, width)[:, :n]
 
 
 def coefficients(partial: np.ndarray) -> np.ndarray:
@@ -87,16 +94,28 @@ class Problem:
         lags = [w[p - 1 - i:len(w) - 1 - i] for i in range(p)]
         self.inputs = np.column_stack([np.ones(len(self.target))] * self.k + lags + [np.zeros((len(self.target), 0))])
 
-    def given_theta(self, theta: np.ndarray) -> tuple[float, np.ndarray]:
-        """The least cost for these moving-average coefficients, and its constant and phi."""
-        filtered = ma_filter(np.column_stack([self.target, self.inputs]), theta)
-        if self.q:  # a start to refine: the small normal equations are exact enough
-            products = filtered.T @ filtered
-            beta = np.linalg.lstsq(products[1:, 1:], products[1:, 0], rcond=None)[0]
-        else:
-            beta = np.linalg.lstsq(filtered[:, 1:], filtered[:, 0], rcond=None)[0]
-        e = filtered[:, 0] - filtered[:, 1:] @ beta
-        return float(e @ e), beta
+    def given_thetas(self, thetas: np.ndarray) -> list[tuple[float, np.ndarray]]:
+        """For each row of moving-average coefficients the least cost, and its constant and phi."""
+        columns, found = np.column_stack([self.target, self.inputs]), []
+        together = max(1, GRID_VALUES // columns.size)
+        for i in range(0, len(thetas), together):
+            for filtered in ma_filters(columns, thetas[i:i + together]):
+                products = filtered.T @ filtered  # a start to refine: the small normal equations are exact enough
+                beta = np.linalg.lstsq(products[1:, 1:], products[1:, 0], rcond=None)[0]
+                e = filtered[:, 0] - filtered[:, 1:] @ beta
+                found.append((float(e @ e), beta))
+        return found
+
+    def starts(self) -> list[np.ndarray]:
+        """Where the cost, over a grid of moving-average coefficients, is lowest among its neighbours."""
+        grid = GRID[min(self.q, 2)]
+        points = np.array(list(itertools.product(grid, repeat=self.q)))
+        found = self.given_thetas(np.array([-coefficients(r) for r in points]))
+        shape = (len(grid),) * self.q
+        costs = np.pad(np.reshape([cost for cost, _ in found], shape), 1, constant_values=np.inf)
+        around = np.lib.stride_tricks.sliding_window_view(costs, (3,) * self.q).reshape(len(points), -1).min(axis=1)
+        lowest = [i for i, (cost, _) in enumerate(found) if cost <= around[i]]
+        return [np.r_[found[i][1][:self.k], np.arctanh(np.r_[partials(found[i][1][self.k:]), points[i]] / LIMIT)] for i in lowest]
 
     def split(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(constant and phi, theta) of the free parameters."""
@@ -139,16 +158,14 @@ class Problem:
 
     def solve(self) -> tuple[np.ndarray, np.ndarray]:
         """(constant and phi, theta) with the least cost found."""
-        grid = []
-        for r in itertools.product(*[GRID[min(self.q, 2)]] * self.q):
-            theta = -coefficients(np.array(r))
-            grid.append((*self.given_theta(theta), np.array(r)))
-        grid.sort(key=lambda g: g[0])
-        if not self.q and is_stationary(grid[0][1][self.k:]):
-            return grid[0][1], np.zeros(0)
-        starts = [np.r_[b[:self.k], np.arctanh(np.r_[partials(b[self.k:]), r] / LIMIT)] for _, b, r in grid[:STARTS]]
-        ahead = sorted((self.refined(x, FIRST_STEPS) for x in starts), key=lambda found: found[0])
-        return self.split(min((self.refined(x) for _, x in ahead[:2]), key=lambda found: found[0])[1])
+        if self.q:
+            starts = self.starts()
+        else:
+            beta = np.linalg.lstsq(self.inputs, self.target, rcond=None)[0]
+            if is_stationary(beta[self.k:]):
+                return beta, np.zeros(0)
+            starts = [np.r_[beta[:self.k], np.arctanh(partials(beta[self.k:]) / LIMIT)]]
+        return self.split(min((self.refined(x) for x in starts), key=lambda found: found[0])[1])
 
 
 def fit(y, p: int, d: int, q: int) -> dict:

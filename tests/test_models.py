@@ -208,3 +208,23 @@ def test_recurrent_tuning_refits_the_best_and_marks_short_data_sets(spark):
     fitted = {r["dataset_id"]: r for r in models.collect()}
     assert {(k, r["cand"]) for k, r in fitted.items() if r["status"] == "ok"} == best and len(best) == 2
     assert fitted[99]["status"] == "too_short" and fitted[99]["Wi"] is None
+
+
+def test_no_other_start_finds_a_better_fit(sf001):
+    """Thirty random starts, refined to the end, beat no fit of a stored data set by 0.1%."""
+    import os
+    import pandas as pd
+    from kubecast.models import arima_math
+    stored = pd.read_parquet(os.path.join(sf001, "prepared_samples.parquet")).sort_values(["date_col", "values", "container"])
+    rng = np.random.default_rng(12)
+    for _, rows in stored.groupby("dataset_id"):
+        y = rows["values"].dropna().to_numpy()[: int(len(rows) * 0.7)]
+        if len(y) > 500:
+            continue
+        for p, d, q in [(1, 0, 1), (1, 0, 2), (2, 0, 2), (2, 1, 2)]:
+            w = np.diff(y, n=d) - (0 if d else y.mean())
+            problem = arima_math.Problem(w / np.abs(w).max(), p, q, d == 0)
+            beta, theta = problem.solve()
+            cost = np.sum(arima_math.ma_filter(problem.target - problem.inputs @ beta, theta) ** 2)
+            starts = [np.r_[np.zeros(problem.k), np.arctanh(rng.uniform(-0.99, 0.99, p + q))] for _ in range(30)]
+            assert cost <= 1.001 * min(problem.refined(x)[0] for x in starts)
