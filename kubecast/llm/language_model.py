@@ -47,15 +47,18 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: list[str], weights: np.ndarray):
-        self.longest = max(map(len, vocabulary))
-        hashes = np.zeros(len(vocabulary), dtype=np.uint64)
+        # Hashes of everything that a piece begins with, and the piece that each one is, if any.
+        prefixes, ids = [], []
         for at, points in self._same_length(vocabulary):
             h = np.zeros(len(at), dtype=np.uint64)
-            for column in points.T:
+            for length, column in enumerate(points.T, 1):
                 h = _mix(h, column)
-            hashes[at] = h
-        self.order = np.argsort(hashes)
-        self.hashes = hashes[self.order]
+                prefixes.append(h)
+                ids.append(at if length == points.shape[1] else np.full(len(at), -1))
+        hashes, ids = np.concatenate(prefixes), np.concatenate(ids)
+        order = np.lexsort((-ids, hashes))
+        first = np.append(True, np.diff(hashes[order]) != 0)
+        self.prefixes, self.pieces = hashes[order][first], ids[order][first]
         self.weights = weights
         self.groups = weights.shape[1]
 
@@ -74,13 +77,17 @@ class Lattice:
 
     def _edges(self, points: np.ndarray, start: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(end, word rows, pieces) of the pieces that begin at ``start``."""
-        h = np.zeros(len(points), dtype=np.uint64)
-        for end in range(start + 1, min(points.shape[1], start + self.longest) + 1):
-            h = _mix(h, points[:, end - 1])
-            near = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
-            rows = np.flatnonzero(self.hashes[near] == h)
-            if len(rows):
-                yield end, rows, self.order[near[rows]]
+        rows, h = np.arange(len(points)), np.zeros(len(points), dtype=np.uint64)
+        for end in range(start + 1, points.shape[1] + 1):
+            h = _mix(h, points[rows, end - 1])
+            near = np.minimum(np.searchsorted(self.prefixes, h), len(self.prefixes) - 1)
+            alive = np.flatnonzero(self.prefixes[near] == h)
+            rows, h, pieces = rows[alive], h[alive], self.pieces[near[alive]]
+            if not len(rows):  # no piece goes on like this
+                return
+            whole = pieces >= 0
+            if whole.any():
+                yield end, rows[whole], pieces[whole]
 
     def _forward(self, points: np.ndarray, keep: list | None = None) -> np.ndarray:
         """Log probability of every prefix; ``keep`` receives the edges by start."""
@@ -209,7 +216,8 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, group: s
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen
     in training), ``train_tokens``, ``base_score`` (add-one word counts without groups or
-    pieces) and ``score``.  ``group`` names a column with few values, used only in training; a
+    pieces), ``score`` and ``lattice_score``: the log10 probability of the words by their
+    segmentations alone, each word drawn from the groups by their share of documents.  ``group`` names a column with few values, used only in training; a
     null is a value of its own.  Null and empty texts are an end alone.  Without training
     documents, words have their lattice probability by the vocabulary's own scores.
     """
@@ -248,33 +256,37 @@ def score_documents(docs: DataFrame, held_out: Column, model_file: str, group: s
             seen = np.maximum(counts - DISCOUNT, 0) / np.maximum(tokens, 1)
             with np.errstate(divide="ignore"):
                 known = np.log(seen * (1 - end_share))
-                spelled = lattice.log_probability(batch.column("word").to_pylist()) + np.log(spare * (1 - end_share))
-            logs = np.logaddexp(known, spelled).astype(np.float32)
-            columns = [batch.column("word"), batch.column("blocks"), pa.array(counts.sum(axis=1)), *map(pa.array, logs.T)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "blocks", "n", *names])
+                spelled = lattice.log_probability(batch.column("word").to_pylist())
+                logs = np.logaddexp(known, spelled + np.log(spare * (1 - end_share))).astype(np.float32)
+            alone = np.logaddexp.reduce(spelled + log_prior, axis=1).astype(np.float32)
+            columns = [batch.column("word"), batch.column("blocks"), pa.array(counts.sum(axis=1)), pa.array(alone), *map(pa.array, logs.T)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "blocks", "n", "alone", *names])
 
     kinds = ", ".join(f"{n} float" for n in names)
-    answers = words.mapInArrow(weigh, f"word string, blocks array<int>, n long, {kinds}").select(F.explode("blocks").alias("block"), "word", "n", *names)
+    answers = words.mapInArrow(weigh, f"word string, blocks array<int>, n long, alone float, {kinds}")
+    answers = answers.select(F.explode("blocks").alias("block"), "word", "n", "alone", *names)
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
         place = {w: i for i, w in enumerate(answers["word"].cast(pa.binary()).to_pylist())}
         seen = answers["n"].to_numpy()
         base = np.log10(seen + 1) - base_total
         logs = np.column_stack([answers[n].to_numpy() for n in names]).astype(float)
+        alone = answers["alone"].to_numpy()
         out = []
         for text in texts["text"]:
-            n, known, plain, total = 1, int(ends.sum() > 0), base_end, log_prior + np.log(end_share)
+            n, known, plain, total, pieces = 1, int(ends.sum() > 0), base_end, log_prior + np.log(end_share), 0.0
             for found in word_blocks(text.as_py()):
                 at = np.fromiter(map(place.__getitem__, found), dtype=np.int64, count=len(found))
                 n, known = n + len(at), known + int((seen[at] > 0).sum())
                 plain, total = plain + base[at].sum(), total + logs[at].sum(axis=0)
-            out.append((n, known, plain, np.logaddexp.reduce(total) / math.log(10)))
-        n, known, plain, total = zip(*out) if out else ([], [], [], [])
+                pieces += alone[at].sum(dtype=float)
+            out.append((n, known, plain, np.logaddexp.reduce(total) / math.log(10), pieces / math.log(10)))
+        n, known, plain, total, pieces = zip(*out) if out else ([], [], [], [], [])
         columns = [texts["doc_id"], texts["held_out"], pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array([train_tokens] * len(out), pa.int64())]
-        columns += [pa.array(plain, pa.float64()), pa.array(total, pa.float64())]
-        return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        columns += [pa.array(c, pa.float64()) for c in (plain, total, pieces)]
+        return pa.Table.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "lattice_score"])
 
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, lattice_score double"
     texts = rows.select("doc_id", "text", "held_out", "block")
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 

@@ -72,3 +72,31 @@ def test_no_training_documents(spark, rows):
     found = lm.score_documents(docs(spark, rows), F.lit(True), model_path()).collect()
     assert [(r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in found] == [(len(r[1].split()) + 1, 0, 0, 0.0) for r in rows]
     assert all(math.isfinite(r.score) for r in found)
+
+
+def test_score_and_lattice_score_match_brute_force(spark, tmp_path, monkeypatch):
+    """Every word's discounted share and the sum over its segmentations, computed word by word."""
+    vocabulary = ["▁", "▁a", "a", "b", "ab", "▁ab", "ba"]
+    weights = lm.normalised(np.arange(1.0, len(vocabulary) + 3)[:, None].repeat(2, axis=1))
+    monkeypatch.setattr(lm, "first_weights", lambda model_file, groups: (vocabulary, weights[:, :groups]))
+    monkeypatch.setattr(lm, "ROUNDS", 0)
+    rows = [(0, "a ab ab", "x"), (1, "ba b", "y"), (3, "ab", "x"), (2, "abab a", "x")]
+    found = {r.doc_id: r for r in lm.score_documents(docs(spark, rows), F.col("doc_id") == 2, "").collect()}
+    place = {p: i for i, p in enumerate(vocabulary)}
+
+    def spelled(word):
+        return sum(math.exp(sum(weights[place[p], 0] for p in path)) for path in segmentations("▁" + word, place)) * math.exp(weights[-1, 0])
+
+    counts = [Counter("a ab ab ab".split()), Counter("ba b".split())]
+    ends, prior = [2, 1], [3 / 5, 2 / 5]
+    for doc_id, text, _ in rows:
+        total = 0
+        for group, documents, share in zip(counts, ends, prior):
+            tokens, end = group.total(), (documents + 0.5) / (group.total() + documents + 1)
+            probability = share * end
+            for word in text.split():
+                seen = max(group[word] - lm.DISCOUNT, 0) / tokens
+                probability *= (1 - end) * (seen + lm.DISCOUNT * len(group) / tokens * spelled(word))
+            total += probability
+        assert found[doc_id].score == pytest.approx(math.log10(total), abs=1e-4)
+        assert found[doc_id].lattice_score == pytest.approx(sum(math.log10(spelled(w)) for w in text.split()), abs=1e-4)
