@@ -1,9 +1,10 @@
 """Exact duplicate removal with a two-pass Bloom filter, in DataFrame functions only.
 
-The first pass marks, in a bitmap of fixed size, the filter positions that more than one row
-hits.  The second pass looks every row up: a row with an unmarked position is certainly the
-only one with its text and passes straight through.  Only the others are shuffled and grouped
-by the SHA-256 of their text.
+The first pass hashes every text to one of 2^64 filter positions and keeps the positions that
+more than one row hits.  These are folded into a bitmap of bounded size, which every task gets.
+The second pass looks every row up: a row with an unmarked position is certainly the only one
+with its text and passes straight through.  Only the others are shuffled and grouped by the
+SHA-256 of their text.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from kubecast.llm.texts import documents
 
 # One bitmap of Spark's bitmap functions covers this many positions in 4 KB.
 BITMAP_BITS = 32768
+# The folded filter has 16 positions a row, within these bounds; the largest takes 128 MB.
+LEAST_FILTER_BITS, MOST_FILTER_BITS = 1 << 20, 1 << 30
 
 EXACT_DUPLICATE_GROUPS_SQL = """
 WITH hashed AS (
@@ -29,25 +32,34 @@ FROM hashed
 """
 
 
-def _positions(text: Column, filter_bits: int, hashes: int) -> list[Column]:
-    """Filter positions from 1 to ``filter_bits`` of a text, one for each hash function."""
-    return [F.pmod(F.xxhash64(text, F.lit(i)), F.lit(filter_bits)) + 1 for i in range(hashes)]
+def filter_size(rows: int) -> int:
+    """Positions of the folded filter for a table of this many rows."""
+    return min(max(1 << (16 * rows).bit_length(), LEAST_FILTER_BITS), MOST_FILTER_BITS)
 
 
-def possibly_repeated(rows: DataFrame, text: str, filter_bits: int = 1 << 26, hashes: int = 2) -> DataFrame:
+def _folded(position: Column, filter_bits: int, hashes: int) -> list[Column]:
+    """Places from 1 to ``filter_bits`` that a first-pass position takes in the folded filter."""
+    return [F.pmod(F.xxhash64(position, F.lit(i)), F.lit(filter_bits)) + 1 for i in range(hashes)]
+
+
+def possibly_repeated(rows: DataFrame, text: str, filter_bits: int | None = None, hashes: int = 2) -> DataFrame:
     """``rows`` with a column ``repeated``: false only where no other row has the same ``text``.
 
-    The filter takes ``filter_bits`` / 8 bytes at most, whatever the number of rows, which
-    bounds what is broadcast.  A fuller filter lets more rows through as possibly repeated and
-    never misses one; about ten bits a row keep it sharp.
+    Only repeated texts fill the filter, so unique rows stay unmarked however many there are.
+    What is broadcast takes ``filter_bits`` / 8 bytes at most (by default ``filter_size`` of the
+    row count).  A fuller filter lets more unique rows through as possibly repeated and never
+    misses a repeated one: at the largest default size, 3 % with a hundred million different
+    repeated texts.
     """
-    hits = rows.select(F.explode(F.array(*_positions(F.col(text), filter_bits, hashes))).alias("position"))
-    shared = hits.groupBy("position").count().where("count > 1")
+    filter_bits = filter_bits or filter_size(rows.count())
+    rows = rows.withColumn("first_position", F.xxhash64(text))
+    hits = rows.groupBy("first_position").count().where("count > 1")
+    shared = hits.select(F.explode(F.array(*_folded(F.col("first_position"), filter_bits, hashes))).alias("position"))
     bitmap = shared.groupBy(F.bitmap_bucket_number("position").alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("position")).alias("bits")
     )
     out = rows.withColumn("repeated", F.lit(True))
-    for position in _positions(F.col(text), filter_bits, hashes):
+    for position in _folded(F.col("first_position"), filter_bits, hashes):
         part = F.broadcast(bitmap.withColumnRenamed("bits", "found_bits").withColumnRenamed("bucket", "found_bucket"))
         offset = F.pmod(position - 1, F.lit(BITMAP_BITS)).cast("int")
         byte = F.conv(F.hex(F.substring("found_bits", F.floor(offset / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -57,10 +69,10 @@ def possibly_repeated(rows: DataFrame, text: str, filter_bits: int = 1 << 26, ha
             .withColumn("repeated", F.col("repeated") & marked)
             .drop("found_bits", "found_bucket")
         )
-    return out
+    return out.drop("first_position")
 
 
-def exact_duplicate_groups(docs: DataFrame, filter_bits: int = 1 << 26) -> DataFrame:
+def exact_duplicate_groups(docs: DataFrame, filter_bits: int | None = None) -> DataFrame:
     """One row per document with the document that stays for its text.
 
     Of documents with identical text the one with the largest ``doc_id`` stays; a null text
@@ -91,7 +103,7 @@ def exact_duplicate_groups(docs: DataFrame, filter_bits: int = 1 << 26) -> DataF
     return single.unionByName(several)
 
 
-def drop_exact_duplicates(docs: DataFrame, filter_bits: int = 1 << 26) -> DataFrame:
+def drop_exact_duplicates(docs: DataFrame, filter_bits: int | None = None) -> DataFrame:
     """The documents that stay, with all their columns: for each text the largest ``doc_id``.
 
     Texts that occur once pass through without a shuffle.  Of possibly repeated ones each task

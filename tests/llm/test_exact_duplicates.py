@@ -24,7 +24,7 @@ def brute(rows):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("filter_bits", [8, 100_000, 1 << 26])
+@pytest.mark.parametrize("filter_bits", [8, 100_000, None])
 def test_groups_match_brute_force(spark, filter_bits):
     rng = random.Random(1)
     texts = [prose(rng, 20) for _ in range(150)] + ["", None, "ß é", "x" * 200_000]
@@ -50,6 +50,21 @@ def test_unique_rows_pass_without_grouping(spark):
     assert {900, 901} <= repeated and len(repeated) < 10
 
 
+def test_ten_times_the_unique_rows_leave_the_filter_as_sharp(spark):
+    def shuffled(count):
+        rows = [(i, f"text {i}") for i in range(count)] + [(-i % 7, f"copied {i % 20}") for i in range(60)]
+        marked = ed.possibly_repeated(docs(spark, rows).select("doc_id", "text"), "text", filter_bits=2048)
+        return marked.where("repeated and text like 'text%'").count()
+
+    assert shuffled(2_000) < 20 and shuffled(20_000) < 200
+
+
+def test_filter_size_is_bounded():
+    assert ed.filter_size(0) == ed.LEAST_FILTER_BITS
+    assert 16 * 10**7 <= ed.filter_size(10**7) < ed.MOST_FILTER_BITS
+    assert ed.filter_size(10**12) == ed.MOST_FILTER_BITS
+
+
 def test_empty_table(spark):
     empty = docs(spark, [])
     assert ed.exact_duplicate_groups(empty).count() == 0
