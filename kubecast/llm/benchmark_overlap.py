@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ EDGES = ".,;:!?\"'()[]{}<>*_“”‘’«»"
 NUMBER_ID, NAME_ID, UNIT_ID = 1, 2, 3
 # Mixes the position of a word into the hash of its window.
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+# Matches are listed for this many places of a text at once, or for twice an item's length.
+STRETCH = 4096
 
 
 class Template:
@@ -91,6 +94,30 @@ def window_hashes(ids: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+class Values:
+    """The values of a text's placeholders as numbers by position, to compare many places at once."""
+
+    def __init__(self, slots: dict[int, str], length: int, margin: int):
+        self.known = {value: i for i, value in enumerate(dict.fromkeys(slots.values()), 1)}
+        self.margin = margin
+        self.codes = np.zeros(length + 2 * margin, dtype=np.int64)
+        self.codes[np.fromiter(slots, dtype=np.int64, count=len(slots)) + margin] = [self.known[v] for v in slots.values()]
+
+    def alignable(self, own: dict[int, str], length: int, first: int, count: int, drift: int) -> np.ndarray:
+        """For ``count`` shifts from ``first``: how many words of an item could be aligned with equal values at most."""
+        out = np.full(count, length - len(own))
+        for place, value in own.items():
+            if code := self.known.get(value):
+                begin = first + place - drift + self.margin
+                same = np.zeros(count + drift + 1, dtype=np.int64)
+                part = self.codes[max(begin, 0) : begin + count + drift] == code
+                skipped = max(-begin, 0) + 1
+                same[skipped : skipped + len(part)] = part
+                sums = same.cumsum()
+                out += sums[drift + 1 :] > sums[: -drift - 1]
+        return out
+
+
 class Items:
     """Benchmark items with their template windows as a hash table."""
 
@@ -108,6 +135,7 @@ class Items:
                 where[h].append((len(self.items), at))
             self.items.append((item_id, len(ids), slots))
         self.where = dict(where)
+        self.longest = max((length for _, length, _ in self.items), default=0)
         self.hashes = np.sort(np.fromiter(self.where, dtype=np.uint64, count=len(self.where)))
 
     def verbatim(self, text: str) -> list[tuple[int, float, bool]]:
@@ -125,38 +153,80 @@ class Items:
         if not len(windows) or not len(self.hashes):
             return []
         near = np.minimum(np.searchsorted(self.hashes, windows), len(self.hashes) - 1)
-        pairs = defaultdict(list)
-        for at in np.flatnonzero(self.hashes[near] == windows).tolist():
-            for item, place in self.where[int(windows[at])]:
-                pairs[item].append((at, place))
+        hits = np.flatnonzero(self.hashes[near] == windows)
+        if not len(hits):
+            return []
+        # For each item: the sorted places in the text of each shared window, with its places in the item.
+        shared, which = np.unique(windows[hits], return_inverse=True)
+        ends = np.bincount(which).cumsum()[:-1]
+        matches = defaultdict(list)
+        for window, at in zip(shared.tolist(), np.split(hits[np.argsort(which, kind="stable")], ends), strict=True):
+            places = defaultdict(list)
+            for item, place in self.where[window]:
+                places[item].append(place)
+            for item, inside in places.items():
+                matches[item].append((at, inside))
+        values = None
         out = []
-        for item, matches in pairs.items():
+        for item, found in matches.items():
             item_id, length, own = self.items[item]
-            share, same = self._best_place(matches, length, own, slots, least)
+            if 2 * len(own) > length and values is None:
+                values = Values(slots, len(ids), 2 * self.longest)
+            share, same = self._best_place(found, length, own, slots, values, least)
             if share >= least:
                 out.append((item_id, share, not same))
         return out
 
     def _best_place(
-        self, matches: list[tuple[int, int]], length: int, own: dict[int, str], slots: dict[int, str], least: float
+        self, found: list[tuple[np.ndarray, list[int]]], length: int, own: dict[int, str],
+        slots: dict[int, str], values: Values | None, least: float,
     ) -> tuple[float, bool]:
-        """The largest consistent share of an item's words found within one stretch of its length, and whether its values are the same."""
+        """The largest consistent share of an item's words found within one stretch of its length, and whether its values are the same.
+
+        The text is walked in stretches, so the matches held at once depend on the item's length
+        and not on the text's.
+        """
         best = (-1.0, False)
         drift = max(2, length // 5)  # words that may be missing or added inside
-        by_shift = sorted((at - place, place, at) for at, place in matches)
-        first = 0
-        shifts = Counter()
+        by_value = 2 * len(own) > length  # mostly values: they must agree
+        begin, end = min(int(at[0]) for at, _ in found) - length, max(int(at[-1]) for at, _ in found) + 1
+        step = max(STRETCH, 2 * length)
+        for first in range(begin, end, step):
+            if best == (1.0, True):
+                break
+            near = [(at[np.searchsorted(at, first - drift) : np.searchsorted(at, first + step + length)], places) for at, places in found]
+            if not any(len(at) for at, _ in near):
+                continue
+            open_shifts = np.ones(step, dtype=bool)
+            if by_value:
+                reach = values.alignable(own, length, first, step, drift) / length
+                open_shifts = (reach >= least) & (reach > best[0])
+                if not open_shifts.any():
+                    continue
+            by_shift = sorted((a - p, p, a) for at, places in near for a in at.tolist() for p in places if first - drift <= a - p < first + step)
+            best = self._best_shift(by_shift, first, open_shifts, drift, length, own, slots, by_value, least, best)
+        return best
+
+    def _best_shift(
+        self, by_shift: list[tuple[int, int, int]], first: int, open_shifts: np.ndarray, drift: int, length: int,
+        own: dict[int, str], slots: dict[int, str], by_value: bool, least: float, best: tuple[float, bool],
+    ) -> tuple[float, bool]:
+        """The better of ``best`` and what the matches (shift, place, at) give at the open shifts from ``first``."""
+        start = 0
+        places = Counter()
         for last, (shift, place, _) in enumerate(by_shift):
-            shifts[place] += 1
-            while by_shift[first][0] < shift - drift:
-                shifts[by_shift[first][1]] -= 1
-                if not shifts[by_shift[first][1]]:
-                    del shifts[by_shift[first][1]]
-                first += 1
+            places[place] += 1
+            while by_shift[start][0] < shift - drift:
+                places[by_shift[start][1]] -= 1
+                if not places[by_shift[start][1]]:
+                    del places[by_shift[start][1]]
+                start += 1
             final = last + 1 == len(by_shift) or by_shift[last + 1][0] != shift
-            if final and min(length, len(shifts) * self.window) >= max(least, best[0]) * length and best != (1.0, True):
-                words, same = aligned_words(by_shift[first : last + 1], self.window, own, slots)
-                if same or 2 * len(own) <= length:  # mostly values: they must agree
+            if not final or shift < first or not open_shifts[shift - first] or best == (1.0, True):
+                continue
+            if min(length, len(places) * self.window) >= max(least, best[0]) * length:
+                words, same = aligned_words(by_shift[start : last + 1], self.window, own, slots)
+                if same or not by_value:
                     best = max(best, (words / length, same))
         return best
 
@@ -210,37 +280,49 @@ def _search(sent: Broadcast, window: int, least: float):
     return search
 
 
-def benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, least: float = 0.8, block: int = 20_000) -> Column:
-    """An array column of ``docs``: the items of ``benchmark`` that each text contains.
+def search_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, least: float = 0.8, block: int = 20_000) -> DataFrame:
+    """One row per document: ``doc`` with its columns, and the ``items`` of ``benchmark`` that its text contains.
 
     An item (``item_id``, ``text``) is contained if windows of ``window`` template words cover
     at least ``least`` of it in one place with consistent values.  Items shorter than one
-    window are contained if all their words follow each other unchanged; null and empty ones never are.  Repeated items are searched
-    once; null and empty documents contain nothing.
+    window are contained if all their words follow each other unchanged; null and empty ones
+    never are.  Repeated items are searched once; null and empty documents contain nothing.
 
-    The items are sent to the tasks in blocks of ``block``, so what a task holds stays bounded
-    whatever the size of the benchmark, and documents are never shuffled.
+    The items are sent to the tasks in blocks of about ``block``, and a task searches for one
+    block only, so what it holds stays bounded whatever the size of the benchmark.  With one
+    block documents are not shuffled.  With more, each block takes a pass over the texts, and
+    what was found is joined back by the text's hash.
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     parts = max(1, -(-items.count() // block))
-    found = []
-    for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+    text = F.coalesce("doc.text", F.lit(""))
+
+    def search(part: int) -> Column:
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
         sent = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in chosen.collect()])
+        return F.sort_array(_search(sent, window, least)(text))
 
-        found.append(_search(sent, window, least)(F.coalesce(docs["text"], F.lit(""))))
-    return F.sort_array(F.concat(*found))
+    if parts == 1:
+        return rows.withColumn("items", search(0))
+    key = F.sha2(text, 256)
+    passes = [rows.select(key.alias("text_sha"), search(p).alias("found")).where("size(found) > 0") for p in range(parts)]
+    found = reduce(DataFrame.unionByName, passes)
+    found = found.groupBy("text_sha").agg(F.sort_array(F.flatten(F.collect_set("found"))).alias("found"))
+    return rows.join(found, key == F.col("text_sha"), "left").select(
+        "doc", F.coalesce("found", F.array().cast("array<struct<item_id: long, share: double, changed: boolean>>")).alias("items")
+    )
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """One row per document: ``contaminated`` and the benchmark ``items`` it contains."""
-    found = docs.select("doc_id", benchmark_items(docs, benchmark, **options).alias("items"))
-    return found.select("doc_id", (F.size("items") > 0).alias("contaminated"), "items")
+    found = search_items(docs.select("doc_id", "text"), benchmark, **options)
+    return found.select("doc.doc_id", (F.size("items") > 0).alias("contaminated"), "items")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns."""
-    return docs.where(F.size(benchmark_items(docs, benchmark, **options)) == 0)
+    return search_items(docs, benchmark, **options).where(F.size("items") == 0).select("doc.*")
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,6 +60,39 @@ def test_near_copies_and_blocks_of_items(spark):
     assert whole == search(spark, rows, items, block=7)
 
 
+def test_a_very_long_list_of_numbers_is_searched_whole(spark):
+    rng = random.Random(12)
+    numbers = lambda count: " ".join(str(rng.randrange(1000)) for _ in range(count))
+    item = numbers(40)
+    found = search(spark, [(1, f"{numbers(300_000)} {item}"), (2, numbers(300_000))], [(5, item)])
+    assert {i: [tuple(x) for x in r["items"]] for i, r in found.items()} == {1: [(5, 1.0, False)], 2: []}
+
+
+def test_result_does_not_depend_on_the_stretches(monkeypatch):
+    rng = random.Random(13)
+    words = "a b the Anna Boris km 5 7 9 12".split()
+    some = lambda *sizes: " ".join(rng.choices(words, k=rng.choice(sizes)))
+    rows = [(i, some(8, 12, 25)) for i in range(20)]
+    items = bo.Items(rows, 5)
+    texts = [bo.Template().read(f"{some(20, 300)} {rng.choice(rows)[1]} {some(20, 900)}") for _ in range(40)]
+    whole = [sorted(items.contained(*t, 0.8)) for t in texts]
+    monkeypatch.setattr(bo, "STRETCH", 1)
+    assert whole == [sorted(items.contained(*t, 0.8)) for t in texts] and sum(map(len, whole)) > 20
+
+
+def test_repeated_rows_and_null_ids_are_judged_each(spark):
+    rows = [(1, ITEM), (1, ITEM), (None, ITEM), (None, "clean"), (2, None)]
+    benchmark = spark.createDataFrame([(7, ITEM), (None, ITEM), (8, "Name three primes.")], "item_id long, text string")
+    for block in (1, 100):
+        found = bo.find_benchmark_items(docs(spark, rows, extra=True), benchmark, block=block).collect()
+        assert sorted((str(r.doc_id), [x.item_id for x in r["items"]]) for r in found) == [
+            ("1", [None, 7]), ("1", [None, 7]), ("2", []), ("None", []), ("None", [None, 7])
+        ]
+        kept = bo.drop_contaminated(docs(spark, rows, extra=True), benchmark, block=block)
+        assert kept.columns == docs(spark, rows, extra=True).columns
+        assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean"]
+
+
 def test_empty_tables(spark):
     assert search(spark, [], [(1, ITEM)]) == {}
     assert not search(spark, [(1, ITEM)], [])[1].contaminated
