@@ -30,18 +30,18 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     carry their edges.  A text without a letter has no n-grams.
     """
     found: tuple[np.ndarray, np.ndarray] = (np.empty(0, np.int64), np.empty(0, np.int64))
+    text = text.lower() + " "
+    before = np.array([32])  # the last characters of the part before, which n-grams reach back to
     for at in range(0, len(text), STEP):
-        points = np.frombuffer(text[at : at + STEP].lower().encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
-        letters = _letters(points)
-        points = np.where(letters, points, 32)
-        points = np.concatenate(([32], points[letters | np.append(True, letters[:-1])], [32]))
+        points = np.frombuffer(text[at : at + STEP].encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
+        points = np.concatenate((before, np.where(_letters(points), points, 32)))
         points = points[np.append(True, (points[1:] != 32) | (points[:-1] != 32))]
-        if len(points) < 3:
-            continue
+        new = points[len(before) :]
         two = points[:-1] << CHAR_BITS | points[1:]
         three = two[:-1] << CHAR_BITS | points[2:]
-        part = np.unique(np.concatenate((points[points != 32], two, three)), return_counts=True)
+        part = np.unique(np.concatenate((new[new != 32], two[len(before) - 1 :], three)), return_counts=True)
         found = part if not len(found[0]) else merged_counts(*map(np.concatenate, zip(found, part)))
+        before = points[-2:]
     return found
 
 

@@ -36,6 +36,15 @@ def test_gram_counts_match_brute_force():
         assert {as_text(g): c for g, c in zip(grams.tolist(), counts.tolist())} == plain_counts(text)
 
 
+def test_words_and_gaps_across_parts_of_a_long_text_stay_whole(monkeypatch):
+    text = "The cat, the CAT; ça\n\n42x  ...  ΟΔΟΣ averyveryverylongword !? "
+    for step in (1, 2, 3, 7, 20):
+        monkeypatch.setattr(li, "STEP", step)
+        grams, counts = li.gram_counts(text)
+        assert {as_text(g): c for g, c in zip(grams.tolist(), counts.tolist())} == plain_counts(text)
+        assert not len(li.gram_counts("12 !? 34")[0])
+
+
 def test_profiles_and_distances_match_brute_force(spark):
     rng = random.Random(7)
     rows = [(i, speak(rng, lang := rng.choice(list(SOUNDS)), 30), lang) for i in range(60)]
