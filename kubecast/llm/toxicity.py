@@ -149,12 +149,15 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], tra
     """Fit the chain on at most ``train_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and a 0/1 column for each category; rows with a null label are
-    left out.  Thresholds maximise the F1 score of the out-of-fold predictions.  Without any
+    left out.  A document with several label rows is in a category if one of them says so, and of
+    documents with the same id one is learnt from.  Thresholds maximise the F1 score of the out-of-fold predictions.  Without any
     labelled document every probability is 0.
     """
-    marks = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna().dropDuplicates(["doc_id"])
+    marks = labels.select("doc_id", *[F.col(c).cast("int").alias(c) for c in categories]).dropna()
+    marks = marks.groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
     chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     sample = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")  # train_rows bounds its size
+    sample = sample.groupBy("doc_id", *categories).agg(F.max("text").alias("text"))
     names = informative_features(sample, categories, features)
 
     @F.pandas_udf("at array<int>, values array<double>")

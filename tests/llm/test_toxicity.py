@@ -48,6 +48,18 @@ def test_fit_finds_the_separating_feature():
     assert scores[at == 1].min() > 0.9 and scores[at == 0].max() < 0.1
 
 
+def test_conflicting_labels_and_repeated_documents_have_one_outcome(spark):
+    rng = random.Random(12)
+    rows, labels = sample(rng, 200)
+    plain = [(i, harsh) for i, _, harsh in labels]
+    schema = "doc_id long, harsh int"
+    want = tx.fit_chain(docs(spark, rows), spark.createDataFrame(plain, schema), ["harsh"], features=40)
+    contrary = [(i, 0) for i, harsh in plain if harsh]
+    repeated = rows + [(i, "") for i, _ in rows for _ in range(3)]
+    got = tx.fit_chain(docs(spark, repeated), spark.createDataFrame(contrary + plain, schema), ["harsh"], features=40)
+    assert got.features == want.features and got.thresholds == want.thresholds
+
+
 def test_without_labels_nothing_is_toxic(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     table = docs(spark, [(1, "some text"), (2, None)])
