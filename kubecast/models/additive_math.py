@@ -59,6 +59,18 @@ def design(seconds: np.ndarray, t_start: float, t_scale: float, cps: np.ndarray,
     return X
 
 
+def solved(H: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """x with Hx = c.
+
+    With hardly any noise H is so large that rounding loses the small prior that tells dependent
+    columns apart.  Of the equally good solutions the smallest is taken then.
+    """
+    try:
+        return np.linalg.solve(H, c)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(H, c, rcond=None)[0]
+
+
 def penalised_mode(H: np.ndarray, c: np.ndarray, l1: np.ndarray, beta: np.ndarray) -> np.ndarray:
     """The minimum of b'Hb / 2 - c'b + sum l1 |b|, starting from ``beta``.
 
@@ -74,7 +86,7 @@ def penalised_mode(H: np.ndarray, c: np.ndarray, l1: np.ndarray, beta: np.ndarra
     while True:
         active = free | (signs != 0)
         wanted = np.zeros(len(c))
-        wanted[active] = np.linalg.solve(H[np.ix_(active, active)], (c - l1 * signs)[active])
+        wanted[active] = solved(H[np.ix_(active, active)], (c - l1 * signs)[active])
         crossing = ~free & active & (wanted * signs < 0)
         if crossing.any():
             # The objective is quadratic between sign changes: compare the ends of those stretches.

@@ -5,8 +5,9 @@ import math
 import os
 
 import numpy as np
+import pytest
 
-from kubecast.plans import jobs
+from kubecast.plans import forecasting, jobs
 from kubecast.schema import BLOCKS, PREPARED_SAMPLES, SERIES_RECORDS
 
 START = 1_709_510_400_000  # 2024-03-04 00:00 UTC
@@ -134,3 +135,21 @@ def test_saved_data_sets_are_trained_from_their_path_alone(spark, tmp_path):
     again = {r["pos"]: r for r in jobs.train_from_path(spark, changed, out_dir=str(tmp_path / "again")).collect()}
     assert all(again[r["pos"]]["yhat"] == r["yhat"] for r in by_label["/pods/ngc-amf-1"])
     assert again[120]["metric_id"] == "/pods/ngc-amf-1" and again[120]["values"] == usage[0][119]
+
+
+# Microseconds that a made-up CPU counter grows by between scrapes; the row after the nineteenth step repeats it.
+GROWTH = [
+    2121044, 2253421, 2384632, 194486, 72386, 571484, 947681, 117865, 179602, 1237713, 1034771, 156524, 1641044, 1286915, 643370,
+    2348627, 72855, 70540, 0, 2150036, 2200403, 594121, 10630, 1547019, 1851162, 1134117, 1113165, 1172592, 518459, 70797,
+    1036202, 1905656, 1579044, 2002375, 458388, 1612424, 1320619, 725152, 2180007, 4930, 1540861, 1344975, 2267391, 596658, 2081078,
+    1162967, 668425, 2169751, 1493993, 2384253, 774328, 578120, 372373, 2304349, 2109520, 1258022, 2141348, 151036, 1326705,
+]
+
+
+@pytest.mark.parametrize("query", [forecasting.additive_backtest])
+def test_additive_jobs_fit_a_short_counter_with_a_repeated_row(spark, tmp_path, query):
+    values = [25355.95607, *(25355.95607 + np.cumsum(GROWTH) / 1e6).round(6).tolist()]
+    times = [dt.datetime(2024, 3, 4) + dt.timedelta(seconds=30 * (i - (i > 18))) for i in range(len(values))]
+    rows = [(1, t, v, "amf") for t, v in zip(times, values)]
+    spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{tmp_path}/prepared_samples.parquet")
+    assert {r["dataset_id"] for r in query(spark, str(tmp_path)).collect()} == {1}

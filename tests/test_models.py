@@ -168,6 +168,14 @@ def test_additive_fit_is_the_posterior_mode():
         assert np.all(np.abs(slope[beta == 0]) <= l1[beta == 0] + 1e-6)
 
 
+def test_additive_fit_with_a_repeated_row_and_no_noise():
+    """Two changepoints at one instant: their columns are equal, and rounding loses the prior beside them."""
+    H = 2.0**60 * np.array([[4.0, 2, 2], [2, 2, 2], [2, 2, 2]]) + np.diag([0.04, 1e-9, 1e-9])
+    c, l1 = 2.0**60 * np.array([2.0, 2, 2]), np.array([0.0, 20, 20])
+    beta = additive_math.penalised_mode(H, c, l1, np.array([0.0, 0.5, 0.5]))
+    assert np.allclose([beta[0], beta[1] + beta[2]], [0, 1])
+
+
 def test_no_random_start_beats_an_arima_fit():
     rng = np.random.default_rng(4)
     walk = np.cumsum(rng.normal(size=300)) + 20 * np.sin(np.arange(300) / 9)
