@@ -146,7 +146,7 @@ GROWTH = [
 ]
 
 
-@pytest.mark.parametrize("query", [forecasting.additive_backtest, forecasting.additive_fit, forecasting.additive_forecast, forecasting.additive_predict])
+@pytest.mark.parametrize("query", [forecasting.additive_backtest, forecasting.additive_fit, forecasting.additive_forecast, forecasting.additive_predict, jobs.compare_model_families])
 def test_additive_jobs_fit_a_short_counter_with_a_repeated_row(spark, tmp_path, query):
     values = [25355.95607, *(25355.95607 + np.cumsum(GROWTH) / 1e6).round(6).tolist()]
     times = [dt.datetime(2024, 3, 4) + dt.timedelta(seconds=30 * (i - (i > 18))) for i in range(len(values))]
