@@ -67,20 +67,18 @@ def forecast_steps(models: DataFrame, horizons: DataFrame, key: str = "dataset_i
     """key, grid_index, h, yhat for h = 1..horizon of each successful model.
 
     ``horizons`` holds one row per key with the number of steps wanted.  Only the model rows
-    travel to Python; each yields its own forecast path.
+    travel to Python; each yields its own forecast path, so a task holds one path at a time.
     """
     joined = models.filter(F.col("status") == "ok").join(horizons, key)
 
     def run(batches):
         for pdf in batches:
-            out = []
             for rec in pdf.to_dict("records"):
                 path = arima_math.forecast(rec, int(rec["horizon"]))
-                for h, v in enumerate(path, start=1):
-                    out.append((rec[key], rec["grid_index"], h, v))
-            yield pd.DataFrame(out, columns=[key, "grid_index", "h", "yhat"])
+                steps = {key: rec[key], "grid_index": rec["grid_index"], "h": range(1, len(path) + 1), "yhat": path}
+                yield pd.DataFrame(steps, columns=[key, "grid_index", "h", "yhat"])
 
-    return joined.mapInPandas(run, f"{key} long, grid_index int, h long, yhat double")
+    return spread_groups(joined, key, "grid_index").mapInPandas(run, f"{key} long, grid_index int, h long, yhat double")
 
 
 def _horizons(rows: DataFrame, key: str) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from kubecast.models import additive, additive_math, arima, arima_math, recurrent_math, store
@@ -236,3 +237,14 @@ def test_no_other_start_finds_a_better_fit(sf001):
             cost = np.sum(arima_math.ma_filter(problem.target - problem.inputs @ beta, theta) ** 2)
             starts = [np.r_[np.zeros(problem.k), np.arctanh(rng.uniform(-0.99, 0.99, p + q))] for _ in range(30)]
             assert cost <= 1.001 * min(problem.refined(x)[0] for x in starts)
+
+
+def test_a_batch_of_models_yields_one_forecast_path_at_a_time(spark, monkeypatch):
+    """Many models come in one batch: a task that gathered their paths would hold them all."""
+    model = {"grid_index": 0, "p": 1, "d": 0, "q": 0, "const": 0.0, "ar": [1.0], "ma": [], "status": "ok", "tail_y": [], "tail_e": []}
+    batch = pd.DataFrame([{"dataset_id": i, **model, "tail_w": [float(i)], "horizon": 200 * (i % 3)} for i in range(30)])
+    models = spark.createDataFrame([(1, 0, "ok")], "dataset_id long, grid_index int, status string")
+    monkeypatch.setattr(type(models), "mapInPandas", lambda self, run, schema: list(run(iter([batch]))))
+    frames = arima.forecast_steps(models, spark.createDataFrame([(1, 5)], "dataset_id long, horizon long"))
+    assert [len(f) for f in frames] == [200 * (i % 3) for i in range(30)]
+    assert all((f["yhat"] == f["dataset_id"]).all() and f["h"].tolist() == list(range(1, len(f) + 1)) for f in frames)
