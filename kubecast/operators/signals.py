@@ -2,32 +2,47 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kubecast.functions.numeric import is_finite
 from kubecast.models import ship_with_tasks, spread_groups
 from kubecast.operators import signal_math
-from kubecast.operators.series import sample_levels
+from kubecast.operators.series import series_levels
 from kubecast.schema import LABEL_COLUMNS
 
 ship_with_tasks(signal_math)
 
 
+def _median(ascending: Column) -> Column:
+    """The median of a sorted array that is not empty."""
+    below, above = F.floor((F.size(ascending) + 1) / 2), F.floor(F.size(ascending) / 2) + 1
+    return F.lit(0.5) * F.element_at(ascending, below.cast("int")) + F.lit(0.5) * F.element_at(ascending, above.cast("int"))
+
+
 def seasonal_anomalies(records: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Samples unusual for their series at that UTC hour of the day, by the modified z-score.
 
     ``usual`` is the median of the hour over all days and the spread the median distance from it,
     so a few outliers shift neither.  Counters are judged by their growth per second.  An hour's
-    samples of one series are bounded by the retention time, so both medians are exact.
+    samples of one series are bounded by the retention time, so both medians are exact.  They stay
+    in one array per hour: only unusual samples become rows that repeat the labels.
     """
-    hour = F.pmod(F.floor(F.col("ts_ms") / F.lit(3_600_000)), F.lit(24)).alias("hour")
-    levels = sample_levels(records).select("*", hour)
-    by_hour = Window.partitionBy(*LABEL_COLUMNS, "hour")
-    usual = levels.withColumn("usual", F.median("x").over(by_hour))
-    spread = usual.withColumn("spread", F.median(F.abs(F.col("x") - F.col("usual"))).over(by_hour)).filter(F.col("spread") > 0)
-    score = F.lit(0.6745) * (F.col("x") - F.col("usual")) / F.col("spread")
-    return spread.select(*LABEL_COLUMNS, "ts_ms", "x", "usual", score.alias("score")).filter(F.abs("score") > threshold)
+    hour = lambda x: F.pmod(F.floor(x["ts_ms"] / F.lit(3_600_000)), F.lit(24))
+    by_hour = F.sort_array(F.transform("s", lambda x: F.struct(hour(x).alias("hour"), x["x"].alias("x"), x["ts_ms"].alias("ts_ms"))))
+    ordered = series_levels(records).select(*LABEL_COLUMNS, by_hour.alias("s"))
+    ordered = ordered.select("*", F.transform("s", lambda x: x["hour"]).alias("hours"))
+    # The hours are in order, so the next one starts where an hour ends.
+    starts = F.transform(F.array_distinct("hours"), lambda h: F.array_position("hours", h).cast("int"))
+    ordered = ordered.select("*", F.concat(starts, F.array(F.size("s") + 1)).alias("starts"))
+    spans = F.zip_with(F.slice("starts", 1, F.size("starts") - 1), F.slice("starts", 2, F.size("starts") - 1), lambda a, b: F.slice("s", a, b - a))
+    hours = ordered.select(*LABEL_COLUMNS, F.explode(spans).alias("s"))
+    usual = hours.select("*", _median(F.col("s.x")).alias("usual"))
+    spread = usual.select("*", F.sort_array(F.transform("s", lambda x: F.abs(x["x"] - F.col("usual")))).alias("distances"))
+    spread = spread.select(*LABEL_COLUMNS, "s", "usual", _median(F.col("distances")).alias("spread"))
+    score = lambda x: F.when(F.col("spread") > 0, F.lit(0.6745) * (x["x"] - F.col("usual")) / F.col("spread"))
+    scored = F.transform("s", lambda x: F.struct(x["ts_ms"].alias("ts_ms"), x["x"].alias("x"), F.col("usual").alias("usual"), score(x).alias("score")))
+    return spread.select(*LABEL_COLUMNS, F.inline(F.filter(scored, lambda x: F.abs(x["score"]) > threshold)))
 
 
 def lagged_correlation(records: DataFrame, most: int = 10, least_minutes: int = 30) -> DataFrame:
@@ -39,7 +54,7 @@ def lagged_correlation(records: DataFrame, most: int = 10, least_minutes: int =
     """
     container = [c for c in LABEL_COLUMNS if c != "metric___name__"]
     minute = F.floor(F.col("ts_ms") / F.lit(60_000)).alias("minute")
-    means = sample_levels(records).groupBy(*LABEL_COLUMNS, minute).agg(F.avg("x").alias("x"))
+    means = series_levels(records).select(*LABEL_COLUMNS, F.inline("s")).groupBy(*LABEL_COLUMNS, minute).agg(F.avg("x").alias("x"))
     schema = ", ".join(f"{c} string" for c in container) + ", metric_a string, metric_b string, lag int, correlation double, minutes long"
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:

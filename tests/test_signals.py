@@ -136,3 +136,8 @@ def test_demand_spreads_growth_and_can_be_trained_on(spark, tmp_path):
     rows = capacity.workload_demand(spark, write(spark, tmp_path / "in", series_records=records), out_dir=out).orderBy("slot").collect()
     assert [(r.cpu_cores * 300, r.memory_mib, r.pods) for r in rows] == [(70.0, 2.0, 3), (25.0, None, 1)]
     assert jobs.forecast_saved(spark, out).count() == 3
+
+
+def test_anomalies_never_sort_samples_that_repeat_their_labels(spark, tmp_path, capsys):
+    signals.seasonal_anomalies(spark, write(spark, tmp_path)).explain()
+    assert "Window" not in capsys.readouterr().out
