@@ -46,6 +46,12 @@ def level_cuts(values: np.ndarray, least: int, share: float) -> list[int]:
     return found
 
 
+def means(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The mean of the values at each of ``size`` places, NaN where there is none."""
+    count = np.bincount(places, minlength=size)
+    return np.divide(np.bincount(places, values, size), count, out=np.full(size, np.nan), where=count > 0)
+
+
 def best_lag(a: np.ndarray, b: np.ndarray, most: int, least_pairs: int) -> tuple[int, float, int] | None:
     """(lag, correlation, pairs) with the largest absolute correlation of a[t] and b[t + lag].
 

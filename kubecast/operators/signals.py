@@ -50,18 +50,18 @@ def lagged_correlation(records: DataFrame, most: int = 10, least_minutes: int =
 
     A positive lag means that ``metric_a`` moves first.  Sample times differ between metrics, so
     both are averaged by minute.  One task compares the metrics of one container, whose minutes
-    are bounded by the retention time.
+    are bounded by the retention time; each series reaches it as one row.
     """
     container = [c for c in LABEL_COLUMNS if c != "metric___name__"]
-    minute = F.floor(F.col("ts_ms") / F.lit(60_000)).alias("minute")
-    means = series_levels(records).select(*LABEL_COLUMNS, F.inline("s")).groupBy(*LABEL_COLUMNS, minute).agg(F.avg("x").alias("x"))
+    minutes = F.transform("s", lambda x: F.floor(x["ts_ms"] / F.lit(60_000))).alias("minutes")
+    series = series_levels(records).filter(F.size("s") > 0).select(*LABEL_COLUMNS, minutes, F.col("s.x").alias("x"))
     schema = ", ".join(f"{c} string" for c in container) + ", metric_a string, metric_b string, lag int, correlation double, minutes long"
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
-        names = sorted(pdf["metric___name__"].unique())
-        start = int(pdf["minute"].min())
-        grid = np.full((len(names), int(pdf["minute"].max()) - start + 1), np.nan)
-        grid[np.searchsorted(names, pdf["metric___name__"]), pdf["minute"].to_numpy() - start] = pdf["x"]
+        pdf = pdf.sort_values("metric___name__")
+        names = pdf["metric___name__"].tolist()
+        start, end = min(m[0] for m in pdf["minutes"]), max(m[-1] for m in pdf["minutes"])
+        grid = [signal_math.means(m - start, x, end - start + 1) for m, x in zip(pdf["minutes"], pdf["x"])]
         found = [
             (*pdf[container].iloc[0], a, b, *best)
             for i, a in enumerate(names)
@@ -70,7 +70,7 @@ def lagged_correlation(records: DataFrame, most: int = 10, least_minutes: int =
         ]
         return pd.DataFrame(found, columns=[*container, "metric_a", "metric_b", "lag", "correlation", "minutes"])
 
-    return spread_groups(means, *container).groupBy(*container).applyInPandas(compare, schema)
+    return spread_groups(series, *container).groupBy(*container).applyInPandas(compare, schema)
 
 
 def level_shifts(prepared: DataFrame, least: int = 30, share: float = 0.1) -> DataFrame:

@@ -141,3 +141,13 @@ def test_demand_spreads_growth_and_can_be_trained_on(spark, tmp_path):
 def test_anomalies_never_sort_samples_that_repeat_their_labels(spark, tmp_path, capsys):
     signals.seasonal_anomalies(spark, write(spark, tmp_path)).explain()
     assert "Window" not in capsys.readouterr().out
+
+
+def test_metrics_are_compared_from_one_row_per_series(spark, tmp_path, monkeypatch):
+    """Rows per minute would repeat the labels of a series for every minute of it."""
+    records = [record(m, np.arange(240) % (7 + i), range(START, START + 240 * 30_000, 30_000)) for i, m in enumerate(("threads", "processes"))]
+    folder, seen = write(spark, tmp_path, soak_records=records), []
+    grouped = type(spark.range(1).groupBy("id"))
+    monkeypatch.setattr(grouped, "applyInPandas", lambda self, run, schema: seen.append(self._df.count()) or self._df)
+    signals.lagged_correlation(spark, folder)
+    assert seen == [2]
