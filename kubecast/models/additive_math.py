@@ -77,12 +77,14 @@ def penalised_mode(H: np.ndarray, c: np.ndarray, l1: np.ndarray, beta: np.ndarra
     An active-set search: signs of the penalised coefficients are guessed, the linear system
     they give is solved, and the step stops at the best sign change on its way.  Each step
     lowers the objective, so no set of signs comes twice and the search ends at the minimum.
+    With dependent columns rounding can lead back to signs already solved for; the search then
+    is at the minimum as far as it can tell, and ends too.
     """
     def cost(v):
         return v @ H @ v / 2 - c @ v + l1 @ np.abs(v)
 
     free, beta = l1 == 0, beta.copy()
-    signs = np.sign(beta)
+    signs, solved_for = np.sign(beta), set()
     while True:
         active = free | (signs != 0)
         wanted = np.zeros(len(c))
@@ -106,8 +108,9 @@ def penalised_mode(H: np.ndarray, c: np.ndarray, l1: np.ndarray, beta: np.ndarra
         slope = H @ beta - c
         excess = np.where(free | (signs != 0), 0.0, np.abs(slope) - l1)
         enter = int(excess.argmax())
-        if excess[enter] <= 1e-9 * max(1.0, l1[enter]):
+        if excess[enter] <= 1e-9 * max(1.0, l1[enter]) or signs.tobytes() in solved_for:
             return beta
+        solved_for.add(signs.tobytes())
         signs[enter] = -np.sign(slope[enter])
 
 

@@ -34,6 +34,14 @@ def sf0001():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture
+def circling_series():
+    """(seconds, bytes) of a container's memory, made up, with two rows at each of two instants."""
+    pages = [817, 819, 820, 820, 822, 822, 822, 822, 823, 823, 825, 825, 825, 827, 828, 829,
+             830, 832, 832, 832, 832, 834, 834, 836, 836, 838, 839, 840, 840, 842, 842, 843]
+    return [30.0 * i for i in (*range(9), 8, 9, 10, 10, *range(11, 30))], [4096.0 * p for p in pages]
+
+
 def canon(value):
     """Comparable form of a result cell: NaN as text, floats rounded, nested values as tuples."""
     if isinstance(value, float):

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import threading
 
 import numpy as np
 import pytest
@@ -153,3 +154,17 @@ def test_additive_jobs_fit_a_short_counter_with_a_repeated_row(spark, tmp_path,
     rows = [(1, t, v, "amf") for t, v in zip(times, values)]
     spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{tmp_path}/prepared_samples.parquet")
     assert {r["dataset_id"] for r in query(spark, str(tmp_path)).collect()} == {1}
+
+
+@pytest.mark.parametrize("query", [forecasting.additive_fit])
+def test_additive_jobs_end_when_rounding_leads_in_a_circle(spark, tmp_path, query, circling_series):
+    seconds, values = circling_series  # the training span; 14 rows more make it 70 %
+    seconds, values = seconds + [900.0 + 30 * i for i in range(14)], values + [values[-1]] * 14
+    rows = [(1, dt.datetime(2024, 3, 4) + dt.timedelta(seconds=s), v, "amf") for s, v in zip(seconds, values)]
+    spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{tmp_path}/prepared_samples.parquet")
+    late = threading.Timer(90, spark.sparkContext.cancelAllJobs)
+    late.start()
+    try:
+        assert {r["dataset_id"] for r in query(spark, str(tmp_path)).collect()} == {1}
+    finally:
+        late.cancel()

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import signal
 
 import numpy as np
 import pandas as pd
@@ -177,6 +178,21 @@ def test_additive_fit_with_a_repeated_row_and_no_noise():
     assert np.allclose([beta[0], beta[1] + beta[2]], [0, 1])
 
 
+def test_additive_fit_ends_when_rounding_leads_in_a_circle(circling_series):
+    seconds, values = (np.array(x) for x in circling_series)
+    before = signal.signal(signal.SIGALRM, lambda *_: pytest.fail("the fit does not end"))
+    signal.alarm(20)
+    try:
+        model = additive_math.fit(1.71e9 + seconds, values)
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, before)
+    t = seconds / model["t_scale"]
+    hinges = np.maximum(t[:, None] - np.array(model["changepoints"]), 0) @ np.array(model["deltas"])
+    error = values - model["y_scale"] * (model["m"] + model["k"] * t + hinges)
+    assert np.abs(error).max() < 2 * 4096
+
+
 def test_no_random_start_beats_an_arima_fit():
     rng = np.random.default_rng(4)
     walk = np.cumsum(rng.normal(size=300)) + 20 * np.sin(np.arange(300) / 9)
