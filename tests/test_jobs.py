@@ -156,7 +156,7 @@ def test_additive_jobs_fit_a_short_counter_with_a_repeated_row(spark, tmp_path,
     assert {r["dataset_id"] for r in query(spark, str(tmp_path)).collect()} == {1}
 
 
-@pytest.mark.parametrize("query", [forecasting.additive_fit, forecasting.additive_forecast, forecasting.additive_predict])
+@pytest.mark.parametrize("query", [forecasting.additive_fit, forecasting.additive_forecast, forecasting.additive_predict, jobs.compare_model_families])
 def test_additive_jobs_end_when_rounding_leads_in_a_circle(spark, tmp_path, query, circling_series):
     seconds, values = circling_series  # the training span; 14 rows more make it 70 %
     seconds, values = seconds + [900.0 + 30 * i for i in range(14)], values + [values[-1]] * 14
