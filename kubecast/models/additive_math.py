@@ -125,7 +125,7 @@ def solve(G: np.ndarray, b: np.ndarray, yy: float, n: int, n_cp: int, most: int
     l1[2:2 + n_cp] = 1.0 / CHANGEPOINT_PRIOR
     l2 = np.full(p, 1.0 / SEASONALITY_PRIOR ** 2)
     l2[:2] = 1.0 / TREND_PRIOR_SD ** 2
-    l2[2:2 + n_cp] = 1e-9  # keeps equal changepoints solvable
+    l2[2:2 + n_cp] = 1e-9  # keeps a changepoint at the very start solvable, as it equals the slope
     beta, sigma2 = np.zeros(p), max(yy / n, 1e-12)
     for _ in range(most):
         beta = penalised_mode(G / sigma2 + np.diag(l2), b / sigma2, l1, beta)
@@ -162,9 +162,14 @@ def fit(seconds: np.ndarray, y: np.ndarray) -> dict:
     steps = np.diff(seconds)
     steps = steps[steps > 0]
     orders = enabled_orders(t_scale / DAY, float(np.min(steps)) / DAY if len(steps) else float("inf"))
-    X = design(seconds, t_start, t_scale, cps, orders)
+    # Rows at one instant can give equal changepoints, whose columns no solver tells apart: they are
+    # fitted as one, and share its change of slope.
+    instants, which, copies = np.unique(cps, return_inverse=True, return_counts=True)
+    X = design(seconds, t_start, t_scale, instants, orders)
     ys = y / y_scale
-    beta, sigma, converged = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(cps))
+    beta, sigma, converged = solve(X.T @ X, X.T @ ys, float(ys @ ys), n, len(instants))
+    changes, seasonal = np.split(beta[2:], [len(instants)])
+    beta = np.concatenate([beta[:2], (changes / copies)[which], seasonal])
     out["status"] = "ok" if converged else "not_converged"
     out.update(t_start=t_start, t_scale=t_scale, y_scale=y_scale, changepoints=[float(v) for v in cps],
                sigma=sigma, **unpack(beta, len(cps), orders))

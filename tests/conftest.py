@@ -42,6 +42,14 @@ def circling_series():
     return [30.0 * i for i in (*range(9), 8, 9, 10, 10, *range(11, 30))], [4096.0 * p for p in pages]
 
 
+@pytest.fixture
+def almost_straight_series():
+    """(seconds, threads) of a container, made up, with two rows at some instants and hardly any noise."""
+    at = [0, 1, 2, 3, 4, 5, 5, 6, 7, 8, 9, 10, 10, 11, 12, 13, 14, 15, 16, 17, 18, 18, 19, 20]
+    threads = [1002, 1004, 1004, 1005, 1006, 1008, 1008, 1009, 1009, 1010, 1011, 1012, 1012, 1013, 1014, 1016, 1017, 1019, 1019, 1020, 1021, 1021, 1021, 1023]
+    return [30.0 * i for i in at], [float(v) for v in threads]
+
+
 def canon(value):
     """Comparable form of a result cell: NaN as text, floats rounded, nested values as tuples."""
     if isinstance(value, float):

@@ -193,6 +193,17 @@ def test_additive_fit_ends_when_rounding_leads_in_a_circle(circling_series):
     assert np.abs(error).max() < 2 * 4096
 
 
+def test_additive_fit_takes_equal_changepoints_as_one(almost_straight_series):
+    seconds, values = (np.array(x) for x in almost_straight_series)
+    model = additive_math.fit(1.71e9 + seconds, values)
+    changepoints, deltas = np.array(model["changepoints"]), np.array(model["deltas"])
+    assert len(deltas) == len(changepoints) > len(set(changepoints))
+    assert all(len(set(deltas[changepoints == at])) == 1 for at in changepoints)
+    t = seconds / model["t_scale"]
+    trend = model["m"] + model["k"] * t + np.maximum(t[:, None] - changepoints, 0) @ deltas
+    assert np.abs(values - model["y_scale"] * trend).max() < 4
+
+
 def test_no_random_start_beats_an_arima_fit():
     rng = np.random.default_rng(4)
     walk = np.cumsum(rng.normal(size=300)) + 20 * np.sin(np.arange(300) / 9)
