@@ -170,11 +170,15 @@ def test_additive_jobs_end_when_rounding_leads_in_a_circle(spark, tmp_path, quer
         late.cancel()
 
 
-@pytest.mark.parametrize("query", [forecasting.additive_forecast])
-def test_additive_forecasts_of_an_almost_straight_series_go_on_from_it(spark, tmp_path, query, almost_straight_series):
-    seconds, values = almost_straight_series  # the training span; 11 rows more make it 70 %
+def write_almost_straight(spark, folder, series):
+    seconds, values = series  # the training span; 11 rows more make it 70 %
     seconds, values = seconds + [seconds[-1] + 30 * i for i in range(1, 12)], values + [values[-1]] * 11
     rows = [(1, dt.datetime(2024, 3, 4) + dt.timedelta(seconds=s), v, "amf") for s, v in zip(seconds, values)]
-    spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{tmp_path}/prepared_samples.parquet")
+    spark.createDataFrame(rows, PREPARED_SAMPLES).write.parquet(f"{folder}/prepared_samples.parquet")
+
+
+@pytest.mark.parametrize("query", [forecasting.additive_forecast, forecasting.additive_predict])
+def test_additive_forecasts_of_an_almost_straight_series_go_on_from_it(spark, tmp_path, query, almost_straight_series):
+    write_almost_straight(spark, tmp_path, almost_straight_series)
     found = query(spark, str(tmp_path)).collect()
     assert found and all(abs(r["yhat"] - r["y"]) < 30 for r in found)
