@@ -182,3 +182,9 @@ def test_additive_forecasts_of_an_almost_straight_series_go_on_from_it(spark, tm
     write_almost_straight(spark, tmp_path, almost_straight_series)
     found = query(spark, str(tmp_path)).collect()
     assert found and all(abs(r["yhat"] - r["y"]) < 30 for r in found)
+
+
+def test_additive_errors_on_an_almost_straight_series_are_compared(spark, tmp_path, almost_straight_series):
+    write_almost_straight(spark, tmp_path, almost_straight_series)
+    found = jobs.compare_model_families(spark, str(tmp_path)).collect()
+    assert [r["dataset_id"] for r in found] == [1] and found[0]["additive_test_mse"] < 900 and found[0]["additive_holdout_mse"] < 900
